@@ -1,0 +1,115 @@
+"""Joining, grouping, sorting and numbering when one key may hold a large share of all rows.
+
+A federation can be a third of a table, so nothing here sends a whole key to one task. Nothing
+forces a broadcast either: lookups grow with the number of clubs, and Spark broadcasts one only
+while its size is under the session's threshold.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from turnout.sources.scratch import materialise
+
+# monotonically_increasing_id keeps the row in its lower 33 bits and the partition above them.
+_ID_BITS_WITHIN_PARTITION = 33
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a table with few rows per key. Nulls match.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle, which a lookup that was just grouped by the same key does not. Comparing null-safely
+    gives the join a partitioning of its own, so the split is always possible.
+    """
+    renamed = {name: f"_lookup_{name}" for name in key}
+    matches = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def restrict_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``."""
+    return join_lookup(rows, wanted.select(*key).distinct(), key, "left_semi")
+
+
+def exclude(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``unwanted``."""
+    return join_lookup(rows, unwanted.select(*key).distinct(), key, "left_anti")
+
+
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle to the session's full width, ahead of a step that makes much work of few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def aggregate_by(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)`` for aggregates over text or structs, which Spark does by sorting.
+
+    A hash of the key leads the sort, so that one integer comparison orders rows that share a
+    club and have long, similar names.
+    """
+    return rows.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(*aggregates).drop("_hash")
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that sorts first. Every task keeps one row per key before the shuffle."""
+    return _extreme_per_key(rows, key, order, F.min)
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that sorts last."""
+    return _extreme_per_key(rows, key, order, F.max)
+
+
+def _extreme_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+    rest = [name for name in rows.columns if name not in (*key, *order)]
+    picked = aggregate_by(rows, key, pick(F.struct(*order, *rest)).alias("_row"))
+    return picked.select([name if name in key else f"_row.{name}" for name in rows.columns])
+
+
+def top_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
+    """Each key's first ``count`` rows, numbered from 1 in column ``name``.
+
+    Spark applies a limit of up to 1,000 inside every task before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= count)
+
+
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort all rows. Equal rows are salted by the partition they came from, so they can part."""
+    salted = rows.withColumn("_origin", F.spark_partition_id())
+    return salted.orderBy(*order, "_origin").drop("_origin")
+
+
+def with_rising_id(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a unique number that rises with the order, so that it can stand in for long sort keys.
+
+    The result is written down at once: the sort's range bounds come from a sample, so a second
+    evaluation would give other numbers.
+    """
+    return materialise(sort_evenly(rows, order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def number_rows(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """Number each key's rows without gaps, like ``row_number``, but over many tasks per key.
+
+    A range sort cuts large keys into slices, within which the rising ids are consecutive. A row's
+    number is its place in its slice plus the sizes of the key's earlier slices.
+    """
+    placed = with_rising_id(rows, [*key, *order], "_id")
+    placed = placed.withColumn("_slice", F.shiftright("_id", _ID_BITS_WITHIN_PARTITION))
+    slices = placed.groupBy(*key, "_slice").agg(
+        F.min("_id").alias("first"), F.count("*").alias("size")
+    )
+    earlier = F.sum("size").over(Window.partitionBy(*key).orderBy("_slice")) - F.col("size")
+    shifts = slices.select(*key, "_slice", (earlier - F.col("first") + start).alias("_shift"))
+    numbered = join_lookup(placed, shifts, [*key, "_slice"])
+    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))

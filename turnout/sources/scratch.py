@@ -1,0 +1,40 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from turnout.sources import filesystem
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only local mode can do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="turnout-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/turnout/{label}-{uuid.uuid4().hex}"
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and return them as a written table that lasts for this application.
+
+    Use it for results that are read several times or must not be computed twice. Unlike a cache
+    it survives lost executors, and later steps can prune its columns and see its true size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    filesystem.discard_on_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
