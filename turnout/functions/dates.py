@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
+
 
 def weekday_name(day: Column | str) -> Column:
-    """The full English weekday, like ``Saturday``."""
-    return F.date_format(day, "EEEE")
+    """The full English weekday. A lookup, since formatting is slow on member-level rows."""
+    return F.split(F.lit(_WEEKDAYS), " ")[F.weekday(day)]
 
 
 def month_of(day: Column | str) -> Column:
@@ -27,3 +29,17 @@ def year_month(day: Column | str) -> Column:
 def month_header(day: Column | str) -> Column:
     """The month as a heading, like ``Jan 2025``."""
     return F.date_format(day, "MMM yyyy")
+
+
+def day_block(day: Column | str) -> Column:
+    """The number of the run of 64 days that the day lies in."""
+    return F.shiftright(F.unix_date(day), 6)
+
+
+def day_bit(day: Column | str) -> Column:
+    """The day as one bit of its ``day_block``.
+
+    ``bit_or`` gathers a block's distinct days into one number and ``bit_count`` counts them, so
+    weekly sessions are counted exactly from a ninth as many shuffled rows.
+    """
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.unix_date(day).bitwiseAND(63))

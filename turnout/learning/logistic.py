@@ -1,16 +1,20 @@
 """Logistic regression over a ``signals`` array whose entries all speak for the positive class."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.sources.scratch import materialise
+
+Model = GeneralizedLinearRegressionModel
+
 # Sums over partitions differ in their last bits from run to run; rounding hides that.
 _DECIMALS = 6
 
 
-def fit(examples: DataFrame, signal_count: int) -> LogisticRegressionModel:
-    """Fit to ``signals`` and a boolean ``label``.
+def fit(examples: DataFrame, signal_count: int) -> Model:
+    """Fit to ``signals`` and a boolean ``label`` by Newton steps, which need only a few passes.
 
     Two weak prior examples say that all signals at 1 mean yes, and all at 0 mean no. They leave
     a usable model when the data lacks a class or is empty.
@@ -19,13 +23,15 @@ def fit(examples: DataFrame, signal_count: int) -> LogisticRegressionModel:
         F.array_repeat(F.col("id").cast("double"), signal_count).alias("signals"),
         (F.col("id") == 1).alias("label"),
     )
-    rows = examples.select("signals", "label").unionByName(prior)
-    training = rows.select(array_to_vector("signals").alias("features"), F.col("label").cast("double"))
-    return LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4).fit(training)
+    training = materialise(examples.select("signals", "label").unionByName(prior)).select(
+        array_to_vector("signals").alias("features"), F.col("label").cast("double")
+    )
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.02, maxIter=8, tol=0.01)
+    return regression.fit(training)
 
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
+def with_probability(rows: DataFrame, model: Model, name: str) -> DataFrame:
     """Replace ``signals`` by the probability of the positive class."""
     scored = model.transform(rows.withColumn("features", array_to_vector("signals")))
-    probability = F.round(vector_to_array("probability")[1], _DECIMALS)
+    probability = F.round("prediction", _DECIMALS)
     return scored.select(*rows.drop("signals").columns, probability.alias(name))

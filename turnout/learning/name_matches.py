@@ -4,7 +4,6 @@ The spelling index proposes candidates from the title's own club, and a model sc
 several kinds of likeness. It sees no words, only likeness, so it carries over to unseen clubs.
 """
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +77,7 @@ def train(pairs: DataFrame, matches: DataFrame, model_path: str) -> None:
 
 def predict(pairs: DataFrame, model_path: str) -> DataFrame:
     """The ``predicted_name`` and its ``score`` for each title of the pairs, by the saved model."""
-    scored = logistic.with_probability(pairs, LogisticRegressionModel.load(model_path), "score")
+    scored = logistic.with_probability(pairs, logistic.Model.load(model_path), "score")
     ranked = scored.withColumn("doubt", -F.col("score"))
     best = first_per_key(ranked, TITLE_KEY, ["doubt", "candidate"])
     return best.select(*TITLE_KEY, F.col("candidate").alias("predicted_name"), "score")

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, passes = materialise(edges.select("a", "b").distinct()), []
     while not passes or not edges.isEmpty():
-        leaders = materialise(_leaders(edges, seed=len(passes)))
+        leaders = _leaders(edges, seed=len(passes))
         passes.append(leaders)
         merged = _follow(_follow(edges, "a", leaders), "b", leaders)
         edges = materialise(merged.where("a <> b").distinct())

@@ -2,25 +2,36 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.functions.dates import day_bit, day_block
 from turnout.operators import reshape
-from turnout.operators.reconcile import CELL_ORDER, FIRST_ARRIVAL, OLDEST_SHEET, past_sessions
-from turnout.operators.skew import aggregate_by, first_per_key, join_lookup
+from turnout.operators.reconcile import (
+    CELL_ORDER,
+    FIRST_ARRIVAL,
+    OLDEST_SHEET,
+    marks_per_sheet,
+    past_sessions,
+)
+from turnout.operators.skew import join_lookup
 from turnout.schemas import ATTENDANCE_KEY, MEMBER_KEY, SESSION_KEY
 from turnout.sources.scratch import materialise
 
 
 def overlap_audit(sheets: DataFrame, tidy: DataFrame, run_date: date) -> DataFrame:
     """Per club, how many export rows are dropped as future, dropped as overlap, or kept."""
-    keys = tidy.groupBy(*ATTENDANCE_KEY).agg(F.count("*").alias("copies"))
     is_past = F.col("session_date") < F.lit(run_date)
-    counts = keys.groupBy("club_id").agg(
-        F.sum("copies").alias("tidy_rows"),
-        F.sum(F.when(~is_past, F.col("copies"))).alias("future_rows"),
-        F.count_if(is_past).alias("kept_rows"),
-        F.sum(F.when(is_past, F.col("copies") - 1)).alias("duplicate_rows"),
+    blocks = tidy.groupBy(*MEMBER_KEY, "session_name", day_block("session_date")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(~is_past).alias("future"),
+        F.bit_count(F.bit_or(F.when(is_past, day_bit("session_date")).otherwise(0))).alias("kept"),
+    )
+    counts = blocks.groupBy("club_id").agg(
+        F.sum("rows").alias("tidy_rows"),
+        F.sum("future").alias("future_rows"),
+        F.sum("kept").alias("kept_rows"),
+        F.sum(F.col("rows") - F.col("future") - F.col("kept")).alias("duplicate_rows"),
     )
     clubs = sheets.groupBy("club_id").agg(F.count("*").alias("sheet_count"))
     return clubs.join(counts, "club_id", "left").fillna(0)
@@ -29,21 +40,15 @@ def overlap_audit(sheets: DataFrame, tidy: DataFrame, run_date: date) -> DataFra
 def export_conflicts(tidy: DataFrame, run_date: date) -> DataFrame:
     """The past keys on which a newer sheet contradicts the oldest one."""
     sheet = F.struct("export_month", "sheet_id")
-    rows = past_sessions(tidy, run_date).select(*ATTENDANCE_KEY, *OLDEST_SHEET, "attended")
-    per_sheet = first_per_key(rows, [*ATTENDANCE_KEY, "sheet_id"], CELL_ORDER)
-    per_mark = aggregate_by(
-        per_sheet,
-        [*ATTENDANCE_KEY, "attended"],
-        F.min(sheet).alias("oldest"),
-        F.max(sheet).alias("newest"),
-        F.count("*").alias("sheets"),
+    per_mark = (
+        marks_per_sheet(tidy, run_date)
+        .groupBy(*ATTENDANCE_KEY, "attended")
+        .agg(F.min(sheet).alias("oldest"), F.max(sheet).alias("newest"), F.count("*").alias("n"))
     )
-    per_key = aggregate_by(
-        per_mark,
-        ATTENDANCE_KEY,
-        F.min(F.struct("oldest", "attended", "sheets")).alias("kept"),
+    per_key = per_mark.groupBy(*ATTENDANCE_KEY).agg(
+        F.min(F.struct("oldest", "attended", "n")).alias("kept"),
         F.max(F.struct("newest", "attended")).alias("latest"),
-        F.sum("sheets").alias("sheet_count"),
+        F.sum("n").alias("sheet_count"),
     )
     return per_key.select(
         *ATTENDANCE_KEY,
@@ -52,43 +57,56 @@ def export_conflicts(tidy: DataFrame, run_date: date) -> DataFrame:
         F.col("latest.newest.sheet_id").alias("latest_sheet_id"),
         F.col("latest.attended").alias("latest_attended"),
         "sheet_count",
-        (F.col("sheet_count") - F.col("kept.sheets")).alias("dissenting_sheets"),
+        (F.col("sheet_count") - F.col("kept.n")).alias("dissenting_sheets"),
     ).where("dissenting_sheets > 0")
 
 
-def collapsed_keys(tidy: DataFrame) -> DataFrame:
-    """The keys that occur several times within one sheet, and the attendance lost to that."""
-    key = ("sheet_id", *ATTENDANCE_KEY)
-    per_column = tidy.groupBy(*key, "col_idx").agg(
-        F.count("*").alias("rows"),
-        F.min_by("attended", "row_idx").alias("top_mark"),
-        F.sum("attended").alias("total"),
-    )
-    kept = F.min_by("top_mark", "col_idx")
-    per_key = per_column.groupBy(*key).agg(
-        F.max("rows").alias("namesake_rows"),
-        F.count("*").alias("same_day_columns"),
+def _shares_its_day(column: Column, position: Column) -> Column:
+    """Whether a neighbour in the sorted ``sessions`` has the same title and date."""
+
+    def key(of: Column) -> Column:
+        return F.struct(of["session_name"].alias("title"), of["session_date"].alias("day"))
+
+    return key(column).isin(*[key(F.get("sessions", position + step)) for step in (-1, 1)])
+
+
+def collapsed_keys(members: DataFrame) -> DataFrame:
+    """The keys that occur several times within one sheet, and the attendance lost to that.
+
+    Only the rows of namesakes and the columns of same-day sessions are unpivoted.
+    """
+    name = ("sheet_id", "member_name")
+    namesakes = members.groupBy(*name).agg(F.count("*").alias("rows")).where("rows > 1")
+    flagged = join_lookup(members.withColumn("sessions", F.sort_array("sessions")), namesakes, name)
+    repeated = F.when(F.col("rows").isNull(), F.filter("sessions", _shares_its_day))
+    cells = reshape.unpivot(flagged.withColumn("sessions", F.coalesce(repeated, "sessions")))
+    rows = F.coalesce(F.max("rows"), F.lit(1))
+    kept = F.min_by("attended", F.struct(*CELL_ORDER))
+    return cells.groupBy("sheet_id", *ATTENDANCE_KEY).agg(
+        rows.alias("namesake_rows"),
+        (F.count("*") / rows).cast("long").alias("same_day_columns"),
         kept.alias("kept_attended"),
-        (F.sum("total") - kept).alias("lost_attended"),
+        (F.sum("attended") - kept).alias("lost_attended"),
     )
-    return per_key.where("namesake_rows > 1 or same_day_columns > 1")
 
 
 def refresh_drift(tidy: DataFrame, run_date: date) -> DataFrame:
     """The sessions in which a full refresh and timely runs would store different rows."""
     was_past_on_arrival = F.col("session_date") < F.to_date("arrived_at")
-    marks = aggregate_by(
-        past_sessions(tidy, run_date),
-        ATTENDANCE_KEY,
-        F.min_by("attended", F.when(was_past_on_arrival, F.struct(*FIRST_ARRIVAL))).alias("timely"),
-        F.min_by("attended", F.struct(*OLDEST_SHEET)).alias("refresh"),
-    )
-    sessions = marks.groupBy(*SESSION_KEY).agg(
-        F.sum("timely").alias("timely_attended"),
-        F.sum("refresh").alias("refresh_attended"),
-        F.count_if(~F.col("timely").eqNullSafe(F.col("refresh"))).alias("changed_members"),
+    timely = F.min_by("attended", F.when(was_past_on_arrival, F.struct(*FIRST_ARRIVAL)))
+    refresh = F.min_by("attended", F.struct(*OLDEST_SHEET))
+    return (
+        past_sessions(tidy, run_date)
+        .groupBy(*ATTENDANCE_KEY)
+        .agg(timely.alias("timely"), refresh.alias("refresh"))
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.sum("timely").alias("timely_attended"),
+            F.sum("refresh").alias("refresh_attended"),
+            F.count_if(~F.equal_null("timely", "refresh")).alias("changed_members"),
+        )
+        .where("changed_members > 0")
     )
-    return sessions.where("changed_members > 0")
 
 
 def mark_audit(members: DataFrame) -> DataFrame:
@@ -121,7 +139,7 @@ def roster_changes(members: DataFrame) -> DataFrame:
     rosters = rosters.withColumns({"previous": earlier.over(by_club), "next": later.over(by_club)})
     stays = listed.withColumns({"seen": earlier.over(by_member), "seen_next": later.over(by_member)})
 
-    def event(month: str, previous_month: str, movement):
+    def event(month: str, previous_month: str, movement: Column) -> Column:
         return F.struct(
             F.col(month).alias("export_month"),
             F.col("member_name"),

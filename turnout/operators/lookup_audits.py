@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.lookups import RAW_TITLE_KEY, Lookups, active_mappings, raw_titles
-from turnout.operators.skew import aggregate_by, exclude, join_lookup, restrict_to
+from turnout.operators.skew import exclude, join_lookup, restrict_to
 from turnout.schemas import TITLE_KEY
 from turnout.sources.scratch import materialise
 
@@ -15,7 +15,7 @@ def _disagreeing(rows: DataFrame, title: str, value: str) -> DataFrame:
     """The clubs' titles whose rows hold several values, null counting as one."""
     differs = F.min(F.struct(value)) != F.max(F.struct(value))
     titled = rows.where(F.col(title).isNotNull())
-    return aggregate_by(titled, ["club_id", title], differs.alias("differs")).where("differs")
+    return titled.groupBy("club_id", title).agg(differs.alias("differs")).where("differs")
 
 
 def audit_lookups(mapping_lines: DataFrame, type_lines: DataFrame, history: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.functions.dates import month_index, month_of, year_month
+from turnout.functions.dates import day_bit, day_block, month_index, month_of, year_month
 from turnout.operators.lookups import Lookups, categorise, map_titles
-from turnout.operators.skew import aggregate_by, top_per_key
+from turnout.operators.skew import top_per_key
 from turnout.schemas import ATTENDANCE_KEY, MEMBER_KEY, SESSION_KEY
 
 # 2^14 registers give a distinct-count sketch a standard error of about 0.8%.
@@ -38,9 +38,7 @@ def session_roster(history: DataFrame) -> DataFrame:
         F.sum("attended").alias("total"), F.bool_or(F.col("attended") == 1).alias("present")
     )
     attendee = F.when(F.col("present"), F.col("member_name"))
-    return aggregate_by(
-        members,
-        SESSION_KEY,
+    return members.groupBy(*SESSION_KEY).agg(
         F.sum("total").alias("head_count"),
         F.count("member_name").alias("listed_members"),
         F.sort_array(F.collect_list(attendee)).alias("attendees"),
@@ -49,13 +47,23 @@ def session_roster(history: DataFrame) -> DataFrame:
 
 def member_category_mix(history: DataFrame, lookups: Lookups) -> DataFrame:
     """How each member's sessions split over the categories. Repeats and aliases count once."""
-    rows = map_titles(history.dropna(subset=["member_name", "session_name"]), lookups.mappings)
-    sessions = rows.groupBy(*ATTENDANCE_KEY).agg(F.bool_or(F.col("attended") > 0).alias("present"))
-    titles = sessions.groupBy(*MEMBER_KEY, "session_name").agg(
-        F.count("*").alias("listed"), F.count_if("present").alias("present")
+    key, day = (*MEMBER_KEY, "session_name", "block"), day_bit("session_date")
+    raw = (
+        history.dropna(subset=["member_name", "session_name"])
+        .withColumn("block", day_block("session_date"))
+        .groupBy(*key)
+        .agg(
+            F.bit_or(day).alias("listed"),
+            F.bit_or(F.when(F.col("attended") > 0, day).otherwise(0)).alias("present"),
+        )
+    )
+    mapped = (
+        map_titles(raw, lookups.mappings)
+        .groupBy(*key)
+        .agg(*[F.bit_count(F.bit_or(days)).alias(days) for days in ("listed", "present")])
     )
     mix = (
-        categorise(titles, lookups.types)
+        categorise(mapped, lookups.types)
         .groupBy(*MEMBER_KEY, "category")
         .agg(F.sum("listed").alias("sessions_listed"), F.sum("present").alias("sessions_attended"))
     )

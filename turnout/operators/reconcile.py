@@ -31,6 +31,12 @@ def _weekday() -> Column:
     return weekday_name("session_date").alias("session_day_of_week")
 
 
+def marks_per_sheet(tidy: DataFrame, run_date: date) -> DataFrame:
+    """What each sheet says about each past key: its leftmost, then topmost cell."""
+    rows = past_sessions(tidy, run_date).select(*ATTENDANCE_KEY, *OLDEST_SHEET, "attended")
+    return first_per_key(rows, [*ATTENDANCE_KEY, "sheet_id"], CELL_ORDER)
+
+
 def combine_exports(tidy: DataFrame, run_date: date) -> DataFrame:
     """One row per past key, from the oldest sheet that has it."""
     rows = past_sessions(tidy, run_date).select(*ATTENDANCE_KEY, *OLDEST_SHEET, "attended")

@@ -35,29 +35,32 @@ def rows_from_wide(wide: DataFrame, cell_columns: Sequence[str]) -> DataFrame:
     """Sheet rows from a table with ``sheet_id``, ``row_idx`` and a text column per cell."""
     positions = F.lit(list(range(len(cell_columns))))
     values = F.map_from_arrays(positions, F.array(*cell_columns))
-    types = F.transform_values(values, lambda *_: F.lit("text"))
+    types = F.transform_values(values, lambda _position, _value: F.lit("text"))
     return wide.select("sheet_id", "row_idx", values.alias("values"), types.alias("types"))
 
 
-def _layouts(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per sheet: ``name_col``, and ``sessions`` as an array of (col_idx, starts_at, title)."""
+def _header_row(index: int) -> Column:
+    found = F.collect_list(F.when(F.col("row_idx") == index, F.col("values")))
+    return F.coalesce(F.get(found, 0), F.create_map().cast("map<int, string>"))
+
 
-    def header_row(index: int) -> Column:
-        found = F.collect_list(F.when(F.col("row_idx") == index, F.col("values")))
-        return F.coalesce(F.get(found, 0), F.create_map().cast("map<int, string>"))
+def _session_column(col_idx: Column, starts_at: Column, title: Column) -> Column:
+    return F.struct(
+        clean_title(title).alias("session_name"),
+        starts_at.cast("date").alias("session_date"),
+        col_idx.alias("col_idx"),
+        starts_at.alias("starts_at"),
+    )
 
-    def describe(col_idx: Column, heading: Column, title: Column) -> Column:
-        return F.struct(
-            col_idx.alias("col_idx"),
-            session_start(heading).alias("starts_at"),
-            clean_title(title).alias("session_name"),
-        )
 
+def _layouts(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per sheet: ``name_col``, and its session columns as the array ``sessions``."""
     headers = rows.groupBy("sheet_id").agg(
-        header_row(0).alias("headings"), header_row(1).alias("titles"), *aggregates
+        _header_row(0).alias("headings"), _header_row(1).alias("titles"), *aggregates
     )
     name_headings = F.map_filter("headings", lambda _, heading: heading == NAME_HEADING)
-    columns = F.map_values(F.map_zip_with("headings", "titles", describe))
+    starts = F.transform_values("headings", lambda _, heading: session_start(heading))
+    columns = F.map_values(F.map_zip_with(starts, "titles", _session_column))
     return headers.withColumns(
         {
             "name_col": F.array_min(F.map_keys(name_headings)),
@@ -86,16 +89,15 @@ def unusable_sheets(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     return judged.select(*sheets.columns, layout_status().alias("reason")).where("reason <> 'ok'")
 
 
-def _with_session_day(rows: DataFrame) -> DataFrame:
-    day = F.to_date("starts_at")
-    return rows.withColumns({"session_date": day, "session_day_of_week": weekday_name(day)})
+def _weekday() -> Column:
+    return weekday_name("session_date").alias("session_day_of_week")
 
 
 def session_columns(rows: DataFrame) -> DataFrame:
     """One row per session column of each sheet."""
-    columns = _with_session_day(sheet_layouts(rows).select("sheet_id", F.inline("sessions")))
+    columns = sheet_layouts(rows).select("sheet_id", F.inline("sessions"))
     return columns.select(
-        "sheet_id", "col_idx", "starts_at", "session_date", "session_day_of_week", "session_name"
+        "sheet_id", "col_idx", "starts_at", "session_date", _weekday(), "session_name"
     )
 
 
@@ -121,7 +123,7 @@ def unpivot(members: DataFrame) -> DataFrame:
     marks = F.transform_values("values", lambda _, value: mark_value(value))
     crossings = members.withColumn("marks", marks).select("*", F.inline("sessions"))
     attended = F.coalesce(F.try_element_at("marks", "col_idx"), F.lit(0))
-    return _with_session_day(crossings).withColumn("attended", attended).drop("marks", "sessions")
+    return crossings.select("*", _weekday(), attended.alias("attended")).drop("marks", "sessions")
 
 
 def tidy(sheets: DataFrame, rows: DataFrame) -> DataFrame:

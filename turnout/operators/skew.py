@@ -26,7 +26,7 @@ def join_lookup(
     gives the join a partitioning of its own, so the split is always possible.
     """
     renamed = {name: f"_lookup_{name}" for name in key}
-    matches = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in renamed.items()]
+    matches = F.expr(" and ".join(f"{ours} <=> {theirs}" for ours, theirs in renamed.items()))
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -45,29 +45,22 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def aggregate_by(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``groupBy(key).agg(...)`` for aggregates over text or structs, which Spark does by sorting.
-
-    A hash of the key leads the sort, so that one integer comparison orders rows that share a
-    club and have long, similar names.
-    """
-    return rows.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(*aggregates).drop("_hash")
-
-
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that sorts first. Every task keeps one row per key before the shuffle."""
-    return _extreme_per_key(rows, key, order, F.min)
+    return _extreme_per_key(rows, key, order, "min")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that sorts last."""
-    return _extreme_per_key(rows, key, order, F.max)
+    return _extreme_per_key(rows, key, order, "max")
 
 
-def _extreme_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    rest = [name for name in rows.columns if name not in (*key, *order)]
-    picked = aggregate_by(rows, key, pick(F.struct(*order, *rest)).alias("_row"))
-    return picked.select([name if name in key else f"_row.{name}" for name in rows.columns])
+def _extreme_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str
+) -> DataFrame:
+    fields = [*order, *(name for name in rows.columns if name not in (*key, *order))]
+    picked = rows.groupBy(*key).agg(F.expr(f"{extreme}(struct({', '.join(fields)})) as _row"))
+    return picked.selectExpr(*[name if name in key else f"_row.{name}" for name in rows.columns])
 
 
 def top_per_key(

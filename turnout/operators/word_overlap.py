@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.text import word_set
 from turnout.operators.components import connected_components
-from turnout.operators.skew import aggregate_by, first_per_key, join_lookup, spread, with_rising_id
+from turnout.operators.skew import first_per_key, join_lookup, spread, with_rising_id
 from turnout.schemas import TITLE_KEY
 from turnout.sources.scratch import materialise
 
@@ -55,11 +55,8 @@ def _profiles(titles: DataFrame, threshold: Fraction) -> DataFrame:
     )
     shared = join_lookup(postings, vocabulary.where("is_shared"), ["club_id", "word"], "inner")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "word")))
-    profiles = aggregate_by(
-        shared,
-        [*titles.columns, "size"],
-        rarest_first["word"].alias("core"),
-        rarest_first["holders"].alias("holders"),
+    profiles = shared.groupBy(*titles.columns, "size").agg(
+        rarest_first["word"].alias("core"), rarest_first["holders"].alias("holders")
     )
     hopeful = profiles.where(_reaches(F.size("core"), F.col("size"), threshold))
     return with_rising_id(hopeful, TITLE_KEY, "id")

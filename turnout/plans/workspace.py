@@ -22,7 +22,7 @@ from turnout.schemas import ATTENDANCE, LEDGER, LONG, STRING, extended
 from turnout.sources import filesystem
 from turnout.sources.delimited import DETAIL_TEXT, MAPPINGS_TEXT, SUMMARY_TEXT, TYPES_TEXT, TextFormat
 from turnout.sources.scratch import materialise
-from turnout.sources.stored import ClubTable
+from turnout.sources.stored import StoredTable
 from turnout.sources.tables import write_table
 
 # ``session_name`` is the title as it was last published; ``file_id`` names the row's workbook.
@@ -42,13 +42,13 @@ def with_raw_titles(history: DataFrame) -> DataFrame:
 class LookupFile:
     """A lookup that people edit as text and jobs rewrite.
 
-    Saving first stores a copy. That lets the new entries be derived from the file that they
-    replace, and it is what a reader gets after a save that broke off halfway.
+    Saving first stores a copy, which is what a reader gets if the save then breaks off and leaves
+    the text missing or half written.
     """
 
     def __init__(
         self,
-        copies: ClubTable,
+        copies: StoredTable,
         path: str,
         text: TextFormat,
         in_force: Callable[[DataFrame], DataFrame],
@@ -59,12 +59,12 @@ class LookupFile:
         self.path = path
 
     def read(self) -> DataFrame:
-        """The entries in force."""
+        """The entries in force now; later edits and saves do not change the result."""
         spark = self._copies.spark
         is_half_written = filesystem.exists(spark, f"{self.path}/_temporary")
         if is_half_written or not filesystem.exists(spark, self.path):
             return self._copies.read()
-        return self._in_force(self._text.read_lines(spark, self.path))
+        return materialise(self._in_force(self._text.read_lines(spark, self.path)))
 
     def save(self, entries: DataFrame) -> DataFrame:
         """Replace the lookup, and return the entries as they were stored."""
@@ -78,7 +78,7 @@ class Workspace:
     """An output folder. Whatever is missing in it counts as empty.
 
     ``attendance``, ``ledger`` and ``lookups`` are tables kept elsewhere for it to start from.
-    They are not copied, so pass the same ones on every run, or call ``detach`` once.
+    Each stands in until the workspace has written its own.
     """
 
     def __init__(
@@ -99,12 +99,9 @@ class Workspace:
         self.types = self._lookup_file(
             "session_types", TYPES_TEXT, types_in_force, lookups and lookups.types
         )
-        adopted = None
-        if attendance is not None:
-            mappings = lookups.mappings if lookups else materialise(self.mappings.read())
-            adopted = as_history(attendance, mappings)
-        self.history = ClubTable(spark, f"{folder}/history", HISTORY, adopted)
-        self.ledger = ClubTable(spark, f"{folder}/ledger", LEDGER, ledger)
+        adopted = None if attendance is None else as_history(attendance, self.mappings.read())
+        self.history = StoredTable(spark, f"{folder}/history", HISTORY, adopted)
+        self.ledger = StoredTable(spark, f"{folder}/ledger", LEDGER, ledger)
 
     def lookups(self) -> Lookups:
         """The mappings and types in force."""
@@ -122,13 +119,6 @@ class Workspace:
         """Replace one of the reports, and return it as written."""
         return write_table(rows, f"{self.folder}/reports/{name}")
 
-    def detach(self) -> None:
-        """Copy the tables that the workspace started from into it, so that it stands alone."""
-        for table in (self.history, self.ledger):
-            table.overwrite(table.read())
-        for lookup in (self.mappings, self.types):
-            lookup.save(lookup.read())
-
     def _lookup_file(
         self,
         name: str,
@@ -136,5 +126,5 @@ class Workspace:
         in_force: Callable[[DataFrame], DataFrame],
         initial: DataFrame | None,
     ) -> LookupFile:
-        copies = ClubTable(self.spark, f"{self.folder}/lookup_copies/{name}", text.schema, initial)
+        copies = StoredTable(self.spark, f"{self.folder}/lookup_copies/{name}", text.schema, initial)
         return LookupFile(copies, f"{self.folder}/{name}", text, in_force)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from turnout.operators import export_audits, reconcile, reshape
 from turnout.queries.inputs import Inputs, open_workspace, output_folder
 from turnout.schemas import ATTENDANCE, STRING, extended
-from turnout.sources.stored import ClubTable
+from turnout.sources.stored import StoredTable
 
 
 def session_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def combine_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_existing(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the sheets into the stored history without changing a stored mark; returns it."""
     inputs = Inputs(spark, sf_dir)
-    history = ClubTable(
+    history = StoredTable(
         spark,
         f"{output_folder(spark, output_dir)}/merged_history",
         extended(ATTENDANCE, origin=STRING),
@@ -78,7 +78,7 @@ def export_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def collapsed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attendance lost within single sheets, where namesakes or same-day sessions share a key."""
-    return export_audits.collapsed_keys(Inputs(spark, sf_dir).tidy())
+    return export_audits.collapsed_keys(Inputs(spark, sf_dir).members())
 
 
 def mark_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,18 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the stages are short, and their fixed costs decide the run time.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,3 +37,9 @@ def build_session(
     """Start or reuse a session. Without ``master``, the launcher's choice applies."""
     builder = SparkSession.builder.appName("turnout").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on this machine."""
+    width = {"spark.sql.shuffle.partitions": str(cores)}
+    return build_session(f"local[{cores}]", {**LOCAL_SETTINGS, **width, **(settings or {})})

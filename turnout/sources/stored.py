@@ -6,94 +6,68 @@ under the same number is skipped. Nothing is deleted: folders older than the las
 snapshot but one are no longer read and can be left to a retention policy. A table has one writer.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnout.operators.skew import aggregate_by, join_lookup, restrict_to
+from turnout.operators.skew import exclude, restrict_to
 from turnout.schemas import BOOLEAN, LONG, extended
 from turnout.sources import filesystem
 from turnout.sources.tables import empty_table
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
-_BASE_VERSION = -1
+_BEFORE_FIRST = -1
 
 
-class StoredTable(ABC):
-    """A snapshot followed by sets of changes.
+class StoredTable:
+    """A table whose every version is a whole snapshot.
 
-    ``initial`` stands in for the snapshot until one is written, which adopts an existing table
-    without copying it.
+    ``initial`` stands in until the first one is written, which adopts an existing table without
+    copying it.
     """
 
-    changes_per_snapshot: int
-
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, initial: DataFrame | None = None
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._initial = empty_table(spark, schema) if initial is None else initial
+        self._initial = initial
 
-    def read(self, before: int | None = None, scope: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a version.
-
-        ``scope`` holds some of the key columns and keeps only the rows that match one of its own.
-        """
-        snapshot, changes = self._versions_in_force(before)
-        base = self._initial
-        if snapshot is not None:
-            base = self.spark.read.schema(self.schema).parquet(self._folder(snapshot, _SNAPSHOT))
-        layers = self._stamp(base, _BASE_VERSION, F.lit(False))
-        if changes:
-            layers = layers.unionByName(self._read_changes(changes))
-        if scope is not None:
-            layers = restrict_to(layers, scope, scope.columns)
-        return (self._resolve(layers) if changes else layers).select(self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot, _ = self._versions_in_force()
+        return self._read_snapshot(snapshot)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content. The rows may be derived from the table itself."""
-        self._write(rows.select(self.schema.names), self._next_version(), _SNAPSHOT)
+        self._write(rows, self.schema, self._folder(self._next_version(), _SNAPSHOT))
 
-    @abstractmethod
-    def _resolve(self, layers: DataFrame) -> DataFrame:
-        """The rows in force among those of several versions."""
+    def replace_clubs(self, clubs: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds for ``clubs``, and keep the other clubs' rows."""
+        others = exclude(self.read(), clubs, ["club_id"])
+        self.overwrite(others.unionByName(rows.select(self.schema.names)))
 
-    def _commit(self, rows: DataFrame, deleted: Column, version: int | None) -> DataFrame:
-        version = self._next_version() if version is None else version
-        self._write(self._stamp(rows, version, deleted), version, _CHANGES)
-        _, changes = self._versions_in_force(version + 1)
-        if len(changes) >= self.changes_per_snapshot:
-            self._write(self.read(version + 1), version, _SNAPSHOT)
-        return self._read_changes([version]).where(~F.col("_deleted")).select(self.schema.names)
-
-    def _stamp(self, rows: DataFrame, version: int, deleted: Column) -> DataFrame:
-        return rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in self.schema],
-            F.lit(version).cast(LONG).alias("_version"),
-            deleted.alias("_deleted"),
-        )
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = self._folder(version, kind)
-        if not filesystem.is_complete(self.spark, folder):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.mode("overwrite").parquet(folder)
+    def _read_snapshot(self, version: int | None) -> DataFrame:
+        if version is not None:
+            return self.spark.read.schema(self.schema).parquet(self._folder(version, _SNAPSHOT))
+        if self._initial is not None:
+            return self._initial.select(self.schema.names)
+        return empty_table(self.spark, self.schema)
 
-    def _read_changes(self, versions: list[int]) -> DataFrame:
-        schema = extended(self.schema, _version=LONG, _deleted=BOOLEAN)
-        return self.spark.read.schema(schema).parquet(*[self._folder(v, _CHANGES) for v in versions])
+    def _write(self, rows: DataFrame, schema: StructType, folder: str) -> None:
+        if not filesystem.is_complete(self.spark, folder):
+            writer = rows.to(schema).write.mode("overwrite")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
     def _versions_in_force(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The last complete snapshot, and the complete changes after it, newest first."""
+        """The last complete snapshot, and the complete sets of changes after it."""
         changes = []
         for name in reversed(filesystem.list_names(self.spark, self.path)):
             number, _, kind = name.partition("-")
@@ -106,28 +80,14 @@ class StoredTable(ABC):
 
     def _next_version(self) -> int:
         snapshot, changes = self._versions_in_force()
-        return max(changes, default=_BASE_VERSION if snapshot is None else snapshot) + 1
-
-
-class ClubTable(StoredTable):
-    """A table that is updated a whole club at a time."""
-
-    changes_per_snapshot = 4
-
-    def replace_clubs(self, clubs: DataFrame, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` all that the table holds for ``clubs``, and return them as stored."""
-        wipes = clubs.select("club_id", F.lit(True).alias("_wipe"))
-        changes = rows.unionByName(wipes, allowMissingColumns=True)
-        return self._commit(changes, F.col("_wipe").isNotNull(), version=None)
-
-    def _resolve(self, layers: DataFrame) -> DataFrame:
-        wipes = layers.where("_deleted").groupBy("club_id").agg(F.max("_version").alias("_wiped"))
-        rows = join_lookup(layers.where(~F.col("_deleted")), wipes, ["club_id"])
-        return rows.where(F.col("_version") == F.coalesce("_wiped", F.lit(_BASE_VERSION)))
+        return max(changes, default=_BEFORE_FIRST if snapshot is None else snapshot) + 1
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key. An update writes only the rows that it changes."""
+    """A table with one row per key, in which an update writes only the rows that it changes.
+
+    Every so many updates are folded into a new snapshot, which keeps reading cheap.
+    """
 
     changes_per_snapshot = 16
 
@@ -141,15 +101,39 @@ class KeyedTable(StoredTable):
     ):
         super().__init__(spark, path, schema, initial)
         self.key = tuple(key)
+        self._change_schema = extended(schema, _version=LONG, _deleted=BOOLEAN)
 
-    def upsert(
-        self, rows: DataFrame, version: int | None = None, deleted: Column | None = None
-    ) -> DataFrame:
-        """Insert or replace the rows, or delete their keys where ``deleted`` holds.
+    def read(self, before: int | None = None, scope: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a version.
 
-        Returns the inserted and replaced rows as stored.
+        ``scope`` holds some of the key columns and keeps only the rows that match one of its own.
         """
-        return self._commit(rows, F.lit(False) if deleted is None else deleted, version)
+        snapshot, changes = self._versions_in_force(before)
+        rows = self._read_snapshot(snapshot)
+        if changes:
+            rows = self._stamp(rows, _BEFORE_FIRST).unionByName(self._read_changes(changes))
+        if scope is not None:
+            rows = restrict_to(rows, scope, scope.columns)
+        if not changes:
+            return rows
+        values = [name for name in (*self.schema.names, "_deleted") if name not in self.key]
+        newest = rows.groupBy(*self.key).agg(*[F.max_by(v, "_version").alias(v) for v in values])
+        return newest.where("not _deleted").select(self.schema.names)
+
+    def read_upserted(self, version: int) -> DataFrame:
+        """The rows that one update inserted or replaced."""
+        return self._read_changes([version]).where("not _deleted").select(self.schema.names)
+
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, deleted: Column | bool = False
+    ) -> None:
+        """Insert or replace the rows, or delete their keys where ``deleted`` holds."""
+        version = self._next_version() if version is None else version
+        stamped = self._stamp(rows, version, deleted)
+        self._write(stamped, self._change_schema, self._folder(version, _CHANGES))
+        _, changes = self._versions_in_force(version + 1)
+        if len(changes) >= self.changes_per_snapshot:
+            self._write(self.read(version + 1), self.schema, self._folder(version, _SNAPSHOT))
 
     def accumulate(
         self,
@@ -157,19 +141,21 @@ class KeyedTable(StoredTable):
         aggregates: Sequence[Column],
         scope: DataFrame,
         version: int,
-        deleted: Column | None = None,
-    ) -> DataFrame:
+        deleted: Column | bool = False,
+    ) -> None:
         """Upsert, for each key in ``rows``, the aggregates over its rows and its stored row.
 
-        ``scope`` must cover those keys; stored rows outside it are not shuffled.
+        ``scope`` must cover those keys; stored rows outside it are not aggregated.
         """
         stored = self.read(version, scope).withColumn("_touched", F.lit(False))
         arrived = rows.select(*self.schema.names, F.lit(True).alias("_touched"))
         touched = F.bool_or("_touched").alias("_touched")
-        merged = aggregate_by(stored.unionByName(arrived), self.key, *aggregates, touched)
-        return self.upsert(merged.where("_touched"), version, deleted)
+        merged = stored.unionByName(arrived).groupBy(*self.key).agg(*aggregates, touched)
+        self.upsert(merged.where("_touched"), version, deleted)
 
-    def _resolve(self, layers: DataFrame) -> DataFrame:
-        values = [name for name in layers.columns if name not in (*self.key, "_version")]
-        newest = [F.max_by(name, "_version").alias(name) for name in values]
-        return aggregate_by(layers, self.key, *newest).where(~F.col("_deleted"))
+    def _stamp(self, rows: DataFrame, version: int, deleted: Column | bool = False) -> DataFrame:
+        return rows.withColumns({"_version": F.lit(version), "_deleted": F.lit(deleted)})
+
+    def _read_changes(self, versions: list[int]) -> DataFrame:
+        folders = [self._folder(version, _CHANGES) for version in versions]
+        return self.spark.read.schema(self._change_schema).parquet(*folders)

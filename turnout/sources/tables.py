@@ -1,7 +1,6 @@
 """Plain Parquet tables. An input table is one file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.schemas import TABLES
@@ -20,5 +19,4 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser removes from any plan that uses it."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
+    return spark.range(1).select().limit(0).to(schema)

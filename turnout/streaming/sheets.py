@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from turnout.operators import reshape
 from turnout.operators.lookups import Lookups
-from turnout.operators.reconcile import CELL_ORDER, OLDEST_SHEET, past_sessions
-from turnout.operators.skew import exclude, first_per_key, restrict_to
+from turnout.operators.reconcile import marks_per_sheet, past_sessions
+from turnout.operators.skew import exclude, restrict_to
+from turnout.plans.parallel import run_together
 from turnout.schemas import ATTENDANCE_KEY, DATE, LONG, STRING, TIMESTAMP, TITLE_KEY, record
 from turnout.sources.stored import KeyedTable
 from turnout.streaming.job import StreamJob
@@ -53,15 +54,13 @@ class ReconcileStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = _rows_of(batch, self.cells)
-        self.quarantine(reshape.unusable_sheets(batch, rows), batch_id)
-        tidy = past_sessions(reshape.tidy(batch, rows), self.run_date)
-        marks = tidy.select(*ATTENDANCE_KEY, *OLDEST_SHEET, "attended")
-        per_sheet = first_per_key(marks, [*ATTENDANCE_KEY, "sheet_id"], CELL_ORDER)
-        self.history.accumulate(
-            per_sheet.withColumn("sheet_count", F.lit(1)),
-            _first_and_count("export_month", "sheet_id", "attended"),
-            batch.select("club_id"),
-            batch_id,
+        marks = marks_per_sheet(reshape.tidy(batch, rows), self.run_date)
+        arrived = marks.withColumn("sheet_count", F.lit(1))
+        oldest = _first_and_count("export_month", "sheet_id", "attended")
+        run_together(
+            self.spark,
+            lambda: self.history.accumulate(arrived, oldest, batch.select("club_id"), batch_id),
+            lambda: self.quarantine(reshape.unusable_sheets(batch, rows), batch_id),
         )
 
     def result(self) -> DataFrame:

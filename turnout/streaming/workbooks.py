@@ -12,7 +12,7 @@ from turnout.operators.catalog import ARRIVAL_ORDER, FILE_KEY, workbooks_only
 from turnout.operators.lookups import map_titles
 from turnout.operators.reconcile import CELL_ORDER, past_sessions
 from turnout.operators.screening import Screening, judge_content
-from turnout.operators.skew import aggregate_by, join_lookup, restrict_to
+from turnout.operators.skew import join_lookup, restrict_to
 from turnout.plans.parallel import run_together
 from turnout.schemas import (
     ATTENDANCE_KEY,
@@ -100,17 +100,18 @@ class WorkbookStream(StreamJob):
 
     def _admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the batch's uploads that are now the first under their name."""
-        metadata = (*FILE_KEY, *ARRIVAL_ORDER)
-        known = self.uploads.read(batch_id, batch.select(*FILE_KEY)).select(*metadata)
-        seen = known.withColumn("displaced_id", F.col("file_id"))
-        firsts = aggregate_by(
-            seen.unionByName(batch.select(*metadata), allowMissingColumns=True),
-            FILE_KEY,
-            F.min_by("file_id", F.struct(*ARRIVAL_ORDER)).alias("file_id"),
-            F.max("displaced_id").alias("displaced_id"),
+        known = self.uploads.read(batch_id, batch.select(*FILE_KEY)).select(
+            *FILE_KEY, *ARRIVAL_ORDER, F.col("file_id").alias("displaced_id")
         )
-        new = firsts.where(~F.equal_null("file_id", "displaced_id")).drop(*FILE_KEY)
-        return self.uploads.upsert(batch.join(new, "file_id").dropDuplicates(["file_id"]), batch_id)
+        first = F.min(F.struct(*ARRIVAL_ORDER, "file_bytes")).alias("first")
+        firsts = (
+            known.unionByName(batch, allowMissingColumns=True)
+            .groupBy(*FILE_KEY)
+            .agg(first, F.max("displaced_id").alias("displaced_id"))
+            .select(*FILE_KEY, "first.*", "displaced_id")
+        )
+        self.uploads.upsert(firsts.where(~F.equal_null("file_id", "displaced_id")), batch_id)
+        return self.uploads.read_upserted(batch_id)
 
     def _changed_marks(
         self, files: DataFrame, rows: DataFrame, displacing: DataFrame, batch_id: int
@@ -125,9 +126,7 @@ class WorkbookStream(StreamJob):
         stored = join_lookup(stored, withdrawn, ["file_id"]).withColumn("stored", F.lit(True))
         candidates = stored.unionByName(arrived.select(*WINNING_MARKS.names, *CELL_ORDER), True)
         mark = F.struct(*ARRIVAL_ORDER, *CELL_ORDER, "attended")
-        winners = aggregate_by(
-            candidates,
-            ATTENDANCE_KEY,
+        winners = candidates.groupBy(*ATTENDANCE_KEY).agg(
             F.min(F.when(F.col("stored"), mark)).alias("old"),
             F.min(F.when(F.col("withdrawn").isNull(), mark)).alias("new"),
         )
