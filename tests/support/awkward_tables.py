@@ -28,7 +28,10 @@ MARKS = (
 FALSE_HEADINGS = ("2025", "2025-04", "2025-02-30", "2025-12-01 24:00", "2025-12-01\n", 45992, None)
 SESSION_DAYS = (date(2024, 12, 2), date(2025, 11, 3), *(date(2025, 12, d) for d in (1, 14, 15, 16)))
 RESPONSES = (None, "", " \xa0", "s", " S\n", "s", "skip", " Pool ", "Bike", "__SKIP__")
-WRAPPERS = ("@", " \n@\xa0", "```json\n@\n```", "See {this}: ```@```", "Here: @.", "@ @", "[@]", "x")
+WRAPPERS = (
+    *("@", " \n@\xa0", "```json\n@\n```", "See {this}: ```@```"),
+    *("Here: @.", "@ @", "[@]", "x"),
+)
 
 FILE_NAMES = {
     1: ("b_{}_oct_25", "a_{}_oct_25", "{}_SEPT_25", "{}_sep_25", "{}_nov_25", "{}_nov_25"),
@@ -164,7 +167,8 @@ def _views(rng):
         categories = pick((None, None, [], [None], *(rng.sample(CATEGORIES, 6) for _ in range(4))))
         window = pick((None, 2, 3, 6, 12, 13))
         club = pick((*CLUBS, 9))
-        views.append((view_id, club, categories, pick(days), pick(days), pick((None, lines)), window))
+        start, end = pick(days), pick(days)
+        views.append((view_id, club, categories, start, end, pick((None, lines)), window))
     return {"saved_views": views}
 
 

@@ -127,7 +127,8 @@ def test_members_who_lapse_had_the_higher_risk(result, folders, tables):
         if (recent := {day for day in days if day < LAPSE_CUTOFF})
     ]
     assert_same_rows(result.select(range(5)), expected)
-    lapsed, stayed = ([r[5] for r in tuples(result) if r[4] == outcome] for outcome in (True, False))
+    lapsed = [risk for *_, did_lapse, risk in tuples(result) if did_lapse]
+    stayed = [risk for *_, did_lapse, risk in tuples(result) if not did_lapse]
     assert all(0 <= risk <= 1 for risk in lapsed + stayed)
     if tables == "sample":
         assert mean((a > b) + (a == b) / 2 for a in lapsed for b in stayed) >= 0.8
@@ -156,7 +157,9 @@ def _with_other_answers(table, row):
         ("predict_member_lapse", "attendance", [0, 1, 5]),
     ],
 )
-def test_answers_do_not_leak_into_predictions(spark, result, job, answers, columns, folders, tmp_path):
+def test_answers_do_not_leak_into_predictions(
+    spark, result, job, answers, columns, folders, tmp_path
+):
     rows = {table: read_rows(folders["awkward"], table) for table in TABLES}
     rows[answers] = [_with_other_answers(answers, row) for row in rows[answers]]
     again = JOBS[job](spark, write_tables(tmp_path, **rows)).toArrow()

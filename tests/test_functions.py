@@ -113,13 +113,14 @@ def _strict_object(candidate):
         return None
     if not isinstance(pairs, tuple):
         return None
-    return [{"key": key, "value": value if isinstance(value, str) else None} for key, value in pairs]
+    return [{"key": k, "value": v if isinstance(v, str) else None} for k, v in pairs]
 
 
 def _find_object(reply):
     fence = re.search("```(?:json)?(.*?)```", reply, re.DOTALL)
     braces = reply[reply.find("{") : reply.rfind("}") + 1]
-    for name, candidate in (("whole", reply), ("fence", fence[1] if fence else ""), ("braces", braces)):
+    readings = {"whole": reply, "fence": fence[1] if fence else "", "braces": braces}
+    for name, candidate in readings.items():
         if (entries := _strict_object(candidate)) is not None:
             return {"found_in": name, "entries": entries}
     return None
@@ -132,14 +133,17 @@ def test_json_is_found_exactly_where_a_strict_parser_finds_it(evaluate):
         '```json\n{"k": {"x": 1, "x": [2, "]"]}, "t": true, "e": ""}\n``` or {}',
         'Try {"end": "0", "z": null, "f": -1.5e3}.',
     ]
-    splinters = [*"{}[],:\"'\\ 0x\n\t", "```", "NaN", "/**/", "}]}", ', {"end": 0}', "\\q", "﻿"]
-    rng, replies = random.Random(1), {*sound, "", "{}", "{} {}", "{}, {}", json.dumps({"a": "\n" * 50000})}
+    splinters = [*"{}[],:\"'\\ 0x\n\t\ufeff", "```", "NaN", "/**/", "}]}", ', {"end": 0}', "\\q"]
+    rng = random.Random(1)
+    replies = {*sound, "", "{}", "{} {}", "{}, {}", json.dumps({"a": "\n" * 50000})}
     for _ in range(4000):
         reply = rng.choice(sound)
         for _ in range(rng.choice((1, 2))):
             at = rng.randrange(len(reply) + 1)
             reply = reply[:at] + rng.choice(splinters) + reply[at + rng.choice((0, 1)) :]
         replies.add(reply)
-    as_text = evaluate(lambda r: F.to_json(find_json_object(r), {"ignoreNullFields": False}), replies)
+    as_text = evaluate(
+        lambda r: F.to_json(find_json_object(r), {"ignoreNullFields": False}), replies
+    )
     found = {reply: json.loads(result or "null") for reply, result in as_text.items()}
     assert {reply: found[reply] for reply in replies if found[reply] != _find_object(reply)} == {}

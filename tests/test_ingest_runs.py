@@ -67,7 +67,7 @@ def test_monthly_runs_then_a_full_refresh(spark, inbox, out):
     assert report(out, "refused_files", "club_id", "reason") == [(2, "unreadable")]
 
     # A full refresh lets January win, and forgets the file that has gone.
-    (inbox / "1" / "club_attendance_feb_25.xlsx").rename(inbox / "1" / "club_attendance_mar_25.xlsx")
+    (inbox / "1/club_attendance_feb_25.xlsx").rename(inbox / "1/club_attendance_mar_25.xlsx")
     ingest(workspace, str(inbox), TODAY, full_refresh=True)
     marks = workspace.read_detail().where("club_id = 1 and session_date = '2025-01-04'")
     assert_same_rows(marks.select("member_name", "attended"), [("Ana", 0), ("Bo", 1), ("Cy", 1)])
@@ -77,10 +77,11 @@ def test_monthly_runs_then_a_full_refresh(spark, inbox, out):
 
 def test_a_stopped_run_is_finished_by_the_next_and_then_nothing_changes(spark, out):
     arrival = datetime(2025, 3, 1)
-    files = [(1, "jan", JANUARY), (2, "feb", FEBRUARY)]
-    uploads = frame(
-        spark, UPLOADS, [(n, 1, f"club_attendance_{m}_25.xlsx", arrival, data) for n, m, data in files]
-    )
+    files = [
+        (1, 1, "club_attendance_jan_25.xlsx", arrival, JANUARY),
+        (2, 1, "club_attendance_feb_25.xlsx", arrival, FEBRUARY),
+    ]
+    uploads = frame(spark, UPLOADS, files)
     workspace = Workspace(spark, str(out))
 
     def state():
@@ -107,7 +108,8 @@ def test_the_command_line_from_workbooks_through_a_review_to_the_report(spark, i
     assert main(run) == 0
 
     assert main(["suggest", str(out)]) == 0
-    replies = {row[2]: row for row in tuples(pq.read_table(out / "review/suggestion_replies.parquet"))}
+    proposed = pq.read_table(out / "review/suggestion_replies.parquet")
+    replies = {row[2]: row for row in tuples(proposed)}
     assert (replies["name"][4], replies["category"][4]) == ('{"Pool!":"Pool"}', '{"Pool!":"Swim"}')
     accepted = [(1, replies["name"][0], "Pool!", "", datetime(2025, 3, 1))]
     pq.write_table(arrow_table(DECISIONS, accepted), out / "review/review_decisions.parquet")

@@ -54,7 +54,9 @@ def test_other_window_lengths_are_refused(sessions, types, tmp_path, months):
 
 def test_a_second_refresh_replaces_the_dashboard_tables(sessions, types, tmp_path):
     refresh_dashboard(sessions, types, types, str(tmp_path))
-    headlines = refresh_dashboard(sessions.where("session_name <> 'Pool'"), types, types, str(tmp_path))
+    headlines = refresh_dashboard(
+        sessions.where("session_name <> 'Pool'"), types, types, str(tmp_path)
+    )
     assert tuples(headlines) == [(1, 3, 31, 31 / 3, date(2023, 11, 7), date(2024, 11, 5), 3, 2, 6)]
     assert {table.name: pq.read_table(table).num_rows for table in tmp_path.iterdir()} == {
         "headline_figures": 1,

@@ -5,7 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, frame, tuples
-from turnout.operators import reshape, skew
+from turnout.cluster import skew
+from turnout.cluster.scratch import materialise
+from turnout.operators import reshape
 from turnout.operators.lookups import map_titles, mappings_in_force
 from turnout.schemas import MAPPING_LINES
 
@@ -77,3 +79,12 @@ def test_one_tall_sheet_is_unpivoted_by_many_tasks(spark):
     tidy = reshape.tidy(spark.range(1).toDF("sheet_id"), reshape.rows_from_wide(wide, ["a", "b"]))
     assert tuples(tidy.groupBy("session_name").agg(F.sum("attended"))) == [("Pool", ROWS - 2)]
     assert largest_share(tidy) < 0.15
+
+
+def test_rows_that_merely_look_small_are_not_broadcast(spark, settings, lopsided, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    packed = materialise(lopsided.select("club_id"))
+    matched = skew.join_lookup(packed, spark.range(5, 10**6).toDF("club_id"), ["club_id"], "inner")
+    matched.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert matched.count() == packed.where("club_id >= 5").count()

@@ -11,10 +11,12 @@ from hypothesis import strategies as st
 
 from tests.support.tables import assert_same_rows, frame, tuples
 from tests.support.workbook_writer import package, workbook
+from turnout.cluster import filesystem
+from turnout.cluster.parallel import run_together
+from turnout.cluster.scratch import materialise, scratch_scope
 from turnout.operators.lookups import mappings_in_force
 from turnout.schemas import ATTENDANCE, MAPPINGS
 from turnout.sources.delimited import DETAIL_TEXT, MAPPINGS_TEXT, TYPES_TEXT
-from turnout.sources.scratch import materialise
 from turnout.sources.uploads import read_upload_folder
 from turnout.sources.workbooks import decode_workbooks, unreadable_workbooks, workbook_cells
 from turnout.sources.xlsx import read_first_tab
@@ -50,7 +52,8 @@ def test_each_kind_of_cell(cell, expected):
 
 
 def test_the_1904_date_system_and_cells_without_an_address():
-    rows = '<row r="3"><c r="AB3"><v>1</v></c><c s="1"><v>0.5</v></c></row><row><c><v>2</v></c></row>'
+    rows = '<row r="3"><c r="AB3"><v>1</v></c><c s="1"><v>0.5</v></c></row>'
+    rows += "<row><c><v>2</v></c></row>"
     assert cells_of(package(rows, from_1904=True)) == [
         (2, 27, "number", "1"),
         (2, 28, "datetime", "1904-01-01 12:00:00"),
@@ -96,7 +99,7 @@ def test_a_folder_reads_as_uploads_including_its_empty_files(spark, tmp_path):
 
 
 def test_text_survives_a_round_trip_and_reads_the_same_elsewhere(spark, tmp_path):
-    pieces = ["", *' \t|,"\'\\\n\r#\0\x85﻿🏊', "\r\n", '""', "NA", "null"]
+    pieces = ["", *' \t|,"\'\\\n\r#\0\x85\ufeff🏊', "\r\n", '""', "NA", "null"]
     texts = sorted({a + b + c for a in pieces for b in pieces for c in pieces} - {""})
     rows = [(1, value, "Pool", date(2025, 1, 4), value, 1) for value in texts]
     DETAIL_TEXT.write(frame(spark, ATTENDANCE, [(9, *rows[0][1:])]), str(tmp_path / "out"))
@@ -135,3 +138,12 @@ def test_working_tables_go_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     files = materialise(spark.range(3)).inputFiles()
     assert all((shared or "turnout-").removeprefix("file:") in path for path in files)
+
+
+def test_a_scope_discards_the_working_tables_of_its_own_steps_only(spark):
+    outer = materialise(spark.range(3))
+    with scratch_scope(spark):
+        (inner,) = run_together(spark, lambda: materialise(outer))
+        assert inner.count() == 3
+    assert outer.count() == 3
+    assert not any(filesystem.exists(spark, path) for path in inner.inputFiles())

@@ -36,7 +36,9 @@ def test_a_failed_update_is_invisible_and_can_be_tried_again(spark, rows, tmp_pa
 
 
 def test_upserts_insert_replace_and_delete_by_key(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, KEY, rows((1, "a", 1), (1, None, 2), (2, "b", 3)))
+    table = KeyedTable(
+        spark, str(tmp_path), SCHEMA, KEY, rows((1, "a", 1), (1, None, 2), (2, "b", 3))
+    )
     table.upsert(rows((1, None, 5), (1, "new", 6), (2, "b", 0)), deleted=F.col("total") == 0)
     table.upsert(rows((2, "b", None)))
     assert_same_rows(table.read(before=1), [(1, "a", 1), (1, None, 5), (1, "new", 6)])

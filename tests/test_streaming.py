@@ -76,6 +76,16 @@ def test_head_counts_add_up_once(spark, deliver, out, lookups):
     assert tuples(summary) == [(1, "Pool", DAY, "Swim", 2, 3)]
 
 
+def test_a_backfill_that_broke_off_is_finished_and_not_repeated(spark, out, lookups, monkeypatch):
+    rows = frame(spark, schemas.ATTENDANCE, [(1, str(n), "Pool", DAY, "", 1) for n in range(40)])
+    job = HeadCountStream(spark, out, lookups, TODAY)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job, "apply_batch", None)
+        job.backfill(rows)
+    for _ in range(2):
+        assert tuples(job.backfill(rows)) == [(1, "Pool", DAY, "Swim", 40, 40)]
+
+
 def test_the_trends_state_survives_a_replay(spark, deliver, out, lookups):
     job = MonthlyTrendStream(spark, out, lookups.types)
     deliver(job, schemas.SESSIONS, [(1, "Pool", date(2025, 1, 11), "Saturday", 5)], replayed=True)
@@ -119,7 +129,8 @@ def test_a_skip_withdraws_a_category_and_a_late_decision_displaces_nothing(
 
 
 def test_a_late_first_upload_withdraws_its_stand_in(spark, deliver, out, lookups):
-    name, pool, spin = "club_attendance_{}_25.xlsx".format, ("2025-01-04", "Pool!"), ("2025-01-04", "Spin")
+    name = "club_attendance_{}_25.xlsx".format
+    pool, spin = ("2025-01-04", "Pool!"), ("2025-01-04", "Spin")
     stand_in = (2, 1, name("jan"), LATE, export([pool, spin], Ana=[1, 1], Bo=[1, 1]))
     covered = (3, 1, name("feb"), LATEST, export([pool], Ana=[20]))
     true_first = (1, 1, name("jan"), EARLY, export([pool], Cy=[300]))

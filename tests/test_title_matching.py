@@ -9,7 +9,7 @@ import pytest
 from tests.support.tables import assert_same_rows, frame, tuples
 from turnout.operators.components import connected_components
 from turnout.operators.lookup_audits import resolve_chains
-from turnout.operators.spelling import ALL_DEPTHS, nearest_spelling, similar_spellings
+from turnout.operators.spelling import ANY_MATCHES, nearest_spelling, similar_spellings
 from turnout.operators.word_overlap import nearest_titles, title_families
 from turnout.schemas import MAPPINGS
 
@@ -74,7 +74,8 @@ def test_crowds_of_similar_titles_are_matched_without_pairing_them(spark):
     """Listing the similar pairs here would take some billions of rows."""
     note = " ".join(f"note{number}" for number in range(30))
     crowd = spark.range(100_000).selectExpr(
-        "1L as club_id", f"concat('town', id, if(id < 90000, ' swim drills', ' {note}')) session_name"
+        "1L as club_id",
+        f"concat('town', id, if(id < 90000, ' swim drills', ' {note}')) as session_name",
     )
     sought = crowd.selectExpr("club_id", "concat('new', session_name) as session_name")
     found = nearest_titles(sought, crowd, Fraction(1, 2)).groupBy("nearest_title").count()
@@ -111,5 +112,5 @@ def test_typos_are_found_within_a_crowd_of_near_copies(titles):
 
 def test_from_depth_zero_a_small_club_offers_all_its_titles_and_no_others(titles):
     offered = titles(["Pool", "Spin", "x"]).union(titles(["Quiz"], club=2))
-    pairs = similar_spellings(titles(["Quiz"]), offered, ["club_id"], ALL_DEPTHS)
+    pairs = similar_spellings(titles(["Quiz"]), offered, ["club_id"], ANY_MATCHES)
     assert_same_rows(pairs, [(1, "Quiz", title, 0.0) for title in ("Pool", "Spin", "x")])

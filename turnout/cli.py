@@ -7,16 +7,15 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from turnout import schemas
+from turnout.cluster.scratch import materialise
 from turnout.functions.file_names import EXPORT_PREFIX
-from turnout.operators import review, yoy
-from turnout.operators.lookups import uncategorised_titles, unmapped_titles
+from turnout.operators import yoy
 from turnout.plans import dashboard, model_suggestions
 from turnout.plans.curation import Review
 from turnout.plans.ingest import ingest
-from turnout.plans.workspace import Workspace, with_raw_titles
+from turnout.plans.workspace import Workspace
 from turnout.queries.registry import JOBS
 from turnout.session import build_session
-from turnout.sources.scratch import materialise
 from turnout.sources.tables import read_table, write_table
 
 SOME_CLUBS_REFUSED = 3
@@ -37,14 +36,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _suggest(spark: SparkSession, options: argparse.Namespace) -> int:
-    workspace, model = Workspace(spark, options.workspace), model_suggestions.configured_model(spark)
-    history, lookups = with_raw_titles(workspace.history.read()), workspace.lookups()
-    unmapped, uncategorised = unmapped_titles(history, lookups), uncategorised_titles(history, lookups)
-    names = model_suggestions.ask_for_names(workspace, unmapped, lookups.types, model)
-    categories = model_suggestions.ask_for_categories(workspace, uncategorised, lookups.types, model)
-    replies = review.as_replies(names, review.NAME_TOPIC, "suggested_name").union(
-        review.as_replies(categories, review.CATEGORY_TOPIC, "suggested_category")
-    )
+    model = model_suggestions.configured_model(spark)
+    replies = model_suggestions.propose_for_open_titles(Workspace(spark, options.workspace), model)
     written = write_table(replies, f"{options.workspace}/review/suggestion_replies.parquet")
     print(f"Suggestions to decide on: {written.count()}.")
     return 0

@@ -42,6 +42,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    system, location = _open(spark, folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
 def discard_on_exit(spark: SparkSession, folder: str) -> None:
     """Remove a scratch folder that this application made, when the application ends."""
     system, location = _open(spark, folder)

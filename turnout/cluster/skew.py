@@ -6,38 +6,51 @@ while its size is under the session's threshold.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.sources.scratch import materialise
+from turnout.cluster.scratch import materialise
 
 # monotonically_increasing_id keeps the row in its lower 33 bits and the partition above them.
 _ID_BITS_WITHIN_PARTITION = 33
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a table with few rows per key. Nulls match.
+def _join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join so that Spark can split a hot key of ``rows``, and never broadcasts ``rows``.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle, which a lookup that was just grouped by the same key does not. Comparing null-safely
     gives the join a partitioning of its own, so the split is always possible.
+
+    An inner join may broadcast either side, and millions of attendance rows compress to a file
+    that looks small. So it is written as a left join that then drops the unmatched rows.
     """
     renamed = {name: f"_lookup_{name}" for name in key}
-    matches = F.expr(" and ".join(f"{ours} <=> {theirs}" for ours, theirs in renamed.items()))
-    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = " and ".join(f"{ours} <=> {theirs}" for ours, theirs in renamed.items())
+    lookup = lookup.withColumnsRenamed(renamed)
+    if how != "inner":
+        return rows.join(lookup, F.expr(matches), how).drop(*renamed.values())
+    joined = rows.join(lookup.selectExpr("*", "true as _found"), F.expr(matches), "left")
+    return joined.where(f"(_found and {matches}) <=> true").drop("_found", *renamed.values())
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a table with few rows per key. Nulls match."""
+    return _join(rows, lookup, key, how)
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``."""
-    return join_lookup(rows, wanted.select(*key).distinct(), key, "left_semi")
+    return _join(rows, wanted.select(*key).distinct(), key, "left_semi")
 
 
 def exclude(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``."""
-    return join_lookup(rows, unwanted.select(*key).distinct(), key, "left_anti")
+    return _join(rows, unwanted.select(*key).distinct(), key, "left_anti")
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:

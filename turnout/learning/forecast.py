@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import join_lookup
 from turnout.functions.dates import month_index
-from turnout.operators.skew import join_lookup
 from turnout.operators.trends import mean_attended
 from turnout.schemas import SERIES_KEY
-from turnout.sources.scratch import materialise
 
 _RUNNING_WITHIN_MONTHS = 3
 # A month counts for this much of the month after it.
@@ -25,7 +25,7 @@ _PRIOR_ATTENDANCES = 400
 
 
 def _seasonal_evidence(past: DataFrame) -> DataFrame:
-    """Add each month's ``observed`` attendance, and what its year's mean would have ``expected``."""
+    """Add each month's ``observed`` attendance, and that ``expected`` from its year's mean."""
     year = Window.partitionBy(*SERIES_KEY, F.floor((F.col("age") - 1) / 12))
     year_mean = F.sum("total_attended").over(year) / F.sum("num_sessions").over(year)
     is_telling = (F.count("*").over(year) >= _FULL_YEAR_MONTHS) & (year_mean > 0)

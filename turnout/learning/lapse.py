@@ -9,9 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
 from turnout.learning import logistic
 from turnout.schemas import MEMBER_KEY
-from turnout.sources.scratch import materialise
 
 HORIZON_DAYS = 90
 _LATEST_DAYS = 30
@@ -36,8 +36,8 @@ def _standings(history: DataFrame, cutoffs: list[date]) -> DataFrame:
         days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .groupBy(*MEMBER_KEY, "cutoff")
         .agg(
-            *[F.count_if(during & active).alias(f"{name}_days") for name, during in periods.items()],
-            *[F.count_if(during).alias(f"{name}_chances") for name, during in periods.items()],
+            *[F.count_if(span & active).alias(f"{name}_days") for name, span in periods.items()],
+            *[F.count_if(span).alias(f"{name}_chances") for name, span in periods.items()],
             F.max(F.when(active & (age > 0), F.col("session_date"))).alias("last_active"),
             F.min(F.when(age > 0, age)).alias("days_unlisted"),
             (~F.bool_or(active & age.between(1 - HORIZON_DAYS, 0))).alias("lapsed"),
@@ -73,5 +73,6 @@ def lapse_risks(history: DataFrame, cutoff: date) -> DataFrame:
     standings = materialise(_standings(history, [training_cutoff, cutoff]))
     standings = standings.withColumns({"signals": F.array(*signs), "label": F.col("lapsed")})
     model = logistic.fit(standings.where(F.col("cutoff") == training_cutoff), len(signs))
-    scored = logistic.with_probability(standings.where(F.col("cutoff") == cutoff), model, "lapse_risk")
+    current = standings.where(F.col("cutoff") == cutoff)
+    scored = logistic.with_probability(current, model, "lapse_risk")
     return scored.select(*MEMBER_KEY, "recent_days", "last_active", "lapsed", "lapse_risk")

@@ -5,7 +5,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.sources.scratch import materialise
+from turnout.cluster.scratch import materialise
 
 Model = GeneralizedLinearRegressionModel
 

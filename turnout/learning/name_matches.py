@@ -7,13 +7,13 @@ several kinds of likeness. It sees no words, only likeness, so it carries over t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import exclude, first_per_key, restrict_to
 from turnout.functions.text import share, trigram_set, words
 from turnout.learning import logistic
 from turnout.operators.lookups import Lookups
-from turnout.operators.skew import exclude, first_per_key, restrict_to
-from turnout.operators.spelling import ALL_DEPTHS, similar_spellings
+from turnout.operators.spelling import ANY_MATCHES, similar_spellings
 from turnout.schemas import TITLE_KEY
-from turnout.sources.scratch import materialise
 
 
 def approved_matches(lookups: Lookups) -> DataFrame:
@@ -30,11 +30,12 @@ def _parts(title: str) -> Column:
     """What a title is compared by. Its letters ignore case, spacing and punctuation."""
     title_words = words(F.col(title))
     letters = F.array_join(title_words, "")
+    initials = F.array_join(F.transform(title_words, lambda word: word.substr(1, 1)), "")
     return F.struct(
         F.array_distinct(title_words).alias("words"),
         letters.alias("letters"),
         trigram_set(letters).alias("trigrams"),
-        F.array_join(F.transform(title_words, lambda word: word.substr(1, 1)), "").alias("initials"),
+        initials.alias("initials"),
     )
 
 
@@ -62,7 +63,7 @@ def _signals() -> list[Column]:
 
 def candidate_pairs(titles: DataFrame, types: DataFrame) -> DataFrame:
     """Each title with a bounded number of its club's canonical titles, and their ``signals``."""
-    pairs = similar_spellings(titles, types, ["club_id"], ALL_DEPTHS)
+    pairs = similar_spellings(titles, types, ["club_id"], ANY_MATCHES)
     compared = pairs.withColumns({"raw": _parts("session_name"), "canonical": _parts("candidate")})
     signals = F.array(*[signal.cast("double") for signal in _signals()])
     return materialise(compared.select(*TITLE_KEY, "candidate", signals.alias("signals")))

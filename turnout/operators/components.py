@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.skew import join_lookup
-from turnout.sources.scratch import materialise
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import join_lookup
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import join_lookup
 from turnout.functions.dates import day_bit, day_block
 from turnout.operators import reshape
 from turnout.operators.reconcile import (
@@ -14,9 +16,7 @@ from turnout.operators.reconcile import (
     marks_per_sheet,
     past_sessions,
 )
-from turnout.operators.skew import join_lookup
 from turnout.schemas import ATTENDANCE_KEY, MEMBER_KEY, SESSION_KEY
-from turnout.sources.scratch import materialise
 
 
 def overlap_audit(sheets: DataFrame, tidy: DataFrame, run_date: date) -> DataFrame:
@@ -137,7 +137,9 @@ def roster_changes(members: DataFrame) -> DataFrame:
     earlier, later = F.lag("export_month"), F.lead("export_month")
     rosters = listed.select("club_id", "export_month").distinct()
     rosters = rosters.withColumns({"previous": earlier.over(by_club), "next": later.over(by_club)})
-    stays = listed.withColumns({"seen": earlier.over(by_member), "seen_next": later.over(by_member)})
+    stays = listed.withColumns(
+        {"seen": earlier.over(by_member), "seen_next": later.over(by_member)}
+    )
 
     def event(month: str, previous_month: str, movement: Column) -> Column:
         return F.struct(

@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import exclude, join_lookup, restrict_to
 from turnout.operators.lookups import RAW_TITLE_KEY, Lookups, active_mappings, raw_titles
-from turnout.operators.skew import exclude, join_lookup, restrict_to
 from turnout.schemas import TITLE_KEY
-from turnout.sources.scratch import materialise
 
 
 def _disagreeing(rows: DataFrame, title: str, value: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.skew import exclude, join_lookup, top_per_key
+from turnout.cluster.skew import exclude, join_lookup, top_per_key
 from turnout.schemas import OTHER, SESSION_KEY, SKIP, TITLE_KEY
 
 RAW_TITLE_KEY = ("club_id", "raw_session_name")

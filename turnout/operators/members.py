@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.cluster.skew import top_per_key
 from turnout.functions.dates import day_bit, day_block, month_index, month_of, year_month
 from turnout.operators.lookups import Lookups, categorise, map_titles
-from turnout.operators.skew import top_per_key
-from turnout.schemas import ATTENDANCE_KEY, MEMBER_KEY, SESSION_KEY
+from turnout.schemas import MEMBER_KEY, SESSION_KEY
 
 # 2^14 registers give a distinct-count sketch a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -34,15 +34,14 @@ def top_attenders(history: DataFrame, count: int = 10) -> DataFrame:
 def session_roster(history: DataFrame) -> DataFrame:
     """Each session's head count, listed members and the names of those marked present."""
     titled = history.where(F.col("session_name").isNotNull())
-    members = titled.groupBy(*ATTENDANCE_KEY).agg(
-        F.sum("attended").alias("total"), F.bool_or(F.col("attended") == 1).alias("present")
-    )
-    attendee = F.when(F.col("present"), F.col("member_name"))
-    return members.groupBy(*SESSION_KEY).agg(
-        F.sum("total").alias("head_count"),
-        F.count("member_name").alias("listed_members"),
-        F.sort_array(F.collect_list(attendee)).alias("attendees"),
+    counts = titled.groupBy(*SESSION_KEY).agg(
+        F.sum("attended").alias("head_count"),
+        F.count_distinct("member_name").alias("listed_members"),
     )
+    present = titled.where("attended = 1").groupBy(*SESSION_KEY)
+    names = present.agg(F.sort_array(F.collect_set("member_name")).alias("attendees"))
+    rosters = counts.join(names.hint("merge"), list(SESSION_KEY), "left")
+    return rosters.withColumn("attendees", F.coalesce("attendees", F.array()))
 
 
 def member_category_mix(history: DataFrame, lookups: Lookups) -> DataFrame:
@@ -94,11 +93,13 @@ def member_retention(history: DataFrame, run_date: date) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("month", "members"))).alias("members_in"),
         F.max("month").alias("last_month"),
     )
-    cohorts = cohorts.withColumn("club_end", F.max("last_month").over(Window.partitionBy("club_id")))
+    club_end = F.max("last_month").over(Window.partitionBy("club_id"))
     ages = F.sequence(F.lit(0), month_index("club_end") - month_index("cohort_month"))
+    followed = cohorts.withColumn("club_end", club_end).withColumn("months_since", F.explode(ages))
     size = F.try_element_at("members_in", "cohort_month")
-    active = F.zeroifnull(F.try_element_at("members_in", F.add_months("cohort_month", "months_since")))
-    return cohorts.withColumn("months_since", F.explode(ages)).select(
+    month = F.add_months("cohort_month", "months_since")
+    active = F.zeroifnull(F.try_element_at("members_in", month))
+    return followed.select(
         "club_id",
         "cohort_month",
         "months_since",
@@ -125,5 +126,6 @@ def approx_active_members(history: DataFrame) -> DataFrame:
         .groupBy("club_id", "time_span")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
     )
-    levels = per_club.groupingSets([["club_id", "time_span"], ["time_span"]], "club_id", "time_span")
+    key = ["club_id", "time_span"]
+    levels = per_club.groupingSets([key, ["time_span"]], *key)
     return levels.agg(F.sum("estimate").alias("active_members"))

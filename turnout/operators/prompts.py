@@ -6,9 +6,9 @@ A club with many open titles is asked in several prompts, so every prompt has a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.skew import join_lookup, number_rows, top_per_key
 from turnout.operators.lookups import category_examples
-from turnout.operators.skew import join_lookup, number_rows, top_per_key
-from turnout.operators.spelling import ALL_DEPTHS, similar_spellings
+from turnout.operators.spelling import ANY_MATCHES, similar_spellings
 from turnout.schemas import OTHER, TITLE_KEY
 
 PROMPT_KEY = ("club_id", "prompt_no")
@@ -49,7 +49,7 @@ def name_prompts(asked: DataFrame, types: DataFrame) -> DataFrame:
     A small club's prompt shows all its canonical titles; a large one's those spelled most like
     the titles asked about.
     """
-    near = similar_spellings(asked, types, ["club_id"], ALL_DEPTHS)
+    near = similar_spellings(asked, types, ["club_id"], ANY_MATCHES)
     order = [F.desc("similarity"), "candidate"]
     shown = top_per_key(near, TITLE_KEY, order, _CHOICES_PER_TITLE, "place")
     choices = shown.join(asked, list(TITLE_KEY)).groupBy(*PROMPT_KEY)

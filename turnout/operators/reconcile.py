@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.skew import first_per_key
 from turnout.functions.dates import weekday_name
 from turnout.operators.lookups import map_titles
-from turnout.operators.skew import first_per_key
 from turnout.schemas import ATTENDANCE_KEY, SESSION_KEY
 
 # Precedence among the rows of one key: within a sheet, by export month, and by arrival.

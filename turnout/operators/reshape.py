@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.skew import spread
 from turnout.functions.cells import NAME_HEADING, clean_title, is_footer, mark_value, session_start
 from turnout.functions.dates import weekday_name
-from turnout.operators.skew import spread
 
 HEADER_ROWS = 2
+NO_SESSIONS = "no_sessions"
 _ROWS_PER_BAND = 256
 _BANDS = 4096
 
@@ -74,19 +75,22 @@ def sheet_layouts(rows: DataFrame) -> DataFrame:
     return _layouts(rows.where(F.col("row_idx") < HEADER_ROWS))
 
 
-def layout_status() -> Column:
-    """``no_sessions``, ``no_name_column`` or ``ok`` for a sheet joined to its layout, if any."""
+def heading_status() -> Column:
+    """``no_sessions``, ``no_name_column`` or ``ok``, for row 0 of a sheet."""
+    headings = F.array_compact(F.map_values("values"))
+    has_sessions = F.exists(headings, lambda heading: session_start(heading).isNotNull())
     return (
-        F.when(F.get("sessions", 0).isNull(), "no_sessions")
-        .when(F.col("name_col").isNull(), "no_name_column")
+        F.when(~has_sessions, NO_SESSIONS)
+        .when(~F.array_contains(headings, NAME_HEADING), "no_name_column")
         .otherwise("ok")
     )
 
 
 def unusable_sheets(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """The sheets that lack a session column or a name column, with the ``reason``."""
-    judged = sheets.join(sheet_layouts(rows), "sheet_id", "left")
-    return judged.select(*sheets.columns, layout_status().alias("reason")).where("reason <> 'ok'")
+    verdicts = rows.where("row_idx = 0").select("sheet_id", heading_status().alias("reason"))
+    judged = sheets.join(verdicts, "sheet_id", "left").fillna({"reason": NO_SESSIONS})
+    return judged.where("reason <> 'ok'")
 
 
 def _weekday() -> Column:

@@ -9,6 +9,7 @@ particular. The work is therefore linear in the number of titles, however alike
 
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +17,30 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import first_per_key, join_lookup, spread
 from turnout.functions.text import jaccard, trigram_set
-from turnout.operators.skew import first_per_key, join_lookup, spread
-from turnout.sources.scratch import materialise
 
 # The hashing travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TREES = 32
-# Two titles with similarity s share a bucket of depth d with probability s^d.
-CLOSE_DEPTHS = (3, 4, 5, 6, 8, 11, 16)
-# Depth 0 is the whole scope, so with these every title finds some candidate.
-ALL_DEPTHS = (0, 1, 2, 3, 5, 8, 16)
 _SPLIT_ABOVE = 32
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Forest(NamedTuple):
+    """Two titles with similarity s share a tree's bucket of depth d with probability s^d."""
+
+    trees: int
+    depths: tuple[int, ...]
+
+
+# Finds similarities from about 0.6 up among very many titles.
+CLOSE_MATCHES = Forest(trees=32, depths=(3, 4, 5, 6, 8, 11, 16))
+# Depth 0 is the whole scope, so every title finds some candidate, and in a small scope all.
+ANY_MATCHES = Forest(trees=12, depths=(0, 1, 2, 3, 5, 8, 16))
+
+
 def _bucket_ids(hashes: pa.Array, trees: int, depths: Sequence[int]) -> pa.Array:
     """For each non-empty list of trigram hashes, its bucket in every tree at every depth."""
     values = hashes.flatten().to_numpy().view(np.uint64)
@@ -48,36 +57,35 @@ def _bucket_ids(hashes: pa.Array, trees: int, depths: Sequence[int]) -> pa.Array
     return pa.ListArray.from_arrays(offsets, np.column_stack(buckets).view(np.int64).ravel())
 
 
-def _buckets(title: Column, trees: int, depths: Sequence[int]) -> Column:
+def _buckets(trigrams: Column, trees: int, depths: Sequence[int]) -> Column:
     @F.arrow_udf("array<long>")
     def bucket_ids(hashes: pa.Array) -> pa.Array:
         return _bucket_ids(hashes, trees, depths)
 
-    long_enough = F.when(F.length(title) < 3, F.rpad(title, 3, " ")).otherwise(title)
-    return bucket_ids(F.transform(trigram_set(long_enough), lambda trigram: F.xxhash64(trigram)))
+    # Titles too short for a trigram all share one stand-in.
+    return bucket_ids(F.when(F.size(trigrams) > 0, trigrams).otherwise(F.array(F.lit(1))))
 
 
 def similar_spellings(
     titles: DataFrame,
     candidates: DataFrame,
     scope: Sequence[str] = (),
-    depths: Sequence[int] = CLOSE_DEPTHS,
-    trees: int = TREES,
+    forest: Forest = CLOSE_MATCHES,
 ) -> DataFrame:
     """Pairs of a ``session_name`` and a ``candidate`` with their true trigram ``similarity``.
 
     Both sides agree in the ``scope`` columns. A title's most similar candidates are very likely
-    among its pairs; more ``trees`` make that likelier.
+    among its pairs; more trees make that likelier.
     """
     sides = [
         rows.select(*scope, "session_name", F.lit(offered).alias("offered"))
         for rows, offered in ((titles, False), (candidates, True))
     ]
+    trigrams = F.transform(trigram_set(F.col("session_name")), lambda text: F.xxhash64(text))
     texts = materialise(
         spread(sides[0].unionByName(sides[1]).distinct(), [*scope, "session_name"])
-        .withColumn("buckets", _buckets(F.col("session_name"), trees, depths))
-        .sortWithinPartitions(*scope, "session_name", "offered")
-        .withColumn("id", F.monotonically_increasing_id())
+        .withColumns({"id": F.monotonically_increasing_id(), "trigrams": trigrams})
+        .withColumn("buckets", _buckets(F.col("trigrams"), *forest))
     )
     key = (*scope, "bucket")
     places = texts.withColumn("bucket", F.explode("buckets"))
@@ -92,10 +100,12 @@ def similar_spellings(
     met = join_lookup(places.where("not offered").select(*key, "id"), index, key, "inner")
 
     pairs = met.select("id", "other_id").distinct()
-    names = texts.select(F.col("id").alias("other_id"), F.col("session_name").alias("candidate"))
-    named = join_lookup(pairs, texts.select("id", *scope, "session_name"), ["id"])
-    similarity = jaccard(trigram_set(F.col("session_name")), trigram_set(F.col("candidate")))
-    return join_lookup(named, names, ["other_id"]).select(
+    own = texts.where("not offered").select("id", *scope, "session_name", "trigrams")
+    others = texts.where("offered").selectExpr(
+        "id as other_id", "session_name as candidate", "trigrams as other_trigrams"
+    )
+    similarity = jaccard(F.col("trigrams"), F.col("other_trigrams"))
+    return join_lookup(join_lookup(pairs, own, ["id"]), others, ["other_id"]).select(
         *scope, "session_name", "candidate", similarity.alias("similarity")
     )
 
@@ -103,8 +113,7 @@ def similar_spellings(
 def nearest_spelling(titles: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """Add ``nearest_title`` and ``similarity``: a close candidate of any club, or nulls."""
     titles = materialise(titles)
-    close = similar_spellings(titles, candidates).where(F.col("similarity") >= threshold)
-    ranked = close.withColumn("distance", -F.col("similarity"))
+    ranked = similar_spellings(titles, candidates).withColumn("distance", -F.col("similarity"))
     best = first_per_key(ranked, ["session_name"], ["distance", "candidate"])
     found = best.select("session_name", F.col("candidate").alias("nearest_title"), "similarity")
-    return join_lookup(titles, found, ["session_name"])
+    return join_lookup(titles, found.where(F.col("similarity") >= threshold), ["session_name"])

@@ -5,12 +5,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import join_lookup
 from turnout.functions.text import squeeze_space
 from turnout.operators.lookups import report_category
-from turnout.operators.skew import join_lookup
 from turnout.operators.word_overlap import nearest_titles, title_families
 from turnout.schemas import TITLE_KEY
-from turnout.sources.scratch import materialise
 
 SUGGESTION_THRESHOLD = Fraction(1, 2)
 VARIANT_THRESHOLD = Fraction(2, 3)
@@ -35,7 +35,8 @@ def suggest_names(unmapped: DataFrame, types: DataFrame) -> DataFrame:
 def suggest_types(uncategorised: DataFrame, types: DataFrame) -> DataFrame:
     """The category of the most similar typed title for each title, or ``Other``."""
     neighbours = types.withColumnRenamed("session_name", "nearest_title")
-    typed = join_lookup(_with_nearest(uncategorised, types), neighbours, ["club_id", "nearest_title"])
+    matched = _with_nearest(uncategorised, types)
+    typed = join_lookup(matched, neighbours, ["club_id", "nearest_title"])
     category = report_category(F.col("category")).alias("suggested_category")
     return typed.select(*TITLE_KEY, category, "nearest_title", "similarity")
 

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.cluster.skew import join_lookup, number_rows
 from turnout.functions.dates import month_index, month_of, year_month
 from turnout.functions.display import mean_tenths, series_label
 from turnout.operators.lookups import categorise
-from turnout.operators.skew import join_lookup, number_rows
 from turnout.schemas import OTHER, SERIES_KEY, SPORTS, TITLE_KEY
 
 _TREND_MONTHS = 12

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.skew import join_lookup
 from turnout.functions.dates import month_header
 from turnout.functions.display import one_decimal, series_label, with_thousands
-from turnout.operators.skew import join_lookup
 from turnout.operators.trends import period_totals, sports_only
 from turnout.schemas import OTHER
 

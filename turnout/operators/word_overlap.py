@@ -19,11 +19,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import first_per_key, join_lookup, spread, with_rising_id
 from turnout.functions.text import word_set
 from turnout.operators.components import connected_components
-from turnout.operators.skew import first_per_key, join_lookup, spread, with_rising_id
 from turnout.schemas import TITLE_KEY
-from turnout.sources.scratch import materialise
 
 _SHORT_CORE = 10
 _HOLDERS_PER_BLOCK = 512
@@ -95,16 +95,18 @@ def _long_pairs(seeking: DataFrame, offered: DataFrame, threshold: Fraction) ->
     is_long = F.size("core") > _SHORT_CORE
 
     def prefixes(shapes: DataFrame) -> DataFrame:
-        """The words that could be a pair's first in common, and how many are left from there."""
+        """Each word that could be a pair's first in common, and the core before and from it."""
+        position = F.col("position")
         return (
             shapes.where(_reaches(F.size("core"), F.lit(_SHORT_CORE + 1), threshold))
             .select(*_SHAPE, "id", "holders", F.posexplode("core").alias("position", "word"))
-            .withColumn("left", F.size("core") - F.col("position"))
-            .where(_reaches(F.col("left"), F.col("size"), threshold))
+            .where(_reaches(F.size("core") - position, F.col("size"), threshold))
+            .withColumn("passed", F.slice("core", 1, position))
+            .withColumn("rest", F.slice("core", position + 1, F.size("core")))
         )
 
     blocks = F.floor(F.get("holders", "position") / _HOLDERS_PER_BLOCK) + 1
-    key, own = ["club_id", "word", "long_partner", "block"], ("id", "size", "core", "left")
+    key, own = ["club_id", "word", "long_partner", "block"], ("id", "size", "passed", "rest")
     held = prefixes(offered).withColumns(
         {"long_partner": is_long, "block": F.pmod(F.xxhash64("id"), blocks)}
     )
@@ -118,8 +120,9 @@ def _long_pairs(seeking: DataFrame, offered: DataFrame, threshold: Fraction) ->
     return (
         spread(sought.select(*key, *own), key)
         .join(partners, key)
-        .where(_pair_reaches(F.least("left", "other_left"), threshold))
-        .withColumn("shared", F.size(F.array_intersect("core", "other_core")))
+        .where(_pair_reaches(F.least(F.size("rest"), F.size("other_rest")), threshold))
+        .where(~F.arrays_overlap("passed", "other_passed"))
+        .withColumn("shared", F.size(F.array_intersect("rest", "other_rest")))
     )
 
 
@@ -157,7 +160,7 @@ def nearest_titles(titles: DataFrame, candidates: DataFrame, threshold: Fraction
     profiles = _profiles(both, threshold)
     shapes = materialise(_shapes(profiles))
     ranked = _matches(shapes, threshold).withColumn("distance", -F.col("similarity"))
-    names = profiles.select(F.col("id").alias("other_id"), F.col("session_name").alias("nearest_title"))
+    names = profiles.selectExpr("id as other_id", "session_name as nearest_title")
     best = join_lookup(first_per_key(ranked, ["id"], ["distance", "other_id"]), names, ["other_id"])
     found = join_lookup(_stand_ins(profiles, shapes), best, ["id"], "inner")
     return found.select(*TITLE_KEY, "nearest_title", "similarity")

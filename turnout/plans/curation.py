@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.parallel import run_together
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import restrict_to
 from turnout.operators import review as reviewing
 from turnout.operators.lookups import (
     RAW_TITLE_KEY,
@@ -15,11 +18,8 @@ from turnout.operators.lookups import (
     unmapped_titles,
 )
 from turnout.operators.reconcile import mapped_summary
-from turnout.operators.skew import restrict_to
-from turnout.plans.parallel import run_together
 from turnout.plans.workspace import Workspace
 from turnout.schemas import SESSION_KEY, TITLE_KEY
-from turnout.sources.scratch import materialise
 from turnout.sources.stored import KeyedTable
 
 
@@ -31,10 +31,12 @@ class Review:
     decisions: DataFrame
 
 
-def read_replies(workspace: Workspace, replies: DataFrame) -> DataFrame:
-    """The pairs in the replies. Those without a readable object go to ``rejected_replies``."""
+def read_replies(
+    workspace: Workspace, replies: DataFrame, quarantine: str = "rejected_replies"
+) -> DataFrame:
+    """The pairs in the replies. Those without a readable object are set aside in a report."""
     pairs = materialise(reviewing.extract_pairs(replies))
-    workspace.report("rejected_replies", reviewing.rejected_replies(replies, pairs))
+    workspace.report(quarantine, reviewing.rejected_replies(replies, pairs))
     return pairs
 
 

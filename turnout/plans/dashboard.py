@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.cluster.parallel import run_together
+from turnout.cluster.scratch import materialise
 from turnout.operators import trends, yoy
 from turnout.operators.lookups import categorise
-from turnout.plans.parallel import run_together
-from turnout.sources.scratch import materialise
 from turnout.sources.tables import write_table
 
 

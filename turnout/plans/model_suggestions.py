@@ -15,13 +15,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.cluster.parallel import run_together
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import restrict_to, spread, with_rising_id
 from turnout.operators import prompts, review, suggestions
-from turnout.operators.skew import restrict_to, spread, with_rising_id
+from turnout.operators.lookups import uncategorised_titles, unmapped_titles
 from turnout.plans.curation import read_replies
-from turnout.plans.parallel import run_together
-from turnout.plans.workspace import Workspace
+from turnout.plans.workspace import Workspace, with_raw_titles
 from turnout.schemas import LONG, OTHER, STRING, TITLE_KEY, record
-from turnout.sources.scratch import materialise
 from turnout.sources.tables import empty_table
 
 # The calls travel with the tasks, so executors need not have this package installed.
@@ -74,7 +75,8 @@ def _consult(
         F.localtimestamp().alias("received_at"),
         reply_to.asNondeterministic()("prompt").alias("reply_text"),
     )
-    pairs = review.suggestions(read_replies(workspace, workspace.report(f"{topic}_replies", calls)))
+    replies = workspace.report(f"{topic}_replies", calls)
+    pairs = review.suggestions(read_replies(workspace, replies, f"rejected_{topic}_replies"))
     expected = asked.join(questions, list(prompts.PROMPT_KEY))
     return restrict_to(pairs, expected, review.SUGGESTION_KEY).select(_ANSWERS.names)
 
@@ -121,3 +123,14 @@ def ask_for_categories(
     in_use = types.withColumnRenamed("category", "suggested")
     known = restrict_to(answers.where(~is_other), in_use, ["club_id", "suggested"])
     return _prefer_answers(known.union(answers.where(is_other)), fallback, "suggested_category")
+
+
+def propose_for_open_titles(workspace: Workspace, model: Model | None) -> DataFrame:
+    """Names and categories for the open titles of the stored history, as replies to decide on."""
+    history, lookups = with_raw_titles(workspace.history.read()), workspace.lookups()
+    names = ask_for_names(workspace, unmapped_titles(history, lookups), lookups.types, model)
+    uncategorised = uncategorised_titles(history, lookups)
+    categories = ask_for_categories(workspace, uncategorised, lookups.types, model)
+    return review.as_replies(names, review.NAME_TOPIC, "suggested_name").union(
+        review.as_replies(categories, review.CATEGORY_TOPIC, "suggested_category")
+    )

@@ -17,11 +17,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.cluster import filesystem
+from turnout.cluster.scratch import materialise
 from turnout.operators.lookups import Lookups, map_titles, mappings_in_force, types_in_force
 from turnout.schemas import ATTENDANCE, LEDGER, LONG, STRING, extended
-from turnout.sources import filesystem
-from turnout.sources.delimited import DETAIL_TEXT, MAPPINGS_TEXT, SUMMARY_TEXT, TYPES_TEXT, TextFormat
-from turnout.sources.scratch import materialise
+from turnout.sources.delimited import (
+    DETAIL_TEXT,
+    MAPPINGS_TEXT,
+    SUMMARY_TEXT,
+    TYPES_TEXT,
+    TextFormat,
+)
 from turnout.sources.stored import StoredTable
 from turnout.sources.tables import write_table
 
@@ -126,5 +132,6 @@ class Workspace:
         in_force: Callable[[DataFrame], DataFrame],
         initial: DataFrame | None,
     ) -> LookupFile:
-        copies = StoredTable(self.spark, f"{self.folder}/lookup_copies/{name}", text.schema, initial)
+        copies_path = f"{self.folder}/lookup_copies/{name}"
+        copies = StoredTable(self.spark, copies_path, text.schema, initial)
         return LookupFile(copies, f"{self.folder}/{name}", text, in_force)

@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.cluster.scratch import new_folder
 from turnout.operators import reshape, trends
 from turnout.operators.lookups import Lookups, categorise, mappings_in_force, types_in_force
 from turnout.plans.curation import Review
 from turnout.plans.workspace import Workspace
-from turnout.sources.scratch import new_folder
+from turnout.session import tune
 from turnout.sources.tables import read_table
 
 RUN_DATE_SETTING = "spark.turnout.runDate"
@@ -20,6 +21,7 @@ class Inputs:
     """Reads tables by name, as in ``inputs["attendance"]``, and in their usual prepared forms."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        tune(spark)
         self.spark = spark
         self.folder = folder
 

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
 from turnout.learning import forecast, lapse, name_matches, title_categories
 from turnout.operators.trends import default_filter
 from turnout.queries.inputs import Inputs, output_folder
 from turnout.schemas import TITLE_KEY
-from turnout.sources.scratch import materialise
 
 FIRST_FORECAST_MONTH = date(2025, 9, 1)
 LAPSE_CUTOFF = date(2025, 3, 1)
@@ -31,7 +31,9 @@ def learn_title_categories(
     return title_categories.predict(examples, model_path)
 
 
-def learn_name_matches(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def learn_name_matches(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every approved mapping with the canonical title that a saved model picks for it."""
     model_path = f"{output_folder(spark, output_dir)}/models/name_matches"
     lookups = Inputs(spark, sf_dir).lookups()
@@ -50,6 +52,8 @@ def forecast_monthly_attendance(
     return forecast.forecast_means(monthly, first_month)
 
 
-def predict_member_lapse(spark: SparkSession, sf_dir: str, cutoff: date = LAPSE_CUTOFF) -> DataFrame:
+def predict_member_lapse(
+    spark: SparkSession, sf_dir: str, cutoff: date = LAPSE_CUTOFF
+) -> DataFrame:
     """Each active member's risk of not attending after the cut-off, beside what happened."""
     return lapse.lapse_risks(Inputs(spark, sf_dir)["attendance"], cutoff)

@@ -79,7 +79,10 @@ def monthly_roundup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def yoy_report(
-    spark: SparkSession, sf_dir: str, output_dir: str | None = None, months: int = yoy.DEFAULT_WINDOW
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    months: int = yoy.DEFAULT_WINDOW,
 ) -> DataFrame:
     """Write and return each club's monthly report matrix, over 3 to 12 months."""
     inputs = Inputs(spark, sf_dir)

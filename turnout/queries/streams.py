@@ -16,7 +16,9 @@ def ingest_stream(spark: SparkSession, sf_dir: str, output_dir: str | None = Non
     return job.backfill(inputs["export_files"])
 
 
-def stream_head_counts(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_head_counts(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The categorised session head counts after all member rows have streamed in."""
     inputs, folder = Inputs(spark, sf_dir), output_folder(spark, output_dir)
     job = HeadCountStream(spark, folder, inputs.lookups(), inputs.run_date)

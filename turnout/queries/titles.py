@@ -7,7 +7,7 @@ from turnout.operators import lookup_audits, lookups, review, spelling, suggesti
 from turnout.operators.reconcile import mapped_summary
 from turnout.plans import curation, model_suggestions
 from turnout.queries.inputs import Inputs, open_workspace, output_folder
-from turnout.schemas import SESSION_KEY, SESSIONS, TITLE_KEY
+from turnout.schemas import SESSIONS, SESSION_KEY, TITLE_KEY
 from turnout.sources.delimited import MAPPINGS_TEXT, TYPES_TEXT
 from turnout.sources.stored import KeyedTable
 
@@ -77,7 +77,9 @@ def rewrite_session_types(
     return TYPES_TEXT.read(spark, path)
 
 
-def extract_json_pairs(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_json_pairs(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The suggested pairs in the free-text replies. Unreadable replies are quarantined."""
     replies = Inputs(spark, sf_dir)["suggestion_replies"]
     return curation.read_replies(open_workspace(spark, output_dir), replies)

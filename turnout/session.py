@@ -4,16 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# Settings that shape the plans but never a result.
+TUNING = {
     # One club can hold a large share of any table, so a skewed join is always worth splitting.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Attendance compresses to about a byte per row: a megabyte is already work for many cores.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+SETTINGS = {
+    **TUNING,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression is a large part of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +36,13 @@ LOCAL_SETTINGS = {
 }
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply the ``TUNING`` to a session built elsewhere, except where it has its own value."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

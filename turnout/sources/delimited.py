@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout import schemas
-from turnout.operators.skew import sort_evenly
-from turnout.sources import filesystem
+from turnout.cluster import filesystem
+from turnout.cluster.skew import sort_evenly
 from turnout.sources.tables import empty_table
 
 # Spark would otherwise trim values, escape with backslashes and write empty text as "".

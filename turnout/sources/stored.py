@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnout.operators.skew import exclude, restrict_to
+from turnout.cluster import filesystem
+from turnout.cluster.skew import exclude, restrict_to
 from turnout.schemas import BOOLEAN, LONG, extended
-from turnout.sources import filesystem
 from turnout.sources.tables import empty_table
 
 _CHANGES = "changes"
@@ -109,16 +109,15 @@ class KeyedTable(StoredTable):
         ``scope`` holds some of the key columns and keeps only the rows that match one of its own.
         """
         snapshot, changes = self._versions_in_force(before)
-        rows = self._read_snapshot(snapshot)
+        rows = self._stamp(self._read_snapshot(snapshot), _BEFORE_FIRST)
         if changes:
-            rows = self._stamp(rows, _BEFORE_FIRST).unionByName(self._read_changes(changes))
+            rows = rows.unionByName(self._read_changes(changes))
         if scope is not None:
             rows = restrict_to(rows, scope, scope.columns)
-        if not changes:
-            return rows
-        values = [name for name in (*self.schema.names, "_deleted") if name not in self.key]
-        newest = rows.groupBy(*self.key).agg(*[F.max_by(v, "_version").alias(v) for v in values])
-        return newest.where("not _deleted").select(self.schema.names)
+        if len(changes) + (snapshot is not None or self._initial is not None) > 1:
+            values = [name for name in (*self.schema.names, "_deleted") if name not in self.key]
+            rows = rows.groupBy(*self.key).agg(*[F.max_by(v, "_version").alias(v) for v in values])
+        return rows.where("not _deleted").select(self.schema.names)
 
     def read_upserted(self, version: int) -> DataFrame:
         """The rows that one update inserted or replaced."""

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.cluster.parallel import run_together
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import first_per_key, join_lookup, restrict_to
 from turnout.operators import review
 from turnout.operators.lookups import Lookups
 from turnout.operators.review import DECISION_ORDER, ENTRY_KEY, SUGGESTION_KEY
-from turnout.operators.skew import first_per_key, join_lookup, restrict_to
-from turnout.plans.parallel import run_together
 from turnout.schemas import DECISIONS, LONG, STRING, extended, record
-from turnout.sources.scratch import materialise
 from turnout.sources.stored import KeyedTable
 from turnout.streaming.job import StreamJob
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnout.sources import filesystem
+from turnout.cluster import filesystem
+from turnout.cluster.scratch import scratch_scope
 from turnout.sources.tables import write_table
 
 
@@ -42,29 +43,35 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def backfill(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
+    def backfill(self, rows: DataFrame, name: str = "backfill", deliveries: int = 3) -> DataFrame:
         """Stream a whole table through the job and return the result.
 
         The rows reach the job's ``inbox`` folder in several deliveries, in no particular order.
-        The stream stops after each one and resumes from its checkpoint for the next.
+        The stream stops after each one and resumes from its checkpoint for the next. Called again
+        under the same ``name``, a backfill only finishes what is left of it.
         """
-        inbox = f"{self.folder}/inbox"
-        backfill_no = len(filesystem.list_names(self.spark, f"{self.folder}/staging"))
-        staging = f"{self.folder}/staging/{backfill_no}"
-        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging)
-        reader = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        for name in filesystem.list_names(self.spark, staging):
-            if name.startswith("delivery="):
-                target = f"{inbox}/backfill-{backfill_no}-{name.removeprefix('delivery=')}"
-                filesystem.move(self.spark, f"{staging}/{name}", target)
-                self.start(reader.parquet(inbox)).awaitTermination()
+        spark = self.spark
+        inbox, staging = f"{self.folder}/inbox", f"{self.folder}/staging/{name}"
+
+        def catch_up() -> None:
+            stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+            self.start(stream).awaitTermination()
+
+        if filesystem.list_names(spark, f"{inbox}/{name}"):
+            catch_up()
+        else:
+            dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
+            dealt.write.mode("overwrite").partitionBy("delivery").parquet(staging)
+        for delivery in filesystem.list_names(spark, staging):
+            if delivery.startswith("delivery="):
+                filesystem.move(spark, f"{staging}/{delivery}", f"{inbox}/{name}/{delivery}")
+                catch_up()
         return self.result()
 
     def quarantine(self, rows: DataFrame, batch_id: int) -> None:
@@ -74,3 +81,7 @@ class StreamJob(ABC):
     def quarantined(self) -> DataFrame:
         """All rows set aside so far, each with its ``batch_id``."""
         return self.spark.read.parquet(f"{self.folder}/quarantine")
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply_batch(batch, batch_id)

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.cluster.parallel import run_together
+from turnout.cluster.skew import exclude, restrict_to
 from turnout.operators import reshape
 from turnout.operators.lookups import Lookups
 from turnout.operators.reconcile import marks_per_sheet, past_sessions
-from turnout.operators.skew import exclude, restrict_to
-from turnout.plans.parallel import run_together
 from turnout.schemas import ATTENDANCE_KEY, DATE, LONG, STRING, TIMESTAMP, TITLE_KEY, record
 from turnout.sources.stored import KeyedTable
 from turnout.streaming.job import StreamJob
@@ -37,10 +37,10 @@ def _rows_of(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     return reshape.rows_from_cells(restrict_to(cells, sheets, ["sheet_id"]))
 
 
-def _first_and_count(*fields: str) -> list:
+def _first_and_count(*fields: str) -> list[Column]:
     """Aggregates that keep the fields of the row that sorts first, and add up ``sheet_count``."""
-    first = F.min(F.struct(*fields))
-    return [*(first[name].alias(name) for name in fields), F.sum("sheet_count").alias("sheet_count")]
+    first = [F.min(F.struct(*fields))[name].alias(name) for name in fields]
+    return [*first, F.sum("sheet_count").alias("sheet_count")]
 
 
 class ReconcileStream(StreamJob):

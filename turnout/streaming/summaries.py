@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.cluster.scratch import materialise
 from turnout.operators import trends
 from turnout.operators.lookups import Lookups, categorise, map_titles
 from turnout.operators.reconcile import past_sessions
 from turnout.schemas import DATE, DOUBLE, LONG, SERIES_KEY, SESSION_KEY, STRING, record
-from turnout.sources.scratch import materialise
 from turnout.sources.stored import KeyedTable
 from turnout.streaming.job import StreamJob
 

@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.cluster.parallel import run_together
+from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import join_lookup, restrict_to
 from turnout.functions.dates import weekday_name
 from turnout.functions.file_names import EXPORT_PREFIX, name_status
 from turnout.operators import reshape
@@ -12,21 +15,18 @@ from turnout.operators.catalog import ARRIVAL_ORDER, FILE_KEY, workbooks_only
 from turnout.operators.lookups import map_titles
 from turnout.operators.reconcile import CELL_ORDER, past_sessions
 from turnout.operators.screening import Screening, judge_content
-from turnout.operators.skew import join_lookup, restrict_to
-from turnout.plans.parallel import run_together
 from turnout.schemas import (
     ATTENDANCE_KEY,
     DATE,
     LONG,
-    SESSION_KEY,
     SESSIONS,
+    SESSION_KEY,
     STRING,
     TIMESTAMP,
     UPLOADS,
     extended,
     record,
 )
-from turnout.sources.scratch import materialise
 from turnout.sources.stored import KeyedTable
 from turnout.sources.workbooks import decode_workbooks
 from turnout.streaming.job import StreamJob
