@@ -84,6 +84,16 @@ def test_categories_carry_over_to_unseen_clubs(result, stated, tables):
         assert mean(row[2] == row[4] for row in rows if row[3]) >= 0.8
 
 
+def test_with_nothing_to_learn_from_the_models_still_answer(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        session_types=[(1, 5, "Pool Swim", "Swim"), (2, 5, "Hill Run", "Run")],
+        name_mappings=[(1, 5, "pool swim!", "Pool Swim")],
+    )
+    assert {row[4] for row in tuples(JOBS["learn_title_categories"](spark, folder))} == {"Other"}
+    assert [row[4] for row in tuples(JOBS["learn_name_matches"](spark, folder))] == ["Pool Swim"]
+
+
 @on_both
 @pytest.mark.parametrize("job", ["learn_name_matches"])
 def test_name_matching_carries_over_to_unseen_clubs(result, stated, tables):

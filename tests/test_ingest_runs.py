@@ -103,7 +103,9 @@ def test_a_stopped_run_is_finished_by_the_next_and_then_nothing_changes(spark, o
 
 def test_the_command_line_from_workbooks_through_a_review_to_the_report(spark, inbox, out):
     run = ["ingest", str(inbox), str(out), "--run-date", "2025-03-01"]
-    (out / "session_types").write_text("club_id,session_name,category\n1,Pool,Swim\n")
+    (out / "mappings.csv").write_text("raw_session_name,parsed_session_name\n")
+    (out / "types.csv").write_text("session_name,category\nPool,Run\nPool,Swim\n")
+    assert main(["import-lookups", str(out), "1", f"{out}/mappings.csv", f"{out}/types.csv"]) == 0
     upload(inbox, 1, "jan", JANUARY)
     assert main(run) == 0
 

@@ -10,6 +10,7 @@ from tests.support.tables import (
     assert_same_table,
     read_rows,
     run_sql,
+    tuples,
     write_tables,
 )
 from turnout.queries.registry import JOBS
@@ -61,3 +62,12 @@ def test_dashboard_headlines_agree_with_its_tables(result, tables, folders):
         for club, shown in sessions.groupby("club_id")
     ]
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "by_words"),
+    [("model_name_suggestions", "suggest_names"), ("model_category_suggestions", "suggest_types")],
+)
+def test_without_a_model_every_suggestion_is_marked_as_such(result, by_words, tables, folders):
+    suggested = tuples(run_sql(folders[tables], statement(by_words)))
+    assert_same_rows(result, [(*row[:3], "word_overlap") for row in suggested])

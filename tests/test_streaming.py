@@ -151,6 +151,6 @@ def test_workbooks_stream_in_from_a_folder(spark, tmp_path, out, lookups):
     (tmp_path / "clubs/1").mkdir(parents=True)
     content = export([("2025-01-04", "Pool!")], Ana=[1], Bo=[None])
     (tmp_path / "clubs/1/club_attendance_jan_25.xlsx").write_bytes(content)
-    job = WorkbookStream(spark, out, lookups.mappings, TODAY)
+    job = WorkbookStream(spark, out, lookups.mappings)
     job.start(stream_upload_folder(spark, str(tmp_path / "clubs"))).awaitTermination()
     assert tuples(job.result()) == [(1, "Pool", DAY, "Saturday", 1, 2)]

@@ -1,4 +1,4 @@
-"""The command line: ``ingest``, ``suggest``, ``dashboard`` and ``job``."""
+"""The command line: ``ingest``, ``import-lookups``, ``suggest``, ``dashboard`` and ``job``."""
 
 import argparse
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from turnout import schemas
+from turnout.cluster import filesystem
 from turnout.cluster.scratch import materialise
 from turnout.functions.file_names import EXPORT_PREFIX
 from turnout.operators import yoy
@@ -17,24 +18,33 @@ from turnout.plans.workspace import Workspace
 from turnout.queries.registry import JOBS
 from turnout.session import build_session
 from turnout.sources.tables import read_table, write_table
+from turnout.sources.uploads import read_upload_folder
 
 SOME_CLUBS_REFUSED = 3
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
-    reviewed = options.review and Review(
-        read_table(spark, options.review, "suggestion_replies"),
-        read_table(spark, options.review, "review_decisions"),
-    )
+    review = None
+    if options.review:
+        replies = read_table(spark, options.review, "suggestion_replies")
+        review = Review(replies, read_table(spark, options.review, "review_decisions"))
     workspace = Workspace(spark, options.workspace)
-    run = ingest(
-        workspace, options.uploads, options.run_date, options.full_refresh, reviewed, options.prefix
-    )
+    uploads = read_upload_folder(spark, options.uploads, options.club_id)
+    run = ingest(workspace, uploads, options.run_date, options.full_refresh, review, options.prefix)
     faults = run.faults.count()
     print(f"Workbooks taken in: {run.files.count()}. Misnamed or unusable: {faults}.")
     return SOME_CLUBS_REFUSED if faults else 0
 
 
+def _import_lookups(spark: SparkSession, options: argparse.Namespace) -> int:
+    workspace = Workspace(spark, options.workspace)
+    for lookup, path in ((workspace.mappings, options.mappings), (workspace.types, options.types)):
+        if not filesystem.exists(spark, path):
+            raise FileNotFoundError(path)
+        lookup.take_over(path, options.club_id)
+    return 0
+
+
 def _suggest(spark: SparkSession, options: argparse.Namespace) -> int:
     model = model_suggestions.configured_model(spark)
     replies = model_suggestions.propose_for_open_titles(Workspace(spark, options.workspace), model)
@@ -71,12 +81,20 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("ingest", help="take in new workbooks and publish")
     command.add_argument("uploads", help="folder with one subfolder of workbooks per club id")
     command.add_argument("workspace", help="output folder, which also holds the state")
+    command.add_argument("--club-id", type=int, help="the folder is this one club's own")
     command.add_argument("--full-refresh", action="store_true", help="rebuild from all workbooks")
     command.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     command.add_argument("--prefix", default=EXPORT_PREFIX, help="file name before _<mon>_<yy>")
     command.add_argument("--review", help="folder with suggestion_replies and review_decisions")
     command.set_defaults(run=_ingest)
 
+    command = commands.add_parser("import-lookups", help="take over one club's own lookup files")
+    command.add_argument("workspace")
+    command.add_argument("club_id", type=int)
+    command.add_argument("mappings", help="CSV with raw_session_name,parsed_session_name")
+    command.add_argument("types", help="CSV with session_name,category")
+    command.set_defaults(run=_import_lookups)
+
     command = commands.add_parser("suggest", help="propose names and categories for open titles")
     command.add_argument("workspace")
     command.set_defaults(run=_suggest)

@@ -1,16 +1,18 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _open(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -21,35 +23,27 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
-    system, location = _open(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files a plan reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme and host."""
-    system, location = _open(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().getPath()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parent."""
-    system, origin = _open(spark, source)
-    _, destination = _open(spark, target)
+    system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
-
-
-def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this application made."""
-    system, location = _open(spark, folder)
-    system.cancelDeleteOnExit(location)
-    system.delete(location, True)
-
-
-def discard_on_exit(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this application made, when the application ends."""
-    system, location = _open(spark, folder)
-    system.deleteOnExit(location)

@@ -40,7 +40,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
-    filesystem.discard_on_exit(spark, folder)
+    system, location = filesystem.locate(spark, folder)
+    system.deleteOnExit(location)
     _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -55,4 +56,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            filesystem.discard(spark, folder)
+            system, location = filesystem.locate(spark, folder)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)

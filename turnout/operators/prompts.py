@@ -6,14 +6,13 @@ A club with many open titles is asked in several prompts, so every prompt has a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.cluster.skew import join_lookup, number_rows, top_per_key
+from turnout.cluster.skew import join_lookup, number_rows
 from turnout.operators.lookups import category_examples
 from turnout.operators.spelling import ANY_MATCHES, similar_spellings
 from turnout.schemas import OTHER, TITLE_KEY
 
 PROMPT_KEY = ("club_id", "prompt_no")
 TITLES_PER_PROMPT = 25
-_CHOICES_PER_TITLE = 32
 
 _NAME_PROMPT = """A sports club keeps one standard title for each of its sessions.
 Standard titles: %s
@@ -46,14 +45,12 @@ def _questions(asked: DataFrame) -> DataFrame:
 def name_prompts(asked: DataFrame, types: DataFrame) -> DataFrame:
     """The ``prompt`` that asks for canonical titles.
 
-    A small club's prompt shows all its canonical titles; a large one's those spelled most like
-    the titles asked about.
+    A small club's prompt shows all its canonical titles; a large one's those that the spelling
+    search finds for the titles asked about.
     """
     near = similar_spellings(asked, types, ["club_id"], ANY_MATCHES)
-    order = [F.desc("similarity"), "candidate"]
-    shown = top_per_key(near, TITLE_KEY, order, _CHOICES_PER_TITLE, "place")
-    choices = shown.join(asked, list(TITLE_KEY)).groupBy(*PROMPT_KEY)
-    choices = choices.agg(_json_list("candidate").alias("choices"))
+    per_prompt = near.join(asked, list(TITLE_KEY)).groupBy(*PROMPT_KEY)
+    choices = per_prompt.agg(_json_list("candidate").alias("choices"))
     filled = _questions(asked).join(choices, list(PROMPT_KEY), "left").fillna({"choices": "[]"})
     prompt = F.format_string(_NAME_PROMPT, "choices", "titles")
     return filled.select(*PROMPT_KEY, prompt.alias("prompt"))

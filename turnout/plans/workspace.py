@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from turnout.cluster import filesystem
 from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import exclude
 from turnout.operators.lookups import Lookups, map_titles, mappings_in_force, types_in_force
 from turnout.schemas import ATTENDANCE, LEDGER, LONG, STRING, extended
 from turnout.sources.delimited import (
@@ -79,6 +80,12 @@ class LookupFile:
         self._text.write(saved, self.path)
         return saved
 
+    def take_over(self, path: str, club_id: int) -> None:
+        """Make a single club's own file, which has no ``club_id`` column, that club's entries."""
+        spark = self._copies.spark
+        entries = self._in_force(self._text.read_lines(spark, path, club_id))
+        self.save(exclude(self.read(), entries, ["club_id"]).unionByName(entries))
+
 
 class Workspace:
     """An output folder. Whatever is missing in it counts as empty.

@@ -51,6 +51,8 @@ class WorkbookStream(StreamJob):
     the true first upload of a name comes late, the one that stood in for it is withdrawn. That
     may uncover marks of other files, so the counting uploads are kept and that club's are read
     again. Otherwise a batch decodes only its own files and writes only the rows that change.
+
+    Without a ``run_date``, as suits an endless stream, an upload counts up to its day of arrival.
     """
 
     def __init__(
@@ -58,12 +60,12 @@ class WorkbookStream(StreamJob):
         spark: SparkSession,
         folder: str,
         mappings: DataFrame,
-        run_date: date,
+        run_date: date | None = None,
         prefix: str = EXPORT_PREFIX,
     ):
         super().__init__(spark, folder)
         self.mappings = mappings
-        self.run_date = run_date
+        self.run_date = run_date or F.to_date("arrived_at")
         self.prefix = prefix
         self.uploads = KeyedTable(spark, f"{folder}/uploads", FIRST_UPLOADS, FILE_KEY)
         self.history = KeyedTable(spark, f"{folder}/history", WINNING_MARKS, ATTENDANCE_KEY)
