@@ -11,7 +11,9 @@ from turnout.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(8, {"spark.sql.shuffle.partitions": "3"})
+    """A small session in which a plan with an accidental cross join fails."""
+    strict = {"spark.sql.shuffle.partitions": "3", "spark.sql.crossJoin.enabled": "false"}
+    session = local_session(8, strict)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

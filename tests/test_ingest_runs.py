@@ -11,6 +11,7 @@ from turnout.cli import SOME_CLUBS_REFUSED, main
 from turnout.plans.ingest import ingest, ingest_unrecorded
 from turnout.plans.workspace import Workspace
 from turnout.schemas import DECISIONS, UPLOADS
+from turnout.streaming.workbooks import WorkbookStream
 
 JAN_4, FEB_1, TODAY = date(2025, 1, 4), date(2025, 2, 1), date(2025, 3, 1)
 JANUARY = export([("2025-01-04 08:00", "Pool!*")], Ana=[0], Bo=[1])
@@ -101,6 +102,22 @@ def test_a_stopped_run_is_finished_by_the_next_and_then_nothing_changes(spark, o
     assert state() == finished
 
 
+def test_exports_in_order_give_the_same_counts_in_every_mode(spark, tmp_path):
+    files = [
+        (1, 1, "club_attendance_jan_25.xlsx", datetime(2025, 2, 1), JANUARY),
+        (2, 1, "club_attendance_feb_25.xlsx", datetime(2025, 3, 1), FEBRUARY),
+    ]
+    uploads = frame(spark, UPLOADS, files)
+    monthly, refreshed = (Workspace(spark, f"{tmp_path}/{mode}") for mode in ("monthly", "full"))
+    ingest(monthly, uploads.where("file_id = 1"), TODAY)
+    ingest(monthly, uploads, TODAY)
+    ingest(refreshed, uploads, TODAY, full_refresh=True)
+    stream = WorkbookStream(spark, f"{tmp_path}/stream", monthly.mappings.read(), TODAY)
+    assert head_counts(refreshed) == {(1, "Pool!", JAN_4): 2, (1, "Pool", FEB_1): 1}
+    assert_same_rows(monthly.read_detail(), refreshed.read_detail())
+    assert_same_rows(stream.backfill(uploads).drop("row_count"), refreshed.read_summary())
+
+
 def test_the_command_line_from_workbooks_through_a_review_to_the_report(spark, inbox, out):
     run = ["ingest", str(inbox), str(out), "--run-date", "2025-03-01"]
     (out / "mappings.csv").write_text("raw_session_name,parsed_session_name\n")

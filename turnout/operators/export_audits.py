@@ -37,11 +37,11 @@ def overlap_audit(sheets: DataFrame, tidy: DataFrame, run_date: date) -> DataFra
     return clubs.join(counts, "club_id", "left").fillna(0)
 
 
-def export_conflicts(tidy: DataFrame, run_date: date) -> DataFrame:
+def export_conflicts(members: DataFrame, run_date: date) -> DataFrame:
     """The past keys on which a newer sheet contradicts the oldest one."""
     sheet = F.struct("export_month", "sheet_id")
     per_mark = (
-        marks_per_sheet(tidy, run_date)
+        marks_per_sheet(members, run_date)
         .groupBy(*ATTENDANCE_KEY, "attended")
         .agg(F.min(sheet).alias("oldest"), F.max(sheet).alias("newest"), F.count("*").alias("n"))
     )
@@ -61,15 +61,6 @@ def export_conflicts(tidy: DataFrame, run_date: date) -> DataFrame:
     ).where("dissenting_sheets > 0")
 
 
-def _shares_its_day(column: Column, position: Column) -> Column:
-    """Whether a neighbour in the sorted ``sessions`` has the same title and date."""
-
-    def key(of: Column) -> Column:
-        return F.struct(of["session_name"].alias("title"), of["session_date"].alias("day"))
-
-    return key(column).isin(*[key(F.get("sessions", position + step)) for step in (-1, 1)])
-
-
 def collapsed_keys(members: DataFrame) -> DataFrame:
     """The keys that occur several times within one sheet, and the attendance lost to that.
 
@@ -77,9 +68,9 @@ def collapsed_keys(members: DataFrame) -> DataFrame:
     """
     name = ("sheet_id", "member_name")
     namesakes = members.groupBy(*name).agg(F.count("*").alias("rows")).where("rows > 1")
-    flagged = join_lookup(members.withColumn("sessions", F.sort_array("sessions")), namesakes, name)
-    repeated = F.when(F.col("rows").isNull(), F.filter("sessions", _shares_its_day))
-    cells = reshape.unpivot(flagged.withColumn("sessions", F.coalesce(repeated, "sessions")))
+    affected = F.when(F.col("rows").isNull(), reshape.same_day_sessions())
+    flagged = join_lookup(members, namesakes, name)
+    cells = reshape.unpivot(flagged.withColumn("sessions", F.coalesce(affected, "sessions")))
     rows = F.coalesce(F.max("rows"), F.lit(1))
     kept = F.min_by("attended", F.struct(*CELL_ORDER))
     return cells.groupBy("sheet_id", *ATTENDANCE_KEY).agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from turnout.cluster.skew import first_per_key
 from turnout.functions.dates import weekday_name
+from turnout.operators import reshape
 from turnout.operators.lookups import map_titles
 from turnout.schemas import ATTENDANCE_KEY, SESSION_KEY
 
@@ -31,10 +32,10 @@ def _weekday() -> Column:
     return weekday_name("session_date").alias("session_day_of_week")
 
 
-def marks_per_sheet(tidy: DataFrame, run_date: date) -> DataFrame:
-    """What each sheet says about each past key: its leftmost, then topmost cell."""
-    rows = past_sessions(tidy, run_date).select(*ATTENDANCE_KEY, *OLDEST_SHEET, "attended")
-    return first_per_key(rows, [*ATTENDANCE_KEY, "sheet_id"], CELL_ORDER)
+def marks_per_sheet(members: DataFrame, run_date: date) -> DataFrame:
+    """What each sheet of the member rows says about each past key."""
+    marks = reshape.unpivot(reshape.without_repeats(members.drop("types")))
+    return past_sessions(marks, run_date)
 
 
 def combine_exports(tidy: DataFrame, run_date: date) -> DataFrame:

@@ -55,18 +55,16 @@ def _session_column(col_idx: Column, starts_at: Column, title: Column) -> Column
 
 
 def _layouts(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per sheet: ``name_col``, and its session columns as the array ``sessions``."""
+    """Per sheet: ``name_col``, and the array ``sessions`` in order of title, date and column."""
     headers = rows.groupBy("sheet_id").agg(
         _header_row(0).alias("headings"), _header_row(1).alias("titles"), *aggregates
     )
     name_headings = F.map_filter("headings", lambda _, heading: heading == NAME_HEADING)
     starts = F.transform_values("headings", lambda _, heading: session_start(heading))
     columns = F.map_values(F.map_zip_with(starts, "titles", _session_column))
+    sessions = F.filter(columns, lambda column: column["starts_at"].isNotNull())
     return headers.withColumns(
-        {
-            "name_col": F.array_min(F.map_keys(name_headings)),
-            "sessions": F.filter(columns, lambda column: column["starts_at"].isNotNull()),
-        }
+        {"name_col": F.array_min(F.map_keys(name_headings)), "sessions": F.sort_array(sessions)}
     ).drop("headings", "titles")
 
 
@@ -93,15 +91,17 @@ def unusable_sheets(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     return judged.where("reason <> 'ok'")
 
 
-def _weekday() -> Column:
-    return weekday_name("session_date").alias("session_day_of_week")
+def _per_session(rows: DataFrame) -> DataFrame:
+    """One row per entry of ``sessions``, with its fields and its weekday."""
+    # An inner explode makes Spark compute the whole array again just to test it for emptiness.
+    exploded = rows.select("*", F.inline_outer("sessions")).where("col_idx is not null")
+    return exploded.withColumn("session_day_of_week", weekday_name("session_date")).drop("sessions")
 
 
 def session_columns(rows: DataFrame) -> DataFrame:
     """One row per session column of each sheet."""
-    columns = sheet_layouts(rows).select("sheet_id", F.inline("sessions"))
-    return columns.select(
-        "sheet_id", "col_idx", "starts_at", "session_date", _weekday(), "session_name"
+    return _per_session(sheet_layouts(rows)).select(
+        "sheet_id", "col_idx", "starts_at", "session_date", "session_day_of_week", "session_name"
     )
 
 
@@ -122,12 +122,36 @@ def member_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     return members.drop("band", "name_col")
 
 
+def _has_twin(column: Column, position: Column) -> Column:
+    """Whether ``sessions`` has the column's date and title at the position."""
+    other = F.get("sessions", position)
+    same_day = column["session_date"].eqNullSafe(other["session_date"])
+    return same_day & (column["session_name"] == other["session_name"])
+
+
+def same_day_sessions() -> Column:
+    """Those of a member row's ``sessions`` that share their title and date with another."""
+    return F.filter("sessions", lambda own, at: _has_twin(own, at - 1) | _has_twin(own, at + 1))
+
+
+def without_repeats(members: DataFrame) -> DataFrame:
+    """Each sheet's top row for a name, with only the leftmost column for a title and date.
+
+    Unpivoting these gives each key once per sheet, without a shuffle of the single cells.
+    """
+    key = ("sheet_id", "member_name")
+    row = F.min_by(F.struct(*[name for name in members.columns if name not in key]), "row_idx")
+    top_rows = members.groupBy(*key).agg(row.alias("row")).select(*key, "row.*")
+    leftmost = F.filter("sessions", lambda column, at: ~_has_twin(column, at - 1))
+    return top_rows.withColumn("sessions", leftmost)
+
+
 def unpivot(members: DataFrame) -> DataFrame:
     """One row per member row and session column, with ``attended`` 0 where there is no mark."""
     marks = F.transform_values("values", lambda _, value: mark_value(value))
-    crossings = members.withColumn("marks", marks).select("*", F.inline("sessions"))
     attended = F.coalesce(F.try_element_at("marks", "col_idx"), F.lit(0))
-    return crossings.select("*", _weekday(), attended.alias("attended")).drop("marks", "sessions")
+    crossings = _per_session(members.withColumn("marks", marks))
+    return crossings.withColumn("attended", attended).drop("marks")
 
 
 def tidy(sheets: DataFrame, rows: DataFrame) -> DataFrame:

@@ -27,8 +27,7 @@ def _date_is_chosen() -> Column:
 def sessions_in_views(sessions: DataFrame, views: DataFrame) -> DataFrame:
     """Each categorised session once for every view of its club that shows it."""
     filters = views.select("view_id", "club_id", "categories", "start_date", "end_date")
-    offered = join_lookup(sessions, filters, ["club_id"], "inner")
-    shown = offered.where(_category_is_chosen() & _date_is_chosen())
+    shown = sessions.join(filters, "club_id").where(_category_is_chosen() & _date_is_chosen())
     return shown.select("view_id", *sessions.columns)
 
 

@@ -73,7 +73,7 @@ def overlap_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The marks on which a club's sheets disagree: the corrections that reconciling ignores."""
     inputs = Inputs(spark, sf_dir)
-    return export_audits.export_conflicts(inputs.tidy(), inputs.run_date)
+    return export_audits.export_conflicts(inputs.members(), inputs.run_date)
 
 
 def collapsed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ class ReconcileStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = _rows_of(batch, self.cells)
-        marks = marks_per_sheet(reshape.tidy(batch, rows), self.run_date)
+        marks = marks_per_sheet(reshape.member_rows(batch, rows), self.run_date)
         arrived = marks.withColumn("sheet_count", F.lit(1))
         oldest = _first_and_count("export_month", "sheet_id", "attended")
         run_together(
