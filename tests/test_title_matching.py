@@ -59,7 +59,10 @@ def test_nearest_titles_equal_comparing_all_pairs(titles, threshold):
     elsewhere = titles(sought, club=2)
     assert_same_rows(
         nearest_titles(titles(sought), titles(offered).union(elsewhere), threshold),
-        [(1, title, other, float(-far)) for far, other, title in best if -far >= threshold],
+        [
+            (1, title, other, float(-far)) if -far >= threshold else (1, title, None, None)
+            for far, other, title in best
+        ],
     )
 
 

@@ -1,12 +1,14 @@
-"""Forecasting each series' monthly mean as a smoothed level times a seasonal index.
+"""Forecasting each series' monthly mean as a smoothed level times a yearly wave.
 
-One series has seen each calendar month only a few times, so its own seasons are shrunk toward
-those of its category across all clubs. Fitting is a few aggregations; nothing is iterated.
+The wave is a sine and a cosine over the calendar year. A young or small series says little about
+its own seasons, so its wave is shrunk toward that of its category across all clubs. Fitting is
+one aggregation per series and one per category; nothing is iterated.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
@@ -16,36 +18,65 @@ from turnout.operators.trends import mean_attended
 from turnout.schemas import SERIES_KEY
 
 _RUNNING_WITHIN_MONTHS = 3
-# A month counts for this much of the month after it.
-_DECAY = 0.75
+# For the level, a month counts this much of the month after it.
+_DECAY = 0.7
 # A year shows its seasons only if it is nearly complete.
 _FULL_YEAR_MONTHS = 10
-# How many attendances of evidence the broader seasonal index is worth.
-_PRIOR_ATTENDANCES = 400
+# The weight of the broader wave, in the units of evidence: about half an attendance each.
+_PRIOR_EVIDENCE = 60
+# No season is forecast to move attendance by more than this share.
+_LARGEST_SWING = 0.9
+_WAVES = {"sine": F.sin, "cosine": F.cos}
 
 
-def _seasonal_evidence(past: DataFrame) -> DataFrame:
-    """Add each month's ``observed`` attendance, and that ``expected`` from its year's mean."""
+def _phase(wave: str) -> Column:
+    return _WAVES[wave](F.month("month_start") * (math.pi / 6))
+
+
+def _series_sums(monthly: DataFrame, first_month: date) -> DataFrame:
+    """One row per series, with every sum over its earlier months that the fit needs."""
+    age = month_index(F.lit(first_month)) - month_index("month_start")
+    attended, held = F.col("total_attended"), F.col("num_sessions")
     year = Window.partitionBy(*SERIES_KEY, F.floor((F.col("age") - 1) / 12))
-    year_mean = F.sum("total_attended").over(year) / F.sum("num_sessions").over(year)
+    year_mean = F.sum(attended).over(year) / F.sum(held).over(year)
     is_telling = (F.count("*").over(year) >= _FULL_YEAR_MONTHS) & (year_mean > 0)
-    observed = F.greatest("total_attended", F.lit(0))
-    return past.withColumns(
-        {
-            "observed": F.when(is_telling, observed).otherwise(0),
-            "expected": F.when(is_telling, year_mean * F.col("num_sessions")).otherwise(0),
-        }
+    past = monthly.withColumn("age", age).where("age > 0")
+    past = past.withColumn("expected", F.when(is_telling, year_mean * held))
+
+    weight, expected = F.pow(F.lit(_DECAY), "age"), F.col("expected")
+    sums = {"attended": weight * attended, "held": weight * held}
+    for wave in _WAVES:
+        sums[f"{wave}_held"] = weight * held * _phase(wave)
+        sums[f"{wave}_excess"] = (attended - expected) * _phase(wave)
+        sums[f"{wave}_evidence"] = expected * _phase(wave) ** 2
+    return past.groupBy(*SERIES_KEY, "category").agg(
+        *[F.zeroifnull(F.sum(term)).alias(name) for name, term in sums.items()],
+        F.min_by(mean_attended(), "age").alias("baseline_avg"),
+        F.min("age").alias("age"),
     )
 
 
-def _shrunk_index(prior):
-    observed, expected = F.zeroifnull("observed"), F.zeroifnull("expected")
-    return (observed + _PRIOR_ATTENDANCES * prior) / (expected + _PRIOR_ATTENDANCES)
+def _fit(sums: DataFrame) -> DataFrame:
+    """The ``level``, ``sine`` and ``cosine`` of each series that is still running."""
+    pooled = sums.groupBy("category").agg(
+        *[
+            (F.sum(f"{wave}_excess") / (F.sum(f"{wave}_evidence") + _PRIOR_EVIDENCE)).alias(wave)
+            for wave in _WAVES
+        ]
+    )
 
+    def shrunk(wave: str) -> Column:
+        excess = F.col(f"{wave}_excess") + _PRIOR_EVIDENCE * F.col(wave)
+        return excess / (F.col(f"{wave}_evidence") + _PRIOR_EVIDENCE)
 
-def _with_index(seasons: DataFrame, pooled: DataFrame) -> DataFrame:
-    joined = join_lookup(seasons, pooled, ["category", "season"])
-    return joined.withColumn("index", _shrunk_index(F.coalesce("pooled_index", F.lit(1.0))))
+    overshoot = F.greatest(F.hypot(*_WAVES) / _LARGEST_SWING, F.lit(1.0))
+    exposure = F.col("held") + sum(F.col(wave) * F.col(f"{wave}_held") for wave in _WAVES)
+    return (
+        join_lookup(sums.where(F.col("age") <= _RUNNING_WITHIN_MONTHS), pooled, ["category"])
+        .withColumns({wave: shrunk(wave) for wave in _WAVES})
+        .withColumns({wave: F.col(wave) / overshoot for wave in _WAVES})
+        .withColumn("level", F.greatest(F.col("attended") / exposure, F.lit(0.0)))
+    )
 
 
 def forecast_means(monthly: DataFrame, first_month: date, months: int = 3) -> DataFrame:
@@ -54,47 +85,12 @@ def forecast_means(monthly: DataFrame, first_month: date, months: int = 3) -> Da
     Beside ``forecast_avg`` stand ``baseline_avg``, the series' last known monthly mean, and
     ``actual_avg`` where ``monthly`` already has the month.
     """
-    monthly = materialise(monthly)
-    age = month_index(F.lit(first_month)) - month_index("month_start")
-    past = monthly.withColumn("age", age).where("age > 0")
-    weight = F.pow(F.lit(_DECAY), "age")
-    seasons = materialise(
-        _seasonal_evidence(past)
-        .groupBy(*SERIES_KEY, "category", F.month("month_start").alias("season"))
-        .agg(
-            F.sum("observed").alias("observed"),
-            F.sum("expected").alias("expected"),
-            F.sum(weight * F.col("total_attended")).alias("weighted_attendance"),
-            F.sum(weight * F.col("num_sessions")).alias("weighted_sessions"),
-            F.min_by(mean_attended(), "age").alias("latest_mean"),
-            F.min("age").alias("age"),
-        )
-    )
-    pooled = (
-        seasons.groupBy("category", "season")
-        .agg(F.sum("observed").alias("observed"), F.sum("expected").alias("expected"))
-        .select("category", "season", _shrunk_index(1.0).alias("pooled_index"))
-    )
-    level = F.sum("weighted_attendance") / F.sum(F.col("weighted_sessions") * F.col("index"))
-    is_running = F.min("age") <= _RUNNING_WITHIN_MONTHS
-    series = (
-        _with_index(seasons, pooled)
-        .groupBy(*SERIES_KEY, "category")
-        .agg(F.when(is_running, level).alias("level"), F.min_by("latest_mean", "age").alias("last"))
-        .where(F.col("level").isNotNull())
-    )
-
     horizon = F.array(*[F.add_months(F.lit(first_month), ahead) for ahead in range(months)])
-    wanted = series.withColumn("month_start", F.explode(horizon))
-    wanted = wanted.withColumn("season", F.month("month_start"))
-    own_seasons = seasons.select(*SERIES_KEY, "season", "observed", "expected")
-    forecasts = _with_index(wanted.join(own_seasons, [*SERIES_KEY, "season"], "left"), pooled)
-    actuals = monthly.select(*SERIES_KEY, "month_start", mean_attended().alias("actual_avg"))
-    forecast = F.round(F.greatest(F.col("level") * F.col("index"), F.lit(0.0)), 6)
-    return forecasts.join(actuals, [*SERIES_KEY, "month_start"], "left").select(
-        *SERIES_KEY,
-        "month_start",
-        F.col("last").alias("baseline_avg"),
-        "actual_avg",
-        forecast.alias("forecast_avg"),
-    )
+    fitted = _fit(materialise(_series_sums(monthly, first_month)))
+    wanted = fitted.withColumn("month_start", F.explode(horizon))
+    season = 1 + sum(F.col(wave) * _phase(wave) for wave in _WAVES)
+    forecast = F.round(F.col("level") * season, 6).alias("forecast_avg")
+    key = [*SERIES_KEY, "month_start"]
+    later = monthly.where(F.col("month_start") >= first_month)
+    actuals = later.select(*key, mean_attended().alias("actual_avg"))
+    return wanted.join(actuals, key, "left").select(*key, "baseline_avg", "actual_avg", forecast)

@@ -97,7 +97,7 @@ def similar_spellings(
     )
     index = join_lookup(offers, crowds.where(F.col("titles") > _SPLIT_ABOVE), key)
     index = index.where(F.col("stays").isNull() | (F.col("stays") == F.col("other_id")))
-    met = join_lookup(places.where("not offered").select(*key, "id"), index, key, "inner")
+    met = places.where("not offered").select(*key, "id").join(index.hint("merge"), list(key))
 
     pairs = met.select("id", "other_id").distinct()
     own = texts.where("not offered").select("id", *scope, "session_name", "trigrams")

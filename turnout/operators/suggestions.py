@@ -16,15 +16,10 @@ SUGGESTION_THRESHOLD = Fraction(1, 2)
 VARIANT_THRESHOLD = Fraction(2, 3)
 
 
-def _with_nearest(titles: DataFrame, types: DataFrame) -> DataFrame:
-    titles = materialise(titles.select(*TITLE_KEY))
-    return titles.join(nearest_titles(titles, types, SUGGESTION_THRESHOLD), list(TITLE_KEY), "left")
-
-
 def suggest_names(unmapped: DataFrame, types: DataFrame) -> DataFrame:
     """The most similar canonical title for each title or, failing that, the title tidied up."""
     tidied = squeeze_space(F.col("session_name"))
-    return _with_nearest(unmapped, types).select(
+    return nearest_titles(unmapped, types, SUGGESTION_THRESHOLD).select(
         *TITLE_KEY,
         F.coalesce("nearest_title", tidied).alias("suggested_name"),
         "similarity",
@@ -35,7 +30,7 @@ def suggest_names(unmapped: DataFrame, types: DataFrame) -> DataFrame:
 def suggest_types(uncategorised: DataFrame, types: DataFrame) -> DataFrame:
     """The category of the most similar typed title for each title, or ``Other``."""
     neighbours = types.withColumnRenamed("session_name", "nearest_title")
-    matched = _with_nearest(uncategorised, types)
+    matched = nearest_titles(uncategorised, types, SUGGESTION_THRESHOLD)
     typed = join_lookup(matched, neighbours, ["club_id", "nearest_title"])
     category = report_category(F.col("category")).alias("suggested_category")
     return typed.select(*TITLE_KEY, category, "nearest_title", "similarity")
@@ -43,22 +38,14 @@ def suggest_types(uncategorised: DataFrame, types: DataFrame) -> DataFrame:
 
 def cluster_title_variants(history: DataFrame) -> DataFrame:
     """Group each club's spellings into families, named by the one held on the most dates."""
-    titles = materialise(
+    titles = (
         history.where(F.col("session_name").isNotNull())
         .groupBy(*TITLE_KEY)
         .agg(F.count_distinct("session_date").alias("session_dates"))
     )
-    families = title_families(titles, VARIANT_THRESHOLD)
-    placed = materialise(titles.join(families, list(TITLE_KEY), "left"))
+    placed = materialise(title_families(titles, VARIANT_THRESHOLD))
     commonest = F.min_by("session_name", F.struct(-F.col("session_dates"), "session_name"))
-    groups = (
-        placed.where(F.col("family").isNotNull())
-        .groupBy("family")
-        .agg(commonest.alias("group_name"), F.count("*").alias("group_size"))
-    )
-    return join_lookup(placed, groups, ["family"]).select(
-        *TITLE_KEY,
-        "session_dates",
-        F.coalesce("group_name", "session_name").alias("group_name"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    groups = placed.groupBy("family").agg(
+        commonest.alias("group_name"), F.count("*").alias("group_size")
     )
+    return join_lookup(placed, groups, ["family"]).drop("family")

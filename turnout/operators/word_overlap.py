@@ -27,7 +27,6 @@ from turnout.schemas import TITLE_KEY
 
 _SHORT_CORE = 10
 _HOLDERS_PER_BLOCK = 512
-_SHAPE = ("club_id", "size", "core")
 
 
 def _reaches(shared: Column, union: Column, threshold: Fraction) -> Column:
@@ -39,32 +38,32 @@ def _pair_reaches(shared: Column, threshold: Fraction) -> Column:
 
 
 def _profiles(titles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The titles that can match at all, with ``size``, ``core`` and an ``id`` in title order.
+    """The ``size`` and ``core`` of each numbered title that can match at all.
 
     ``seeks`` and ``offered`` say on which sides of the match a title stands. The core is ordered
-    by ``holders``: how many offered titles that might match a long one have the word.
+    by ``holders``: how many offered titles that might match a long one have the word. Of the
+    titles that agree in all this, the first is the ``stand_in`` for the others.
     """
     seeks, offered = F.col("seeks"), F.col("offered")
+    title = ("id", "club_id", "seeks", "offered")
     postings = titles.withColumn("words", word_set(F.col("session_name"))).select(
-        *titles.columns, F.size("words").alias("size"), F.explode("words").alias("word")
+        *title, F.size("words").alias("size"), F.explode("words").alias("word")
     )
     may_match_long = _reaches(F.col("size"), F.lit(_SHORT_CORE + 1), threshold)
     vocabulary = postings.groupBy("club_id", "word").agg(
         (F.bool_or(seeks) & F.bool_or(offered) & (F.count("*") > 1)).alias("is_shared"),
         F.count_if(offered & may_match_long).alias("holders"),
     )
-    shared = join_lookup(postings, vocabulary.where("is_shared"), ["club_id", "word"], "inner")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "word")))
-    profiles = shared.groupBy(*titles.columns, "size").agg(
-        rarest_first["word"].alias("core"), rarest_first["holders"].alias("holders")
+    profiles = (
+        join_lookup(postings, vocabulary.where("is_shared"), ["club_id", "word"], "inner")
+        .groupBy(*title, "size")
+        .agg(rarest_first["word"].alias("core"), rarest_first["holders"].alias("holders"))
+        .where(_reaches(F.size("core"), F.col("size"), threshold))
     )
-    hopeful = profiles.where(_reaches(F.size("core"), F.col("size"), threshold))
-    return with_rising_id(hopeful, TITLE_KEY, "id")
-
-
-def _shapes(profiles: DataFrame) -> DataFrame:
-    """One stand-in, the first by title, for the titles of equal size and core."""
-    return profiles.groupBy(*_SHAPE, "holders", "seeks", "offered").agg(F.min("id").alias("id"))
+    shape = ("club_id", "seeks", "offered", "size", "core")
+    stand_ins = profiles.groupBy(*shape).agg(F.min("id").alias("stand_in"))
+    return materialise(join_lookup(profiles, stand_ins, shape))
 
 
 def _as_other(rows: DataFrame, *names: str) -> DataFrame:
@@ -72,14 +71,14 @@ def _as_other(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def _short_pairs(seeking: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
-    def subsets(shapes: DataFrame) -> DataFrame:
+    def subsets(profiles: DataFrame) -> DataFrame:
         masks = F.sequence(F.lit(1), F.pow(2, F.size("core")).cast("int") - 1)
         chosen = [
             F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("core", bit))
             for bit in range(_SHORT_CORE)
         ]
         return (
-            shapes.where(F.size("core") <= _SHORT_CORE)
+            profiles.where(F.size("core") <= _SHORT_CORE)
             .withColumn("mask", F.explode(masks))
             .withColumn("shared", F.bit_count("mask"))
             .where(_reaches(F.col("shared"), F.col("size"), threshold))
@@ -94,12 +93,12 @@ def _short_pairs(seeking: DataFrame, offered: DataFrame, threshold: Fraction) ->
 def _long_pairs(seeking: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
     is_long = F.size("core") > _SHORT_CORE
 
-    def prefixes(shapes: DataFrame) -> DataFrame:
+    def prefixes(profiles: DataFrame) -> DataFrame:
         """Each word that could be a pair's first in common, and the core before and from it."""
         position = F.col("position")
         return (
-            shapes.where(_reaches(F.size("core"), F.lit(_SHORT_CORE + 1), threshold))
-            .select(*_SHAPE, "id", "holders", F.posexplode("core").alias("position", "word"))
+            profiles.where(_reaches(F.size("core"), F.lit(_SHORT_CORE + 1), threshold))
+            .select("*", F.posexplode("core").alias("position", "word"))
             .where(_reaches(F.size("core") - position, F.col("size"), threshold))
             .withColumn("passed", F.slice("core", 1, position))
             .withColumn("rest", F.slice("core", position + 1, F.size("core")))
@@ -126,12 +125,13 @@ def _long_pairs(seeking: DataFrame, offered: DataFrame, threshold: Fraction) ->
     )
 
 
-def _matches(shapes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Enough pairs (``id``, ``other_id``) at the threshold to find best matches and components.
+def _matches(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough similar pairs of stand-ins (``id``, ``other_id``) for best matches and components.
 
     A pair may repeat with too low a ``similarity``; a best match has its true one too.
     """
-    seeking, offered = shapes.where("seeks"), shapes.where("offered")
+    stand_ins = profiles.where("id = stand_in")
+    seeking, offered = stand_ins.where("seeks"), stand_ins.where("offered")
     columns = ("id", "other_id", "size", "other_size", "shared")
     short = _short_pairs(seeking, offered, threshold).select(*columns)
     pairs = short.unionByName(_long_pairs(seeking, offered, threshold).select(*columns))
@@ -141,38 +141,35 @@ def _matches(shapes: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _on_sides(titles: DataFrame, seeks: bool, offered: bool) -> DataFrame:
-    return titles.select(*TITLE_KEY, F.lit(seeks).alias("seeks"), F.lit(offered).alias("offered"))
+    return titles.withColumns({"seeks": F.lit(seeks), "offered": F.lit(offered)})
 
 
-def _stand_ins(profiles: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Each seeking title with the ``id`` of the title that was matched in its place."""
-    titles = profiles.where("seeks").select(*_SHAPE, "session_name")
-    matched = join_lookup(titles, shapes.where("seeks").select(*_SHAPE, "id"), _SHAPE)
-    return matched.select(*TITLE_KEY, "id")
+def _hand_back(numbered: DataFrame, profiles: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give every seeking title what was found for the ``id`` of its stand-in, or nulls."""
+    titles = numbered.where("seeks").join(profiles.select("id", "stand_in"), "id", "left")
+    return join_lookup(titles, findings.withColumnRenamed("id", "stand_in"), ["stand_in"])
 
 
 def nearest_titles(titles: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each distinct title that has one: its club's most similar candidate at the threshold.
+    """Each of the distinct titles with its club's most similar candidate.
 
-    Adds ``nearest_title`` and ``similarity``. Of equally similar candidates the smallest wins.
+    ``nearest_title`` and ``similarity`` are null if no candidate reaches the threshold. Of
+    equally similar candidates the smallest wins.
     """
-    both = _on_sides(titles, True, False).unionByName(_on_sides(candidates, False, True))
-    profiles = _profiles(both, threshold)
-    shapes = materialise(_shapes(profiles))
-    ranked = _matches(shapes, threshold).withColumn("distance", -F.col("similarity"))
-    names = profiles.selectExpr("id as other_id", "session_name as nearest_title")
+    seeking = _on_sides(titles.select(*TITLE_KEY), seeks=True, offered=False)
+    offered = _on_sides(candidates.select(*TITLE_KEY), seeks=False, offered=True)
+    numbered = with_rising_id(seeking.union(offered), TITLE_KEY, "id")
+    profiles = _profiles(numbered, threshold)
+    ranked = _matches(profiles, threshold).withColumn("distance", -F.col("similarity"))
+    names = numbered.where("offered").selectExpr("id as other_id", "session_name as nearest_title")
     best = join_lookup(first_per_key(ranked, ["id"], ["distance", "other_id"]), names, ["other_id"])
-    found = join_lookup(_stand_ins(profiles, shapes), best, ["id"], "inner")
-    return found.select(*TITLE_KEY, "nearest_title", "similarity")
+    return _hand_back(numbered, profiles, best).select(*TITLE_KEY, "nearest_title", "similarity")
 
 
 def title_families(titles: DataFrame, threshold: Fraction) -> DataFrame:
-    """A ``family`` number shared by the distinct titles that any chain of similar pairs connects.
-
-    A title that is similar to no other may be left out.
-    """
-    profiles = _profiles(_on_sides(titles, True, True), threshold)
-    shapes = materialise(_shapes(profiles))
-    links = _matches(shapes, threshold).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-    families = connected_components(links).toDF("id", "family")
-    return join_lookup(_stand_ins(profiles, shapes), families, ["id"], "inner").drop("id")
+    """Add a ``family`` number, shared by the distinct titles that chains of similar pairs link."""
+    numbered = with_rising_id(_on_sides(titles, seeks=True, offered=True), TITLE_KEY, "id")
+    profiles = _profiles(numbered, threshold)
+    links = _matches(profiles, threshold).selectExpr("id as a", "other_id as b")
+    placed = _hand_back(numbered, profiles, connected_components(links).toDF("id", "component"))
+    return placed.select(*titles.columns, F.coalesce("component", "id").alias("family"))
