@@ -113,6 +113,13 @@ def test_typos_are_found_within_a_crowd_of_near_copies(titles):
     assert sum(typo[:10] == nearest[:10] for typo, nearest in found.items()) >= 90
 
 
+def test_an_equal_spelling_is_found_even_among_titles_that_barely_differ(titles):
+    note = "".join(random.Random(4).choices("abcdefghijklmnop ", k=900))
+    crowd = [f"{note} {number}" for number in range(400)]
+    found = nearest_spelling(titles([title.upper() for title in crowd[::20]]), titles(crowd), 0.6)
+    assert {row[3] for row in tuples(found)} == {1.0}
+
+
 def test_from_depth_zero_a_small_club_offers_all_its_titles_and_no_others(titles):
     offered = titles(["Pool", "Spin", "x"]).union(titles(["Quiz"], club=2))
     pairs = similar_spellings(titles(["Quiz"]), offered, ["club_id"], ANY_MATCHES)

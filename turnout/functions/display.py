@@ -26,7 +26,7 @@ def with_thousands(number: Column) -> Column:
 
 
 def direction(change: Column) -> Column:
-    """``up``, ``down`` or ``flat``; null without a change to judge."""
+    """``up``, ``down`` or ``flat``; null without a change."""
     return F.when(change > 0, "up").when(change < 0, "down").when(change == 0, "flat")
 
 

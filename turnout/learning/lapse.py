@@ -46,21 +46,23 @@ def _standings(history: DataFrame, cutoffs: list[date]) -> DataFrame:
     return standings.where("recent_days > 0")
 
 
-def _warning_signs() -> list[Column]:
+def _warning_signs() -> dict[str, Column]:
+    """Signs from 0 to 1 that a member is drifting away."""
+
     def rate(period: str) -> Column:
         return (F.col(f"{period}_days") + 0.25) / (F.col(f"{period}_chances") + 1)
 
-    days_away = F.datediff("cutoff", "last_active") / HORIZON_DAYS
-    visits_missed = days_away * (F.col("recent_days") + F.col("earlier_days")) / 2
-    return [
-        days_away,
-        visits_missed / (visits_missed + 3),
-        F.least(F.col("days_unlisted") / 14, F.lit(1.0)),
-        1 / F.col("recent_days"),
-        1 / (F.col("latest_days") + 1),
-        rate("recent") / (rate("recent") + rate("latest")),
-        rate("earlier") / (rate("earlier") + rate("recent")),
-    ]
+    time_away = F.datediff("cutoff", "last_active") / HORIZON_DAYS
+    missed = time_away * (F.col("recent_days") + F.col("earlier_days")) / 2
+    return {
+        "time since the last visit": time_away,
+        "usual visits missed in that time": missed / (missed + 3),
+        "gone from the exports": F.least(F.col("days_unlisted") / 14, F.lit(1.0)),
+        "few recent visits": 1 / F.col("recent_days"),
+        "few visits in the last month": 1 / (F.col("latest_days") + 1),
+        "last month below the quarter": rate("recent") / (rate("recent") + rate("latest")),
+        "quarter below the one before": rate("earlier") / (rate("earlier") + rate("recent")),
+    }
 
 
 def lapse_risks(history: DataFrame, cutoff: date) -> DataFrame:
@@ -69,7 +71,7 @@ def lapse_risks(history: DataFrame, cutoff: date) -> DataFrame:
     ``lapsed`` says whether the history shows no attendance in the 90 days from the cut-off on.
     """
     training_cutoff = cutoff - timedelta(HORIZON_DAYS)
-    signs = _warning_signs()
+    signs = _warning_signs().values()
     standings = materialise(_standings(history, [training_cutoff, cutoff]))
     standings = standings.withColumns({"signals": F.array(*signs), "label": F.col("lapsed")})
     model = logistic.fit(standings.where(F.col("cutoff") == training_cutoff), len(signs))

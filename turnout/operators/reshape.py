@@ -17,7 +17,7 @@ from turnout.functions.dates import weekday_name
 
 HEADER_ROWS = 2
 NO_SESSIONS = "no_sessions"
-_ROWS_PER_BAND = 256
+_ROWS_PER_BAND = 32
 _BANDS = 4096
 
 
@@ -87,8 +87,8 @@ def heading_status() -> Column:
 def unusable_sheets(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """The sheets that lack a session column or a name column, with the ``reason``."""
     verdicts = rows.where("row_idx = 0").select("sheet_id", heading_status().alias("reason"))
-    judged = sheets.join(verdicts, "sheet_id", "left").fillna({"reason": NO_SESSIONS})
-    return judged.where("reason <> 'ok'")
+    checked = sheets.join(verdicts, "sheet_id", "left").fillna({"reason": NO_SESSIONS})
+    return checked.where("reason <> 'ok'")
 
 
 def _per_session(rows: DataFrame) -> DataFrame:
@@ -111,6 +111,7 @@ def member_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     Each gains ``member_name``, its sheet's ``sessions`` and the columns of ``sheets``.
     """
     band = F.pmod(F.floor(F.col("row_idx") / _ROWS_PER_BAND), F.lit(_BANDS))
+    # With nulls ruled out here, both uses of the rows get the same plan and share one shuffle.
     placed = rows.where(F.col("sheet_id").isNotNull() & F.col("row_idx").isNotNull())
     banded = spread(placed.withColumn("band", F.zeroifnull(band)), ["sheet_id", "band"])
     layouts = _layouts(banded, F.collect_set("band").alias("bands")).join(sheets, "sheet_id")

@@ -2,8 +2,9 @@
 
 The index is a MinHash forest (Bawa, Condie and Ganesan, 2005). In each tree a title lies in one
 bucket per depth, named by that many of its hashes. Titles are compared where a bucket is small.
-A crowded bucket is split by the next depths, so its titles are met in its finer buckets instead.
-One of them also stays behind, for titles that resemble the whole crowd but no part of it in
+A crowded bucket is split by the next depths, so its titles are met in its finer buckets instead,
+and in the end by their whole trigram sets, where equal titles stand for each other exactly. One
+title of a crowd also stays behind, for titles that resemble the whole crowd but no part of it in
 particular. The work is therefore linear in the number of titles, however alike they are.
 """
 
@@ -46,7 +47,8 @@ def _bucket_ids(hashes: pa.Array, trees: int, depths: Sequence[int]) -> pa.Array
     values = hashes.flatten().to_numpy().view(np.uint64)
     starts = hashes.offsets.to_numpy()[:-1] - hashes.offsets[0].as_py()
     shuffles = np.random.PCG64(0).random_raw((trees, max(depths))) | np.uint64(1)
-    buckets = [np.zeros(len(hashes), np.uint64)] if 0 in depths else []
+    whole_sets = np.add.reduceat(values, starts)
+    buckets = [whole_sets, np.zeros_like(whole_sets)] if 0 in depths else [whole_sets]
     for tree in shuffles:
         path = np.zeros(len(hashes), np.uint64)
         for depth, shuffle in enumerate(tree, start=1):

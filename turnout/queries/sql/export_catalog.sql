@@ -9,7 +9,7 @@ WITH parsed AS (
                ['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'],
                if(part['letters'] = 'sept', 'sep', part['letters'])) AS month_no
     FROM export_files
-), judged AS (
+), classified AS (
     SELECT *,
            CASE WHEN contains(file_name, '/') OR starts_with(file_name, '~$')
                      OR NOT ends_with(file_name, '.xlsx') THEN 'ignored'
@@ -25,4 +25,4 @@ SELECT file_id, club_id, file_name, status, export_month,
        CASE WHEN status = 'ok' THEN row_number() OVER (
            PARTITION BY club_id, status ORDER BY export_month, file_name) - 1
        END::INT AS source_rank
-FROM judged
+FROM classified

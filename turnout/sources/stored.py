@@ -114,7 +114,8 @@ class KeyedTable(StoredTable):
             rows = rows.unionByName(self._read_changes(changes))
         if scope is not None:
             rows = restrict_to(rows, scope, scope.columns)
-        if len(changes) + (snapshot is not None or self._initial is not None) > 1:
+        has_base = snapshot is not None or self._initial is not None
+        if len(changes) > 1 or (changes and has_base):
             values = [name for name in (*self.schema.names, "_deleted") if name not in self.key]
             rows = rows.groupBy(*self.key).agg(*[F.max_by(v, "_version").alias(v) for v in values])
         return rows.where("not _deleted").select(self.schema.names)

@@ -14,7 +14,7 @@ from turnout.operators import reshape
 from turnout.operators.catalog import ARRIVAL_ORDER, FILE_KEY, workbooks_only
 from turnout.operators.lookups import map_titles
 from turnout.operators.reconcile import CELL_ORDER, past_sessions
-from turnout.operators.screening import Screening, judge_content
+from turnout.operators.screening import Screening, check_content
 from turnout.schemas import (
     ATTENDANCE_KEY,
     DATE,
@@ -84,11 +84,11 @@ class WorkbookStream(StreamJob):
             to_read = admitted.unionByName(kept.join(admitted, "file_id", "left_anti"))
         files = to_read.withColumn("status", name_status(F.col("file_name"), self.prefix))
         rows = materialise(decode_workbooks(files.where("status = 'ok'")).drop("types"))
-        judged = judge_content(restrict_to(files, admitted, ["file_id"]), rows)
+        checked = check_content(restrict_to(files, admitted, ["file_id"]), rows)
         changes, _ = run_together(
             self.spark,
             lambda: materialise(self._changed_marks(files, rows, displacing, batch_id)),
-            lambda: self.quarantine(Screening(judged, rows).faults, batch_id),
+            lambda: self.quarantine(Screening(checked, rows).faults, batch_id),
         )
         winners = changes.select(*ATTENDANCE_KEY, "new.*")
         run_together(
@@ -126,7 +126,7 @@ class WorkbookStream(StreamJob):
         )
         stored = self.history.read(batch_id, files.select("club_id"))
         stored = join_lookup(stored, withdrawn, ["file_id"]).withColumn("stored", F.lit(True))
-        candidates = stored.unionByName(arrived.select(*WINNING_MARKS.names, *CELL_ORDER), True)
+        candidates = stored.unionByName(arrived, allowMissingColumns=True)
         mark = F.struct(*ARRIVAL_ORDER, *CELL_ORDER, "attended")
         winners = candidates.groupBy(*ATTENDANCE_KEY).agg(
             F.min(F.when(F.col("stored"), mark)).alias("old"),
