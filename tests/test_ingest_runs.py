@@ -144,6 +144,12 @@ def test_the_command_line_from_workbooks_through_a_review_to_the_report(spark, i
     assert last_row == (1, 2, "Pool (Sat)", "—", "2.0", "1.0")
 
 
+def test_the_command_line_refuses_a_folder_without_club_folders(spark, inbox, out):
+    upload(inbox, 1, "jan", JANUARY)
+    with pytest.raises(SystemExit, match="--club-id"):
+        main(["ingest", str(inbox / "1"), str(out)])
+
+
 def test_the_command_line_runs_a_ready_made_job(spark, folders, tmp_path):
     assert main(["job", "top_attenders", folders["awkward"], "--save", f"{tmp_path}/top"]) == 0
     assert pq.read_table(tmp_path / "top").num_rows == 40

@@ -1,5 +1,6 @@
 """Late deliveries, stops and replays."""
 
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -147,10 +148,12 @@ def test_a_late_first_upload_withdraws_its_stand_in(spark, deliver, out, lookups
     assert_same_rows(set_aside, [(4, "bad_month"), (5, "unreadable")])
 
 
-def test_workbooks_stream_in_from_a_folder(spark, tmp_path, out, lookups):
+def test_workbooks_stream_in_from_a_folder_however_old_they_are(spark, tmp_path, out, lookups):
     (tmp_path / "clubs/1").mkdir(parents=True)
-    content = export([("2025-01-04", "Pool!")], Ana=[1], Bo=[None])
-    (tmp_path / "clubs/1/club_attendance_jan_25.xlsx").write_bytes(content)
     job = WorkbookStream(spark, out, lookups.mappings)
-    job.start(stream_upload_folder(spark, str(tmp_path / "clubs"))).awaitTermination()
-    assert tuples(job.result()) == [(1, "Pool", DAY, "Saturday", 1, 2)]
+    for member, modified in (("Ana", datetime(2025, 9, 1)), ("Bo", EARLY)):
+        path = tmp_path / f"clubs/1/club_attendance_{modified:%b}_25.xlsx"
+        path.write_bytes(export([(str(DAY), "Pool!"), ("2025-10-04", "Pool")], **{member: [1, 1]}))
+        os.utime(path, (modified.timestamp(), modified.timestamp()))
+        job.start(stream_upload_folder(spark, str(tmp_path / "clubs"))).awaitTermination()
+    assert tuples(job.result()) == [(1, "Pool", DAY, "Saturday", 2, 2)]

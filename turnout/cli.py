@@ -11,12 +11,13 @@ from turnout.cluster import filesystem
 from turnout.cluster.scratch import materialise
 from turnout.functions.file_names import EXPORT_PREFIX
 from turnout.operators import yoy
+from turnout.operators.catalog import workbooks_only
 from turnout.plans import dashboard, model_suggestions
 from turnout.plans.curation import Review
 from turnout.plans.ingest import ingest
 from turnout.plans.workspace import Workspace
 from turnout.queries.registry import JOBS
-from turnout.session import build_session
+from turnout.session import build_session, local_session
 from turnout.sources.tables import read_table, write_table
 from turnout.sources.uploads import read_upload_folder
 
@@ -30,6 +31,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
         review = Review(replies, read_table(spark, options.review, "review_decisions"))
     workspace = Workspace(spark, options.workspace)
     uploads = read_upload_folder(spark, options.uploads, options.club_id)
+    if workbooks_only(uploads).isEmpty():
+        raise SystemExit(f"No club has a workbook in {options.uploads}; see --club-id")
     run = ingest(workspace, uploads, options.run_date, options.full_refresh, review, options.prefix)
     faults = run.faults.count()
     print(f"Workbooks taken in: {run.files.count()}. Misnamed or unusable: {faults}.")
@@ -76,6 +79,7 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="turnout", description="Attendance jobs on Spark.")
+    parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     command = commands.add_parser("ingest", help="take in new workbooks and publish")
@@ -117,4 +121,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
-    return options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = local_session(options.cores) if options.cores else build_session()
+    return options.run(spark, options)

@@ -21,6 +21,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# On a local disk Hadoop adds checksum files, which make a file unreadable once it is edited.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,8 @@ class TextFormat:
     def write(self, rows: DataFrame, folder: str) -> None:
         """Overwrite the folder with part files that, taken by name, are in row order."""
         ordered = sort_evenly(rows.select(self.schema.names), self.order)
-        ordered.write.mode("overwrite").csv(folder, sep=self.separator, lineSep="\n", **_DIALECT)
+        writer = ordered.write.mode("overwrite").options(**_NO_CHECKSUM_FILES)
+        writer.csv(folder, sep=self.separator, lineSep="\n", **_DIALECT)
 
     def read(self, spark: SparkSession, path: str, club_id: int | None = None) -> DataFrame:
         """Read a file or folder, failing on a wrong header or a malformed line.
