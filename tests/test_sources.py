@@ -72,6 +72,11 @@ def test_any_grid_survives_a_workbook(grid):
     ]
 
 
+def test_a_sheet_of_many_megabytes_is_read_to_its_end():
+    cells = cells_of(workbook([["x" * 1000, number] for number in range(5000)]))
+    assert len(cells) == 10_000 and cells[-1] == (4999, 1, "number", "4999")
+
+
 def test_damaged_workbooks_are_reported_and_give_no_cells(spark):
     # Made-up damage: no bytes, a cut-off file, another kind of archive, XML that breaks midway.
     sound, other = workbook([["Name"]]), io.BytesIO()
