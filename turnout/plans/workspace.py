@@ -13,6 +13,7 @@
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ class LookupFile:
         in_force: Callable[[DataFrame], DataFrame],
     ):
         self._copies = copies
-        self._text = text
+        self._text = replace(text, keeps_empty_text=True)
         self._in_force = in_force
         self.path = path
 

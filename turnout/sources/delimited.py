@@ -11,13 +11,12 @@ from turnout.cluster import filesystem
 from turnout.cluster.skew import sort_evenly
 from turnout.sources.tables import empty_table
 
-# Spark would otherwise trim values, escape with backslashes and write empty text as "".
+# Spark would otherwise trim values and escape with backslashes.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,18 +31,21 @@ _NO_CHECKSUM_FILES = {
 class TextFormat:
     """The columns, separator and row order of one kind of file.
 
-    Every value survives a round trip, except that empty text comes back as null.
+    Every value survives a round trip, except that empty text comes back as null. With
+    ``keeps_empty_text`` it is written as a pair of quotes and survives too.
     """
 
     schema: StructType
     separator: str
     order: tuple[str, ...]
+    keeps_empty_text: bool = False
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Overwrite the folder with part files that, taken by name, are in row order."""
         ordered = sort_evenly(rows.select(self.schema.names), self.order)
         writer = ordered.write.mode("overwrite").options(**_NO_CHECKSUM_FILES)
-        writer.csv(folder, sep=self.separator, lineSep="\n", **_DIALECT)
+        empty = '""' if self.keeps_empty_text else ""
+        writer.csv(folder, sep=self.separator, lineSep="\n", emptyValue=empty, **_DIALECT)
 
     def read(self, spark: SparkSession, path: str, club_id: int | None = None) -> DataFrame:
         """Read a file or folder, failing on a wrong header or a malformed line.
@@ -55,6 +57,9 @@ class TextFormat:
             return empty_table(spark, self.schema)
         fields = [f for f in self.schema if club_id is None or f.name != "club_id"]
         reader = spark.read.schema(StructType(fields)).options(sep=self.separator, **_DIALECT)
+        if self.keeps_empty_text:
+            # Once null is spelled some other way, only an unquoted empty field reads as null.
+            reader = reader.option("nullValue", "\0null\0")
         rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
         if club_id is not None:
             rows = rows.withColumn("club_id", F.lit(club_id).cast("long"))
