@@ -40,6 +40,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same everywhere."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parent."""
     system, origin = locate(spark, source)

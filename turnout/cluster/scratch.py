@@ -1,7 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,6 +15,10 @@ from turnout.cluster import filesystem
 _SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only local mode can do without the setting."""
@@ -31,6 +37,38 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/turnout/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new empty folder that lasts for this application, or to the end of a ``scratch_scope``."""
+    folder = new_folder(spark, label)
+    system, location = filesystem.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a write at its end, not at some later collection.
+
+    A session with its own choice keeps it; any other is as it was once the last write is over.
+    """
+    with _writers_lock:
+        ours = spark in _writers or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if ours:
+            _writers[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            with _writers_lock:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a written table that lasts for this application.
 
@@ -38,11 +76,9 @@ def materialise(rows: DataFrame) -> DataFrame:
     it survives lost executors, and later steps can prune its columns and see its true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    system, location = filesystem.locate(spark, folder)
-    system.deleteOnExit(location)
-    _made_in_scope.get([]).append(folder)
+    folder = scratch_folder(spark, "scratch")
+    with _releasing_shuffles(spark):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,11 +1,37 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
 from turnout.cluster.skew import join_lookup
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count - 1``, the smallest that the edges let it reach."""
+    labels = np.arange(count)
+    while (apart := labels[a] != labels[b]).any():
+        a, b = labels[a[apart]], labels[b[apart]]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(labels[labels], labels):
+            labels = labels[labels]
+    return labels
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([batch["a"], batch["b"]]) for batch in batches]:
+        nodes, edges = np.unique(np.hstack(ends).ravel(), return_inverse=True)
+        leaders = nodes[smallest_linked(len(nodes), *edges.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes, "leader": leaders})
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first of itself and its neighbours in an order that the seed shuffles."""
@@ -25,19 +51,24 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges (``a``, ``b``) with one node of its ``component``.
+def connected_components(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
+    """Label each ``node`` of the edges (``a``, ``b``) with the smallest of its ``component``.
 
     Each pass merges every node into a neighbour, which removes a fixed share of the nodes on
-    average, so even a long path takes a logarithmic number of passes over ever fewer edges.
+    average, so even a long path takes a logarithmic number of passes over ever fewer edges. The
+    last ``task_edges`` edges, about 50 MB of memory by default, are settled by a single task.
     """
-    edges, passes = materialise(edges.select("a", "b").distinct()), []
-    while not passes or not edges.isEmpty():
+    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long"))
+    edges, passes = materialise(edges.distinct()), []
+    while edges.count() > task_edges:
         leaders = _leaders(edges, seed=len(passes))
         passes.append(leaders)
         merged = _follow(_follow(edges, "a", leaders), "b", leaders)
         edges = materialise(merged.where("a <> b").distinct())
-    labels = passes.pop()
+    labels = materialise(edges.coalesce(1).mapInArrow(_label_remainder, "node long, leader long"))
+    if not passes:
+        return labels.withColumnRenamed("leader", "component")
     for leaders in reversed(passes):
-        labels = _follow(leaders, "leader", labels)
-    return labels.withColumnRenamed("leader", "component")
+        labels = materialise(_follow(leaders, "leader", labels))
+    smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
+    return materialise(join_lookup(labels, smallest, ["leader"]).drop("leader"))
