@@ -72,6 +72,11 @@ def test_any_text_encodes_and_decodes_like_the_library(codec, library, texts):
     assert_like_library(codec, library, texts)
 
 
+def test_every_pair_of_latin_1_characters(codec, library):
+    points = [*map(chr, range(256))]
+    assert_like_library(codec, library, [" ".join(a + b for b in points) for a in points])
+
+
 def test_very_long_words(codec, library):
     letters = "".join(random.Random(1).choices("etaoinshr", k=60_000))
     assert_like_library(codec, library, ["a" * 65_536, letters, " " * 5000 + "x"])

@@ -1,19 +1,19 @@
 """Encoding texts to BPE token ids and back, with the results of the ``tokenizers`` library.
 
-The library only normalises and splits words that a task has not seen yet, so that its Unicode
-tables apply. The merges are those of ``merge_tree``, and decoding is an Arrow lookup and join.
+The library only normalises and splits words beyond Latin-1, so that its own Unicode tables
+apply. The merges are those of ``merge_tree``, and decoding is an Arrow lookup and join.
 All three jobs work row by row without a shuffle: ids may be null or repeated, a null text or list
 counts as empty, and other columns pass through, except those with the names of the added ones.
 """
 
 import json
 import re
-from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,7 +23,48 @@ from turnout.llm.merge_tree import MergeTable, merge_words
 from turnout.llm.vocabulary import WordMemo, byte_characters, read_tokenizer
 
 # In a split word, a special token is written as one character beyond those that stand for bytes.
-_FIRST_SPECIAL = 0x200
+_FIRST_SPECIAL = 256
+
+
+class _Splitter:
+    """Normalises a word and cuts it into the pieces that are merged one by one.
+
+    A piece has one character per byte. Latin-1 means the same in every version of Unicode, so such
+    words skip the library if its pattern alone is seen to split them alike.
+    """
+
+    def __init__(self, definition: str, specials: list[str]):
+        library = Tokenizer.from_str(definition)
+        self.normalise = library.normalizer.normalize_str if library.normalizer else str
+        self.pre_tokenize = library.pre_tokenizer.pre_tokenize_str
+        self.to_bytes = {ord(character): byte for byte, character in enumerate(byte_characters())}
+        self.marks = {text: chr(_FIRST_SPECIAL + place) for place, text in enumerate(specials)}
+        special = "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)"
+        self.at_specials = re.compile(f"({special})").split
+        self.is_unusual = re.compile(f"[^\\x00-\\xff]|{special}").search
+
+        steps = json.loads(definition)["pre_tokenizer"].get("pretokenizers", [{}])
+        self.find_pieces = regex.compile(steps[0].get("pattern", {}).get("Regex", "(?!)")).findall
+        self.normalised = [self.normalise(chr(point)) for point in range(256)]
+        probe = "".join(f"A{c}b {c}{c}1{c}.{c}'{c}" for c in map(chr, range(256)))
+        self.pattern_suffices = self._by_pattern(probe) == self._by_library(probe)
+
+    def pieces(self, word: bytes) -> list[str]:
+        """The pieces of a word."""
+        text = word.decode(errors="replace")
+        if self.pattern_suffices and not self.is_unusual(text):
+            return self._by_pattern(text)
+        return [piece for part in self.at_specials(text) for piece in self._by_library(part)]
+
+    def _by_pattern(self, text: str) -> list[str]:
+        found = self.find_pieces(text.translate(self.normalised))
+        return [piece.encode().decode("latin-1") for piece in found]
+
+    def _by_library(self, text: str) -> list[str]:
+        if text in self.marks:
+            return [self.marks[text]]
+        found = self.pre_tokenize(self.normalise(text))
+        return [piece.translate(self.to_bytes) for piece, _ in found]
 
 
 class Codec:
@@ -66,11 +107,11 @@ class Codec:
 
     @cached_property
     def _symbols(self) -> np.ndarray:
-        """The id of each character inside a word (row 0) and at its end (row 1)."""
+        """The id of each byte inside a word (row 0) and at its end (row 1)."""
         ids, suffix = self._model["vocab"], self._model["end_of_word_suffix"] or ""
         symbols = np.zeros((2, _FIRST_SPECIAL + len(self.specials)), np.int64)
-        for character in byte_characters():
-            symbols[:, ord(character)] = ids[character], ids[character + suffix]
+        for byte, character in enumerate(byte_characters()):
+            symbols[:, byte] = ids[character], ids[character + suffix]
         symbols[:, _FIRST_SPECIAL:] = list(self.specials.values())
         return symbols
 
@@ -88,28 +129,11 @@ class Codec:
         )
 
     @cached_property
-    def _split(self) -> Callable[[str], list[str]]:
-        """The function from a text to the pieces that are merged one by one."""
-        library = Tokenizer.from_str(self.definition)
-        normalise = library.normalizer.normalize_str if library.normalizer else str
-        pre_tokenize = library.pre_tokenizer.pre_tokenize_str
-        marks = {text: chr(_FIRST_SPECIAL + place) for place, text in enumerate(self.specials)}
-        longest_first = map(re.escape, sorted(marks, key=len, reverse=True))
-        at_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-
-        def split(text: str) -> list[str]:
-            pieces = []
-            for part in at_specials(text):
-                if part in marks:
-                    pieces.append(marks[part])
-                else:
-                    pieces += [piece for piece, _ in pre_tokenize(normalise(part))]
-            return pieces
-
-        return split
+    def _splitter(self) -> _Splitter:
+        return _Splitter(self.definition, list(self.specials))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        split = [self._split(word.decode(errors="replace")) for word in words]
+        split = [*map(self._splitter.pieces, words)]
         pieces = [piece for word in split for piece in word]
         characters = np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2")
         offsets = offsets_of([*map(len, pieces)])
