@@ -9,7 +9,7 @@ import pytest
 from tests.support.tables import assert_same_rows, frame, tuples
 from turnout.operators.components import connected_components
 from turnout.operators.lookup_audits import resolve_chains
-from turnout.operators.spelling import ANY_MATCHES, nearest_spelling, similar_spellings
+from turnout.operators.spelling import nearest_spelling, similar_spellings
 from turnout.operators.word_overlap import nearest_titles, title_families
 from turnout.schemas import MAPPINGS
 
@@ -120,7 +120,19 @@ def test_an_equal_spelling_is_found_even_among_titles_that_barely_differ(titles)
     assert {row[3] for row in tuples(found)} == {1.0}
 
 
-def test_from_depth_zero_a_small_club_offers_all_its_titles_and_no_others(titles):
-    offered = titles(["Pool", "Spin", "x"]).union(titles(["Quiz"], club=2))
-    pairs = similar_spellings(titles(["Quiz"]), offered, ["club_id"], ANY_MATCHES)
-    assert_same_rows(pairs, [(1, "Quiz", title, 0.0) for title in ("Pool", "Spin", "x")])
+def test_an_abbreviation_has_the_same_candidates_in_a_club_of_any_size(titles):
+    full = {"OWS": "Open Water Swim", "HRR": "Hill Repeat Run", "ITR": "Indoor Turbo Ride"}
+    asked, offered = titles(["Quiz"], club=32), titles(["Quiz"], club=2)
+    for size in (32, 33, 5000):
+        asked = asked.union(titles(list(full), club=size))
+        fillers = [f"Squad {number}" for number in range(size - len(full))]
+        offered = offered.union(titles([*full.values(), *fillers], club=size))
+    expected = [(size, *pair, 0.0) for size in (32, 33, 5000) for pair in full.items()]
+    assert_same_rows(similar_spellings(asked, offered, ["club_id"]), expected)
+
+
+def test_two_large_crowds_of_near_copies_are_not_paired_off(spark):
+    numbers = spark.range(100_000, 200_000)
+    offered = numbers.selectExpr("concat('Open Water Endurance Swim ', id) as session_name")
+    asked = offered.selectExpr("translate(session_name, '0123456789', 'αβγδεζηθικ') session_name")
+    assert nearest_spelling(asked, offered, 0.6).where("similarity > 0.7").count() == 100_000

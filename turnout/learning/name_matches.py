@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import exclude, first_per_key, restrict_to
+from turnout.cluster.skew import exclude, first_per_key, join_lookup, restrict_to
 from turnout.functions.text import share, trigram_set, words
 from turnout.learning import logistic
 from turnout.operators.lookups import Lookups
-from turnout.operators.spelling import ANY_MATCHES, similar_spellings
+from turnout.operators.spelling import initials, similar_spellings
 from turnout.schemas import TITLE_KEY
 
 
@@ -30,12 +30,11 @@ def _parts(title: str) -> Column:
     """What a title is compared by. Its letters ignore case, spacing and punctuation."""
     title_words = words(F.col(title))
     letters = F.array_join(title_words, "")
-    initials = F.array_join(F.transform(title_words, lambda word: word.substr(1, 1)), "")
     return F.struct(
         F.array_distinct(title_words).alias("words"),
         letters.alias("letters"),
         trigram_set(letters).alias("trigrams"),
-        initials.alias("initials"),
+        initials(title_words).alias("initials"),
     )
 
 
@@ -62,8 +61,15 @@ def _signals() -> list[Column]:
 
 
 def candidate_pairs(titles: DataFrame, types: DataFrame) -> DataFrame:
-    """Each title with a bounded number of its club's canonical titles, and their ``signals``."""
-    pairs = similar_spellings(titles, types, ["club_id"], ANY_MATCHES)
+    """Each title with the canonical titles of its club that resemble it, and their ``signals``.
+
+    A title that resembles none is paired with the club's first, so that it still gets an answer.
+    """
+    pairs = materialise(similar_spellings(titles, types, ["club_id"]))
+    firsts = types.groupBy("club_id").agg(F.min("session_name").alias("candidate"))
+    unmatched = exclude(titles.select(*TITLE_KEY), pairs, TITLE_KEY)
+    fallbacks = join_lookup(unmatched, firsts, ["club_id"], "inner")
+    pairs = pairs.unionByName(fallbacks.withColumn("similarity", F.lit(0.0)))
     compared = pairs.withColumns({"raw": _parts("session_name"), "canonical": _parts("candidate")})
     signals = F.array(*[signal.cast("double") for signal in _signals()])
     return materialise(compared.select(*TITLE_KEY, "candidate", signals.alias("signals")))

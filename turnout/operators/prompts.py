@@ -6,13 +6,14 @@ A club with many open titles is asked in several prompts, so every prompt has a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.cluster.skew import join_lookup, number_rows
+from turnout.cluster.skew import join_lookup, number_rows, top_per_key
 from turnout.operators.lookups import category_examples
-from turnout.operators.spelling import ANY_MATCHES, similar_spellings
+from turnout.operators.spelling import similar_spellings
 from turnout.schemas import OTHER, TITLE_KEY
 
 PROMPT_KEY = ("club_id", "prompt_no")
 TITLES_PER_PROMPT = 25
+EXAMPLE_TITLES = 100
 
 _NAME_PROMPT = """A sports club keeps one standard title for each of its sessions.
 Standard titles: %s
@@ -45,11 +46,14 @@ def _questions(asked: DataFrame) -> DataFrame:
 def name_prompts(asked: DataFrame, types: DataFrame) -> DataFrame:
     """The ``prompt`` that asks for canonical titles.
 
-    A small club's prompt shows all its canonical titles; a large one's those that the spelling
-    search finds for the titles asked about.
+    It shows those that the spelling search finds for the titles asked about, and the club's first
+    hundred as examples.
     """
-    near = similar_spellings(asked, types, ["club_id"], ANY_MATCHES)
-    per_prompt = near.join(asked, list(TITLE_KEY)).groupBy(*PROMPT_KEY)
+    near = similar_spellings(asked, types, ["club_id"]).join(asked, list(TITLE_KEY))
+    firsts = top_per_key(types, ["club_id"], ["session_name"], EXAMPLE_TITLES, "place")
+    examples = asked.select(*PROMPT_KEY).distinct().join(firsts, "club_id")
+    shown = near.select(*PROMPT_KEY, "candidate").union(examples.select(*PROMPT_KEY, "session_name"))
+    per_prompt = shown.groupBy(*PROMPT_KEY)
     choices = per_prompt.agg(_json_list("candidate").alias("choices"))
     filled = _questions(asked).join(choices, list(PROMPT_KEY), "left").fillna({"choices": "[]"})
     prompt = F.format_string(_NAME_PROMPT, "choices", "titles")

@@ -1,121 +1,151 @@
-"""Approximate search for titles that are spelled alike, by their trigrams.
-
-The index is a MinHash forest (Bawa, Condie and Ganesan, 2005). In each tree a title lies in one
-bucket per depth, named by that many of its hashes. Titles are compared where a bucket is small.
-A crowded bucket is split by the next depths, so its titles are met in its finer buckets instead,
-and in the end by their whole trigram sets, where equal titles stand for each other exactly. One
-title of a crowd also stays behind, for titles that resemble the whole crowd but no part of it in
-particular. The work is therefore linear in the number of titles, however alike they are.
+"""Searching for titles that are spelled alike, through what they have in common.
+
+Candidates lie in one bucket for each of their trigrams, words and abbreviations. A title is first
+compared with its most distinctive buckets. The best similarity found there bounds the rest: a
+clearly better candidate has to hold one of the title's few rarest trigrams, so those buckets are
+searched too. The rule is the same for any number of titles, and a bucket is always searched whole.
+
+Titles that no candidate can tell apart are searched once, buckets with the same members count as
+one, and a crowded bucket is dealt into blocks for many tasks.
 """
 
-import sys
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
 from turnout.cluster.skew import first_per_key, join_lookup, spread
-from turnout.functions.text import jaccard, trigram_set
-
-# The hashing travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SPLIT_ABOVE = 32
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
-
-class Forest(NamedTuple):
-    """Two titles with similarity s share a tree's bucket of depth d with probability s^d."""
-
-    trees: int
-    depths: tuple[int, ...]
-
-
-# Finds similarities from about 0.6 up among very many titles.
-CLOSE_MATCHES = Forest(trees=32, depths=(3, 4, 5, 6, 8, 11, 16))
-# Depth 0 is the whole scope, so every title finds some candidate, and in a small scope all.
-ANY_MATCHES = Forest(trees=12, depths=(0, 1, 2, 3, 5, 8, 16))
-
-
-def _bucket_ids(hashes: pa.Array, trees: int, depths: Sequence[int]) -> pa.Array:
-    """For each non-empty list of trigram hashes, its bucket in every tree at every depth."""
-    values = hashes.flatten().to_numpy().view(np.uint64)
-    starts = hashes.offsets.to_numpy()[:-1] - hashes.offsets[0].as_py()
-    shuffles = np.random.PCG64(0).random_raw((trees, max(depths))) | np.uint64(1)
-    whole_sets = np.add.reduceat(values, starts)
-    buckets = [whole_sets, np.zeros_like(whole_sets)] if 0 in depths else [whole_sets]
-    for tree in shuffles:
-        path = np.zeros(len(hashes), np.uint64)
-        for depth, shuffle in enumerate(tree, start=1):
-            path = path * _MIXER + np.minimum.reduceat(values * shuffle, starts)
-            if depth in depths:
-                buckets.append(path)
-    offsets = np.arange(len(hashes) + 1, dtype=np.int32) * len(buckets)
-    return pa.ListArray.from_arrays(offsets, np.column_stack(buckets).view(np.int64).ravel())
-
-
-def _buckets(trigrams: Column, trees: int, depths: Sequence[int]) -> Column:
-    @F.arrow_udf("array<long>")
-    def bucket_ids(hashes: pa.Array) -> pa.Array:
-        return _bucket_ids(hashes, trees, depths)
-
-    # Titles too short for a trigram all share one stand-in.
-    return bucket_ids(F.when(F.size(trigrams) > 0, trigrams).otherwise(F.array(F.lit(1))))
+from turnout.functions.text import share, trigram_set, words
+
+# A candidate that is never compared is less than this much more similar than the best one found.
+TOLERANCE = 0.04
+_BLOCK_TITLES = 512
+_LONGEST_ABBREVIATION = 12
+_TRIGRAM, _WORD, _NAME = range(3)
+
+
+def initials(title_words: Column) -> Column:
+    """The first character of each word."""
+    return F.array_join(F.transform(title_words, lambda word: word.substr(1, 1)), "")
+
+
+def _features(offered: Column) -> Column:
+    """A title's bucket keys. Its letters and its abbreviations *name* it."""
+
+    def keys(kind: int, texts: Column) -> Column:
+        return F.transform(
+            F.array_distinct(texts),
+            lambda text: F.struct(
+                F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), text).alias("key")
+            ),
+        )
+
+    own = F.col("words")
+    lengths = F.sequence(F.lit(0), F.least(F.length("initials"), F.lit(_LONGEST_ABBREVIATION)))
+    endings = F.transform(lengths, lambda length: F.right(F.col("initials"), length))
+    abbreviations = F.filter(F.when(offered, endings).otherwise(own), lambda a: F.length(a) > 1)
+    names = F.array_remove(F.array_append(abbreviations, F.array_join(own, "")), "")
+    trigrams = trigram_set(F.col("session_name"))
+    return F.concat(keys(_TRIGRAM, trigrams), keys(_WORD, own), keys(_NAME, names))
+
+
+def _trigrams_in(features: Column | str) -> Column:
+    return F.filter(features, lambda feature: feature["kind"] == _TRIGRAM)
+
+
+class _Search:
+    """The titles' ``profile`` ids, and the ``pairs`` of a profile and a compared candidate."""
+
+    def __init__(
+        self, titles: DataFrame, candidates: DataFrame, scope: Sequence[str], threshold: float
+    ):
+        asked, offered = (
+            rows.select(*scope, "session_name", F.lit(is_offered).alias("offered"))
+            for rows, is_offered in ((titles, False), (candidates, True))
+        )
+        texts = spread(asked.union(offered).distinct(), [*scope, "session_name"])
+        texts = texts.withColumn("words", words(F.col("session_name")))
+        texts = texts.withColumn("initials", initials(F.col("words"))).withColumns(
+            {"id": F.monotonically_increasing_id(), "features": _features(F.col("offered"))}
+        )
+        texts = materialise(texts.drop("words", "initials"))
+        texts = texts.withColumn("length", F.size(_trigrams_in("features")))
+        self._others = texts.where("offered").selectExpr(
+            "id", "session_name as candidate", "features as other", "length as other_length"
+        )
+
+        key = (*scope, "key")
+        places = texts.select(*scope, "id", "offered", F.inline("features"))
+        buckets = places.where("offered").groupBy(*key)
+        buckets = materialise(
+            buckets.agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("bucket"))
+        )
+        filled = join_lookup(places, buckets, key, "inner")
+        block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / _BLOCK_TITLES)).alias("block")
+        self._index = materialise(filled.where("offered").select("bucket", block, "id").distinct())
+
+        rarest_first = F.sort_array(F.collect_list(F.struct("size", "bucket", "kind", "key")))
+        known = filled.where("not offered").groupBy("id").agg(rarest_first.alias("known"))
+        described = texts.join(known, "id").withColumn("profile", F.xxhash64("known", "length"))
+        described = materialise(described.drop("features"))
+        self.titles = described.select(*scope, "session_name", "profile")
+        self._profiles = described.select("profile", "known", "length").distinct()
+
+        rarest = F.col("known")[0]["size"]
+        telling = F.filter("known", lambda at: (at["size"] <= 2 * rarest) | (at["kind"] == _NAME))
+        first = materialise(self._compare(self._profiles, telling))
+        best = first.groupBy("profile").agg(F.max("similarity").alias("best"))
+        needed = F.greatest(F.col("best") + TOLERANCE, F.lit(threshold)) * F.col("length")
+        dispensable = F.size(_trigrams_in("known")) - F.ceil(needed - 1e-9).cast("int")
+        decisive = F.slice(_trigrams_in("known"), 1, F.greatest(dispensable + 1, F.lit(0)))
+        self.pairs = first.union(self._compare(self._profiles.join(best, "profile"), decisive))
+
+    def _compare(self, profiles: DataFrame, chosen: Column) -> DataFrame:
+        """Compare with every member of the chosen buckets.
+
+        Of the candidates that share the same features with a title and have as many of their own,
+        nothing but the name sets one apart, and the first stands for them.
+        """
+        wanted = profiles.select("profile", F.inline(chosen)).select("profile", "bucket", "size")
+        blocks = F.sequence(F.lit(0), F.ceil(F.col("size") / _BLOCK_TITLES) - 1)
+        wanted = spread(wanted.distinct().withColumn("block", F.explode(blocks)), ["bucket", "block"])
+        met = wanted.join(self._index.hint("merge"), ["bucket", "block"]).select("profile", "id")
+        pairs = join_lookup(met.distinct(), self._others, ["id"])
+        pairs = join_lookup(pairs, self._profiles, ["profile"])
+        shared = F.size(F.array_intersect("known.key", _trigrams_in("other")["key"]))
+        scored = pairs.select(
+            "profile",
+            "candidate",
+            share(shared, F.col("length") + F.col("other_length") - shared).alias("similarity"),
+            F.xxhash64(F.array_intersect("known.key", "other.key"), F.size("other")).alias("likeness"),
+        )
+        alike = scored.groupBy("profile", "similarity", "likeness")
+        return alike.agg(F.min("candidate").alias("candidate")).drop("likeness")
 
 
 def similar_spellings(
-    titles: DataFrame,
-    candidates: DataFrame,
-    scope: Sequence[str] = (),
-    forest: Forest = CLOSE_MATCHES,
+    titles: DataFrame, candidates: DataFrame, scope: Sequence[str] = (), threshold: float = 0.3
 ) -> DataFrame:
     """Pairs of a ``session_name`` and a ``candidate`` with their true trigram ``similarity``.
 
-    Both sides agree in the ``scope`` columns. A title's most similar candidates are very likely
-    among its pairs; more trees make that likelier.
+    Both sides agree in the ``scope`` columns. A title is paired with what it abbreviates, with the
+    holders of its rarest words and trigrams and, if any candidate reaches ``threshold``, with one
+    within ``TOLERANCE`` of the most similar. A title that shares nothing has no pair.
     """
-    sides = [
-        rows.select(*scope, "session_name", F.lit(offered).alias("offered"))
-        for rows, offered in ((titles, False), (candidates, True))
-    ]
-    trigrams = F.transform(trigram_set(F.col("session_name")), lambda text: F.xxhash64(text))
-    texts = materialise(
-        spread(sides[0].unionByName(sides[1]).distinct(), [*scope, "session_name"])
-        .withColumns({"id": F.monotonically_increasing_id(), "trigrams": trigrams})
-        .withColumn("buckets", _buckets(F.col("trigrams"), *forest))
-    )
-    key = (*scope, "bucket")
-    places = texts.withColumn("bucket", F.explode("buckets"))
-    offers = places.where("offered").select(
-        *key, F.col("id").alias("other_id"), F.xxhash64("bucket", "session_name").alias("lot")
-    )
-    crowds = offers.groupBy(*key).agg(
-        F.count("*").alias("titles"), F.min_by("other_id", "lot").alias("stays")
-    )
-    index = join_lookup(offers, crowds.where(F.col("titles") > _SPLIT_ABOVE), key)
-    index = index.where(F.col("stays").isNull() | (F.col("stays") == F.col("other_id")))
-    met = places.where("not offered").select(*key, "id").join(index.hint("merge"), list(key))
-
-    pairs = met.select("id", "other_id").distinct()
-    own = texts.where("not offered").select("id", *scope, "session_name", "trigrams")
-    others = texts.where("offered").selectExpr(
-        "id as other_id", "session_name as candidate", "trigrams as other_trigrams"
-    )
-    similarity = jaccard(F.col("trigrams"), F.col("other_trigrams"))
-    return join_lookup(join_lookup(pairs, own, ["id"]), others, ["other_id"]).select(
-        *scope, "session_name", "candidate", similarity.alias("similarity")
-    )
+    search = _Search(titles, candidates, scope, threshold)
+    pairs = search.titles.join(search.pairs.distinct(), "profile")
+    return pairs.select(*scope, "session_name", "candidate", "similarity")
 
 
 def nearest_spelling(titles: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """Add ``nearest_title`` and ``similarity``: a close candidate of any club, or nulls."""
     titles = materialise(titles)
-    ranked = similar_spellings(titles, candidates).withColumn("distance", -F.col("similarity"))
-    best = first_per_key(ranked, ["session_name"], ["distance", "candidate"])
-    found = best.select("session_name", F.col("candidate").alias("nearest_title"), "similarity")
-    return join_lookup(titles, found.where(F.col("similarity") >= threshold), ["session_name"])
+    search = _Search(titles, candidates, (), threshold)
+    close = search.pairs.where(F.col("similarity") >= threshold)
+    ranked = close.withColumn("distance", -F.col("similarity"))
+    best = first_per_key(ranked, ["profile"], ["distance", "candidate"])
+    found = join_lookup(search.titles, best, ["profile"]).select(
+        "session_name", F.col("candidate").alias("nearest_title"), "similarity"
+    )
+    return join_lookup(titles, found, ["session_name"])
