@@ -147,3 +147,11 @@ def test_json_is_found_exactly_where_a_strict_parser_finds_it(evaluate):
     )
     found = {reply: json.loads(result or "null") for reply, result in as_text.items()}
     assert {reply: found[reply] for reply in replies if found[reply] != _find_object(reply)} == {}
+
+
+def test_json_has_no_limits_on_numbers_keys_or_nesting(evaluate):
+    deep = "[" * 50_000 + "]" * 50_000
+    extras = ['"n": ' + "9" * 5000, f'"{"k" * 50_001}": 1', f'"d": {deep}']
+    sound, broken = [f'{{"a": "b", {extra}}}' for extra in extras], f'{{"d": {deep[:-1]},]}}'
+    found = evaluate(lambda reply: find_json_object(reply)["entries"][0]["value"], [*sound, broken])
+    assert found == dict.fromkeys(sound, "b") | {broken: None}
