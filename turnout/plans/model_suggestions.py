@@ -35,15 +35,19 @@ Model = Callable[[str], str | None]
 
 
 def command_model(command: str, timeout_seconds: float = 60) -> Model:
-    """A model that runs a program with the prompt as its input. A failed call gives no reply."""
-
-    def ask(prompt: str) -> str | None:
-        try:
-            return subprocess.check_output(
-                shlex.split(command), input=prompt, encoding="utf-8", timeout=timeout_seconds
-            )
-        except subprocess.SubprocessError:
-            return None
+    """A model that runs a program with the prompt as its input. A failed call raises."""
+
+    def ask(prompt: str) -> str:
+        call = subprocess.run(
+            shlex.split(command),
+            input=prompt,
+            encoding="utf-8",
+            capture_output=True,
+            timeout=timeout_seconds,
+        )
+        if call.returncode:
+            raise ChildProcessError(f"exit status {call.returncode}: {call.stderr.strip()}")
+        return call.stdout
 
     return ask
 
@@ -54,6 +58,14 @@ def configured_model(spark: SparkSession) -> Model | None:
     return command_model(command) if command else None
 
 
+def _call(model: Model, prompt: str) -> list[str | None]:
+    """The reply and the error, one of them null. One failed call must not lose the others."""
+    try:
+        return [model(prompt), None]
+    except (OSError, subprocess.SubprocessError) as error:
+        return [None, f"{type(error).__name__}: {error}"]
+
+
 def _consult(
     workspace: Workspace, topic: str, asked: DataFrame, questions: DataFrame, model: Model | None
 ) -> DataFrame:
@@ -64,18 +76,22 @@ def _consult(
     if model is None:
         return empty_table(workspace.spark, _ANSWERS)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("array<string>")
     def reply_to(texts: pa.Array) -> pa.Array:
-        return pa.array([model(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([_call(model, text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
     calls = spread(questions, ["reply_id"]).select(
         "reply_id",
         "club_id",
         F.lit(topic).alias("topic"),
         F.localtimestamp().alias("received_at"),
-        reply_to.asNondeterministic()("prompt").alias("reply_text"),
+        reply_to.asNondeterministic()("prompt").alias("outcome"),
     )
-    replies = workspace.report(f"{topic}_replies", calls)
+    calls = calls.selectExpr("* except (outcome)", "outcome[0] as reply_text", "outcome[1] as error")
+    recorded = workspace.report(f"{topic}_replies", calls)
+    replies = recorded.where("error is null").drop("error")
+    if replies.isEmpty() and (failed := recorded.first()):
+        raise RuntimeError(f"No call to the model succeeded. {failed['error']}")
     pairs = review.suggestions(read_replies(workspace, replies, f"rejected_{topic}_replies"))
     expected = asked.join(questions, list(prompts.PROMPT_KEY))
     return restrict_to(pairs, expected, review.SUGGESTION_KEY).select(_ANSWERS.names)
