@@ -5,15 +5,20 @@ import pytest
 
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.tables import write_tables
+from turnout.queries.inputs import RUN_DATE_SETTING
 from turnout.queries.registry import JOBS
 from turnout.session import local_session
 
+# The day on which the sample tables were drawn.
+SAMPLE_DATE = "2025-12-15"
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A small session in which a plan with an accidental cross join fails."""
     strict = {"spark.sql.shuffle.partitions": "3", "spark.sql.crossJoin.enabled": "false"}
     session = local_session(8, strict)
+    session.conf.set(RUN_DATE_SETTING, SAMPLE_DATE)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -21,7 +26,9 @@ def spark():
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Folders of input tables by name: two samples, one full of odd rows and one without any."""
-    samples = os.environ["TEST_DATA_DIR"]
+    samples = os.environ.get("TEST_DATA_DIR")
+    if not samples:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return {
         "small": f"{samples}/sf0.001",
         "sample": f"{samples}/sf0.01",

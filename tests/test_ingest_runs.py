@@ -10,7 +10,8 @@ from tests.support.workbook_writer import export
 from turnout.cli import SOME_CLUBS_REFUSED, main
 from turnout.plans.ingest import ingest, ingest_unrecorded
 from turnout.plans.workspace import Workspace
-from turnout.schemas import DECISIONS, UPLOADS
+from turnout.schemas import ATTENDANCE, DECISIONS, UPLOADS
+from turnout.sources.uploads import read_upload_folder
 from turnout.streaming.workbooks import WorkbookStream
 
 JAN_4, FEB_1, TODAY = date(2025, 1, 4), date(2025, 2, 1), date(2025, 3, 1)
@@ -76,6 +77,47 @@ def test_monthly_runs_then_a_full_refresh(spark, inbox, out):
     assert_same_rows(months, [(1, "jan"), (1, "mar"), (2, "jan")])
 
 
+def test_a_run_reads_and_writes_only_what_its_running_clubs_need(spark, inbox, out):
+    adopted = frame(spark, ATTENDANCE, [(club, "Di", "Pool", JAN_4, "Saturday", 1) for club in (1, 2)])
+    workspace = Workspace(spark, str(out), attendance=adopted)
+    upload(inbox, 1, "jan", JANUARY)
+    upload(inbox, 1000, "jan", JANUARY)
+    run = ingest(workspace, str(inbox), TODAY)
+    assert_same_rows(workspace.read_detail(), run.rows().select(ATTENDANCE.names))
+
+    def files_of_club_1():
+        return {path: path.stat().st_mtime_ns for path in out.rglob(f"club_group={'0' * 19}/*")}
+
+    # The recorded workbooks vanish after the listing, so opening either would fail the run.
+    before = files_of_club_1()
+    (inbox / "1000/_club_attendance_feb_25.xlsx").write_bytes(FEBRUARY)
+    uploads = read_upload_folder(spark, str(inbox))
+    for recorded in list(inbox.glob("*/club_attendance_jan_25.xlsx")):
+        recorded.unlink()
+    assert tuples(ingest(workspace, uploads, TODAY).files.select("club_id")) == [(1000,)]
+    assert before and files_of_club_1() == before
+    assert head_counts(workspace)[1000, "Pool", FEB_1] == 1
+
+
+def test_clubs_carry_on_from_their_own_published_files(spark, inbox, out):
+    header = "name|session_name|session_date|session_day_of_week|attended\n"
+    published = 'Ana|Pool|2025-01-04|Saturday|0\n"Gone ""G""|\nOne"|Pool|2025-01-04|Saturday|1\n'
+    for club, text in ((1, published), (2, "cut|off")):
+        upload(inbox, club, "feb", FEBRUARY)
+        (out / str(club)).mkdir()
+        (out / f"{club}/detail.csv").write_text(header + text)
+    (out / "1/mappings.csv").write_text("raw_session_name,parsed_session_name\r\nPool!,Pool\r\n")
+    added = "Ana|Pool|2025-02-01|Saturday|1\nCy|Pool|2025-02-01|Saturday|0\n"
+    merged = header + published.replace('"Gone', 'Cy|Pool|2025-01-04|Saturday|1\n"Gone') + added
+    for _ in range(2):
+        status = main(["carry-on", str(inbox), str(out), "--run-date", "2025-03-01"])
+        assert status == SOME_CLUBS_REFUSED and (out / "1/detail.csv").read_text() == merged
+        upload(inbox, 1, "mar", FEBRUARY)
+    assert "Pool|2025-01-04|Saturday|2\n" in (out / "1/summary.csv").read_text()
+    assert (out / "2/detail.csv").read_text() == header + "cut|off"
+    assert report(out, "refused_files", "club_id", "reason") == [(2, "unreadable_detail")]
+
+
 def test_a_stopped_run_is_finished_by_the_next_and_then_nothing_changes(spark, out):
     arrival = datetime(2025, 3, 1)
     files = [
@@ -139,7 +181,11 @@ def test_the_command_line_from_workbooks_through_a_review_to_the_report(spark, i
     assert tuples(Workspace(spark, str(out)).mappings.read()) == [(1, "Pool!", "Pool")]
     assert report(out, "unmapped_titles", "session_name") == []
 
-    assert main(["dashboard", str(out), "--months", "3"]) == 0
+    february = ["--categories", "Swim", "--dates", "2025-02-01", "2025-02-28"]
+    assert main(["dashboard", str(out), "--months", "3", *february]) == 0
+    assert tuples(pq.read_table(out / "dashboard/filtered/headline"))[0][:4] == (1, 1, 1, 1)
+    assert main(["club-files", str(out), f"{out}/clubs", "--club-id", "1"]) == 0
+    assert (out / "clubs/1/types.csv").read_text() == "session_name,category\nPool,Swim\n"
     last_row = tuples(pq.read_table(out / "dashboard/yoy_report"))[-1]
     assert last_row == (1, 2, "Pool (Sat)", "—", "2.0", "1.0")
 

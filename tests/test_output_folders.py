@@ -1,12 +1,14 @@
 """What the ready-made jobs leave in their output folder, and a second run over that folder."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support.tables import assert_same_rows, tuples
-from turnout.queries.inputs import RUN_DATE_SETTING
+from turnout.queries.inputs import RUN_DATE_SETTING, RUN_DATE_VARIABLE, Inputs
 from turnout.queries.registry import JOBS
-from turnout.session import TUNING, tune
+from turnout.session import TUNING
 
 
 @pytest.fixture
@@ -47,9 +49,12 @@ def test_the_quarantine_holds_every_violation_as_of_the_sessions_run_date(run, s
     assert list(future.violations) == list(future.checked_rows)
 
 
-def test_tuning_fills_gaps_and_keeps_a_sessions_own_values(spark):
-    session, (own, missing, *_) = spark.newSession(), TUNING
-    session.conf.set(own, "false")
-    session.conf.unset(missing)
-    tune(session)
-    assert (session.conf.get(own), session.conf.get(missing)) == ("false", TUNING[missing])
+def test_a_job_leaves_the_callers_settings_alone_and_runs_as_of_today(spark, folders, monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE, raising=False)
+    session = spark.newSession()
+    for name in TUNING:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    JOBS["recent_sessions"](session, folders["awkward"]).collect()
+    assert session.conf.getAll == before
+    assert Inputs(session, folders["awkward"]).run_date == date.today()

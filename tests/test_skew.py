@@ -1,5 +1,7 @@
 """That a hot key really is spread over tasks, with broadcasts off as on large data."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.support.tables import assert_same_rows, frame, tuples
 from turnout.cluster import skew
 from turnout.cluster.scratch import materialise
-from turnout.operators import reshape
+from turnout.operators import reconcile, reshape, trends, views, yoy
 from turnout.operators.lookups import map_titles, mappings_in_force
+from turnout.queries.inputs import Inputs
 from turnout.schemas import MAPPING_LINES
 
 ROWS = 60_000
@@ -88,3 +91,27 @@ def test_rows_that_merely_look_small_are_not_broadcast(spark, settings, lopsided
     matched.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert matched.count() == packed.where("club_id >= 5").count()
+
+
+def test_a_large_clubs_sessions_and_series_meet_its_views_in_many_tasks(lopsided):
+    sessions = lopsided.withColumns(
+        {
+            "session_name": F.col("id").cast("string"),
+            "session_date": F.lit(date(2025, 1, 4)),
+            "session_day_of_week": F.lit("Saturday"),
+            "category": F.lit("Swim"),
+            "attended": F.col("id"),
+        }
+    )
+    saved = materialise(views.one_view_per_club(sessions, months=3))
+    assert largest_share(views.sessions_in_views(sessions, saved)) < 0.15
+    series = yoy.picked_series(trends.period_totals(sessions, ["category"]), sessions)
+    assert largest_share(yoy.view_yoy_cells(series, saved)) < 0.15
+
+
+def test_the_oldest_mark_is_chosen_without_a_sort(spark, folders, capsys):
+    marks = materialise(Inputs(spark, folders["awkward"]).ranked_marks())
+    reconcile.combine_exports(marks).explain()
+    reconcile.merge_history(marks, marks, date(2025, 1, 4), "source_order").explain()
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and "Sort" not in plans

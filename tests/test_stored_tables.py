@@ -1,5 +1,8 @@
 """Stored tables under failed, repeated and many updates."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,5 +55,16 @@ def test_repeated_updates_count_once_also_across_a_new_snapshot(spark, rows, tmp
         batch = rows((1, "a", 10), (1, f"only {version}", 1))
         table.accumulate(batch, [F.sum("total").alias("total")], batch.select("club_id"), version)
     assert_same_rows(table.read(), [(1, "a", 30), *[(1, f"only {n}", 1) for n in range(3)]])
-    read_from = {path.split("/")[-2] for path in table.read().inputFiles()}
+    read_from = {path.split("/")[-3] for path in table.read().inputFiles()}
     assert read_from == {"0000000001-snapshot", "0000000002-changes"}
+
+
+def test_a_batch_opens_and_compacts_only_its_own_group_of_clubs(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, KEY)
+    table.changes_per_snapshot = 2
+    table.upsert(rows((1, "a", 1), (1000, "b", 2)))
+    for unrelated in table.read(scope=rows((1000, "", 0)).select("club_id")).inputFiles():
+        Path(urlparse(unrelated).path).write_text("damaged on purpose")
+    batch = rows((1, "a", 10))
+    table.accumulate(batch, [F.sum("total").alias("total")], batch.select("club_id"), 1)
+    assert_same_rows(table.read(scope=batch.select("club_id")), [(1, "a", 11)])

@@ -1,4 +1,4 @@
-"""The command line: ``ingest``, ``import-lookups``, ``suggest``, ``dashboard`` and ``job``."""
+"""The command line of the attendance jobs."""
 
 import argparse
 from collections.abc import Sequence
@@ -10,14 +10,18 @@ from turnout import schemas
 from turnout.cluster import filesystem
 from turnout.cluster.scratch import materialise
 from turnout.functions.file_names import EXPORT_PREFIX
-from turnout.operators import yoy
+from turnout.operators import views, yoy
 from turnout.operators.catalog import workbooks_only
-from turnout.plans import dashboard, model_suggestions
+from turnout.operators.lookups import mappings_in_force
+from turnout.plans import club_publishing, dashboard, model_suggestions
 from turnout.plans.curation import Review
 from turnout.plans.ingest import ingest
-from turnout.plans.workspace import Workspace
+from turnout.plans.workspace import Workspace, with_raw_titles
+from turnout.queries.inputs import RUN_DATE_SETTING
 from turnout.queries.registry import JOBS
 from turnout.session import build_session, local_session
+from turnout.sources import club_files
+from turnout.sources.stored import StoredTable
 from turnout.sources.tables import read_table, write_table
 from turnout.sources.uploads import read_upload_folder
 
@@ -48,6 +52,24 @@ def _import_lookups(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _club_files(spark: SparkSession, options: argparse.Namespace) -> int:
+    workspace, clubs = Workspace(spark, options.workspace), options.club_id
+    history, lookups = with_raw_titles(workspace.history.read()), workspace.lookups()
+    if clubs is None:
+        clubs = history.select("club_id").union(lookups.known_titles().select("club_id"))
+    club_publishing.publish_club_files(history, lookups, options.clubs, clubs)
+    return 0
+
+
+def _carry_on(spark: SparkSession, options: argparse.Namespace) -> int:
+    folder, uploads = options.clubs, read_upload_folder(spark, options.uploads)
+    mappings = mappings_in_force(club_files.MAPPINGS.read_lines(spark, folder, uploads))
+    ledger = StoredTable(spark, f"{folder}/ledger", schemas.LEDGER)
+    club_publishing.ingest_from_published(folder, uploads, mappings, ledger, options.run_date)
+    refused = spark.read.parquet(f"{folder}/reports/refused_files")
+    return 0 if refused.isEmpty() else SOME_CLUBS_REFUSED
+
+
 def _suggest(spark: SparkSession, options: argparse.Namespace) -> int:
     model = model_suggestions.configured_model(spark)
     replies = model_suggestions.propose_for_open_titles(Workspace(spark, options.workspace), model)
@@ -62,6 +84,10 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
     picks = types
     if options.report_titles:
         picks = spark.read.schema(schemas.REPORT_TITLES).parquet(options.report_titles)
+    if options.categories is not None or options.dates:
+        dates = options.dates or (None, None)
+        chosen = views.one_view_per_club(sessions, options.categories, dates, options.months)
+        dashboard.publish_views(sessions, types, picks, chosen, f"{folder}/filtered")
     headlines = dashboard.refresh_dashboard(sessions, types, picks, folder)
     dashboard.write_yoy_report(sessions, types, picks, folder, options.months)
     print(f"Clubs in {folder}: {headlines.count()}.")
@@ -69,6 +95,8 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.run_date:
+        spark.conf.set(RUN_DATE_SETTING, options.run_date.isoformat())
     result = JOBS[options.name](spark, options.tables)
     if options.save:
         result.write.parquet(options.save)
@@ -99,6 +127,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("types", help="CSV with session_name,category")
     command.set_defaults(run=_import_lookups)
 
+    command = commands.add_parser("club-files", help="write each club's own four files")
+    command.add_argument("workspace")
+    command.add_argument("clubs", help="folder that gets one subfolder per club id")
+    command.add_argument("--club-id", type=int, help="only this club")
+    command.set_defaults(run=_club_files)
+
+    command = commands.add_parser("carry-on", help="merge new workbooks into clubs' own files")
+    command.add_argument("uploads")
+    command.add_argument("clubs", help="folder with <club id>/detail.csv and mappings.csv")
+    command.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    command.set_defaults(run=_carry_on)
+
     command = commands.add_parser("suggest", help="propose names and categories for open titles")
     command.add_argument("workspace")
     command.set_defaults(run=_suggest)
@@ -108,11 +148,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--report-titles", help="Parquet table of picks (default: all titles)")
     lengths = range(yoy.SHORTEST_WINDOW, yoy.LONGEST_WINDOW + 1)
     command.add_argument("--months", type=int, choices=lengths, default=yoy.DEFAULT_WINDOW)
+    command.add_argument("--categories", nargs="*", help="also write a view of only these")
+    command.add_argument("--dates", nargs=2, type=date.fromisoformat, help="or of this range")
     command.set_defaults(run=_dashboard)
 
     command = commands.add_parser("job", help="run one ready-made job over a folder of tables")
     command.add_argument("name", choices=sorted(JOBS), metavar="name", help="one of: %(choices)s")
     command.add_argument("tables")
+    command.add_argument("--run-date", type=date.fromisoformat, help="default: today")
     command.add_argument("--save", help="new folder for the result (default: show its first rows)")
     command.set_defaults(run=_job)
     return parser

@@ -1,7 +1,10 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -29,9 +32,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_input_files(rows: DataFrame) -> int:
-    """How many files a plan reads, without fetching their names."""
-    return len(rows._jdf.inputFiles())
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    system, draft = locate(spark, f"{path}.draft")
+    with closing(system.create(draft, True)) as file:
+        file.write(text.encode())
+    move(spark, f"{path}.draft", path)
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -46,6 +59,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as Arrow's file systems name it, for tasks that open files themselves."""
+    uri = quote(full_uri(spark, path), ":/@")
+    return "s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parent."""
     system, origin = locate(spark, source)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.cluster.skew import first_per_key
+from turnout.cluster.skew import first_per_key, with_rising_id
 from turnout.functions.dates import weekday_name
 from turnout.operators import reshape
 from turnout.operators.lookups import map_titles
@@ -38,10 +38,17 @@ def marks_per_sheet(members: DataFrame, run_date: date) -> DataFrame:
     return past_sessions(marks, run_date)
 
 
-def combine_exports(tidy: DataFrame, run_date: date) -> DataFrame:
-    """One row per past key, from the oldest sheet that has it."""
-    rows = past_sessions(tidy, run_date).select(*ATTENDANCE_KEY, *OLDEST_SHEET, "attended")
-    winners = first_per_key(rows, ATTENDANCE_KEY, OLDEST_SHEET)
+def ranked_sheet_marks(sheets: DataFrame, rows: DataFrame, run_date: date) -> DataFrame:
+    """``marks_per_sheet``, with a ``source_order`` that rises from the oldest sheet."""
+    ranked = with_rising_id(sheets, ["export_month", "sheet_id"], "source_order")
+    ranked = ranked.select("sheet_id", "club_id", "source_order")
+    return marks_per_sheet(reshape.member_rows(ranked, rows), run_date)
+
+
+def combine_exports(marks: DataFrame) -> DataFrame:
+    """One row per key of the ranked marks, from the oldest sheet that has it."""
+    oldest = [F.min_by(name, "source_order").alias(name) for name in ("attended", "sheet_id")]
+    winners = marks.groupBy(*ATTENDANCE_KEY).agg(*oldest)
     return winners.select(*ATTENDANCE_KEY, _weekday(), "attended", "sheet_id")
 
 
@@ -58,23 +65,28 @@ def merge_history(
     stored: DataFrame,
     new: DataFrame,
     run_date: date,
-    precedence: Sequence[str] = (),
+    rank: str | None = None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per past key of either side; a stored key keeps its mark and ``origin`` says so.
 
-    Of repeated stored rows the highest mark stands. Of a key's new rows the first by the
-    ``precedence`` columns wins, then the highest mark. ``carry`` names columns of both sides
-    that the winning row keeps.
+    Of repeated stored rows the highest mark stands. Of a key's new rows the one with the lowest
+    number in the column ``rank`` wins or, without one, the highest mark. ``carry`` names columns
+    of both sides that the winning row keeps. Ranking by one number needs no sort.
     """
-    shared = (*ATTENDANCE_KEY, "attended", *carry)
-    rows = stored.select(*shared, F.lit(False).alias("is_new")).unionByName(
-        new.select(*shared, F.lit(True).alias("is_new"), *precedence), allowMissingColumns=True
+    kept, highest_first = ("attended", *carry), F.bitwise_not("attended")
+    rows = stored.select(*ATTENDANCE_KEY, *kept, highest_first.alias("stored_rank")).unionByName(
+        new.select(*ATTENDANCE_KEY, *kept, (F.col(rank) if rank else highest_first).alias("rank")),
+        allowMissingColumns=True,
     )
-    ranked = past_sessions(rows, run_date).withColumn("highest_first", F.bitwise_not("attended"))
-    merged = first_per_key(ranked, ATTENDANCE_KEY, ["is_new", *precedence, "highest_first"])
-    origin = F.when(F.col("is_new"), "new").otherwise("stored")
-    return merged.select(*ATTENDANCE_KEY, _weekday(), "attended", origin.alias("origin"), *carry)
+    is_stored = F.count("stored_rank") > 0
+    winners = [
+        F.when(is_stored, F.min_by(name, "stored_rank")).otherwise(F.min_by(name, "rank")).alias(name)
+        for name in kept
+    ]
+    origin = F.when(is_stored, "stored").otherwise("new").alias("origin")
+    merged = past_sessions(rows, run_date).groupBy(*ATTENDANCE_KEY).agg(*winners, origin)
+    return merged.select(*ATTENDANCE_KEY, _weekday(), "attended", "origin", *carry)
 
 
 def merge_mapped_history(

@@ -1,5 +1,8 @@
 """Saved dashboard views: each one's choice of categories, dates and chart lines."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from turnout.cluster.skew import join_lookup
 from turnout.functions.dates import month_header
 from turnout.functions.display import one_decimal, series_label, with_thousands
 from turnout.operators.trends import period_totals, sports_only
-from turnout.schemas import OTHER
+from turnout.schemas import OTHER, TABLES
 
 PER_VIEW = ("view_id",)
 
@@ -24,6 +27,24 @@ def _date_is_chosen() -> Column:
     return start.isNull() | end.isNull() | F.col("session_date").between(start, end)
 
 
+def one_view_per_club(
+    sessions: DataFrame,
+    categories: list[str] | None = None,
+    dates: Sequence[date | None] = (None, None),
+    months: int | None = None,
+) -> DataFrame:
+    """One choice of filters as a saved view of every club, under the club's own id."""
+    return sessions.select("club_id").distinct().select(
+        F.col("club_id").alias("view_id"),
+        "club_id",
+        F.lit(categories).cast("array<string>").alias("categories"),
+        F.lit(dates[0]).cast("date").alias("start_date"),
+        F.lit(dates[1]).cast("date").alias("end_date"),
+        F.lit(None).cast(TABLES["saved_views"]["series_picks"].dataType).alias("series_picks"),
+        F.lit(months).cast("int").alias("months_shown"),
+    )
+
+
 def sessions_in_views(sessions: DataFrame, views: DataFrame) -> DataFrame:
     """Each categorised session once for every view of its club that shows it."""
     filters = views.select("view_id", "club_id", "categories", "start_date", "end_date")

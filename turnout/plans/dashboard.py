@@ -1,14 +1,30 @@
 """Writing the tables behind the dashboard and the monthly report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.cluster.parallel import run_together
 from turnout.cluster.scratch import materialise
-from turnout.operators import trends, yoy
+from turnout.cluster.skew import restrict_to
+from turnout.operators import trends, views, yoy
 from turnout.operators.lookups import categorise
 from turnout.sources.tables import write_table
 
+_VIEW_FIGURES = {
+    "sessions": (
+        "count(*) as session_rows",
+        "sum(attended) as total_attended",
+        "min(session_date) as first_date",
+        "max(session_date) as last_date",
+    ),
+    "monthly": ("count(*) as monthly_rows", "max(avg_attended) as peak_avg"),
+    "cells": ("count(*) as cell_rows",),
+    "statistics": ("count(*) as stats_rows", "sum(total_attended) as stats_attended"),
+    "years": ("count(distinct session_year) as years_shown",),
+}
+
 
 def refresh_dashboard(
     sessions: DataFrame, types: DataFrame, report_titles: DataFrame, folder: str
@@ -43,6 +59,32 @@ def write_yoy_report(
     months: int = yoy.DEFAULT_WINDOW,
 ) -> DataFrame:
     """Write each club's report matrix over 3 to 12 months, in row order, and return it."""
-    picked = yoy.picked_series(trends.series_totals(sessions, types), report_titles)
-    matrix = yoy.yoy_matrix(picked, months)
+    matrix = yoy.yoy_matrix(yoy.series_of_picks(sessions, types, report_titles), months)
     return write_table(matrix.orderBy("club_id", "row_no"), f"{folder}/yoy_report")
+
+
+def publish_views(
+    sessions: DataFrame, types: DataFrame, report_titles: DataFrame, saved: DataFrame, folder: str
+) -> DataFrame:
+    """Replace the six tables of the ``saved`` views' dashboards, and describe what was written."""
+    categorised = materialise(categorise(sessions, types))
+    shown = views.sessions_in_views(categorised, saved)
+    charted = materialise(views.charted_months(categorised, saved))
+    headline = write_table(views.view_kpis(categorised, saved), f"{folder}/headline")
+    filled = restrict_to(saved, headline.where("total_sessions > 0"), views.PER_VIEW)
+    yearly = views.view_totals(categorised.where("session_name is not null"), saved, "year")
+    tables = {
+        "sessions": trends.recent_sessions(shown, views.PER_VIEW),
+        "monthly": trends.monthly_trend(charted, views.PER_VIEW),
+        "cells": yoy.view_yoy_cells(yoy.series_of_picks(sessions, types, report_titles), filled),
+        "statistics": trends.session_stats(yearly, views.PER_VIEW),
+        "years": trends.yoy_series(charted, views.PER_VIEW),
+    }
+    tables["sessions"] = tables["sessions"].orderBy("view_id", "row_no")
+    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    profile = headline.select("view_id", "club_id")
+    for name, written in zip(tables, run_together(sessions.sparkSession, *writes)):
+        figures = written.groupBy("view_id").agg(*map(F.expr, _VIEW_FIGURES[name]))
+        profile = profile.join(figures, "view_id", "left")
+    counts = [name for name, kind in profile.dtypes if kind == "bigint"]
+    return profile.fillna(0, counts).select(*profile.drop("peak_avg").columns, "peak_avg")

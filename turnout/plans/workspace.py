@@ -8,7 +8,7 @@
 ``name_mappings``   the title mappings (comma-separated text, a file or a folder)
 ``session_types``   the session types (likewise)
 ``lookup_copies/``  every saved state of the two lookups (Parquet)
-``reports/``        refused files, rejected replies and titles that need a review (Parquet)
+``reports/``        the last run's refused files, rejected replies and open titles (Parquet)
 ==================  =====================================================================
 """
 
@@ -22,7 +22,7 @@ from turnout.cluster import filesystem
 from turnout.cluster.scratch import materialise
 from turnout.cluster.skew import exclude
 from turnout.operators.lookups import Lookups, map_titles, mappings_in_force, types_in_force
-from turnout.schemas import ATTENDANCE, LEDGER, LONG, STRING, extended
+from turnout.schemas import ATTENDANCE, BOOLEAN, LEDGER, LONG, STRING, extended
 from turnout.sources.delimited import (
     DETAIL_TEXT,
     MAPPINGS_TEXT,
@@ -34,12 +34,14 @@ from turnout.sources.stored import StoredTable
 from turnout.sources.tables import write_table
 
 # ``session_name`` is the title as it was last published; ``file_id`` names the row's workbook.
-HISTORY = extended(ATTENDANCE, raw_session_name=STRING, file_id=LONG)
+# Rows that were adopted from elsewhere are not published until their club first runs.
+HISTORY = extended(ATTENDANCE, raw_session_name=STRING, file_id=LONG, is_published=BOOLEAN)
 
 
 def as_history(attendance: DataFrame, mappings: DataFrame) -> DataFrame:
     """Member rows with raw titles, kept elsewhere until now, in the shape of the history."""
-    return map_titles(attendance, mappings).withColumn("file_id", F.lit(None).cast(LONG))
+    adopted = {"file_id": F.lit(None).cast(LONG), "is_published": F.lit(False)}
+    return map_titles(attendance, mappings).withColumns(adopted)
 
 
 def with_raw_titles(history: DataFrame) -> DataFrame:
@@ -50,8 +52,8 @@ def with_raw_titles(history: DataFrame) -> DataFrame:
 class LookupFile:
     """A lookup that people edit as text and jobs rewrite.
 
-    Saving first stores a copy, which is what a reader gets if the save then breaks off and leaves
-    the text missing or half written.
+    Saving first stores a copy and leaves a note, which a second note closes. While a save is open
+    readers get the copy, since the text may be half written. Otherwise a missing file is empty.
     """
 
     def __init__(
@@ -68,9 +70,10 @@ class LookupFile:
 
     def read(self) -> DataFrame:
         """The entries in force now; later edits and saves do not change the result."""
-        spark = self._copies.spark
-        is_half_written = filesystem.exists(spark, f"{self.path}/_temporary")
-        if is_half_written or not filesystem.exists(spark, self.path):
+        spark, notes = self._copies.spark, self._notes()
+        is_open = bool(notes) and notes[-1].endswith("begun")
+        is_unsaved = not notes and not filesystem.exists(spark, self.path)
+        if is_open or is_unsaved or filesystem.exists(spark, f"{self.path}/_temporary"):
             return self._copies.read()
         return materialise(self._in_force(self._text.read_lines(spark, self.path)))
 
@@ -78,7 +81,9 @@ class LookupFile:
         """Replace the lookup, and return the entries as they were stored."""
         self._copies.overwrite(entries)
         saved = self._copies.read()
+        self._note("begun")
         self._text.write(saved, self.path)
+        self._note("ended")
         return saved
 
     def take_over(self, path: str, club_id: int) -> None:
@@ -87,6 +92,14 @@ class LookupFile:
         entries = self._in_force(self._text.read_lines(spark, path, club_id))
         self.save(exclude(self.read(), entries, ["club_id"]).unionByName(entries))
 
+    def _notes(self) -> list[str]:
+        names = filesystem.list_names(self._copies.spark, f"{self._copies.path}/saves")
+        return [name for name in names if name.endswith(("begun", "ended"))]
+
+    def _note(self, event: str) -> None:
+        name = f"{len(self._notes()):010d}-{event}"
+        filesystem.write_text(self._copies.spark, f"{self._copies.path}/saves/{name}", "")
+
 
 class Workspace:
     """An output folder. Whatever is missing in it counts as empty.

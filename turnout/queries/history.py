@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import history_audits, members
 from turnout.operators.reconcile import mapped_summary
-from turnout.queries.inputs import Inputs, open_workspace
+from turnout.plans import club_publishing
+from turnout.queries.inputs import Inputs, open_workspace, output_folder
 from turnout.sources.delimited import DETAIL_TEXT, SUMMARY_TEXT
 
 
@@ -23,6 +24,17 @@ def publish_summary(spark: SparkSession, sf_dir: str, output_dir: str | None = N
     return workspace.read_summary()
 
 
+def publish_club_files(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write every club's own detail, summary, mappings and types; returns their records."""
+    inputs, folder = Inputs(spark, sf_dir), output_folder(spark, output_dir)
+    clubs = inputs["attendance"].select("club_id")
+    for lookup in ("name_mappings", "session_types"):
+        clubs = clubs.union(inputs[lookup].select("club_id"))
+    return club_publishing.publish_club_files(inputs["attendance"], inputs.lookups(), folder, clubs)
+
+
 def quality_checks(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Violations of the rules of a clean ingest, per club and rule. The rows are quarantined."""
     inputs = Inputs(spark, sf_dir)

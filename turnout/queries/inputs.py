@@ -1,27 +1,25 @@
 """The input tables of one folder, and the defaults that all ready-made jobs share."""
 
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.cluster.scratch import new_folder
-from turnout.operators import reshape, trends
+from turnout.operators import reconcile, reshape, trends
 from turnout.operators.lookups import Lookups, categorise, mappings_in_force, types_in_force
 from turnout.plans.curation import Review
 from turnout.plans.workspace import Workspace
-from turnout.session import tune
 from turnout.sources.tables import read_table
 
 RUN_DATE_SETTING = "spark.turnout.runDate"
-# The day on which the input tables were drawn.
-DEFAULT_RUN_DATE = "2025-12-15"
+RUN_DATE_VARIABLE = "TURNOUT_RUN_DATE"
 
 
 class Inputs:
     """Reads tables by name, as in ``inputs["attendance"]``, and in their usual prepared forms."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        tune(spark)
         self.spark = spark
         self.folder = folder
 
@@ -30,8 +28,9 @@ class Inputs:
 
     @property
     def run_date(self) -> date:
-        """The day that counts as today. Set ``spark.turnout.runDate`` to change it."""
-        return date.fromisoformat(self.spark.conf.get(RUN_DATE_SETTING, DEFAULT_RUN_DATE))
+        """Today, unless ``spark.turnout.runDate`` or else ``TURNOUT_RUN_DATE`` names a day."""
+        named = self.spark.conf.get(RUN_DATE_SETTING, None) or os.environ.get(RUN_DATE_VARIABLE)
+        return date.fromisoformat(named) if named else date.today()
 
     def mappings(self) -> DataFrame:
         """The title mappings in force."""
@@ -61,6 +60,10 @@ class Inputs:
         """The cell grids in long form."""
         return reshape.tidy(self["sheets"], self.sheet_rows())
 
+    def ranked_marks(self) -> DataFrame:
+        """What each cell grid says about each past key, with the sheets ranked oldest first."""
+        return reconcile.ranked_sheet_marks(self["sheets"], self.sheet_rows(), self.run_date)
+
     def sessions(self) -> DataFrame:
         """The session head counts with their categories."""
         return categorise(self["session_counts"], self.types())

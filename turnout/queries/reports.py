@@ -13,7 +13,7 @@ def _shown_totals(spark: SparkSession, sf_dir: str, period: str = "month") -> Da
 
 def _picked_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
-    return yoy.picked_series(inputs.series_totals(), inputs["report_titles"])
+    return yoy.series_of_picks(inputs["session_counts"], inputs.types(), inputs["report_titles"])
 
 
 def enrich_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,6 +97,15 @@ def dashboard_refresh(spark: SparkSession, sf_dir: str, output_dir: str | None =
     return dashboard.refresh_dashboard(*tables, output_folder(spark, output_dir))
 
 
+def publish_view_dashboards(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the whole dashboard of every saved view, and profile what each one shows."""
+    inputs = Inputs(spark, sf_dir)
+    tables = inputs["session_counts"], inputs.types(), inputs["report_titles"], inputs["saved_views"]
+    return dashboard.publish_views(*tables, output_folder(spark, output_dir))
+
+
 def view_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The headline figures of every saved view, as numbers and display text."""
     inputs = Inputs(spark, sf_dir)

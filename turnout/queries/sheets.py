@@ -30,8 +30,7 @@ def tidy_export(spark: SparkSession, sf_dir: str, output_dir: str | None = None)
 
 def combine_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each club's overlapping sheets as one history of past sessions, the oldest sheet winning."""
-    inputs = Inputs(spark, sf_dir)
-    return reconcile.combine_exports(inputs.tidy(), inputs.run_date)
+    return reconcile.combine_exports(Inputs(spark, sf_dir).ranked_marks())
 
 
 def merge_existing(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,8 +42,8 @@ def merge_existing(spark: SparkSession, sf_dir: str, output_dir: str | None = No
         extended(ATTENDANCE, origin=STRING),
         inputs["attendance"].withColumn("origin", F.lit("stored")),
     )
-    stored, new = history.read(), inputs.tidy()
-    history.overwrite(reconcile.merge_history(stored, new, inputs.run_date, reconcile.OLDEST_SHEET))
+    stored, new = history.read(), inputs.ranked_marks()
+    history.overwrite(reconcile.merge_history(stored, new, inputs.run_date, "source_order"))
     return history.read()
 
 

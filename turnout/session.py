@@ -36,13 +36,6 @@ LOCAL_SETTINGS = {
 }
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply the ``TUNING`` to a session built elsewhere, except where it has its own value."""
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

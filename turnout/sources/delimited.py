@@ -1,16 +1,19 @@
 """The text files that clubs receive and keep: UTF-8, a header, and quotes only where needed."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout import schemas
 from turnout.cluster import filesystem
 from turnout.cluster.skew import sort_evenly
-from turnout.sources.tables import empty_table
+from turnout.sources.tables import CLUB_GROUP, club_group, empty_table
 
+# Quoted line breaks make a part file unsplittable, so one task reads it whole.
+_ROWS_PER_PART = 2_000_000
 # Spark would otherwise trim values and escape with backslashes.
 _DIALECT = {
     "header": True,
@@ -42,10 +45,25 @@ class TextFormat:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Overwrite the folder with part files that, taken by name, are in row order."""
-        ordered = sort_evenly(rows.select(self.schema.names), self.order)
-        writer = ordered.write.mode("overwrite").options(**_NO_CHECKSUM_FILES)
-        empty = '""' if self.keeps_empty_text else ""
-        writer.csv(folder, sep=self.separator, lineSep="\n", emptyValue=empty, **_DIALECT)
+        self._writer(sort_evenly(rows.select(self.schema.names), self.order)).csv(folder)
+
+    def replace_groups(self, rows: DataFrame, folder: str, emptied: Collection[str] = ()) -> None:
+        """Overwrite the subfolders of the rows' groups of clubs, and of groups left without rows."""
+        grouped = rows.select(*self.schema.names, club_group().alias(CLUB_GROUP))
+        writer = self._writer(sort_evenly(grouped, [CLUB_GROUP, *self.order]))
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(CLUB_GROUP).csv(folder)
+        for group in emptied:
+            self.write(rows.limit(0), f"{folder}/{CLUB_GROUP}={group}")
+
+    def _writer(self, ordered: DataFrame) -> DataFrameWriter:
+        return ordered.write.mode("overwrite").options(
+            sep=self.separator,
+            lineSep="\n",
+            emptyValue='""' if self.keeps_empty_text else "",
+            maxRecordsPerFile=_ROWS_PER_PART,
+            **_DIALECT,
+            **_NO_CHECKSUM_FILES,
+        )
 
     def read(self, spark: SparkSession, path: str, club_id: int | None = None) -> DataFrame:
         """Read a file or folder, failing on a wrong header or a malformed line.
@@ -60,15 +78,19 @@ class TextFormat:
         if self.keeps_empty_text:
             # Once null is spelled some other way, only an unquoted empty field reads as null.
             reader = reader.option("nullValue", "\0null\0")
+        reader = reader.option("recursiveFileLookup", True)
         rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
         if club_id is not None:
             rows = rows.withColumn("club_id", F.lit(club_id).cast("long"))
         return rows.select(self.schema.names)
 
     def read_lines(self, spark: SparkSession, path: str, club_id: int | None = None) -> DataFrame:
-        """Read a hand-kept file, adding a ``line_id`` that rises in file order."""
-        rows = self.read(spark, path, club_id)
-        return rows.select(F.monotonically_increasing_id().alias("line_id"), "*")
+        """Read a hand-kept file, adding a ``line_id`` that rises in file order.
+
+        Spark reads part files by size, so the id is the part's name and then the place in it.
+        """
+        place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
+        return self.read(spark, path, club_id).select(place.alias("line_id"), "*")
 
 
 DETAIL_TEXT = TextFormat(

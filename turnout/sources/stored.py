@@ -1,12 +1,14 @@
-"""Parquet tables that jobs update from run to run.
+"""Parquet tables that jobs update from run to run, at the cost of the clubs that they touch.
 
-Plain Parquet cannot be changed in place safely, so every update is a new numbered folder that
-counts only once Spark has marked it complete. A failed update is invisible, and one repeated
-under the same number is skipped. Nothing is deleted: folders older than the last complete
-snapshot but one are no longer read and can be left to a retention policy. A table has one writer.
+A table is partitioned into groups of neighbouring club ids. Plain Parquet cannot be changed in
+place safely, so an update writes its groups to a new numbered folder, and then a small listing of
+the folders that make up each group. Only that listing makes it count: a failed update is invisible,
+and one repeated under the same number is skipped. Nothing is deleted; folders that the last two
+listings do not name can be left to a retention policy. A table has one writer.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +16,19 @@ from pyspark.sql.types import StructType
 
 from turnout.cluster import filesystem
 from turnout.cluster.skew import exclude, restrict_to
-from turnout.schemas import BOOLEAN, LONG, extended
-from turnout.sources.tables import empty_table
+from turnout.schemas import BOOLEAN, DATE, LONG, extended
+from turnout.sources.tables import CLUB_GROUP, club_group, empty_table, groups_of
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
 _BEFORE_FIRST = -1
 
+# For each group of clubs, the numbered folders that hold its rows.
+Listing = dict[str, list[str]]
+
 
 class StoredTable:
-    """A table whose every version is a whole snapshot.
+    """A table in which an update replaces whole groups of clubs.
 
-    ``initial`` stands in until the first one is written, which adopts an existing table without
-    copying it.
+    ``initial`` stands in until the first update, which adopts it.
     """
 
     def __init__(
@@ -35,58 +37,72 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._file_schema = schema
         self._initial = initial
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, _ = self._versions_in_force()
-        return self._read_snapshot(snapshot)
+    def read(self, groups: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some groups of clubs."""
+        return self._scan(self._listing()[1], groups)
+
+    def of_clubs(self, clubs: DataFrame) -> DataFrame:
+        """The current rows of these clubs. The files of other groups are not opened."""
+        return restrict_to(self.read(groups_of(clubs)), clubs, ["club_id"])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content. The rows may be derived from the table itself."""
-        self._write(rows, self.schema, self._folder(self._next_version(), _SNAPSHOT))
+        version = self._listing()[0] + 1
+        self._commit(version, self._write(rows, version, "snapshot"))
 
     def replace_clubs(self, clubs: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` all that the table holds for ``clubs``, and keep the other clubs' rows."""
-        others = exclude(self.read(), clubs, ["club_id"])
-        self.overwrite(others.unionByName(rows.select(self.schema.names)))
-
-    def _read_snapshot(self, version: int | None) -> DataFrame:
-        if version is not None:
-            return self.spark.read.schema(self.schema).parquet(self._folder(version, _SNAPSHOT))
-        if self._initial is not None:
-            return self._initial.select(self.schema.names)
-        return empty_table(self.spark, self.schema)
-
-    def _write(self, rows: DataFrame, schema: StructType, folder: str) -> None:
-        if not filesystem.is_complete(self.spark, folder):
-            writer = rows.to(schema).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
-
-    def _versions_in_force(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The last complete snapshot, and the complete sets of changes after it."""
-        changes = []
-        for name in reversed(filesystem.list_names(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            wanted = number.isdigit() and (before is None or int(number) < before)
-            if wanted and filesystem.is_complete(self.spark, f"{self.path}/{name}"):
-                if kind == _SNAPSHOT:
-                    return int(number), changes
-                changes.append(int(number))
-        return None, changes
-
-    def _next_version(self) -> int:
-        snapshot, changes = self._versions_in_force()
-        return max(changes, default=_BEFORE_FIRST if snapshot is None else snapshot) + 1
+        last, listing = self._listing()
+        touched = None if listing is None else groups_of(clubs)
+        neighbours = exclude(self._scan(listing, touched), clubs, ["club_id"])
+        content = neighbours.unionByName(rows.select(self.schema.names))
+        kept = {group: at for group, at in (listing or {}).items() if group not in touched}
+        self._commit(last + 1, kept | self._write(content, last + 1, "snapshot"))
+
+    def _scan(self, listing: Listing | None, groups: Collection[str] | None) -> DataFrame:
+        if listing is None and self._initial is not None:
+            rows = self._initial.select(self._file_schema.names)
+            return rows if groups is None else rows.where(club_group().isin(*groups))
+        folders = [
+            f"{self.path}/{name}/{CLUB_GROUP}={group}"
+            for group, names in (listing or {}).items()
+            if groups is None or group in groups
+            for name in names
+        ]
+        if not folders:
+            return empty_table(self.spark, self._file_schema)
+        return self.spark.read.schema(self._file_schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> Listing:
+        name = f"{version:010d}-{kind}"
+        grouped = rows.to(self._file_schema).withColumn(CLUB_GROUP, club_group())
+        grouped.write.mode("overwrite").partitionBy(CLUB_GROUP).parquet(f"{self.path}/{name}")
+        found = filesystem.list_names(self.spark, f"{self.path}/{name}")
+        return {entry.partition("=")[2]: [name] for entry in found if entry.startswith(CLUB_GROUP)}
+
+    def _commit(self, version: int, listing: Listing) -> None:
+        filesystem.write_text(self.spark, f"{self.path}/{version:010d}.json", json.dumps(listing))
+
+    def _listing(self, before: int | None = None) -> tuple[int, Listing | None]:
+        """The last version that counts, and its listing."""
+        names = [f"{before - 1:010d}.json"] if before else []
+        if not names or not filesystem.exists(self.spark, f"{self.path}/{names[0]}"):
+            names = filesystem.list_names(self.spark, self.path)
+        for name in reversed(names):
+            number = name.removesuffix(".json")
+            if number.isdigit() and (before is None or int(number) < before):
+                text = filesystem.read_text(self.spark, f"{self.path}/{name}")
+                return int(number), json.loads(text)
+        return _BEFORE_FIRST, None
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key, in which an update writes only the rows that it changes.
 
-    Every so many updates are folded into a new snapshot, which keeps reading cheap.
+    A group that has gathered many updates is folded into a new snapshot of that group alone.
     """
 
     changes_per_snapshot = 16
@@ -99,41 +115,50 @@ class KeyedTable(StoredTable):
         key: Sequence[str],
         initial: DataFrame | None = None,
     ):
-        super().__init__(spark, path, schema, initial)
+        super().__init__(spark, path, schema, initial and _stamp(initial, _BEFORE_FIRST))
         self.key = tuple(key)
-        self._change_schema = extended(schema, _version=LONG, _deleted=BOOLEAN)
+        self._file_schema = extended(schema, _version=LONG, _deleted=BOOLEAN)
 
-    def read(self, before: int | None = None, scope: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        groups: Collection[str] | None = None,
+        before: int | None = None,
+        scope: DataFrame | None = None,
+    ) -> DataFrame:
         """The current rows, or those before a version.
 
-        ``scope`` holds some of the key columns and keeps only the rows that match one of its own.
+        ``scope`` holds the club and other key columns, and keeps the rows that match one of its
+        own. Only its groups are opened, and its range of dates is pushed into their scan.
         """
-        snapshot, changes = self._versions_in_force(before)
-        rows = self._stamp(self._read_snapshot(snapshot), _BEFORE_FIRST)
-        if changes:
-            rows = rows.unionByName(self._read_changes(changes))
-        if scope is not None:
-            rows = restrict_to(rows, scope, scope.columns)
-        has_base = snapshot is not None or self._initial is not None
-        if len(changes) > 1 or (changes and has_base):
-            values = [name for name in (*self.schema.names, "_deleted") if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(*[F.max_by(v, "_version").alias(v) for v in values])
-        return rows.where("not _deleted").select(self.schema.names)
+        _, listing = self._listing(before)
+        if scope is not None and (listing or self._initial is not None):
+            rows = self._scan_scope(listing, scope)
+        else:
+            rows = self._scan(listing, groups)
+        is_layered = any(len(names) > 1 for names in (listing or {}).values())
+        return self._in_force(rows, is_layered)
 
-    def read_upserted(self, version: int) -> DataFrame:
-        """The rows that one update inserted or replaced."""
-        return self._read_changes([version]).where("not _deleted").select(self.schema.names)
+    def overwrite(self, rows: DataFrame) -> None:
+        super().overwrite(_stamp(rows, _BEFORE_FIRST))
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: Column | bool = False
     ) -> None:
         """Insert or replace the rows, or delete their keys where ``deleted`` holds."""
-        version = self._next_version() if version is None else version
-        stamped = self._stamp(rows, version, deleted)
-        self._write(stamped, self._change_schema, self._folder(version, _CHANGES))
-        _, changes = self._versions_in_force(version + 1)
-        if len(changes) >= self.changes_per_snapshot:
-            self._write(self.read(version + 1), self.schema, self._folder(version, _SNAPSHOT))
+        last, listing = self._listing(version)
+        version = last + 1 if version is None else version
+        if filesystem.exists(self.spark, f"{self.path}/{version:010d}.json"):
+            return
+        if listing is None:
+            listing = self._write(self._initial, version, "initial") if self._initial else {}
+        for group, names in self._write(_stamp(rows, version, deleted), version, "changes").items():
+            listing[group] = listing.get(group, []) + names
+        changes = {group: sum("changes" in name for name in at) for group, at in listing.items()}
+        if full := {group for group in listing if changes[group] >= self.changes_per_snapshot}:
+            folded = _stamp(self._in_force(self._scan(listing, full), True), version)
+            listing = {group: names for group, names in listing.items() if group not in full}
+            listing |= self._write(folded, version, "snapshot")
+        self._commit(version, listing)
 
     def accumulate(
         self,
@@ -147,15 +172,27 @@ class KeyedTable(StoredTable):
 
         ``scope`` must cover those keys; stored rows outside it are not aggregated.
         """
-        stored = self.read(version, scope).withColumn("_touched", F.lit(False))
+        stored = self.read(before=version, scope=scope).withColumn("_touched", F.lit(False))
         arrived = rows.select(*self.schema.names, F.lit(True).alias("_touched"))
         touched = F.bool_or("_touched").alias("_touched")
         merged = stored.unionByName(arrived).groupBy(*self.key).agg(*aggregates, touched)
         self.upsert(merged.where("_touched"), version, deleted)
 
-    def _stamp(self, rows: DataFrame, version: int, deleted: Column | bool = False) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(version), "_deleted": F.lit(deleted)})
+    def _scan_scope(self, listing: Listing | None, scope: DataFrame) -> DataFrame:
+        dates = [field.name for field in scope.schema if field.dataType == DATE]
+        ranges = [F.array(F.min(name), F.max(name)) for name in dates]
+        groups, *bounds = scope.agg(F.collect_set(club_group()), *ranges).first()
+        rows = self._scan(listing, set(groups))
+        for name, (first, last) in zip(dates, bounds):
+            rows = rows.where(F.col(name).between(first, last) | F.col(name).isNull())
+        return restrict_to(rows, scope, scope.columns)
+
+    def _in_force(self, rows: DataFrame, is_layered: bool) -> DataFrame:
+        if is_layered:
+            values = [name for name in (*self.schema.names, "_deleted") if name not in self.key]
+            rows = rows.groupBy(*self.key).agg(*[F.max_by(v, "_version").alias(v) for v in values])
+        return rows.where("not _deleted").select(self.schema.names)
+
 
-    def _read_changes(self, versions: list[int]) -> DataFrame:
-        folders = [self._folder(version, _CHANGES) for version in versions]
-        return self.spark.read.schema(self._change_schema).parquet(*folders)
+def _stamp(rows: DataFrame, version: int, deleted: Column | bool = False) -> DataFrame:
+    return rows.withColumns({"_version": F.lit(version), "_deleted": F.lit(deleted)})

@@ -1,10 +1,14 @@
 """Plain Parquet tables. An input table is one file or folder named ``<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnout.schemas import TABLES
 
+CLUB_GROUP = "club_group"
+_GROUP_BITS = 6
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
@@ -20,3 +24,13 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser removes from any plan that uses it."""
     return spark.range(1).select().limit(0).to(schema)
+
+
+def club_group() -> Column:
+    """The partition of a row: 64 neighbouring club ids, padded so that names sort as ids do."""
+    return F.lpad(F.shiftright("club_id", _GROUP_BITS).cast("string"), 19, "0")
+
+
+def groups_of(clubs: DataFrame) -> set[str]:
+    """The names of the partitions that the rows fall into."""
+    return set(clubs.agg(F.collect_set(club_group())).first()[0])

@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.cluster.parallel import run_together
+from turnout.cluster.scratch import materialise
 from turnout.cluster.skew import exclude, restrict_to
 from turnout.operators import reshape
 from turnout.operators.lookups import Lookups
 from turnout.operators.reconcile import marks_per_sheet, past_sessions
-from turnout.schemas import ATTENDANCE_KEY, DATE, LONG, STRING, TIMESTAMP, TITLE_KEY, record
+from turnout.schemas import (
+    ATTENDANCE_KEY,
+    DATE,
+    LONG,
+    SESSION_KEY,
+    STRING,
+    TIMESTAMP,
+    TITLE_KEY,
+    record,
+)
 from turnout.sources.stored import KeyedTable
 from turnout.streaming.job import StreamJob
 
@@ -34,7 +44,10 @@ REVIEW_QUEUE = record(
 
 
 def _rows_of(sheets: DataFrame, cells: DataFrame) -> DataFrame:
-    return reshape.rows_from_cells(restrict_to(cells, sheets, ["sheet_id"]))
+    """The rows of a batch's sheets, from one scan that their range of ids narrows."""
+    first, last = sheets.agg(F.min("sheet_id"), F.max("sheet_id")).first()
+    near = cells.where(F.col("sheet_id").between(first, last))
+    return materialise(reshape.rows_from_cells(restrict_to(near, sheets, ["sheet_id"])))
 
 
 def _first_and_count(*fields: str) -> list[Column]:
@@ -55,11 +68,12 @@ class ReconcileStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = _rows_of(batch, self.cells)
         marks = marks_per_sheet(reshape.member_rows(batch, rows), self.run_date)
-        arrived = marks.withColumn("sheet_count", F.lit(1))
+        arrived = materialise(marks.withColumn("sheet_count", F.lit(1)).select(RECONCILED.names))
+        sessions = arrived.select(*SESSION_KEY)
         oldest = _first_and_count("export_month", "sheet_id", "attended")
         run_together(
             self.spark,
-            lambda: self.history.accumulate(arrived, oldest, batch.select("club_id"), batch_id),
+            lambda: self.history.accumulate(arrived, oldest, sessions, batch_id),
             lambda: self.quarantine(reshape.unusable_sheets(batch, rows), batch_id),
         )
 
@@ -80,7 +94,8 @@ class UnmappedTitleStream(StreamJob):
         self.queue = KeyedTable(spark, f"{folder}/review_queue", REVIEW_QUEUE, TITLE_KEY)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        columns = past_sessions(reshape.session_columns(_rows_of(batch, self.cells)), self.run_date)
+        headers = _rows_of(batch, self.cells.where(F.col("row_idx") < reshape.HEADER_ROWS))
+        columns = past_sessions(reshape.session_columns(headers), self.run_date)
         titles = columns.select("sheet_id", "session_name").distinct().join(batch, "sheet_id")
         sightings = exclude(titles, self.lookups.known_titles(), TITLE_KEY).select(
             *TITLE_KEY,
@@ -88,8 +103,9 @@ class UnmappedTitleStream(StreamJob):
             F.col("arrived_at").alias("first_seen_at"),
             F.lit(1).alias("sheet_count"),
         )
+        sightings = materialise(sightings)
         earliest = _first_and_count("first_seen_at", "first_sheet_id")
-        self.queue.accumulate(sightings, earliest, batch.select("club_id"), batch_id)
+        self.queue.accumulate(sightings, earliest, sightings.select(*TITLE_KEY), batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.cluster import filesystem
 from turnout.cluster.parallel import run_together
 from turnout.cluster.scratch import materialise
 from turnout.cluster.skew import join_lookup, restrict_to
@@ -28,10 +29,14 @@ from turnout.schemas import (
     record,
 )
 from turnout.sources.stored import KeyedTable
+from turnout.sources.tables import write_table
 from turnout.sources.workbooks import decode_workbooks
 from turnout.streaming.job import StreamJob
 
-FIRST_UPLOADS = extended(UPLOADS, displaced_id=LONG)
+FIRST_UPLOADS = record(
+    club_id=LONG, file_name=STRING, arrived_at=TIMESTAMP, file_id=LONG, batch_id=LONG
+)
+KEPT_FILES = extended(UPLOADS, displaced_id=LONG)
 WINNING_MARKS = record(
     club_id=LONG,
     member_name=STRING,
@@ -49,8 +54,9 @@ class WorkbookStream(StreamJob):
 
     A bad file is quarantined and its club's other files go on. Delivery order does not matter: if
     the true first upload of a name comes late, the one that stood in for it is withdrawn. That
-    may uncover marks of other files, so the counting uploads are kept and that club's are read
-    again. Otherwise a batch decodes only its own files and writes only the rows that change.
+    may uncover marks of other files, so each batch's counting uploads are kept in a folder that is
+    never rewritten, and that club's later ones are read again. Otherwise a batch decodes only its
+    own files, reads only their sessions from the history, and writes only the rows that change.
 
     Without a ``run_date``, as suits an endless stream, an upload counts up to its day of arrival.
     """
@@ -80,15 +86,15 @@ class WorkbookStream(StreamJob):
         displacing = admitted.where(F.col("displaced_id").isNotNull())
         to_read = admitted
         if not displacing.isEmpty():
-            kept = self.uploads.read(before=batch_id + 1, scope=displacing.select("club_id"))
-            to_read = admitted.unionByName(kept.join(admitted, "file_id", "left_anti"))
+            to_read = admitted.unionByName(self._covered_files(displacing, batch_id))
         files = to_read.withColumn("status", name_status(F.col("file_name"), self.prefix))
         rows = materialise(decode_workbooks(files.where("status = 'ok'")).drop("types"))
+        files = materialise(files.drop("file_bytes").distinct())
         checked = check_content(restrict_to(files, admitted, ["file_id"]), rows)
         changes, _ = run_together(
             self.spark,
             lambda: materialise(self._changed_marks(files, rows, displacing, batch_id)),
-            lambda: self.quarantine(Screening(checked, rows).faults, batch_id),
+            lambda: self.quarantine(Screening(checked, rows).faults.distinct(), batch_id),
         )
         winners = changes.select(*ATTENDANCE_KEY, "new.*")
         run_together(
@@ -102,18 +108,33 @@ class WorkbookStream(StreamJob):
 
     def _admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the batch's uploads that are now the first under their name."""
-        known = self.uploads.read(batch_id, batch.select(*FILE_KEY)).select(
-            *FILE_KEY, *ARRIVAL_ORDER, F.col("file_id").alias("displaced_id")
-        )
-        first = F.min(F.struct(*ARRIVAL_ORDER, "file_bytes")).alias("first")
-        firsts = (
-            known.unionByName(batch, allowMissingColumns=True)
-            .groupBy(*FILE_KEY)
-            .agg(first, F.max("displaced_id").alias("displaced_id"))
-            .select(*FILE_KEY, "first.*", "displaced_id")
-        )
-        self.uploads.upsert(firsts.where(~F.equal_null("file_id", "displaced_id")), batch_id)
-        return self.uploads.read_upserted(batch_id)
+        folder = self._files_of(batch_id)
+        if not filesystem.is_complete(self.spark, folder):
+            arrivals = batch.select(*FILE_KEY, *ARRIVAL_ORDER)
+            known = self.uploads.read(before=batch_id, scope=batch.select(*FILE_KEY))
+            known = known.select(*arrivals.columns, F.col("file_id").alias("displaced_id"))
+            first = F.min(F.struct(*ARRIVAL_ORDER))["file_id"].alias("file_id")
+            names = known.unionByName(arrivals, allowMissingColumns=True).groupBy(*FILE_KEY)
+            firsts = names.agg(first, F.max("displaced_id").alias("displaced_id"))
+            winners = materialise(firsts.where(~F.equal_null("file_id", "displaced_id")))
+            write_table(join_lookup(batch, winners, ["file_id", *FILE_KEY], "inner"), folder)
+        admitted = self.spark.read.schema(KEPT_FILES).parquet(folder)
+        entries = admitted.withColumn("batch_id", F.lit(batch_id)).select(FIRST_UPLOADS.names)
+        self.uploads.upsert(entries.distinct(), batch_id)
+        return admitted
+
+    def _files_of(self, batch_id: int) -> str:
+        return f"{self.folder}/files/{batch_id:010d}"
+
+    def _covered_files(self, displacing: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier batches' uploads that a withdrawn one can have covered: its club's later."""
+        since = displacing.groupBy("club_id").agg(F.min("arrived_at").alias("since"))
+        counting = self.uploads.read(before=batch_id + 1, scope=displacing.select("club_id"))
+        later = join_lookup(counting, since, ["club_id"]).where("arrived_at >= since")
+        later = materialise(later.where(F.col("batch_id") < batch_id))
+        batches = later.agg(F.collect_set("batch_id")).first()[0] or [batch_id]
+        kept = self.spark.read.schema(KEPT_FILES).parquet(*map(self._files_of, batches))
+        return restrict_to(kept, later, ["file_id"])
 
     def _changed_marks(
         self, files: DataFrame, rows: DataFrame, displacing: DataFrame, batch_id: int
@@ -124,7 +145,11 @@ class WorkbookStream(StreamJob):
         withdrawn = displacing.select(
             F.col("displaced_id").alias("file_id"), F.lit(True).alias("withdrawn")
         )
-        stored = self.history.read(batch_id, files.select("club_id"))
+        scope = reshape.session_columns(rows).join(sheets, "sheet_id").select(*SESSION_KEY)
+        if not displacing.isEmpty():
+            marks = self.history.read(before=batch_id, scope=displacing.select("club_id"))
+            scope = scope.union(restrict_to(marks, withdrawn, ["file_id"]).select(*SESSION_KEY))
+        stored = self.history.read(before=batch_id, scope=materialise(scope.distinct()))
         stored = join_lookup(stored, withdrawn, ["file_id"]).withColumn("stored", F.lit(True))
         candidates = stored.unionByName(arrived, allowMissingColumns=True)
         mark = F.struct(*ARRIVAL_ORDER, *CELL_ORDER, "attended")
