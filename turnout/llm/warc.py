@@ -126,7 +126,7 @@ def _rows(batches: Batches) -> Iterator[dict]:
 
 
 def _bundle_folder(spark: SparkSession, folder: str) -> str:
-    return quote(filesystem.full_uri(spark, f"{folder}/bundles"), ":/@").replace("s3a:", "s3:", 1)
+    return filesystem.arrow_uri(spark, f"{folder}/bundles")
 
 
 def _write_bundles(
