@@ -67,7 +67,9 @@ def test_the_tree_takes_the_leftmost_lowest_rank_first(count):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+)
 def test_any_text_encodes_and_decodes_like_the_library(codec, library, texts):
     assert_like_library(codec, library, texts)
 

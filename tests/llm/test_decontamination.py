@@ -32,7 +32,9 @@ def all_pairs_matches(docs, items):
 def planted():
     """Made-up items of many sizes, and documents with whole, edited, cut or scattered ones."""
     draw = random.Random(7)
-    items = [prose(f"item {n}", size) for n, size in enumerate([4, 5, 6, 12, 20, 37, 70, 150, 600] * 4)]
+    items = [
+        prose(f"item {n}", size) for n, size in enumerate([4, 5, 6, 12, 20, 37, 70, 150, 600] * 4)
+    ]
     texts = []
     for number, item in enumerate(items):
         middle = len(item) // 2
@@ -59,9 +61,13 @@ def test_matches_are_those_of_comparing_all_pairs(spark, index_bytes):
 def test_null_and_repeated_ids(spark):
     item = " ".join(prose(1, 20))
     docs = documents(spark, [(None, item), (1, item), (1, item), (2, "clean"), (3, None)])
-    docs, items = support.with_clashing_columns(docs), benchmark(spark, [(None, item), *[(1, item)] * 2])
+    docs, items = support.with_clashing_columns(docs), benchmark(
+        spark, [(None, item), *[(1, item)] * 2]
+    )
     clean = [(doc_id, False, 0, 0.0) for doc_id in (None, 2, 3)]
-    assert_same_rows(decontamination.flag_contaminated(docs, items), [*clean, *[(1, True, 2, 1.0)] * 2])
+    assert_same_rows(
+        decontamination.flag_contaminated(docs, items), [*clean, *[(1, True, 2, 1.0)] * 2]
+    )
     assert_same_rows(decontamination.drop_contaminated(docs, items), docs.where("not doc_id <=> 1"))
 
 
@@ -75,6 +81,8 @@ def test_the_job_flags_what_comparing_all_pairs_finds(spark, folders):
     docs = support.sample_rows(folders["sample"], "documents", "doc_id", "text")
     items = support.sample_rows(folders["sample"], "benchmark", "item_id", "text")
     leaked = {doc_id for doc_id, _, _ in all_pairs_matches(docs, items)}
-    flags = queries.benchmark_contamination(spark, folders["sample"]).select("doc_id", "contaminated")
+    flags = queries.benchmark_contamination(
+        spark, folders["sample"]
+    ).select("doc_id", "contaminated")
     assert leaked
     assert_same_rows(flags, [(doc_id, doc_id in leaked) for doc_id, _ in docs])

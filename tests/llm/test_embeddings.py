@@ -26,9 +26,13 @@ def made_up_vectors():
     centres = draw.standard_normal((400, 32))
     around_the_threshold = centres + 0.39 * draw.standard_normal(centres.shape)
     crowd = centres[0] + draw.uniform(0.05, 0.45, (1800, 1)) * draw.standard_normal((1800, 32))
-    arc = [math.cos(0.3 * step) * centres[1] + math.sin(0.3 * step) * centres[2] for step in range(9)]
+    arc = [
+        math.cos(0.3 * step) * centres[1] + math.sin(0.3 * step) * centres[2] for step in range(9)
+    ]
     vectors = [*centres, *around_the_threshold, *crowd, *arc, *[crowd[7]] * 300, *[centres[9]] * 2]
-    labelled = [(vector.tolist(), 1) for vector in vectors] + [(c.tolist(), 2) for c in centres[:50]]
+    labelled = [
+        (vector.tolist(), 1) for vector in vectors
+    ] + [(c.tolist(), 2) for c in centres[:50]]
     return [(int(n), *row) for n, row in zip(draw.permutation(len(labelled)) - 5, labelled)]
 
 

@@ -39,17 +39,23 @@ def test_whole_texts_are_judged_in_any_script(spark, model):
 
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "the"), (1, "the"), (1, "the")]
-    judged = language.identify_languages(support.with_clashing_columns(documents(spark, rows)), model)
+    judged = language.identify_languages(
+        support.with_clashing_columns(documents(spark, rows)), model
+    )
     results = tuples(judged.select("text", "lang_pred", "score", "data"))
     assert len(results) == len(rows)
     for text, name, score, extra in results:
         lettered = any(map(str.isalpha, text or ""))
-        assert (name in model.languages and 0 < score <= 1) if lettered else (name, score) == ("und", 0)
+        assert (
+            name in model.languages and 0 < score <= 1
+        ) if lettered else (name, score) == ("und", 0)
         assert extra == "extra"
 
 
 def test_the_filter_returns_rows_unchanged(spark, model):
-    docs = support.with_clashing_columns(documents(spark, [(1, EXAMPLES[0][0]), (2, "42"), (3, None)]))
+    docs = support.with_clashing_columns(
+        documents(spark, [(1, EXAMPLES[0][0]), (2, "42"), (3, None)])
+    )
     assert_same_rows(language.keep_identified(docs, model), docs.where("doc_id = 1"))
 
 
@@ -75,5 +81,7 @@ def test_the_job_is_accurate_without_seeing_held_out_labels(spark, folders, tmp_
     docs = queries.read_corpus(spark, folders["sample"])
     misleading = F.when(queries.held_out("doc_id"), "xx").otherwise(F.col("lang"))
     docs.withColumn("lang", misleading).write.parquet(f"{tmp_path}/documents.parquet")
-    judged = queries.language_predictions(spark, str(tmp_path)).where("held_out").join(docs, "doc_id")
+    judged = queries.language_predictions(
+        spark, str(tmp_path)
+    ).where("held_out").join(docs, "doc_id")
     assert judged.agg(F.avg(F.expr("int(lang_pred = lang)"))).first()[0] > 0.97

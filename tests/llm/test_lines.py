@@ -42,9 +42,13 @@ def test_any_number_of_batches_gives_the_same_lines(spark, batches):
     twice = "Only two documents hold this line"
     rows = [*corpus(), (None, COMMON), (900, twice), (900, twice), (901, twice), (7, COMMON)]
     rows.append((-99, "\n".join([COMMON, "stays"] * 100_000)))
-    cleaned = lines.dedup_lines(support.with_clashing_columns(documents(spark, rows)), batches=batches)
+    cleaned = lines.dedup_lines(
+        support.with_clashing_columns(documents(spark, rows)), batches=batches
+    )
     expected = [(*row, "extra") for row in deduplicated_in_memory(rows)]
-    assert_same_rows(cleaned.select("doc_id", "n_lines", "n_dropped", "kept_text", "lines"), expected)
+    assert_same_rows(
+        cleaned.select("doc_id", "n_lines", "n_dropped", "kept_text", "lines"), expected
+    )
 
 
 def test_an_index_is_carried_on_compacted_and_unchanged_by_replays(spark, tmp_path):

@@ -35,7 +35,9 @@ def corpus():
     chain = prose("chain", 400)
     texts += ["\n".join(chain[start : start + 100]) for start in range(0, 300, 6)]
     # 17 of 20 three-word shingles, and 16 of 20 five-word shingles, are the thresholds exactly.
-    texts += [" ".join(prose(seed, size)) for seed, size in ((-91, 22), (-91, 19), (92, 24), (92, 20))]
+    texts += [
+        " ".join(prose(seed, size)) for seed, size in ((-91, 22), (-91, 19), (92, 24), (92, 20))
+    ]
     texts += [" ".join(edited(prose("long", 60_000), seed, 300)) for seed in range(2)]
     random.Random(1).shuffle(texts)
     return list(enumerate(texts, -20))
@@ -101,4 +103,6 @@ def test_an_empty_table(spark):
 
 def test_the_job_equals_its_sql(spark, folders):
     expected = support.run_on_documents(folders["sample"], queries.NEAR_DUPLICATE_DOCUMENTS_SQL)
-    assert_same_table(queries.near_duplicate_documents(spark, folders["sample"]).toArrow(), expected)
+    assert_same_table(
+        queries.near_duplicate_documents(spark, folders["sample"]).toArrow(), expected
+    )

@@ -54,7 +54,9 @@ def maximal_repeats_by_definition(passages, width):
     )
 
 
-PASSAGES = st.lists(st.sampled_from([b"aaaa", b"abab", b"abcab", b"\0\0\0\0"]), min_size=2, max_size=9)
+PASSAGES = st.lists(
+    st.sampled_from([b"aaaa", b"abab", b"abcab", b"\0\0\0\0"]), min_size=2, max_size=9
+)
 
 
 @settings(deadline=None, max_examples=300)
@@ -70,7 +72,9 @@ def test_the_tree_lists_exactly_the_maximal_repeats_with_all_occurrences(passage
 def corpus():
     draw, passage = random.Random(4), " ".join(prose("passage", 60))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 40_000, "a" * 49, "a" * 50, "ab" * 300, "ba" * 200]
-    texts += [f"{' '.join(prose(n, 9, 4))} {passage} {' '.join(prose(-n, 9, 4))}" for n in range(80)]
+    texts += [
+        f"{' '.join(prose(n, 9, 4))} {passage} {' '.join(prose(-n, 9, 4))}" for n in range(80)
+    ]
     texts += [" ".join(edited(prose("near", 150), n, n % 5)) for n in range(40)]
     texts += [" ".join(edited(prose("long", 12_000), n, 20)) for n in range(3)]
     texts += [f"<{passage[:size]}>" for size in (48, 49, 50, 51)]
@@ -79,7 +83,9 @@ def corpus():
     return [*enumerate(texts, -9), (None, passage), (3, passage), (3, passage), (-50, None)]
 
 
-@pytest.mark.parametrize(("width", "shard_bytes"), [(50, repeats.SHARD_BYTES), (50, 900), (17, 4000)])
+@pytest.mark.parametrize(
+    ("width", "shard_bytes"), [(50, repeats.SHARD_BYTES), (50, 900), (17, 4000)]
+)
 def test_removal_equals_looking_up_every_window(spark, width, shard_bytes):
     docs = support.with_clashing_columns(documents(spark, corpus()))
     found = removed_by_the_operator(docs, width, shard_bytes)

@@ -19,10 +19,14 @@ EXAMPLE = "text string, turns array<struct<line: int, role: string>>"
 def conversation(seed):
     """A transcript, the line and role of each turn, and the turns' roles and contents."""
     draw = random.Random(seed)
-    marker, cast = draw.choice(MARKERS), dict(zip(("system", "user", "assistant"), draw.choice(CASTS)))
+    marker, cast = draw.choice(MARKERS), dict(
+        zip(("system", "user", "assistant"), draw.choice(CASTS))
+    )
     lines, starts, turns = [], [], []
     for role in ["system"] * draw.randrange(2) + ["user", "assistant"] * draw.randrange(2, 5):
-        said = [" ".join(support.prose(draw.random(), 6)) + "." for _ in range(draw.randrange(1, 4))]
+        said = [
+            " ".join(support.prose(draw.random(), 6)) + "." for _ in range(draw.randrange(1, 4))
+        ]
         content = "\n".join(said + [draw.choice(ASIDES)] * (draw.random() < 0.2))
         starts.append({"line": len(lines), "role": role})
         turns.append((role, content))
@@ -38,7 +42,9 @@ def model(spark):
 
 
 def parsed(spark, model, rows):
-    parts = support.with_clashing_columns(frame(spark, "conv_id long, part long, text string", rows))
+    parts = support.with_clashing_columns(
+        frame(spark, "conv_id long, part long, text string", rows)
+    )
     return parse_transcripts(parts, model)
 
 
@@ -54,7 +60,9 @@ def test_viterbi_finds_the_best_of_all_paths():
 def test_held_out_turns_are_recovered(spark, model):
     made = {seed: conversation(seed) for seed in range(1000, 1300)}
     found = parsed(spark, model, [(seed, 0, text) for seed, (text, _, _) in made.items()])
-    truth = {(seed, n, *turn) for seed, (_, _, turns) in made.items() for n, turn in enumerate(turns)}
+    truth = {
+        (seed, n, *turn) for seed, (_, _, turns) in made.items() for n, turn in enumerate(turns)
+    }
     assert len(truth & set(tuples(found.drop("rendered")))) >= 0.98 * len(truth)
 
 
@@ -73,7 +81,9 @@ def test_unknown_speakers_get_their_roles_from_the_order(spark, model):
 
 def test_turns_and_roles_carry_over_the_parts_of_a_long_transcript(spark, model):
     turns = [(("user", "assistant")[n % 2], f"line {n}.\ngoes on.\nand on.") for n in range(3000)]
-    lines = "\n".join(f"{'Zed' if role == 'user' else 'Yara'}: {said}" for role, said in turns).split("\n")
+    lines = "\n".join(
+        f"{'Zed' if role == 'user' else 'Yara'}: {said}" for role, said in turns
+    ).split("\n")
     parts = [(1, at, "\n".join(lines[at : at + 125])) for at in range(0, len(lines), 125)]
     found = parsed(spark, model, [*parts[::-1], (2, 0, "\n".join(lines))]).drop("rendered")
     assert_same_rows(found, [(conv, n, *turn) for conv in (1, 2) for n, turn in enumerate(turns)])
@@ -81,7 +91,9 @@ def test_turns_and_roles_carry_over_the_parts_of_a_long_transcript(spark, model)
 
 def test_odd_rows(spark, model):
     rows = [(1, 0, None), (2, 0, ""), (3, 0, " \n\n"), (None, 0, "User: no id."), (5, 0, "User:")]
-    rows += [(4, -1, "\n"), (4, 0, "User: hi."), (4, 0, "User: hi."), (4, None, "Assistant: bye.\r\n")]
+    rows += [
+        (4, -1, "\n"), (4, 0, "User: hi."), (4, 0, "User: hi."), (4, None, "Assistant: bye.\r\n")
+    ]
     expected = [(None, 0, "user", "no id."), (5, 0, "user", "")]
     expected += [(4, 0, "user", "hi."), (4, 1, "assistant", "bye.")]
     assert_same_rows(parsed(spark, model, rows).drop("rendered"), expected)

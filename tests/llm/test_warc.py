@@ -17,7 +17,9 @@ PAGES = [
     (2, "http://example.org/é", "<p>same</p>"),
     (9, None, None),
     (8, "http://example.org/empty", ""),
-    (3, "http://example.org/x\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (
+        3, "http://example.org/x\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+    ),
     (4, "http://example.org/long", "é🙂\0" * 400_000),
     *((n, f"http://example.org/{n}", f"<p>page {n % 70}</p>") for n in range(10, 200)),
 ]
@@ -33,7 +35,9 @@ def described(rows, min_bytes=0):
         payload = html.encode()
         original = first.setdefault(payload, page_id) if len(payload) >= min_bytes else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        yield page_id, len(payload), base64.b32encode(
+            hashlib.sha1(payload).digest()
+        ).decode(), *kind
 
 
 @pytest.mark.parametrize("min_bytes", [0, 12])
@@ -46,7 +50,9 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, min_bytes):
     found = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert_same_rows(found, described(PAGES, min_bytes))
 
-    read = {row[0]: row[1:] for row in tuples(records.select("page_id", "url", "refers_to", "payload"))}
+    read = {
+        row[0]: row[1:] for row in tuples(records.select("page_id", "url", "refers_to", "payload"))
+    }
     for page_id, url, html in PAGES:
         assert read[page_id][0] == (url and url.replace("\r\n", "%0D%0A").replace(" ", "%20"))
         assert read[read[page_id][1] or page_id][2] == (html or "").encode()

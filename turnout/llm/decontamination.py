@@ -61,7 +61,9 @@ class Containment:
 class _SizePartition:
     """The MinHashes of the items that have at most ``window`` shingles, but not far fewer."""
 
-    def __init__(self, members: np.ndarray, sets: np.ndarray, offsets: np.ndarray, rule: Containment):
+    def __init__(
+        self, members: np.ndarray, sets: np.ndarray, offsets: np.ndarray, rule: Containment
+    ):
         sizes = np.diff(offsets)[members]
         self.window = max(int(sizes.max()), _SMALLEST_WINDOW)
         self.factors = shingles.permutations(rule.hashes_needed(int(sizes.min()), self.window))
@@ -80,7 +82,9 @@ class _SizePartition:
         counts = -(-np.diff(offsets) // self.window)
         docs = np.repeat(np.arange(len(counts)), counts)
         starts = offsets[docs] + ranges(np.zeros_like(counts), counts) * self.window
-        windows = values[np.minimum(starts + np.arange(self.window)[:, None], offsets[docs + 1] - 1)]
+        windows = values[
+            np.minimum(starts + np.arange(self.window)[:, None], offsets[docs + 1] - 1)
+        ]
         least = np.stack([(windows * factor).min(axis=0) for factor in self.factors])
         numbers, places = np.nonzero(self.seen[least & len(self.seen) - 1])
         keys = numbers << 32 | least[numbers, places]
@@ -98,7 +102,9 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, rule: Containment):
         self.rule = rule
         self.ids = items["item_id"].combine_chunks()
-        self.sets, self.offsets = shingles.as_sets(*rule.shingles_of(items["text"].combine_chunks()))
+        self.sets, self.offsets = shingles.as_sets(
+            *rule.shingles_of(items["text"].combine_chunks())
+        )
         _, octaves = np.frexp(np.diff(self.offsets))
         self.partitions = [
             _SizePartition(np.flatnonzero(octaves == octave), self.sets, self.offsets, rule)

@@ -129,7 +129,9 @@ def _components(points: DataFrame, pairs: DataFrame, threshold: float, window: i
         return groups
     members = guests.unionByName(crowds.withColumn("core", F.lit(True)))
     payloads = points.selectExpr("id", "vector as payload", f"1 / {_TILE_VECTORS} as weight")
-    found = tile_edges(join_lookup(members, payloads, ["id"]), partial(_linked, threshold=threshold))
+    found = tile_edges(
+        join_lookup(members, payloads, ["id"]), partial(_linked, threshold=threshold)
+    )
     return connected_components(found.union(groups)).toDF("id", "group")
 
 

@@ -133,4 +133,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     others = F.struct("*").withField("text", F.lit(""))
     judged = identify_languages(docs.select(others.alias("doc"), "text"), model)
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return accepted.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
+    return accepted.select(
+        F.col("doc").withField("text", F.col("text")).alias("doc")
+    ).select("doc.*")

@@ -32,8 +32,12 @@ def hash_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     The hash is that of the line's key: the line without ASCII white space at its ends, and with
     A-Z lower-cased. Keys of fewer than ``min_chars`` code points and rows without an id give none.
     """
-    named = docs.where("doc_id is not null").selectExpr("doc_id", "xxhash64(text) text_hash", "text")
-    lines = named.select("doc_id", "text_hash", F.posexplode(_lines("text")).alias("line_no", "line"))
+    named = docs.where("doc_id is not null").selectExpr(
+        "doc_id", "xxhash64(text) text_hash", "text"
+    )
+    lines = named.select(
+        "doc_id", "text_hash", F.posexplode(_lines("text")).alias("line_no", "line")
+    )
     stripped = F.btrim("line", F.lit(string.whitespace))
     return lines.where(F.length(stripped) >= min_chars).select(
         "doc_id", "text_hash", "line_no", F.unhex(F.md5(_lower_ascii(stripped))).alias("line_hash")

@@ -59,7 +59,9 @@ def _pack_slabs(batches: Batches) -> Batches:
     for batch in slices(batches, "data", _SLAB_BYTES):
         data, offsets = flat_bytes(batch["data"])
         lists = {name: batch[name] for name in _SEGMENT_COLUMNS} | {"offsets": offsets}
-        slab = {name: list_column(values, np.array([0, len(values)])) for name, values in lists.items()}
+        slab = {
+            name: list_column(values, np.array([0, len(values)])) for name, values in lists.items()
+        }
         yield pa.record_batch(slab | {"data": [compressor.compress(data)]})
 
 
@@ -131,7 +133,9 @@ def _send_anchors(batches: Batches, window: int, n_ranges: int) -> Batches:
             offsets = runs_of(numbers)
             blocks = binary_column(_records(_SIGHTING, anchors, segments), offsets)
             senders = np.full(len(blocks), slab.id)
-            yield pa.record_batch({"range": numbers[offsets[:-1]], "slab": senders, "block": blocks})
+            yield pa.record_batch(
+                {"range": numbers[offsets[:-1]], "slab": senders, "block": blocks}
+            )
 
 
 def _assign_homes(blocks: pa.Table) -> pa.Table:

@@ -22,7 +22,8 @@ WITH RECURSIVE words AS (
 starts AS (
     SELECT doc_id, words, unnest(generate_series(1, greatest(len(words) - 2, 1))) AS place
     FROM words WHERE len(words) > 0),
-shingles AS (SELECT DISTINCT doc_id, array_to_string(words[place:place + 2], ' ') AS shingle FROM starts),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[place:place + 2], ' ') AS shingle FROM starts),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 shared AS (
@@ -40,7 +41,8 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 
 REPEATED_LINES_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
-numbered AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
+numbered AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
 keyed AS (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
@@ -50,7 +52,8 @@ judged AS (
         AND doc_id < max(doc_id) OVER alike AS dropped
     FROM keyed WINDOW alike AS (PARTITION BY key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY doc_id
 """
 
@@ -67,7 +70,9 @@ def held_out(id_column: str) -> Column:
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classes of documents whose three-word shingles have a Jaccard similarity of 0.85 or more."""
-    return minhash.near_duplicate_classes(read_corpus(spark, sf_dir), shingle_words=3, threshold=0.85)
+    return minhash.near_duplicate_classes(
+        read_corpus(spark, sf_dir), shingle_words=3, threshold=0.85
+    )
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

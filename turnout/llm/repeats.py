@@ -72,7 +72,9 @@ class _Shard:
         crowded = self.passages["crowded"].to_numpy(zero_copy_only=False)
         positions, groups = self.later
         tail = self.min_length - 1
-        open_windows = _covered(self.offsets[:-1][crowded], self.offsets[1:][crowded] - tail, self.data)
+        open_windows = _covered(
+            self.offsets[:-1][crowded], self.offsets[1:][crowded] - tail, self.data
+        )
         open_windows &= ~_covered(positions, positions + self.tree.length[groups] - tail, self.data)
         edges = np.flatnonzero(np.diff(open_windows, prepend=False, append=False))
         starts, sizes = edges[::2], edges[1::2] - edges[::2] + tail

@@ -100,7 +100,9 @@ def tile_edges(members: DataFrame, compare: Comparison) -> DataFrame:
             for left, right, alike in tiles:
                 a, b = np.nonzero(alike)
                 if len(a):
-                    local = smallest_linked(right.stop - left.start, a, b + right.start - left.start)
+                    local = smallest_linked(
+                        right.stop - left.start, a, b + right.start - left.start
+                    )
                     labels[left.start : right.stop] = left.start + local
             yield spanning_edges(batch["id"].to_numpy(), labels)
 

@@ -37,7 +37,9 @@ class ChunkEncoder:
             raise ValueError(f"{path} must split unnormalised text by the byte-level pattern")
         self.specials = [token["content"] for token in spec["added_tokens"]]
         # So far from a cut, no character or special token that the cut has broken can reach.
-        self.margin = 2 * _CHARACTER_BYTES + max((len(s.encode()) for s in self.specials), default=0)
+        self.margin = 2 * _CHARACTER_BYTES + max(
+            (len(s.encode()) for s in self.specials), default=0
+        )
 
     def measure(self, batches: Batches) -> Batches:
         """Replace each chunk by its boundaries ``head`` and ``tail`` and the tokens in between.
@@ -162,7 +164,9 @@ def count_tokens(
     huge = F.col("n_bytes") > chunk_bytes
     whole = texts.where(~huge).selectExpr(*_DOCUMENT, "0L as start", "n_bytes as stop", "data")
     starts = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(chunk_bytes))
-    pieces = _cut(texts.where(huge).withColumn("starts", starts), chunk_bytes, encoder.margin, overlap)
+    pieces = _cut(
+        texts.where(huge).withColumn("starts", starts), chunk_bytes, encoder.margin, overlap
+    )
     chunks = materialise(_splice(measured(whole.unionByName(pieces))))
 
     while not (failed := chunks.where("not aligned")).isEmpty():

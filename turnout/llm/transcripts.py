@@ -170,7 +170,9 @@ def _decode(parts: DataFrame, model: SpeakerModel) -> DataFrame:
             inputs = (batch[name].to_pylist() for name in ("text", "before", "last"))
             fragments = [*map(model.fragments, *inputs)]
             opened = pa.array([found[-1][0] if found else 0 for found in fragments])
-            columns = [*batch.select(_PART).columns, opened, pa.array(fragments, pa.list_(_FRAGMENT))]
+            columns = [
+                *batch.select(_PART).columns, opened, pa.array(fragments, pa.list_(_FRAGMENT))
+            ]
             yield pa.record_batch(columns, [*_PART, "n_opened", "fragments"])
 
     added = "n_opened long, fragments array<struct<opened: long, role: string, content: string>>"
