@@ -78,7 +78,9 @@ def test_monthly_runs_then_a_full_refresh(spark, inbox, out):
 
 
 def test_a_run_reads_and_writes_only_what_its_running_clubs_need(spark, inbox, out):
-    adopted = frame(spark, ATTENDANCE, [(club, "Di", "Pool", JAN_4, "Saturday", 1) for club in (1, 2)])
+    adopted = frame(
+        spark, ATTENDANCE, [(club, "Di", "Pool", JAN_4, "Saturday", 1) for club in (1, 2)]
+    )
     workspace = Workspace(spark, str(out), attendance=adopted)
     upload(inbox, 1, "jan", JANUARY)
     upload(inbox, 1000, "jan", JANUARY)

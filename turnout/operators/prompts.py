@@ -52,7 +52,9 @@ def name_prompts(asked: DataFrame, types: DataFrame) -> DataFrame:
     near = similar_spellings(asked, types, ["club_id"]).join(asked, list(TITLE_KEY))
     firsts = top_per_key(types, ["club_id"], ["session_name"], EXAMPLE_TITLES, "place")
     examples = asked.select(*PROMPT_KEY).distinct().join(firsts, "club_id")
-    shown = near.select(*PROMPT_KEY, "candidate").union(examples.select(*PROMPT_KEY, "session_name"))
+    shown = near.select(*PROMPT_KEY, "candidate").union(
+        examples.select(*PROMPT_KEY, "session_name")
+    )
     per_prompt = shown.groupBy(*PROMPT_KEY)
     choices = per_prompt.agg(_json_list("candidate").alias("choices"))
     filled = _questions(asked).join(choices, list(PROMPT_KEY), "left").fillna({"choices": "[]"})

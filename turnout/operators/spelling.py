@@ -109,7 +109,9 @@ class _Search:
         """
         wanted = profiles.select("profile", F.inline(chosen)).select("profile", "bucket", "size")
         blocks = F.sequence(F.lit(0), F.ceil(F.col("size") / _BLOCK_TITLES) - 1)
-        wanted = spread(wanted.distinct().withColumn("block", F.explode(blocks)), ["bucket", "block"])
+        wanted = spread(
+            wanted.distinct().withColumn("block", F.explode(blocks)), ["bucket", "block"]
+        )
         met = wanted.join(self._index.hint("merge"), ["bucket", "block"]).select("profile", "id")
         pairs = join_lookup(met.distinct(), self._others, ["id"])
         pairs = join_lookup(pairs, self._profiles, ["profile"])
@@ -118,7 +120,9 @@ class _Search:
             "profile",
             "candidate",
             share(shared, F.col("length") + F.col("other_length") - shared).alias("similarity"),
-            F.xxhash64(F.array_intersect("known.key", "other.key"), F.size("other")).alias("likeness"),
+            F.xxhash64(
+                F.array_intersect("known.key", "other.key"), F.size("other")
+            ).alias("likeness"),
         )
         alike = scored.groupBy("profile", "similarity", "likeness")
         return alike.agg(F.min("candidate").alias("candidate")).drop("likeness")

@@ -87,7 +87,9 @@ def _consult(
         F.localtimestamp().alias("received_at"),
         reply_to.asNondeterministic()("prompt").alias("outcome"),
     )
-    calls = calls.selectExpr("* except (outcome)", "outcome[0] as reply_text", "outcome[1] as error")
+    calls = calls.selectExpr(
+        "* except (outcome)", "outcome[0] as reply_text", "outcome[1] as error"
+    )
     recorded = workspace.report(f"{topic}_replies", calls)
     replies = recorded.where("error is null").drop("error")
     if replies.isEmpty() and (failed := recorded.first()):

@@ -48,7 +48,7 @@ class TextFormat:
         self._writer(sort_evenly(rows.select(self.schema.names), self.order)).csv(folder)
 
     def replace_groups(self, rows: DataFrame, folder: str, emptied: Collection[str] = ()) -> None:
-        """Overwrite the subfolders of the rows' groups of clubs, and of groups left without rows."""
+        """Overwrite the subfolders of the rows' groups of clubs, and of those left empty."""
         grouped = rows.select(*self.schema.names, club_group().alias(CLUB_GROUP))
         writer = self._writer(sort_evenly(grouped, [CLUB_GROUP, *self.order]))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(CLUB_GROUP).csv(folder)
