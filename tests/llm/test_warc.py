@@ -18,7 +18,9 @@ PAGES = [
     (9, None, None),
     (8, "http://example.org/empty", ""),
     (
-        3, "http://example.org/x\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+        3,
+        "http://example.org/x\r\nWARC-Type: revisit",
+        "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     ),
     (4, "http://example.org/long", "é🙂\0" * 400_000),
     *((n, f"http://example.org/{n}", f"<p>page {n % 70}</p>") for n in range(10, 200)),

@@ -134,7 +134,10 @@ class _ItemIndex:
 
 
 def find_items(
-    docs: DataFrame, items: DataFrame, rule: Containment = Containment(), index_bytes: int = 64 << 20
+    docs: DataFrame,
+    items: DataFrame,
+    rule: Containment = Containment(),
+    index_bytes: int = 64 << 20,
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and exact ``containment`` of every item that a document holds.
 
