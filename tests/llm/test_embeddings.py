@@ -43,6 +43,21 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, window):
     assert_same_rows(found, all_pairs_classes(rows))
 
 
+@pytest.mark.parametrize("spike", [0, 200])
+def test_pairs_closer_to_the_threshold_than_a_byte_can_tell(spark, spike):
+    draw, rows = np.random.default_rng(5), []
+    for pair in range(200):
+        plane = draw.standard_normal((300, 2))
+        plane[pair, 0] += spike
+        along, across = np.linalg.qr(plane)[0].T
+        angle = math.acos(0.93 + (1e-6 if pair % 2 else -1e-6))
+        partner = math.cos(angle) * along + math.sin(angle) * across
+        rows += [(2 * pair, along.tolist(), pair % 3), (2 * pair + 1, partner.tolist(), pair % 3)]
+    expected = all_pairs_classes(rows)
+    assert sum(n_links for _, n_links, _, _ in expected) == 200
+    assert_same_rows(near_duplicate_vectors(frame(spark, SCHEMA, rows)), expected)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable)]

@@ -4,6 +4,9 @@ A pass gives each vector a string of bits, its sides of random hyperplanes, and
 vectors share long prefixes and so tend to lie within a short window of each other (Charikar,
 2002). The verified pairs of all passes are united into components.
 
+The passes move a vector as a code of one byte per axis. Rounding turns it by a bounded angle, so
+the codes prove or rule out nearly every link; the rest is decided on the vectors themselves.
+
 A crowd overflows the windows, so two exact steps follow. A vector that came near a crowd without
 a link is compared with all its members. Then the links are counted inside each component: vectors
 within half the threshold angle of its centre are all linked with each other and need no
@@ -28,8 +31,18 @@ from turnout.cluster.skew import (
     restrict_to,
     spread,
 )
-from turnout.llm.batches import Batches, add_columns, list_column, runs_of, whole_groups
-from turnout.llm.tiles import compare_tiles, deal_tiles, spanning_edges, tile_edges
+from turnout.llm.batches import (
+    Batches,
+    add_columns,
+    binary_column,
+    flat_bytes,
+    flat_values,
+    list_column,
+    owners_of,
+    runs_of,
+    whole_groups,
+)
+from turnout.llm.tiles import compare_tiles, deal_tiles, tile_edges
 from turnout.operators.components import connected_components, smallest_linked
 
 _HASH_BITS = 62
@@ -37,6 +50,9 @@ _WINDOWS_PER_BLOCK = 3
 _PASSES_PER_SHUFFLE = 4
 _TILE_VECTORS = 1024
 _ROUNDING = 1e-9
+_ANGLE_ROUNDING = 1e-6
+_SINGLE_PRECISION_ROUNDING = 1e-3
+_PAIRS = "a long, b long, linked boolean, doubt long"
 
 
 def passes_needed(vectors: int, window: int, threshold: float, miss: float) -> int:
@@ -76,50 +92,104 @@ def _sort_keys(vectors: pa.Array, passes: int) -> list[pa.Array]:
     return [list_column(keys.ravel(), np.arange(len(vectors) + 1) * passes)]
 
 
+def _codes(vectors: pa.Array) -> list[pa.Array]:
+    """Each vector stretched until its largest part is 127, and rounded to bytes."""
+    values, offsets = flat_values(vectors)
+    values = values.astype(np.float64)
+    largest = np.maximum.reduceat(np.abs(values), offsets[:-1])[owners_of(offsets)]
+    return [binary_column(np.rint(values / largest * 127).astype(np.int8), offsets)]
+
+
+def _compare_codes(ids: np.ndarray, codes: np.ndarray, threshold: float) -> Batches:
+    """At most three pairs per vector: a proven link, its nearest open pair and its nearest miss.
+
+    The proven links span their clusters. The open pairs share a ``doubt``, one of their ids.
+    """
+    limit, norms = math.acos(threshold), np.linalg.norm(codes, axis=1)
+    units = codes / norms[:, None]
+    # Rounding moved a code by at most a half along each axis.
+    slack = np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / norms, 1)) + _ANGLE_ROUNDING
+
+    singles = units.astype(np.float32)
+    rough = singles @ singles.T.copy()
+    np.fill_diagonal(rough, -np.inf)
+    reach = math.cos(min(2 * (limit + slack.max()), math.pi)) - _SINGLE_PRECISION_ROUNDING
+    if not (near := rough.max(axis=1) >= reach).any():
+        return
+    ids, units, slack = ids[near], units[near], slack[near]
+
+    angles, margins = np.arccos(np.clip(units @ units.T, -1, 1)), slack[:, None] + slack
+    clusters = smallest_linked(len(ids), *np.nonzero(angles + margins <= limit))
+    angles[clusters[:, None] == clusters] = np.inf
+    is_open = angles - margins <= limit
+
+    def nearest(among: np.ndarray, within: float) -> np.ndarray:
+        distances = np.where(among, angles, np.inf)
+        np.fill_diagonal(distances, within)
+        return distances.argmin(axis=1)
+
+    for partners, linked, doubt in (
+        (clusters, True, None),
+        (nearest(is_open, 2 * math.pi), False, ids[is_open.any(axis=1).argmax()]),
+        (nearest(~is_open, 2 * limit), False, None),
+    ):
+        paired = ids != ids[partners]
+        verdict = pa.scalar(linked), pa.scalar(doubt, pa.int64())
+        columns = [ids[partners][paired], ids[paired]]
+        columns += [pa.repeat(value, np.count_nonzero(paired)) for value in verdict]
+        yield pa.record_batch(columns, ["a", "b", "linked", "doubt"])
+
+
 def _compare_windows(batches: Batches, threshold: float) -> Batches:
-    """The links that span each block's clusters, and each vector's nearest miss outside its own."""
-    twice_the_angle = 2 * threshold**2 - 1
-    for batch, _ in whole_groups(batches, ["pass", "block"]):
-        vectors, leaders, misses = batch["vector"], np.arange(len(batch)), np.arange(len(batch))
-        labels = batch["label"].dictionary_encode().indices
-        columns = (batch["pass"], batch["block"], labels, vectors.value_lengths())
-        for start, stop in pairwise(runs_of(*(column.to_numpy() for column in columns))):
-            cosines = _cosines(vectors[start:stop], vectors[start:stop])
-            clusters = smallest_linked(stop - start, *np.nonzero(cosines >= threshold))
-            cosines[clusters[:, None] == clusters] = -1
-            np.fill_diagonal(cosines, twice_the_angle)
-            leaders[start:stop], misses[start:stop] = start + clusters, start + cosines.argmax(1)
-        for partners, linked in ((leaders, True), (misses, False)):
-            pairs = spanning_edges(batch["id"].to_numpy(), partners)
-            yield pairs.append_column("linked", pa.repeat(linked, len(pairs)))
+    for batch, _ in whole_groups(batches, ["block"]):
+        ids, (data, offsets) = batch["id"].to_numpy(), flat_bytes(batch["code"])
+        labels = batch["label"].dictionary_encode().indices.to_numpy()
+        for start, stop in pairwise(runs_of(batch["block"].to_numpy(), labels, np.diff(offsets))):
+            codes = data[offsets[start] : offsets[stop]].view(np.int8).reshape(stop - start, -1)
+            yield from filter(len, _compare_codes(ids[start:stop], codes, threshold))
 
 
 def _window_pairs(points: DataFrame, threshold: float, window: int, passes: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of all passes, and whether each is ``linked`` or a near miss."""
+    """The pairs that ``_compare_codes`` finds in the windows of all passes."""
     sized = points.select("id", "label", F.size("vector").alias("length"), "vector")
     keys = add_columns(sized, "vector", partial(_sort_keys, passes=passes), "keys array<long>")
     keys = keys.select("id", "label", "length", F.posexplode("keys").alias("pass", "key"))
     ranks = number_rows(keys, ["pass"], ["label", "length", "key", "id"], "rank", start=0)
-    places = ranks.groupBy("id").agg(F.collect_list(F.struct("pass", "rank")).alias("places"))
-    placed = materialise(join_lookup(points, places, ["id"]))
-    placed = placed.select("id", "label", "vector", F.inline("places"))
 
     # The last window of a block is repeated at the start of the next.
     size = _WINDOWS_PER_BLOCK * window
-    blocks = F.expr(f"explode(sequence(rank div {size}, (rank + {window}) div {size}))")
+    numbers = F.expr(f"explode(sequence(rank div {size}, (rank + {window}) div {size}))")
+    block = F.col("number") * passes + F.col("pass")
+    places = ranks.withColumn("number", numbers).groupBy("id")
+    places = places.agg(F.collect_list(block).alias("blocks"))
+    coded = add_columns(points.select("id", "label", "vector"), "vector", _codes, "code binary")
+    placed = materialise(join_lookup(coded, places, ["id"]))
+    placed = placed.select("id", "label", "code", F.explode("blocks").alias("block"))
+
     compare = partial(_compare_windows, threshold=threshold)
     pairs = []
     for first in range(0, passes, _PASSES_PER_SHUFFLE):
-        wave = placed.where(F.col("pass").between(first, first + _PASSES_PER_SHUFFLE - 1))
-        dealt = spread(wave.withColumn("block", blocks), ["pass", "block"])
-        ordered = dealt.sortWithinPartitions("pass", "block", "rank")
-        pairs.append(materialise(ordered.mapInArrow(compare, "a long, b long, linked boolean")))
+        wave = (F.col("block") % passes).between(first, first + _PASSES_PER_SHUFFLE - 1)
+        dealt = spread(placed.where(wave), ["block"])
+        ordered = dealt.sortWithinPartitions("block", "label", F.length("code"), "id")
+        pairs.append(materialise(ordered.mapInArrow(compare, _PAIRS)))
     return reduce(DataFrame.unionByName, pairs)
 
 
+def _exact_links(members: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """Edges that span the links within each ``group``, from the vectors themselves."""
+    payloads = points.selectExpr("id", "vector as payload", f"1 / {_TILE_VECTORS} as weight")
+    loaded = materialise(join_lookup(payloads, members, ["id"], "inner"))
+    return tile_edges(loaded, partial(_linked, threshold=threshold))
+
+
 def _components(points: DataFrame, pairs: DataFrame, threshold: float, window: int) -> DataFrame:
     """The ``group`` of each linked ``id``. A near miss of a crowd is compared with all of it."""
-    groups = connected_components(pairs.where("linked")).toDF("id", "group")
+    links = pairs.where("linked").select("a", "b")
+    doubtful = pairs.selectExpr("doubt as group", "b as id", "false as core").dropna()
+    if not doubtful.isEmpty():
+        links = links.union(_exact_links(doubtful.distinct(), points, threshold))
+    groups = connected_components(links).toDF("id", "group")
     large = groups.groupBy("group").count().where(F.col("count") > window // 4)
     crowds = restrict_to(groups, large, ["group"])
     met = join_lookup(pairs.where("not linked"), crowds.toDF("a", "group"), ["a"], "inner")
@@ -128,10 +198,7 @@ def _components(points: DataFrame, pairs: DataFrame, threshold: float, window: i
     if guests.isEmpty():
         return groups
     members = guests.unionByName(crowds.withColumn("core", F.lit(True)))
-    payloads = points.selectExpr("id", "vector as payload", f"1 / {_TILE_VECTORS} as weight")
-    found = tile_edges(
-        join_lookup(members, payloads, ["id"]), partial(_linked, threshold=threshold)
-    )
+    found = _exact_links(members, points, threshold)
     return connected_components(found.union(groups)).toDF("id", "group")
 
 
