@@ -89,6 +89,12 @@ def test_turns_and_roles_carry_over_the_parts_of_a_long_transcript(spark, model)
     assert_same_rows(found, [(conv, n, *turn) for conv in (1, 2) for n, turn in enumerate(turns)])
 
 
+def test_transcripts_of_one_row_are_decoded_where_they_are_read(spark, model):
+    rows = [(seed, 0, conversation(seed)[0]) for seed in range(20)]
+    plan = support.plan_of(parsed(spark, model, rows))
+    assert "Exchange" not in plan.partition("BroadcastExchange")[0]
+
+
 def test_odd_rows(spark, model):
     rows = [(1, 0, None), (2, 0, ""), (3, 0, " \n\n"), (None, 0, "User: no id."), (5, 0, "User:")]
     rows += [

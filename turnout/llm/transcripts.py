@@ -5,9 +5,9 @@ and for the lines that go on with it, and the states emit the features of ``tran
 line that only looks like a marker stays text, and a speaker with an unknown name gets the role that
 the course of the conversation suggests. Viterbi decoding finds the likeliest states.
 
-A long transcript may come in many parts. Each part is reduced to the best score between every two
-states, a second Viterbi pass over those matrices fixes the states at the seams, and the parts are
-then decoded apart. No task ever holds the text of a whole conversation.
+A transcript of one row is decoded where it is read. A long one may come in many parts. Each part is
+reduced to the best score between every two states, a second Viterbi pass over those matrices fixes
+the states at the seams, and the parts are then decoded apart, so no task holds all of their text.
 """
 
 from collections import Counter
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import join_lookup, restrict_to
+from turnout.cluster.skew import exclude, join_lookup, restrict_to
 from turnout.llm.batches import Batches, add_columns, slices
 from turnout.llm.transcript_lines import FEATURES, MISSING, Lines, read_lines
 
@@ -145,7 +145,7 @@ def fit_speakers(examples: DataFrame, roles: tuple[str, ...] = ROLES) -> Speaker
 
 
 def _seams(parts: DataFrame, model: SpeakerModel) -> DataFrame:
-    """The state ``before`` each part and its ``last``, for conversations of several parts."""
+    """The state ``before`` each part and its ``last``, on the best path of its conversation."""
     states = len(model.transitions)
 
     def transfers(texts: pa.Array) -> list[pa.Array]:
@@ -158,8 +158,7 @@ def _seams(parts: DataFrame, model: SpeakerModel) -> DataFrame:
         ends = {"before": [_START, *path[:-1]], "last": path}
         return pa.table({name: ordered[name] for name in _PART} | ends)
 
-    divided = restrict_to(parts, parts.groupBy("conv_id").count().where("count > 1"), ["conv_id"])
-    reduced = add_columns(divided, "text", transfers, "transfer array<double>")
+    reduced = add_columns(parts, "text", transfers, "transfer array<double>")
     schema = parts.select(*_PART).schema.add("before", "long").add("last", "long")
     return reduced.groupBy("conv_id").applyInArrow(chain, schema)
 
@@ -176,8 +175,32 @@ def _decode(parts: DataFrame, model: SpeakerModel) -> DataFrame:
             yield pa.record_batch(columns, [*_PART, "n_opened", "fragments"])
 
     added = "n_opened long, fragments array<struct<opened: long, role: string, content: string>>"
+    return parts.mapInArrow(decode, f"{parts.select(*_PART).schema.toDDL()}, {added}")
+
+
+def _whole_turns(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
+    """The turns of transcripts that are one row each, without a shuffle."""
+    free_ends = {"before": F.lit(_START), "last": F.lit(None).cast("long")}
+    decoded = _decode(transcripts.withColumns(free_ends), model)
+    fragments = decoded.select("conv_id", F.inline("fragments"))
+    return fragments.selectExpr("conv_id", "opened - 1 as turn", "role", "content")
+
+
+def _spliced_turns(parts: DataFrame, model: SpeakerModel) -> DataFrame:
+    """The turns of transcripts that come in several rows."""
+    parts = materialise(parts.distinct())
     bounded = join_lookup(parts, materialise(_seams(parts, model)), _PART)
-    return bounded.mapInArrow(decode, f"{parts.select(*_PART).schema.toDDL()}, {added}")
+    decoded = materialise(_decode(bounded, model))
+
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"), "text_hash")
+    earlier = F.sum("n_opened").over(in_order) - F.col("n_opened")
+    placed = join_lookup(decoded, decoded.select(*_PART, earlier.alias("earlier")), _PART)
+    fragments = placed.select(*_PART, "earlier", F.inline("fragments"))
+
+    piece = F.struct(F.isnull("part"), "part", "text_hash", "content")
+    joined = F.array_join(F.array_sort(F.collect_list(piece))["content"], "\n")
+    turns = fragments.groupBy("conv_id", F.expr("earlier + opened - 1 as turn"), "role")
+    return turns.agg(joined.alias("content"))
 
 
 def render_turn(role: Column, content: Column) -> Column:
@@ -197,16 +220,11 @@ def parse_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
     repeated row counts once. Null parts come last, equal ones in a fixed order, and the rows
     without a ``conv_id`` form one conversation. Other columns are ignored.
     """
+    divided = materialise(transcripts.groupBy("conv_id").count().where("count > 1"))
     parts = transcripts.select("conv_id", "part", F.xxhash64("text").alias("text_hash"), "text")
-    decoded = materialise(_decode(materialise(parts.where("text is not null").distinct()), model))
-
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"), "text_hash")
-    earlier = F.sum("n_opened").over(in_order) - F.col("n_opened")
-    placed = join_lookup(decoded, decoded.select(*_PART, earlier.alias("earlier")), _PART)
-    fragments = placed.select(*_PART, "earlier", F.inline("fragments"))
-
-    piece = F.struct(F.isnull("part"), "part", "text_hash", "content")
-    joined = F.array_join(F.array_sort(F.collect_list(piece))["content"], "\n")
-    turns = fragments.groupBy("conv_id", F.expr("earlier + opened - 1 as turn"), "role")
-    turns = turns.agg(F.btrim(joined, F.lit("\r\n")).alias("content"))
+    parts = parts.where("text is not null")
+    turns = _whole_turns(exclude(parts, divided, ["conv_id"]), model)
+    if not divided.isEmpty():
+        turns = turns.unionByName(_spliced_turns(restrict_to(parts, divided, ["conv_id"]), model))
+    turns = turns.withColumn("content", F.btrim("content", F.lit("\r\n")))
     return turns.withColumn("rendered", render_turn(F.col("role"), F.col("content")))
