@@ -11,7 +11,6 @@ from tests.support.tables import arrow_table, assert_same_rows, frame, tuples
 from tests.support.workbook_writer import export
 from turnout import schemas
 from turnout.operators.lookups import Lookups
-from turnout.sources.uploads import stream_upload_folder
 from turnout.streaming.decisions import LookupStream
 from turnout.streaming.sheets import ReconcileStream, UnmappedTitleStream
 from turnout.streaming.summaries import HeadCountStream, MonthlyTrendStream
@@ -155,5 +154,23 @@ def test_workbooks_stream_in_from_a_folder_however_old_they_are(spark, tmp_path,
         path = tmp_path / f"clubs/1/club_attendance_{modified:%b}_25.xlsx"
         path.write_bytes(export([(str(DAY), "Pool!"), ("2025-10-04", "Pool")], **{member: [1, 1]}))
         os.utime(path, (modified.timestamp(), modified.timestamp()))
-        job.start(stream_upload_folder(spark, str(tmp_path / "clubs"))).awaitTermination()
+        job.watch(str(tmp_path / "clubs")).awaitTermination()
     assert tuples(job.result()) == [(1, "Pool", DAY, "Saturday", 2, 2)]
+
+
+def test_a_watched_folder_hides_no_file_and_survives_a_stop(
+    spark, tmp_path, out, lookups, monkeypatch
+):
+    club = tmp_path / "club"
+    club.mkdir()
+    job = WorkbookStream(spark, out, lookups.mappings, TODAY)
+    job.watch(str(club), club_id=1).awaitTermination()
+    (club / "_club_attendance_jan_25.xlsx").write_bytes(export([(str(DAY), "Pool!")], Ana=[1]))
+    (club / "club_attendance_feb_25.xlsx").touch()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("turnout.streaming.workbooks.decode_workbooks", None)
+        job.watch(str(club), club_id=1).awaitTermination()
+    for _ in range(2):
+        job.watch(str(club), club_id=1).awaitTermination()
+        assert tuples(job.result()) == [(1, "Pool", DAY, "Saturday", 1, 1)]
+    assert tuples(job.quarantined().select("reason")) == [("unreadable",)]

@@ -6,6 +6,7 @@ Spark replays after a stop therefore finishes what is missing and repeats nothin
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +40,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. It stops once it has caught up, unless ``every`` gives an interval."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._run_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        return self._launch(self.prepare(stream), self.apply_batch, every)
 
     def backfill(self, rows: DataFrame, name: str = "backfill", deliveries: int = 3) -> DataFrame:
         """Stream a whole table through the job and return the result.
@@ -82,6 +75,18 @@ class StreamJob(ABC):
         """All rows set aside so far, each with its ``batch_id``."""
         return self.spark.read.parquet(f"{self.folder}/quarantine")
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            self.apply_batch(batch, batch_id)
+    def _launch(
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None
+    ) -> StreamingQuery:
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                apply(batch, batch_id)
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            stream.writeStream.outputMode(self.output_mode)
+            .foreachBatch(run_batch)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )

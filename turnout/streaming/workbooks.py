@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from turnout.cluster import filesystem
 from turnout.cluster.parallel import run_together
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import join_lookup, restrict_to
+from turnout.cluster.skew import exclude, join_lookup, restrict_to
 from turnout.functions.dates import weekday_name
 from turnout.functions.file_names import EXPORT_PREFIX, name_status
 from turnout.operators import reshape
@@ -30,6 +31,7 @@ from turnout.schemas import (
 )
 from turnout.sources.stored import KeyedTable
 from turnout.sources.tables import write_table
+from turnout.sources.uploads import read_upload_folder
 from turnout.sources.workbooks import decode_workbooks
 from turnout.streaming.job import StreamJob
 
@@ -78,6 +80,25 @@ class WorkbookStream(StreamJob):
         session_key = (*SESSION_KEY, "session_day_of_week")
         self.summary = KeyedTable(spark, f"{folder}/summary", HEAD_COUNTS, session_key)
 
+    def watch(
+        self, folder: str, club_id: int | None = None, every: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume on a folder of uploads: look once, or as often as ``every`` says.
+
+        Spark's file stream passes over empty files and names that start with ``_`` or ``.``, so
+        each micro-batch lists the folder on the executors and opens the names not yet recorded.
+        """
+
+        def take_in(_tick: DataFrame, batch_id: int) -> None:
+            found = workbooks_only(read_upload_folder(self.spark, folder, club_id))
+            new = exclude(found, self.uploads.read(before=batch_id), FILE_KEY)
+            begun = filesystem.is_complete(self.spark, self._files_of(batch_id))
+            if begun or not new.isEmpty():
+                self.apply_batch(new, batch_id)
+
+        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return self._launch(ticks, take_in, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return workbooks_only(stream)
 
