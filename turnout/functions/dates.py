@@ -43,3 +43,18 @@ def day_bit(day: Column | str) -> Column:
     weekly sessions are counted exactly from a ninth as many shuffled rows.
     """
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.unix_date(day).bitwiseAND(63))
+
+
+def _week_index(day: Column | str) -> Column:
+    # Day 0 is a Thursday, three days after its week's Monday.
+    return F.floor((F.unix_date(day) + 3) / 7).cast("int")
+
+
+def week_block(day: Column | str) -> Column:
+    """The number of the run of 64 weeks, each Monday to Sunday, that the day lies in."""
+    return F.shiftright(_week_index(day), 6)
+
+
+def week_bit(day: Column | str) -> Column:
+    """The day's week as one bit of its ``week_block``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), _week_index(day).bitwiseAND(63))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import history_audits, members
+from turnout.operators import history_audits, members, rivals
 from turnout.operators.reconcile import mapped_summary
 from turnout.plans import club_publishing
 from turnout.queries.inputs import Inputs, open_workspace, output_folder
@@ -82,6 +82,12 @@ def member_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     return members.member_retention(inputs["attendance"], inputs.run_date)
 
 
+def competing_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each weekly session's closest rival, and its head counts in weeks with and without it."""
+    inputs = Inputs(spark, sf_dir)
+    return rivals.competing_series(inputs["attendance"], inputs.lookups(), inputs.run_date)
+
+
 def approx_active_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct attending members per month, year and overall, per club and for all."""
     return members.approx_active_members(Inputs(spark, sf_dir)["attendance"])

@@ -102,10 +102,8 @@ def publish_view_dashboards(
 ) -> DataFrame:
     """Store the whole dashboard of every saved view, and profile what each one shows."""
     inputs = Inputs(spark, sf_dir)
-    tables = inputs[
-        "session_counts"
-    ], inputs.types(), inputs["report_titles"], inputs["saved_views"]
-    return dashboard.publish_views(*tables, output_folder(spark, output_dir))
+    tables = inputs["session_counts"], inputs.types(), inputs["report_titles"]
+    return dashboard.publish_views(*tables, inputs["saved_views"], output_folder(spark, output_dir))
 
 
 def view_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators import export_audits, reconcile, reshape
+from turnout.operators import export_audits, reconcile, reshape, retitling
 from turnout.queries.inputs import Inputs, open_workspace, output_folder
 from turnout.schemas import ATTENDANCE, STRING, extended
 from turnout.sources.stored import StoredTable
@@ -80,6 +80,13 @@ def collapsed_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_audits.collapsed_keys(Inputs(spark, sf_dir).members())
 
 
+def retitled_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sessions whose title changed between sheets, and the members that this counts twice."""
+    inputs = Inputs(spark, sf_dir)
+    tables = inputs["sheets"], inputs.sheet_rows(), inputs.mappings()
+    return retitling.retitled_sessions(*tables, inputs.run_date)
+
+
 def mark_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every spelling of an attendance mark across all clubs, and the number it is read as."""
     return export_audits.mark_audit(Inputs(spark, sf_dir).members())
