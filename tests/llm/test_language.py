@@ -1,4 +1,8 @@
+import tracemalloc
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +41,28 @@ def test_whole_texts_are_judged_in_any_script(spark, model):
     assert judged.where("lang_pred = lang and score between 0.5 and 1").count() == len(rows)
 
 
+def test_no_gram_is_lost_or_doubled_between_stretches(monkeypatch):
+    def totals():
+        seen = Counter()
+        for rows, buckets, counts in language.gram_counts(pa.array(ODD_TEXTS)):
+            seen.update(dict(zip(zip(rows, buckets), counts)))
+        return seen
+
+    at_once = totals()
+    for characters in (1, 2, 7):
+        monkeypatch.setattr(language, "_STRETCH_CHARACTERS", characters)
+        assert totals() == at_once
+
+
+def test_a_huge_text_is_counted_in_a_few_times_its_size():
+    texts = pa.array(["the children " * 2_000_000])
+    tracemalloc.start()
+    grams = sum(counts.sum() for _, _, counts in language.gram_counts(texts))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert grams > 2 * texts.nbytes and peak < 6 * texts.nbytes
+
+
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "the"), (1, "the"), (1, "the")]
     judged = language.identify_languages(
@@ -81,7 +107,6 @@ def test_the_job_is_accurate_without_seeing_held_out_labels(spark, folders, tmp_
     docs = queries.read_corpus(spark, folders["sample"])
     misleading = F.when(queries.held_out("doc_id"), "xx").otherwise(F.col("lang"))
     docs.withColumn("lang", misleading).write.parquet(f"{tmp_path}/documents.parquet")
-    judged = queries.language_predictions(
-        spark, str(tmp_path)
-    ).where("held_out").join(docs, "doc_id")
+    predictions = queries.language_predictions(spark, str(tmp_path))
+    judged = predictions.where("held_out").join(docs, "doc_id")
     assert judged.agg(F.avg(F.expr("int(lang_pred = lang)"))).first()[0] > 0.97

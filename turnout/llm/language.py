@@ -6,6 +6,7 @@ broadcast and multiplied with the sparse count matrix of each slice of texts.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.batches import Batches, add_columns, runs_of, slices
+from turnout.llm.batches import Batches, add_columns, offsets_of, runs_of, slices
 from turnout.llm.shingles import folding
 
 UNDETERMINED = "und"
@@ -24,6 +25,7 @@ MAX_LANGUAGES = 256
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 _LONGEST_GRAM = 3
+_STRETCH_CHARACTERS = 1 << 20
 _FOLD = folding(string.whitespace + string.punctuation + string.digits)
 
 
@@ -36,40 +38,49 @@ class LanguageModel:
     log_likelihoods: np.ndarray
 
 
-def gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of a slice's n-gram counts, as rows, buckets and counts.
-
-    Letters are lower-cased, and ASCII digits and punctuation count as spaces.
-    """
-    gap = " " * (_LONGEST_GRAM - 1)
-    raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-    folded = [gap + text.translate(_FOLD).decode(errors="replace").lower() for text in raw]
-    # A space becomes 0, so n-grams of nothing but spaces fall into bucket 0, which is left out.
-    points = np.frombuffer("".join([*folded, gap]).encode("utf-32-le"), np.uint32) ^ ord(" ")
-    rows = np.repeat(np.arange(len(raw), dtype=np.uint32) << _BUCKET_BITS, [*map(len, folded)])
-
+def _count_cells(text: str, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells and counts of the n-grams that start where ``rows`` names a row."""
+    # A space becomes 0, so n-grams of nothing but spaces fall into bucket 0.
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32) ^ ord(" ")
     cells = np.empty((_LONGEST_GRAM, len(rows)), np.uint32)
     hashes = np.zeros(len(rows), np.uint32)
     for step in range(_LONGEST_GRAM):
-        hashes = ((hashes ^ (hashes >> 15)) + points[step : step + len(rows)]) * np.uint32(
-            0x9E3779B1 + 0x01000192 * step
-        )
+        factor = np.uint32(0x9E3779B1 + 0x01000192 * step)
+        hashes = ((hashes ^ (hashes >> 15)) + points[step : step + len(rows)]) * factor
         cells[step] = rows | (hashes >> (32 - _BUCKET_BITS))
     cells = cells.ravel()
     cells.sort()
     offsets = runs_of(cells)
-    rows, buckets = np.divmod(cells[offsets[:-1]].astype(np.int64), _BUCKETS)
-    used = buckets > 0
-    return rows[used], buckets[used], np.diff(offsets)[used]
+    return cells[offsets[:-1]], np.diff(offsets)
+
+
+def gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sparse matrices (rows, buckets, counts) that add up to the n-gram counts of a slice.
+
+    Each covers a bounded stretch of characters, however long a text is. Letters are lower-cased,
+    ASCII digits and punctuation count as spaces, and n-grams of nothing but spaces are left out.
+    """
+    gap = " " * (_LONGEST_GRAM - 1)
+    raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    folded = [gap + text.translate(_FOLD).decode(errors="replace").lower() for text in raw]
+    joined, offsets = "".join([*folded, gap]), offsets_of([*map(len, folded)])
+    first_cells = np.arange(len(raw), dtype=np.uint32) << _BUCKET_BITS
+    for start in range(0, offsets[-1], _STRETCH_CHARACTERS):
+        stop = start + _STRETCH_CHARACTERS
+        owners = np.repeat(first_cells, np.diff(offsets.clip(start, stop)))
+        cells, counts = _count_cells(joined[start : stop + len(gap)], owners)
+        rows, buckets = np.divmod(cells.astype(np.int64), _BUCKETS)
+        used = buckets > 0
+        yield rows[used], buckets[used], counts[used]
 
 
 def _bucket_counts(labelled: DataFrame, languages: list[str]) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         totals = np.zeros(len(languages) * _BUCKETS, np.int64)
         for batch in slices(batches, "text"):
-            rows, buckets, counts = gram_counts(batch["text"])
             labels = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()
-            np.add.at(totals, labels[rows] * _BUCKETS + buckets, counts)
+            for rows, buckets, counts in gram_counts(batch["text"]):
+                np.add.at(totals, labels[rows] * _BUCKETS + buckets, counts)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "seen": totals[cells]})
 
@@ -111,10 +122,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep_text: bool =
     def predict(texts: pa.Array) -> list[pa.Array]:
         if not len(log_priors):
             return [pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))]
-        rows, buckets, counts = gram_counts(texts)
-        evidence = [np.bincount(rows, counts * row[buckets], len(texts)) for row in matrix.value]
+        evidence = np.zeros((len(log_priors), len(texts)))
+        for rows, buckets, counts in gram_counts(texts):
+            for total, row in zip(evidence, matrix.value):
+                total += np.bincount(rows, counts * row[buckets], len(texts))
         # Every character is counted once for each length of n-gram.
-        joint = np.stack(evidence, axis=1) / _LONGEST_GRAM + log_priors
+        joint = evidence.T / _LONGEST_GRAM + log_priors
         scores = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         lettered = np.array(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         best = np.where(lettered, joint.argmax(axis=1), len(log_priors))
