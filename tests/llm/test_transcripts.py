@@ -6,7 +6,8 @@ import pytest
 
 from tests.llm import support
 from tests.support.tables import assert_same_rows, frame, tuples
-from turnout.llm.transcripts import fit_speakers, parse_transcripts, viterbi
+from turnout.llm.paths import compose, viterbi
+from turnout.llm.transcripts import fit_speakers, parse_transcripts
 
 # All speakers and turns in this module are made up.
 MARKERS = ["{}: ", "### {}\n", "[{}] ", "<|{}|>\n", "**{}:** ", "12:30 <{}> "]
@@ -19,9 +20,8 @@ EXAMPLE = "text string, turns array<struct<line: int, role: string>>"
 def conversation(seed):
     """A transcript, the line and role of each turn, and the turns' roles and contents."""
     draw = random.Random(seed)
-    marker, cast = draw.choice(MARKERS), dict(
-        zip(("system", "user", "assistant"), draw.choice(CASTS))
-    )
+    marker = draw.choice(MARKERS)
+    cast = dict(zip(("system", "user", "assistant"), draw.choice(CASTS)))
     lines, starts, turns = [], [], []
     for role in ["system"] * draw.randrange(2) + ["user", "assistant"] * draw.randrange(2, 5):
         said = [
@@ -41,11 +41,11 @@ def model(spark):
     return fit_speakers(frame(spark, EXAMPLE, rows + odd))
 
 
-def parsed(spark, model, rows):
+def parsed(spark, model, rows, **options):
     parts = support.with_clashing_columns(
         frame(spark, "conv_id long, part long, text string", rows)
     )
-    return parse_transcripts(parts, model)
+    return parse_transcripts(parts, model, **options)
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -57,6 +57,16 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert tuple(viterbi(steps, 1, last)) == paths[np.argmax(scores)]
 
 
+def test_a_transfer_counts_along_the_path_that_viterbi_takes_through_ties():
+    draw = np.random.default_rng(2)
+    for transfers in draw.integers(0, 3, (20, 6, 2, 3, 3)).astype(float):
+        whole = compose(transfers, 3).reshape(2, 3, 3)
+        for before, last in product(range(3), repeat=2):
+            path = [before, *viterbi(transfers[:, 0], before, last)]
+            walked = transfers[range(6), :, path[:-1], path[1:]].sum(axis=0)
+            assert whole[:, before, last].tolist() == walked.tolist()
+
+
 def test_held_out_turns_are_recovered(spark, model):
     made = {seed: conversation(seed) for seed in range(1000, 1300)}
     found = parsed(spark, model, [(seed, 0, text) for seed, (text, _, _) in made.items()])
@@ -81,14 +91,24 @@ def test_unknown_speakers_get_their_roles_from_the_order(spark, model):
 
 def test_turns_and_roles_carry_over_the_parts_of_a_long_transcript(spark, model):
     turns = [(("user", "assistant")[n % 2], f"line {n}.\ngoes on.\nand on.") for n in range(3000)]
-    lines = "\n".join(
-        f"{'Zed' if role == 'user' else 'Yara'}: {said}" for role, said in turns
-    ).split("\n")
+    names = {"user": "Zed", "assistant": "Yara"}
+    lines = "\n".join(f"{names[role]}: {said}" for role, said in turns).split("\n")
     parts = [(1, at, "\n".join(lines[at : at + 125])) for at in range(0, len(lines), 125)]
     found = parsed(spark, model, [*parts[::-1], (2, 0, "\n".join(lines))]).drop("rendered")
     assert_same_rows(found, [(conv, n, *turn) for conv in (1, 2) for n, turn in enumerate(turns)])
 
 
+def test_several_levels_of_blocks_give_the_turns_of_a_single_block(spark, model):
+    lines = "\n".join(conversation(seed)[0] for seed in range(2000, 2020)).split("\n")
+    texts = ["\n".join(lines[at : at + 3]) for at in range(0, 180, 3)]
+    texts[8:12] = ["", "\n", " ", ""]
+    lengths = {1: 60, None: 17, 3: 5, 4: 4}
+    rows = [(conv, 7 * n - 9, texts[n]) for conv, length in lengths.items() for n in range(length)]
+    assert_same_rows(parsed(spark, model, rows, block_size=4), parsed(spark, model, rows))
+    with pytest.raises(ValueError, match="two parts"):
+        parsed(spark, model, rows, block_size=1)
+
+
 def test_transcripts_of_one_row_are_decoded_where_they_are_read(spark, model):
     rows = [(seed, 0, conversation(seed)[0]) for seed in range(20)]
     plan = support.plan_of(parsed(spark, model, rows))

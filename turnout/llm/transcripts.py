@@ -5,37 +5,38 @@ and for the lines that go on with it, and the states emit the features of ``tran
 line that only looks like a marker stays text, and a speaker with an unknown name gets the role that
 the course of the conversation suggests. Viterbi decoding finds the likeliest states.
 
-A transcript of one row is decoded where it is read. A long one may come in many parts. Each part is
-reduced to the best score between every two states, a second Viterbi pass over those matrices fixes
-the states at the seams, and the parts are then decoded apart, so no task holds all of their text.
+A transcript of one row is decoded where it is read. A long one may come in many parts. Then
+``paths`` fixes the states and turn numbers at the seams, and the parts are decoded apart.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import exclude, join_lookup, restrict_to
+from turnout.cluster.skew import exclude, join_lookup, number_rows, restrict_to
 from turnout.llm.batches import Batches, add_columns, slices
+from turnout.llm.paths import START, best_seams, compose, free_ends, viterbi
 from turnout.llm.transcript_lines import FEATURES, MISSING, Lines, read_lines
 
 ROLES = ("system", "user", "assistant")
 
-# State 0 is the start. Role r opens a turn in state 2r + 1 and goes on with it in state 2r + 2.
-_START = 0
 _PART = ["conv_id", "part", "text_hash"]
 _FRAGMENT = pa.struct({"opened": pa.int64(), "role": pa.string(), "content": pa.string()})
 
 
 @dataclass(frozen=True)
 class SpeakerModel:
-    """Log probabilities of the transitions, and of each feature's values in each state."""
+    """Log probabilities of the transitions, and of each feature's values in each state.
+
+    State 0 is the start. Role r opens a turn in state 2r + 1 and goes on with it in state 2r + 2.
+    """
 
     roles: tuple[str, ...]
     transitions: np.ndarray
@@ -47,15 +48,13 @@ class SpeakerModel:
         return (self.transitions + scores for scores in emitted)
 
     def transfer(self, text: str) -> np.ndarray:
-        """The best score of the text between any state before it and any state at its end."""
-        best = np.where(np.eye(len(self.transitions), dtype=bool), 0.0, -np.inf)
-        for step in self.steps(read_lines(text)):
-            best = (best[:, :, None] + step).max(axis=1)
-        return best
+        """The best score and its number of turns, from any state before the text to any last."""
+        opens = np.indices(self.transitions.shape)[1] % 2
+        return compose(((step, opens) for step in self.steps(read_lines(text))), len(opens))
 
-    def fragments(self, text: str, before: int | None, last: int | None) -> list[tuple]:
+    def fragments(self, text: str, before: int, last: int | None) -> list[tuple]:
         """The text's turns, numbered from 1. Number 0 goes on with a turn of the part before."""
-        lines, before = read_lines(text), before or _START
+        lines = read_lines(text)
         states = viterbi(self.steps(lines), before, last)
         cuts = [(0, before)]
         for number, marker_length, state in zip(lines.numbers, lines.marker_lengths, states):
@@ -66,27 +65,10 @@ class SpeakerModel:
         return [
             (opened, self.roles[(state - 1) // 2], "\n".join(lines.texts[start:stop]))
             for opened, ((start, state), (stop, _)) in spans
-            if state != _START and start < stop
+            if state != START and start < stop
         ]
 
 
-def viterbi(steps: Iterable[np.ndarray], before: int, last: int | None = None) -> list[int]:
-    """The best states after each step, from the state ``before`` to ``last`` or to any."""
-    scores, pointers = None, []
-    for step in steps:
-        if scores is None:
-            scores = np.where(np.arange(len(step)) == before, 0.0, -np.inf)
-        reached = scores[:, None] + step
-        pointers.append(reached.argmax(axis=0).astype(np.uint8).tobytes())
-        scores = reached.max(axis=0)
-    if not pointers:
-        return []
-    states = [int(scores.argmax()) if last is None else last]
-    for origins in reversed(pointers[1:]):
-        states.append(origins[states[-1]])
-    return states[::-1]
-
-
 def _count_events(examples: DataFrame, roles: tuple[str, ...]) -> DataFrame:
     """How often each state came with each value of a feature, or after each other state."""
     opening = {role: 2 * number + 1 for number, role in enumerate(roles)}
@@ -95,7 +77,7 @@ def _count_events(examples: DataFrame, roles: tuple[str, ...]) -> DataFrame:
         seen = Counter()
         for batch in slices(batches, "text"):
             for example in batch.to_pylist():
-                lines, state = read_lines(example["text"]), _START
+                lines, state = read_lines(example["text"]), START
                 opens = {turn["line"]: opening.get(turn["role"]) for turn in example["turns"]}
                 for number, features in zip(lines.numbers, lines.features.tolist()):
                     going_on = state + state % 2 if state else None
@@ -136,7 +118,7 @@ def fit_speakers(examples: DataFrame, roles: tuple[str, ...] = ROLES) -> Speaker
 
     # A turn may open after anything, but go on only after a line of its own.
     origin, target = np.indices((states, states))
-    possible = (target % 2 == 1) | (target > _START) & (target == origin + origin % 2)
+    possible = (target % 2 == 1) | (target > START) & (target == origin + origin % 2)
     moves = (counts.pop() + 1) * possible
     shares = moves / moves.sum(axis=1, keepdims=True)
     transitions = np.log(shares, out=np.full(shares.shape, -np.inf), where=possible)
@@ -144,63 +126,49 @@ def fit_speakers(examples: DataFrame, roles: tuple[str, ...] = ROLES) -> Speaker
     return SpeakerModel(roles, transitions, emissions)
 
 
-def _seams(parts: DataFrame, model: SpeakerModel) -> DataFrame:
-    """The state ``before`` each part and its ``last``, on the best path of its conversation."""
-    states = len(model.transitions)
+def _seams(parts: DataFrame, model: SpeakerModel, block_size: int) -> DataFrame:
+    """Each part's ``place`` in its conversation, and its seams on the conversation's best path."""
 
     def transfers(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([model.transfer(text).ravel() for text in texts.to_pylist()])]
-
-    def chain(conversation: pa.Table) -> pa.Table:
-        ordered = conversation.sort_by([("part", "ascending"), ("text_hash", "ascending")])
-        steps = ordered["transfer"].combine_chunks().flatten().to_numpy()
-        path = viterbi(steps.reshape(-1, states, states), _START)
-        ends = {"before": [_START, *path[:-1]], "last": path}
-        return pa.table({name: ordered[name] for name in _PART} | ends)
+        return [pa.array([*map(model.transfer, texts.to_pylist())])]
 
+    order = [F.asc_nulls_last("part"), "text_hash"]
+    places = number_rows(parts.select(*_PART), ["conv_id"], order, "place", start=0)
     reduced = add_columns(parts, "text", transfers, "transfer array<double>")
-    schema = parts.select(*_PART).schema.add("before", "long").add("last", "long")
-    return reduced.groupBy("conv_id").applyInArrow(chain, schema)
+    placed = materialise(join_lookup(reduced, places, _PART))
+    return best_seams(placed, len(model.transitions), block_size)
 
 
 def _decode(parts: DataFrame, model: SpeakerModel) -> DataFrame:
+    """The pieces of turns in parts whose seams are known."""
+    kept = parts.select("conv_id", "place", "earlier").schema.toNullable()
+    names = kept.names
+
     def decode(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
             inputs = (batch[name].to_pylist() for name in ("text", "before", "last"))
-            fragments = [*map(model.fragments, *inputs)]
-            opened = pa.array([found[-1][0] if found else 0 for found in fragments])
-            columns = [
-                *batch.select(_PART).columns, opened, pa.array(fragments, pa.list_(_FRAGMENT))
-            ]
-            yield pa.record_batch(columns, [*_PART, "n_opened", "fragments"])
+            fragments = pa.array([*map(model.fragments, *inputs)], pa.list_(_FRAGMENT))
+            yield batch.select(names).append_column("fragments", fragments)
 
-    added = "n_opened long, fragments array<struct<opened: long, role: string, content: string>>"
-    return parts.mapInArrow(decode, f"{parts.select(*_PART).schema.toDDL()}, {added}")
+    added = "fragments array<struct<opened: long, role: string, content: string>>"
+    decoded = parts.mapInArrow(decode, f"{kept.toDDL()}, {added}")
+    pieces = decoded.select(*names, F.inline("fragments"))
+    return pieces.selectExpr("conv_id", "earlier + opened - 1 as turn", "role", "content", "place")
 
 
 def _whole_turns(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
     """The turns of transcripts that are one row each, without a shuffle."""
-    free_ends = {"before": F.lit(_START), "last": F.lit(None).cast("long")}
-    decoded = _decode(transcripts.withColumns(free_ends), model)
-    fragments = decoded.select("conv_id", F.inline("fragments"))
-    return fragments.selectExpr("conv_id", "opened - 1 as turn", "role", "content")
+    return _decode(transcripts.withColumns({"place": F.lit(0), **free_ends()}), model).drop("place")
 
 
-def _spliced_turns(parts: DataFrame, model: SpeakerModel) -> DataFrame:
+def _spliced_turns(parts: DataFrame, model: SpeakerModel, block_size: int) -> DataFrame:
     """The turns of transcripts that come in several rows."""
     parts = materialise(parts.distinct())
-    bounded = join_lookup(parts, materialise(_seams(parts, model)), _PART)
-    decoded = materialise(_decode(bounded, model))
-
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"), "text_hash")
-    earlier = F.sum("n_opened").over(in_order) - F.col("n_opened")
-    placed = join_lookup(decoded, decoded.select(*_PART, earlier.alias("earlier")), _PART)
-    fragments = placed.select(*_PART, "earlier", F.inline("fragments"))
-
-    piece = F.struct(F.isnull("part"), "part", "text_hash", "content")
-    joined = F.array_join(F.array_sort(F.collect_list(piece))["content"], "\n")
-    turns = fragments.groupBy("conv_id", F.expr("earlier + opened - 1 as turn"), "role")
-    return turns.agg(joined.alias("content"))
+    seams = materialise(_seams(parts, model, block_size))
+    pieces = _decode(join_lookup(parts, seams, _PART), model)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "content")))
+    turns = pieces.groupBy("conv_id", "turn", "role")
+    return turns.agg(F.array_join(in_order["content"], "\n").alias("content"))
 
 
 def render_turn(role: Column, content: Column) -> Column:
@@ -209,22 +177,28 @@ def render_turn(role: Column, content: Column) -> Column:
     return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), harmless, F.lit("<|im_end|>\n"))
 
 
-def parse_transcripts(transcripts: DataFrame, model: SpeakerModel) -> DataFrame:
+def parse_transcripts(
+    transcripts: DataFrame, model: SpeakerModel, block_size: int = 1024
+) -> DataFrame:
     """One row per turn: ``conv_id``, ``turn`` from 0, ``role``, ``content`` and ``rendered``.
 
     A transcript is the rows of one ``conv_id`` in the order of ``part``, each with whole lines of
     ``text``. A turn may go on over several parts. Its content lacks the speaker marker and the
-    line breaks at both ends.
+    line breaks at both ends. No step gathers more than ``block_size`` parts of a transcript,
+    unless they make up a single turn.
 
     Null and blank texts have no turns, and a text without markers still has at least one. A
     repeated row counts once. Null parts come last, equal ones in a fixed order, and the rows
     without a ``conv_id`` form one conversation. Other columns are ignored.
     """
+    if block_size < 2:
+        raise ValueError("A block needs at least two parts")
     divided = materialise(transcripts.groupBy("conv_id").count().where("count > 1"))
     parts = transcripts.select("conv_id", "part", F.xxhash64("text").alias("text_hash"), "text")
     parts = parts.where("text is not null")
     turns = _whole_turns(exclude(parts, divided, ["conv_id"]), model)
     if not divided.isEmpty():
-        turns = turns.unionByName(_spliced_turns(restrict_to(parts, divided, ["conv_id"]), model))
+        spliced = _spliced_turns(restrict_to(parts, divided, ["conv_id"]), model, block_size)
+        turns = turns.unionByName(spliced)
     turns = turns.withColumn("content", F.btrim("content", F.lit("\r\n")))
     return turns.withColumn("rendered", render_turn(F.col("role"), F.col("content")))
