@@ -85,6 +85,15 @@ def test_the_filter_returns_rows_unchanged(spark, model):
     assert_same_rows(language.keep_identified(docs, model), docs.where("doc_id = 1"))
 
 
+def test_the_filter_rejects_scripts_that_were_not_learned(spark):
+    english = language.fit_languages(labelled(spark, EXAMPLES[:2]))
+    # Made-up Greek, Arabic and Hindi sentences.
+    foreign = ["τα παιδιά παίζουν στον κήπο", "الأطفال يلعبون في الحديقة", "बच्चे बगीचे में हैं"]
+    known = ["they are in the garden", "the children are playing in the κήπο", "the"]
+    kept = language.keep_identified(documents(spark, enumerate(foreign + known)), english)
+    assert_same_rows(kept.select("text"), [(text,) for text in known])
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = language.fit_languages(labelled(spark, [("same", "b"), ("same", "a")]))
     judged = language.identify_languages(documents(spark, [(1, "same")]), twins, keep_text=False)

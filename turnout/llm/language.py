@@ -37,6 +37,19 @@ class LanguageModel:
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
 
+    def with_unknown(self, share: float = 0.01) -> "LanguageModel":
+        """Add ``und`` as a class with this prior, for texts in none of the learned languages.
+
+        Hashing scatters n-grams that were never seen, so this class finds all buckets equally
+        likely. It wins for another script, but hardly for a relative of a learned language.
+        """
+        evenly = np.full((1, _BUCKETS), -np.log(_BUCKETS), np.float32)
+        return LanguageModel(
+            [*self.languages, UNDETERMINED],
+            np.append(self.log_priors + np.log1p(-share), np.log(share)),
+            np.vstack([self.log_likelihoods, evenly]),
+        )
+
 
 def _count_cells(text: str, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells and counts of the n-grams that start where ``rows`` names a row."""
@@ -139,13 +152,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep_text: bool =
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose language is recognised with at least this probability.
 
-    A model that has learned nothing rejects only the texts without a letter.
+    Texts that are null, have no letter or are mostly in a script that the model has not learned
+    are rejected. A model that has learned nothing rejects only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct("*").withField("text", F.lit(""))
-    judged = identify_languages(docs.select(others.alias("doc"), "text"), model)
+    judged = identify_languages(docs.select(others.alias("doc"), "text"), model.with_unknown())
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return accepted.select(
-        F.col("doc").withField("text", F.col("text")).alias("doc")
-    ).select("doc.*")
+    whole = F.col("doc").withField("text", F.col("text"))
+    return accepted.select(whole.alias("doc")).select("doc.*")
