@@ -81,8 +81,7 @@ def test_the_job_flags_what_comparing_all_pairs_finds(spark, folders):
     docs = support.sample_rows(folders["sample"], "documents", "doc_id", "text")
     items = support.sample_rows(folders["sample"], "benchmark", "item_id", "text")
     leaked = {doc_id for doc_id, _, _ in all_pairs_matches(docs, items)}
-    flags = queries.benchmark_contamination(
-        spark, folders["sample"]
-    ).select("doc_id", "contaminated")
+    judged = queries.benchmark_contamination(spark, folders["sample"])
+    flags = judged.select("doc_id", "contaminated")
     assert leaked
     assert_same_rows(flags, [(doc_id, doc_id in leaked) for doc_id, _ in docs])

@@ -36,10 +36,9 @@ class ChunkEncoder:
         if spec["normalizer"] or not spec["pre_tokenizer"].get("use_regex"):
             raise ValueError(f"{path} must split unnormalised text by the byte-level pattern")
         self.specials = [token["content"] for token in spec["added_tokens"]]
+        longest_special = max((len(special.encode()) for special in self.specials), default=0)
         # So far from a cut, no character or special token that the cut has broken can reach.
-        self.margin = 2 * _CHARACTER_BYTES + max(
-            (len(s.encode()) for s in self.specials), default=0
-        )
+        self.margin = 2 * _CHARACTER_BYTES + longest_special
 
     def measure(self, batches: Batches) -> Batches:
         """Replace each chunk by its boundaries ``head`` and ``tail`` and the tokens in between.

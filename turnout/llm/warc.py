@@ -217,8 +217,7 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     places = index.selectExpr(
         "bundle", "frame", "offset", "length", f"frame div {_FRAMES_PER_READ} as stretch"
     )
-    ordered = spread(
-        places, ["bundle", "stretch"]
-    ).sortWithinPartitions("bundle", "frame", "offset")
+    dealt = spread(places, ["bundle", "stretch"])
+    ordered = dealt.sortWithinPartitions("bundle", "frame", "offset")
     read = partial(_read_frames, uri=_bundle_folder(spark, folder))
     return ordered.mapInArrow(read, from_arrow_schema(_RECORD))
