@@ -101,6 +101,14 @@ def test_a_run_reads_and_writes_only_what_its_running_clubs_need(spark, inbox, o
     assert head_counts(workspace)[1000, "Pool", FEB_1] == 1
 
 
+def test_a_refresh_that_leaves_no_rows_withdraws_what_was_published(spark, inbox, out):
+    workspace = Workspace(spark, str(out))
+    upload(inbox, 1, "jan", JANUARY)
+    ingest(workspace, str(inbox), TODAY)
+    ingest(workspace, str(inbox), JAN_4, full_refresh=True)
+    assert workspace.read_detail().isEmpty() and not head_counts(workspace)
+
+
 def test_clubs_carry_on_from_their_own_published_files(spark, inbox, out):
     header = "name|session_name|session_date|session_day_of_week|attended\n"
     published = 'Ana|Pool|2025-01-04|Saturday|0\n"Gone ""G""|\nOne"|Pool|2025-01-04|Saturday|1\n'

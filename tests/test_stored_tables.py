@@ -1,5 +1,6 @@
 """Stored tables under failed, repeated and many updates."""
 
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -68,3 +69,17 @@ def test_a_batch_opens_and_compacts_only_its_own_group_of_clubs(spark, rows, tmp
     batch = rows((1, "a", 10))
     table.accumulate(batch, [F.sum("total").alias("total")], batch.select("club_id"), 1)
     assert_same_rows(table.read(scope=batch.select("club_id")), [(1, "a", 11)])
+
+
+def test_a_wide_session_gathers_small_groups_and_splits_a_large_one(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"})
+    scattered = spark.range(0, 60_000, 1, 20).selectExpr(
+        "if(id % 500 = 0, 1000, 1) as club_id", "md5(string(id)) as name", "id as total"
+    )
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table.overwrite(scattered)
+    files = Counter(path.split("/")[-2] for path in table.read().inputFiles())
+    large, small = (files[group] for group in sorted(files))
+    assert large > 1 and small == 1
+    assert_same_rows(table.read(), scattered)

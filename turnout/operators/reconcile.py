@@ -81,9 +81,9 @@ def merge_history(
     )
     is_stored = F.count("stored_rank") > 0
     winners = [
-        F.when(
-            is_stored, F.min_by(name, "stored_rank")
-        ).otherwise(F.min_by(name, "rank")).alias(name)
+        F.when(is_stored, F.min_by(name, "stored_rank"))
+        .otherwise(F.min_by(name, "rank"))
+        .alias(name)
         for name in kept
     ]
     origin = F.when(is_stored, "stored").otherwise("new").alias("origin")

@@ -47,13 +47,16 @@ class TextFormat:
         """Overwrite the folder with part files that, taken by name, are in row order."""
         self._writer(sort_evenly(rows.select(self.schema.names), self.order)).csv(folder)
 
-    def replace_groups(self, rows: DataFrame, folder: str, emptied: Collection[str] = ()) -> None:
-        """Overwrite the subfolders of the rows' groups of clubs, and of those left empty."""
+    def replace_groups(self, rows: DataFrame, folder: str) -> None:
+        """Overwrite the subfolders of the rows' groups of clubs."""
         grouped = rows.select(*self.schema.names, club_group().alias(CLUB_GROUP))
         writer = self._writer(sort_evenly(grouped, [CLUB_GROUP, *self.order]))
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(CLUB_GROUP).csv(folder)
-        for group in emptied:
-            self.write(rows.limit(0), f"{folder}/{CLUB_GROUP}={group}")
+
+    def empty_groups(self, spark: SparkSession, folder: str, groups: Collection[str]) -> None:
+        """Publish just a header for groups of clubs that have no rows any more."""
+        for group in groups:
+            self.write(empty_table(spark, self.schema), f"{folder}/{CLUB_GROUP}={group}")
 
     def _writer(self, ordered: DataFrame) -> DataFrameWriter:
         return ordered.write.mode("overwrite").options(

@@ -20,6 +20,8 @@ from turnout.schemas import BOOLEAN, DATE, LONG, extended
 from turnout.sources.tables import CLUB_GROUP, club_group, empty_table, groups_of
 
 _BEFORE_FIRST = -1
+# Up to this many tasks may each write a file for a group; a shuffle would cost more than it saves.
+_FEW_WRITERS = 16
 
 # For each group of clubs, the numbered folders that hold its rows.
 Listing = dict[str, list[str]]
@@ -44,19 +46,20 @@ class StoredTable:
         """The current rows, or those of some groups of clubs."""
         return self._scan(self._listing()[1], groups)
 
-    def of_clubs(self, clubs: DataFrame) -> DataFrame:
-        """The current rows of these clubs. The files of other groups are not opened."""
-        return restrict_to(self.read(groups_of(clubs)), clubs, ["club_id"])
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content. The rows may be derived from the table itself."""
         version = self._listing()[0] + 1
         self._commit(version, self._write(rows, version, "snapshot"))
 
-    def replace_clubs(self, clubs: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` all that the table holds for ``clubs``, and keep the other clubs' rows."""
+    def replace_clubs(
+        self, clubs: DataFrame, rows: DataFrame, groups: Collection[str] | None = None
+    ) -> None:
+        """Make ``rows`` all that the table holds for ``clubs``, and keep the other clubs' rows.
+
+        Passing the clubs' ``groups``, where they are known already, saves a job.
+        """
         last, listing = self._listing()
-        touched = None if listing is None else groups_of(clubs)
+        touched = None if listing is None else groups or groups_of(clubs)
         neighbours = exclude(self._scan(listing, touched), clubs, ["club_id"])
         content = neighbours.unionByName(rows.select(self.schema.names))
         kept = {group: at for group, at in (listing or {}).items() if group not in touched}
@@ -77,8 +80,14 @@ class StoredTable:
         return self.spark.read.schema(self._file_schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> Listing:
+        """Write a numbered folder, with few files per group however wide the session is.
+
+        Rebalancing gathers a small group in one task, and splits a large one by its size.
+        """
         name = f"{version:010d}-{kind}"
         grouped = rows.to(self._file_schema).withColumn(CLUB_GROUP, club_group())
+        if int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _FEW_WRITERS:
+            grouped = grouped.hint("rebalance", CLUB_GROUP)
         grouped.write.mode("overwrite").partitionBy(CLUB_GROUP).parquet(f"{self.path}/{name}")
         found = filesystem.list_names(self.spark, f"{self.path}/{name}")
         return {entry.partition("=")[2]: [name] for entry in found if entry.startswith(CLUB_GROUP)}
