@@ -14,7 +14,7 @@ from turnout.llm.vocabulary import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in a language of the corpus.
+    """Drop texts that are null, have no letter, are in a foreign script or fit no language clearly.
 
     The model learns from all rows that have a ``lang``, and judges the others like them.
     """
