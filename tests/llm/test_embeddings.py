@@ -58,6 +58,20 @@ def test_pairs_closer_to_the_threshold_than_a_byte_can_tell(spark, spike):
     assert_same_rows(near_duplicate_vectors(frame(spark, SCHEMA, rows)), expected)
 
 
+@pytest.mark.parametrize("cones", [1, 6])
+def test_lone_pairs_are_found_in_regions_too_dense_for_a_window(spark, cones):
+    draw = np.random.default_rng(8)
+    dense = 14 * np.eye(64)[np.arange(3000) % cones] + draw.standard_normal((3000, 64))
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    along, across = dense[:300], dense[300:600]
+    across = across - (across * along).sum(axis=1, keepdims=True) * along
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    partners = 0.931 * along + math.sqrt(1 - 0.931**2) * across
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate([*along, *dense[600:], *partners])]
+    found = near_duplicate_vectors(frame(spark, SCHEMA, rows), window=4)
+    assert_same_rows(found, all_pairs_classes(rows))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable)]

@@ -7,10 +7,12 @@ vectors share long prefixes and so tend to lie within a short window of each oth
 The passes move a vector as a code of one byte per axis. Rounding turns it by a bounded angle, so
 the codes prove or rule out nearly every link; the rest is decided on the vectors themselves.
 
-A crowd overflows the windows, so two exact steps follow. A vector that came near a crowd without
-a link is compared with all its members. Then the links are counted inside each component: vectors
-within half the threshold angle of its centre are all linked with each other and need no
-comparison, and the others are compared in tiles. No step lists the pairs of a crowd.
+A crowd or a dense region overflows the windows, so three exact steps follow. A vector that came near
+a crowd without a link is compared with all its members. A run of one prefix that is longer than a
+window is compared whole, so a pair that shares a prefix meets however the vectors are spread. Then
+the links are counted inside each component: vectors within half the threshold angle of its centre
+are all linked with each other and need no comparison, and the others are compared in tiles. No step
+lists the pairs of a crowd.
 """
 
 import math
@@ -55,13 +57,17 @@ _SINGLE_PRECISION_ROUNDING = 1e-3
 _PAIRS = "a long, b long, linked boolean, doubt long"
 
 
+def _prefix_bits(vectors: int, window: int) -> int:
+    """The length of the prefix that only half a window of evenly spread vectors share."""
+    return 1 + math.ceil(math.log2(max(vectors / window, 1)))
+
+
 def passes_needed(vectors: int, window: int, threshold: float, miss: float) -> int:
     """The passes after which a pair at the threshold has been overlooked with chance ``miss``.
 
-    A pair meets if it shares the prefix that only half a window of evenly spread vectors share.
+    A pair meets if it shares a prefix: in a window, or else in the tiles of its over-full run.
     """
-    bits = 1 + math.ceil(math.log2(max(vectors / window, 1)))
-    meets = (1 - math.acos(threshold) / math.pi) ** bits
+    meets = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(vectors, window)
     return math.ceil(math.log(miss) / math.log1p(-min(meets, 1 - miss)))
 
 
@@ -149,13 +155,18 @@ def _compare_windows(batches: Batches, threshold: float) -> Batches:
             yield from filter(len, _compare_codes(ids[start:stop], codes, threshold))
 
 
-def _window_pairs(points: DataFrame, threshold: float, window: int, passes: int) -> DataFrame:
-    """The pairs that ``_compare_codes`` finds in the windows of all passes."""
+def _ranks(points: DataFrame, passes: int) -> DataFrame:
+    """The sort ``key`` and ``rank`` of each ``id`` in each ``pass``."""
     sized = points.select("id", "label", F.size("vector").alias("length"), "vector")
     keys = add_columns(sized, "vector", partial(_sort_keys, passes=passes), "keys array<long>")
     keys = keys.select("id", "label", "length", F.posexplode("keys").alias("pass", "key"))
-    ranks = number_rows(keys, ["pass"], ["label", "length", "key", "id"], "rank", start=0)
+    return number_rows(keys, ["pass"], ["label", "length", "key", "id"], "rank", start=0)
 
+
+def _window_pairs(
+    points: DataFrame, ranks: DataFrame, threshold: float, window: int, passes: int
+) -> DataFrame:
+    """The pairs that ``_compare_codes`` finds in the windows of all passes."""
     # The last window of a block is repeated at the start of the next.
     size = _WINDOWS_PER_BLOCK * window
     numbers = F.expr(f"explode(sequence(rank div {size}, (rank + {window}) div {size}))")
@@ -202,6 +213,44 @@ def _components(points: DataFrame, pairs: DataFrame, threshold: float, window: i
     return connected_components(found.union(groups)).toDF("id", "group")
 
 
+def _cheaper_grouping(in_runs: DataFrame) -> DataFrame:
+    """The ``group``, ``id`` and ``core`` of the members of runs that span several known parts.
+
+    A narrow cone fills much the same run in every pass. So a label's runs are pooled and compared
+    once where that copies fewer vectors into tiles. The largest ``part`` of a group is its core.
+    """
+    space, choice = ["label", "length"], ["label", "length", "pooled"]
+    pools = in_runs.groupBy(*space).agg((-1 - F.min("group")).alias("group"))
+    in_pools = join_lookup(in_runs.drop("group").distinct(), pools, space)
+    members = in_runs.unionByName(in_pools)
+    parts = members.groupBy(*space, "group", "part").count()
+    sizes = parts.groupBy(*space, "group").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "part")).alias("largest")
+    )
+    copies = F.col("size") * F.ceil((F.col("size") - F.col("largest.count")) / _TILE_VECTORS)
+    sizes = materialise(sizes.withColumns({"pooled": F.col("group") < 0, "copies": copies}))
+    costs = sizes.groupBy(*choice).agg(F.sum("copies").alias("copies"))
+    chosen = restrict_to(sizes.where("copies > 0"), first_per_key(costs, space, ["copies"]), choice)
+    members = join_lookup(members, chosen.select("group", "largest"), ["group"], "inner")
+    return members.selectExpr("group", "id", "part = largest.part as core")
+
+
+def _join_within_runs(
+    points: DataFrame, prefixes: DataFrame, groups: DataFrame, threshold: float, window: int
+) -> DataFrame:
+    """The ``groups`` extended by all links inside the runs of one prefix that overflow a window."""
+    run = ["pass", "label", "length", "prefix"]
+    overfull = prefixes.groupBy(*run).count().where(F.col("count") > window)
+    overfull = materialise(overfull.select(*run, F.monotonically_increasing_id().alias("group")))
+    if overfull.isEmpty():
+        return groups
+    in_runs = join_lookup(prefixes, overfull, run, "inner")
+    in_runs = join_lookup(in_runs, groups.toDF("id", "part"), ["id"])
+    in_runs = in_runs.selectExpr("label", "length", "group", "id", "coalesce(part, id) as part")
+    found = _exact_links(_cheaper_grouping(materialise(in_runs)), points, threshold)
+    return connected_components(found.union(groups)).toDF("id", "group")
+
+
 def _dot(a: Column | str, b: Column | str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
 
@@ -256,7 +305,8 @@ def near_duplicate_vectors(
     Two values of ``embedding`` are linked if they have one ``label``, one length and a cosine of at
     least ``threshold``. The smallest id that links reach names the component and is kept. No link
     is false. Unless given, the number of passes grows with the largest label so that the chance of
-    a ``miss`` stays the same; vectors that crowd into a narrow cone need more.
+    a ``miss`` stays the same, however the vectors are spread. Unlinked vectors that crowd into a
+    narrow cone cost up to quadratic time, in bounded tiles.
 
     A vector that is null or zero, has a null or non-finite part, or lacks a label or an id, links
     with nothing and is kept. Rows that share an id are one vector, the usable one that sorts first.
@@ -270,12 +320,17 @@ def near_duplicate_vectors(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")
     )
     points = materialise(points)
+    largest = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     if passes is None:
-        largest = points.groupBy("label").count().agg(F.max("count")).first()[0]
-        passes = passes_needed(largest or 0, window, threshold, miss)
-
-    pairs = _window_pairs(points, threshold, window, passes)
-    points = join_lookup(points, _components(points, pairs, threshold, window), ["id"])
+        passes = passes_needed(largest, window, threshold, miss)
+
+    ranks = _ranks(points, passes)
+    pairs = _window_pairs(points, ranks, threshold, window, passes)
+    groups = _components(points, pairs, threshold, window)
+    prefix = F.shiftright("key", _HASH_BITS - _prefix_bits(largest, window))
+    prefixes = ranks.withColumn("prefix", prefix)
+    groups = _join_within_runs(points, prefixes, groups, threshold, window)
+    points = join_lookup(points, groups, ["id"])
     links = _count_links(points.where("group is not null").drop("label"), threshold)
     found = join_lookup(usable, join_lookup(points, links, ["id"]), ["label", "vector"])
     return join_lookup(rows.select("vec_id"), found, ["vec_id"]).selectExpr(
