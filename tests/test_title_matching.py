@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.support.tables import assert_same_rows, frame, tuples
+from turnout.learning.name_matches import candidate_pairs
 from turnout.operators.components import connected_components
 from turnout.operators.lookup_audits import resolve_chains
 from turnout.operators.spelling import nearest_spelling, similar_spellings
@@ -131,6 +132,23 @@ def test_an_abbreviation_has_the_same_candidates_in_a_club_of_any_size(titles):
     assert_same_rows(similar_spellings(asked, offered, ["club_id"]), expected)
 
 
+SPRINTS = ["Sprint Pedals", "Sprint Pedals Junior", "Sprint Pedals Senior", "Rowing", "Late Swim"]
+
+
+def test_a_stray_rare_trigram_does_not_hide_a_title_that_is_held_whole(titles):
+    asked = titles(["Sprint Pedals - bring water, a pump and two spare tubes"])
+    found = similar_spellings(asked, titles(SPRINTS), ["club_id"])
+    assert "Sprint Pedals" in {row[2] for row in tuples(found)}
+
+
+def test_every_canonical_title_of_the_club_is_scored_once(titles):
+    asked = ["Sprint Pedals - bring water", "Sprnt Pedls - bring water", ""]
+    asked += [f"Group {number}" for number in range(130)]
+    offered = SPRINTS + [f"Squad {number}" for number in range(260)]
+    pairs = candidate_pairs(titles(asked * 2), titles(offered).union(titles(["Quiz"], club=2)))
+    assert_same_rows(pairs.drop("signals"), [(1, a, b) for a in asked for b in offered])
+
+
 def test_two_large_crowds_of_near_copies_are_not_paired_off(spark):
     numbers = spark.range(100_000, 200_000)
     offered = numbers.selectExpr("concat('Open Water Endurance Swim ', id) as session_name")

@@ -1,20 +1,23 @@
 """Learning from approved mappings which canonical title a raw title stands for.
 
-The spelling index proposes candidates from the title's own club, and a model scores each pair on
-several kinds of likeness. It sees no words, only likeness, so it carries over to unseen clubs.
+A model scores the title against every canonical title of its club, on several kinds of likeness.
+It sees no words, only likeness, so it carries over to unseen clubs.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import exclude, first_per_key, join_lookup, restrict_to
-from turnout.functions.text import share, trigram_set, words
+from turnout.cluster.skew import exclude, first_per_key, join_lookup, restrict_to, spread
+from turnout.functions.text import jaccard, share, trigram_set, words
 from turnout.learning import logistic
 from turnout.operators.lookups import Lookups
-from turnout.operators.spelling import initials, similar_spellings
+from turnout.operators.spelling import initials
 from turnout.schemas import TITLE_KEY
 
+_BLOCK_TITLES = 128
+_TILE = ["club_id", "raw_block", "canonical_block"]
+
 
 def approved_matches(lookups: Lookups) -> DataFrame:
     """The mappings from a ``session_name`` that is not canonical to a ``true_name`` that is."""
@@ -32,6 +35,7 @@ def _parts(title: str) -> Column:
     letters = F.array_join(title_words, "")
     return F.struct(
         F.array_distinct(title_words).alias("words"),
+        trigram_set(F.col(title)).alias("spelling"),
         letters.alias("letters"),
         trigram_set(letters).alias("trigrams"),
         initials(title_words).alias("initials"),
@@ -48,7 +52,7 @@ def _signals() -> list[Column]:
         return (F.length(word) > 1) & canonical["initials"].endswith(word)
 
     return [
-        F.col("similarity"),
+        jaccard(raw["spelling"], canonical["spelling"]),
         coverage("trigrams", of=raw),
         coverage("trigrams", of=canonical),
         coverage("words", of=raw),
@@ -60,17 +64,31 @@ def _signals() -> list[Column]:
     ]
 
 
+def _deal(titles: DataFrame, blocks: DataFrame, side: str, other: str) -> DataFrame:
+    """Put each title in one block of its side, with a copy for every block of the other side."""
+    places = {
+        f"{side}_block": F.pmod(F.xxhash64("session_name"), F.col(f"{side}_blocks")),
+        f"{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)),
+    }
+    described = titles.withColumn(side, _parts("session_name"))
+    placed = join_lookup(described, blocks, ["club_id"], "inner").withColumns(places)
+    return spread(placed.select(*_TILE, "session_name", side), _TILE)
+
+
 def candidate_pairs(titles: DataFrame, types: DataFrame) -> DataFrame:
-    """Each title with the canonical titles of its club that resemble it, and their ``signals``.
+    """Each title with every canonical title of its club, and their ``signals``.
 
-    A title that resembles none is paired with the club's first, so that it still gets an answer.
+    No single kind of likeness bounds the learned score, so no pair is left out. The pairs of a
+    large club are made in tiles of bounded size, by many tasks.
     """
-    pairs = materialise(similar_spellings(titles, types, ["club_id"]))
-    firsts = types.groupBy("club_id").agg(F.min("session_name").alias("candidate"))
-    unmatched = exclude(titles.select(*TITLE_KEY), pairs, TITLE_KEY)
-    fallbacks = join_lookup(unmatched, firsts, ["club_id"], "inner")
-    pairs = pairs.unionByName(fallbacks.withColumn("similarity", F.lit(0.0)))
-    compared = pairs.withColumns({"raw": _parts("session_name"), "canonical": _parts("candidate")})
+    raw, canonical = (materialise(rows.select(*TITLE_KEY).distinct()) for rows in (titles, types))
+    needed = F.ceil(F.count("*") / _BLOCK_TITLES)
+    raw_blocks = raw.groupBy("club_id").agg(needed.alias("raw_blocks"))
+    canonical_blocks = canonical.groupBy("club_id").agg(needed.alias("canonical_blocks"))
+    blocks = raw_blocks.join(canonical_blocks, "club_id")
+    offered = _deal(canonical, blocks, "canonical", "raw")
+    offered = offered.withColumnRenamed("session_name", "candidate")
+    compared = _deal(raw, blocks, "raw", "canonical").join(offered.hint("merge"), _TILE)
     signals = F.array(*[signal.cast("double") for signal in _signals()])
     return materialise(compared.select(*TITLE_KEY, "candidate", signals.alias("signals")))
 

@@ -83,7 +83,9 @@ class _Search:
         )
         filled = join_lookup(places, buckets, key, "inner")
         block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / _BLOCK_TITLES)).alias("block")
-        self._index = materialise(filled.where("offered").select("bucket", block, "id").distinct())
+        members = filled.where("offered").select("bucket", block, "id", "kind", "size", "key")
+        self._index = materialise(members.select("bucket", "block", "id").distinct())
+        self._words = members.where(F.col("kind") == _WORD)
 
         rarest_first = F.sort_array(F.collect_list(F.struct("size", "bucket", "kind", "key")))
         known = filled.where("not offered").groupBy("id").agg(rarest_first.alias("known"))
@@ -94,14 +96,21 @@ class _Search:
 
         rarest = F.col("known")[0]["size"]
         telling = F.filter("known", lambda at: (at["size"] <= 2 * rarest) | (at["kind"] == _NAME))
-        first = materialise(self._compare(self._profiles, telling))
+        first = materialise(self._compare(self._profiles, telling, self._index))
         best = first.groupBy("profile").agg(F.max("similarity").alias("best"))
         needed = F.greatest(F.col("best") + TOLERANCE, F.lit(threshold)) * F.col("length")
         dispensable = F.size(_trigrams_in("known")) - F.ceil(needed - 1e-9).cast("int")
         decisive = F.slice(_trigrams_in("known"), 1, F.greatest(dispensable + 1, F.lit(0)))
-        self.pairs = first.union(self._compare(self._profiles.join(best, "profile"), decisive))
+        second = self._compare(self._profiles.join(best, "profile"), decisive, self._index)
+        self.pairs = first.union(second)
 
-    def _compare(self, profiles: DataFrame, chosen: Column) -> DataFrame:
+    def contained(self) -> DataFrame:
+        """Pairs with the candidates whose own rarest word the title has."""
+        rarest = first_per_key(self._words, ["id"], ["size", "key"]).select("bucket", "block", "id")
+        own_words = F.filter("known", lambda at: at["kind"] == _WORD)
+        return self._compare(self._profiles, own_words, rarest)
+
+    def _compare(self, profiles: DataFrame, chosen: Column, index: DataFrame) -> DataFrame:
         """Compare with every member of the chosen buckets.
 
         Of the candidates that share the same features with a title and have as many of their own,
@@ -112,7 +121,7 @@ class _Search:
         wanted = spread(
             wanted.distinct().withColumn("block", F.explode(blocks)), ["bucket", "block"]
         )
-        met = wanted.join(self._index.hint("merge"), ["bucket", "block"]).select("profile", "id")
+        met = wanted.join(index.hint("merge"), ["bucket", "block"]).select("profile", "id")
         pairs = join_lookup(met.distinct(), self._others, ["id"])
         pairs = join_lookup(pairs, self._profiles, ["profile"])
         shared = F.size(F.array_intersect("known.key", _trigrams_in("other")["key"]))
@@ -134,11 +143,12 @@ def similar_spellings(
     """Pairs of a ``session_name`` and a ``candidate`` with their true trigram ``similarity``.
 
     Both sides agree in the ``scope`` columns. A title is paired with what it abbreviates, with the
-    holders of its rarest words and trigrams and, if any candidate reaches ``threshold``, with one
-    within ``TOLERANCE`` of the most similar. A title that shares nothing has no pair.
+    candidates all of whose words it has, with the holders of its rarest words and trigrams and, if
+    any candidate reaches ``threshold``, with one within ``TOLERANCE`` of the most similar. A title
+    that shares nothing has no pair.
     """
     search = _Search(titles, candidates, scope, threshold)
-    pairs = search.titles.join(search.pairs.distinct(), "profile")
+    pairs = search.titles.join(search.pairs.union(search.contained()).distinct(), "profile")
     return pairs.select(*scope, "session_name", "candidate", "similarity")
 
 
