@@ -21,12 +21,17 @@ def all_pairs_matches(docs, items):
         words = WORD.findall((text or "").lower())
         return set(zip(*(words[start:] for start in range(5))))
 
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
+    def plain(text):
+        return " ".join(WORD.findall((text or "").lower()))
+
+    wanted = [(item_id, shingles(text), plain(text)) for item_id, text in items]
     for doc_id, text in docs:
-        held = shingles(text)
-        for item_id, own in wanted:
+        held, whole = shingles(text), f" {plain(text)} "
+        for item_id, own, phrase in wanted:
             if own and 2 * len(own & held) >= len(own):
                 yield doc_id, item_id, len(own & held) / len(own)
+            elif not own and len(phrase) >= 10 and f" {phrase} " in whole:
+                yield doc_id, item_id, 1.0
 
 
 def planted():
@@ -58,6 +63,25 @@ def test_matches_are_those_of_comparing_all_pairs(spark, index_bytes):
     assert_same_rows(found, all_pairs_matches(docs, items))
 
 
+def test_short_items_and_scripts_without_spaces_are_found_whole(spark, caplog):
+    # The questions and documents are made up for this test.
+    items = ["Who wrote Hamlet?", "中国的首都是哪里", "春天,夏天,秋天,冬天,四季", "Photosynthesis", "yes"]
+    texts = [
+        "Quiz: “WHO wrote\nHamlet”, and when?",
+        "请问中国的首都是哪里呢",
+        "一年有春天,夏天,秋天,冬天,四季分明",
+        "photosynthesis",
+        "Yes, who wrote Hamlets?",
+        "who wrote",
+        "Hamlet",
+        None,
+    ]
+    docs = documents(spark, enumerate(texts), partitions=1)
+    found = decontamination.find_items(docs, benchmark(spark, list(enumerate(items))))
+    assert_same_rows(found, [(number, number, 1.0) for number in range(4)])
+    assert "1 benchmark items under 10 characters" in caplog.text
+
+
 def test_null_and_repeated_ids(spark):
     item = " ".join(prose(1, 20))
     docs = documents(spark, [(None, item), (1, item), (1, item), (2, "clean"), (3, None)])

@@ -5,10 +5,14 @@ are partitioned by size, and for each partition a document is cut into windows a
 largest item. That turns the containment threshold into a Jaccard threshold for the partition,
 which fixes how many MinHashes it needs (after LSH Ensemble; Zhu, Nargesian, Pu and Miller, 2016).
 An item that shares a MinHash with a window is verified against the whole document's shingles.
+
+Items that word shingles cannot find, being too short or written without spaces, are sought whole.
 """
 
+import logging
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -23,6 +27,7 @@ from turnout.cluster.scratch import materialise
 from turnout.cluster.skew import join_lookup
 from turnout.llm import shingles
 from turnout.llm.batches import Batches, offsets_of, ranges, runs_of, slices
+from turnout.llm.phrases import UNSPACED, PhraseIndex
 
 _FOLD = shingles.folding(string.whitespace + string.punctuation)
 _SMALLEST_WINDOW = 8
@@ -34,14 +39,18 @@ _MAX_FILTER_SLOTS = 1 << 22
 class Containment:
     """When a document holds an item: it has ``threshold`` of the item's distinct shingles.
 
-    Words are lower-cased and lie between ASCII white space and punctuation. An item with fewer
-    words than a shingle is too short to be evidence and matches nothing. ``miss`` is the chance
+    Words are lower-cased and lie between ASCII white space and punctuation. ``miss`` is the chance
     that the search overlooks a match right at the threshold; a whole item is far safer.
+
+    An item with fewer words than a shingle, or with an end in a script without spaces, is held
+    wherever it stands whole. Under ``min_chars`` characters, those of such scripts counting twice,
+    it is no evidence: an answer like "yes" would condemn clean documents.
     """
 
     shingle_words: int = 5
     threshold: float = 0.5
     miss: float = 1e-6
+    min_chars: int = 10
 
     def shingles_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashes and offsets of the texts' shingles, in the order of the text."""
@@ -58,6 +67,12 @@ class Containment:
         return math.ceil(math.log(self.miss) / math.log1p(-jaccard))
 
 
+def _plain(texts: pa.Array) -> list[str]:
+    """Each text's words, with one space between them."""
+    lowered = pc.utf8_lower(texts).cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [b" ".join(text.translate(_FOLD).split()).decode() for text in lowered]
+
+
 class _SizePartition:
     """The MinHashes of the items that have at most ``window`` shingles, but not far fewer."""
 
@@ -110,22 +125,37 @@ class _ItemIndex:
             _SizePartition(np.flatnonzero(octaves == octave), self.sets, self.offsets, rule)
             for octave in np.unique(octaves[octaves > 0])
         ]
+        phrases, self.too_short = {}, 0
+        for number, text in enumerate(_plain(items["text"].combine_chunks())):
+            if octaves[number] and not UNSPACED.search(text[0] + text[-1]):
+                continue
+            if text and len(text) + len(UNSPACED.findall(text)) >= rule.min_chars:
+                phrases[number] = text
+            elif not octaves[number]:
+                self.too_short += 1
+        self.phrases = PhraseIndex(phrases) if phrases else None
 
     def search(self, batches: Batches) -> Batches:
         """The ``doc_id``, ``item_id`` and ``containment`` of all verified matches."""
         for batch in slices(batches, "text"):
-            hashes, offsets = self.rule.shingles_of(batch["text"])
-            values = hashes.astype(np.uint32)
-            for partition in self.partitions:
-                docs, items = np.divmod(partition.candidates(values, offsets), 1 << 32)
-                shares = np.empty(len(docs))
-                for start, stop in pairwise(runs_of(docs)):
-                    text = hashes[offsets[docs[start]] : offsets[docs[start] + 1]]
-                    shares[start:stop] = self._containment(items[start:stop], np.sort(text))
+            for docs, items, shares in self._compare(batch["text"]):
                 columns = [batch["doc_id"].take(docs), self.ids.take(items), shares]
                 matches = pa.record_batch(columns, ["doc_id", "item_id", "containment"])
                 yield matches.filter(shares >= self.rule.threshold)
 
+    def _compare(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        hashes, offsets = self.rule.shingles_of(texts)
+        values = hashes.astype(np.uint32)
+        for partition in self.partitions:
+            docs, items = np.divmod(partition.candidates(values, offsets), 1 << 32)
+            shares = np.empty(len(docs))
+            for start, stop in pairwise(runs_of(docs)):
+                text = hashes[offsets[docs[start]] : offsets[docs[start] + 1]]
+                shares[start:stop] = self._containment(items[start:stop], np.sort(text))
+            yield docs, items, shares
+        if self.phrases and (held := list(self.phrases.find(_plain(texts)))):
+            yield *np.array(held).T, np.ones(len(held))
+
     def _containment(self, items: np.ndarray, document: np.ndarray) -> np.ndarray:
         sizes = self.offsets[items + 1] - self.offsets[items]
         wanted = self.sets[ranges(self.offsets[items], sizes)]
@@ -145,7 +175,8 @@ def find_items(
     one of more than ``index_bytes`` is dealt into shares of that size, with one scan for each.
 
     Null and wordless texts match nothing, and neither does a row without a ``doc_id``. Rows that
-    share an id give one result, with the best containment. Other columns are ignored.
+    share an id give one result, with the best containment. Other columns are ignored. The number
+    of items that are too short to be sought is logged as a warning.
     """
     texts = docs.where("doc_id is not null").selectExpr("doc_id", "make_valid_utf8(text) as text")
     items = items.where("text is not null").selectExpr("item_id", "make_valid_utf8(text) as text")
@@ -155,11 +186,16 @@ def find_items(
     signature_bytes = 12 * rule.hashes_needed(_SMALLEST_WINDOW // 2, _SMALLEST_WINDOW)
     size = items.agg(F.sum(F.octet_length("text").cast("long") * 4 + signature_bytes)).first()[0]
     shares = max(math.ceil((size or 0) / index_bytes), 1)
-    found = []
+    found, too_short = [], 0
     for share in range(shares):
         dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), shares) == share).distinct()
         index = _ItemIndex(dealt.toArrow(), rule)
         found.append(materialise(texts.mapInArrow(index.search, schema.toNullable())))
+        too_short += index.too_short
+    if too_short:
+        logging.getLogger(__name__).warning(
+            "%d benchmark items under %d characters were not sought", too_short, rule.min_chars
+        )
     matches = reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id")
     return matches.agg(F.max("containment").alias("containment"))
 
