@@ -1,3 +1,4 @@
+import os
 import random
 import re
 import string
@@ -82,6 +83,21 @@ def test_short_items_and_scripts_without_spaces_are_found_whole(spark, caplog):
     assert "1 benchmark items under 10 characters" in caplog.text
 
 
+def test_items_are_shingled_by_the_executors(spark):
+    caller = os.getpid()
+
+    class Elsewhere(decontamination.Containment):
+        def shingles_of(self, texts):
+            if os.getpid() == caller:
+                raise RuntimeError("Shingled in the calling process")
+            return super().shingles_of(texts)
+
+    rows = [(number, " ".join(prose(number, 20))) for number in range(6)]
+    docs, items = documents(spark, rows), benchmark(spark, rows)
+    found = decontamination.find_items(docs, items, Elsewhere(), index_bytes=4000)
+    assert_same_rows(found, [(number, number, 1.0) for number in range(6)])
+
+
 def test_null_and_repeated_ids(spark):
     item = " ".join(prose(1, 20))
     docs = documents(spark, [(None, item), (1, item), (1, item), (2, "clean"), (3, None)])

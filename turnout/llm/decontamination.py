@@ -12,22 +12,27 @@ Items that word shingles cannot find, being too short or written without spaces,
 import logging
 import math
 import string
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import join_lookup
+from turnout.cluster import filesystem
+from turnout.cluster.scratch import materialise, scratch_folder
+from turnout.cluster.skew import join_lookup, spread
 from turnout.llm import shingles
 from turnout.llm.batches import Batches, offsets_of, ranges, runs_of, slices
 from turnout.llm.phrases import UNSPACED, PhraseIndex
+from turnout.sources.tables import empty_table
 
 _FOLD = shingles.folding(string.whitespace + string.punctuation)
 _SMALLEST_WINDOW = 8
@@ -163,6 +168,30 @@ class _ItemIndex:
         return np.add.reduceat(present, offsets_of(sizes)[:-1], dtype=np.int64) / sizes
 
 
+def _store_indexes(items: DataFrame, shares: int, rule: Containment) -> DataFrame:
+    """Have executors index the shares, giving each one's ``uri`` and its count of ``too_short``."""
+    spark = items.sparkSession
+    folder = filesystem.arrow_uri(spark, scratch_folder(spark, "items"))
+
+    def store(share: pa.Table) -> pa.Table:
+        index, uri = _ItemIndex(share, rule), f"{folder}/{uuid.uuid4().hex}"
+        system, path = FileSystem.from_uri(uri)
+        with system.open_output_stream(path, compression=None) as file:
+            file.write(cloudpickle.dumps(index))
+        return pa.table({"uri": [uri], "too_short": [index.too_short]})
+
+    dealt = items.distinct().withColumn("share", F.pmod(F.xxhash64("item_id", "text"), shares))
+    grouped = spread(dealt, ["share"]).groupBy("share")
+    return grouped.applyInArrow(store, "uri string, too_short long")
+
+
+def _search_stored(batches: Batches, uri: str) -> Batches:
+    system, path = FileSystem.from_uri(uri)
+    with system.open_input_file(path) as file:
+        index = cloudpickle.loads(file.read())
+    yield from index.search(batches)
+
+
 def find_items(
     docs: DataFrame,
     items: DataFrame,
@@ -171,8 +200,8 @@ def find_items(
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and exact ``containment`` of every item that a document holds.
 
-    The items are sent to the documents, which are never shuffled. Their index is measured first;
-    one of more than ``index_bytes`` is dealt into shares of that size, with one scan for each.
+    Executors index the items into the shared folder, and the documents are never shuffled. An
+    index of more than ``index_bytes`` is dealt into shares of that size, with one scan for each.
 
     Null and wordless texts match nothing, and neither does a row without a ``doc_id``. Rows that
     share an id give one result, with the best containment. Other columns are ignored. The number
@@ -186,16 +215,15 @@ def find_items(
     signature_bytes = 12 * rule.hashes_needed(_SMALLEST_WINDOW // 2, _SMALLEST_WINDOW)
     size = items.agg(F.sum(F.octet_length("text").cast("long") * 4 + signature_bytes)).first()[0]
     shares = max(math.ceil((size or 0) / index_bytes), 1)
-    found, too_short = [], 0
-    for share in range(shares):
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), shares) == share).distinct()
-        index = _ItemIndex(dealt.toArrow(), rule)
-        found.append(materialise(texts.mapInArrow(index.search, schema.toNullable())))
-        too_short += index.too_short
-    if too_short:
+    indexes = _store_indexes(items, shares, rule).collect()
+    if too_short := sum(index.too_short for index in indexes):
         logging.getLogger(__name__).warning(
             "%d benchmark items under %d characters were not sought", too_short, rule.min_chars
         )
+    found = [] if indexes else [empty_table(docs.sparkSession, schema)]
+    for index in indexes:
+        search = partial(_search_stored, uri=index.uri)
+        found.append(materialise(texts.mapInArrow(search, schema.toNullable())))
     matches = reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id")
     return matches.agg(F.max("containment").alias("containment"))
 
