@@ -13,6 +13,7 @@ from turnout.operators import reconcile, reshape, trends, views, yoy
 from turnout.operators.lookups import map_titles, mappings_in_force
 from turnout.queries.inputs import Inputs
 from turnout.schemas import MAPPING_LINES
+from turnout.sources.club_files import DETAIL, write_club_files
 
 ROWS = 60_000
 
@@ -46,6 +47,26 @@ def largest_share(rows):
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
+def test_a_large_club_is_sorted_by_many_tasks_into_one_file(lopsided, tmp_path):
+    detail = lopsided.selectExpr(
+        "club_id",
+        "format_string('M%05d', id) as member_name",
+        "session_name",
+        "date'2025-01-06' as session_date",
+        "'Monday' as session_day_of_week",
+        "1 as attended",
+    ).repartition(8)
+    clubs = detail.select("club_id").distinct()
+    assert largest_share(DETAIL.format(detail, clubs)) < 0.2
+    write_club_files(str(tmp_path), clubs, {DETAIL: detail})
+    expected = {}
+    for n in range(ROWS):
+        records = expected.setdefault(n % 1001 if n % 2 else 1, [DETAIL.header])
+        records.append(f"M{n:05d}|Pool!|2025-01-06|Monday|1")
+    for club, records in expected.items():
+        assert (tmp_path / f"{club}/detail.csv").read_text().split("\n") == [*records, ""]
+
+
 def test_a_hot_title_is_split_although_its_lookup_was_just_grouped(spark, lopsided):
     mappings = mappings_in_force(frame(spark, MAPPING_LINES, [(1, 1, "Pool!", "Pool")]))
     mapped = map_titles(lopsided, mappings)
