@@ -105,3 +105,18 @@ def test_writing_club_files_leaves_no_copy_of_the_records(spark, tmp_path, monke
     club_files.write_club_files(folder, rows, {club_files.DETAIL: rows})
     assert shared.exists() and not [path for path in shared.rglob("*") if path.is_file()]
     assert_same_rows(club_files.DETAIL.read_lines(spark, folder).drop("line_id"), rows)
+
+
+def test_storing_and_publishing_free_their_shuffle_files(spark, tmp_path):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for at in disks.localDirsString() for path in Path(at).rglob("shuffle_*")}
+
+    before, rows = shuffle_files(), attendance(spark, 800).repartition(TASKS)
+    StoredTable(spark, str(tmp_path / "history"), schemas.ATTENDANCE).overwrite(rows)
+    DETAIL_TEXT.replace_groups(rows, str(tmp_path / "detail"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
