@@ -120,3 +120,23 @@ def test_storing_and_publishing_free_their_shuffle_files(spark, tmp_path):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_a_large_clubs_pairs_all_count_without_leaving_their_tiles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(name_matches, "_BLOCK_TITLES", 500)
+    types = spark.range(520).selectExpr("1L club_id", "concat('Squad ', id, ' Swim') session_name")
+    matches = types.selectExpr(
+        "club_id", "concat(lower(session_name), ' (new)') session_name", "session_name true_name"
+    )
+    pairs = materialise(name_matches.candidate_pairs(matches, types))
+    labelled = pairs.join(matches, list(schemas.TITLE_KEY))
+    expected = labelled.groupBy("signals", F.expr("candidate = true_name")).count()
+    examples = materialise(name_matches.training_examples(matches, types))
+    assert examples.count() < 520**2 / 10
+    assert_same_rows(examples.groupBy("signals", "label").sum("count"), expected)
+
+    model = logistic.fit(examples, 9)
+    model.save(path := str(tmp_path / "model"))
+    scored = logistic.with_probability(pairs, model, "score").groupBy(*schemas.TITLE_KEY)
+    best = scored.agg(F.expr("min_by(candidate, struct(-score, candidate))"), F.max("score"))
+    assert_same_rows(name_matches.predict(matches, types, path), best)

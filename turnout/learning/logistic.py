@@ -10,28 +10,33 @@ from turnout.cluster.scratch import materialise
 Model = GeneralizedLinearRegressionModel
 
 # Sums over partitions differ in their last bits from run to run; rounding hides that.
-_DECIMALS = 6
+DECIMALS = 6
 
 
 def fit(examples: DataFrame, signal_count: int) -> Model:
     """Fit to ``signals`` and a boolean ``label`` by Newton steps, which need only a few passes.
 
     Two weak prior examples say that all signals at 1 mean yes, and all at 0 mean no. They leave
-    a usable model when the data lacks a class or is empty.
+    a usable model when the data lacks a class or is empty. An example with a ``count`` stands for
+    that many equal ones.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.array_repeat(F.col("id").cast("double"), signal_count).alias("signals"),
         (F.col("id") == 1).alias("label"),
     )
-    training = materialise(examples.select("signals", "label").unionByName(prior)).select(
-        array_to_vector("signals").alias("features"), F.col("label").cast("double")
+    count = F.col("count") if "count" in examples.columns else F.lit(1)
+    counted = examples.select("signals", "label", count.alias("count"))
+    training = materialise(counted.unionByName(prior.withColumn("count", F.lit(1)))).select(
+        array_to_vector("signals").alias("features"), F.col("label").cast("double"), "count"
+    )
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=0.02, maxIter=8, tol=0.01, weightCol="count"
     )
-    regression = GeneralizedLinearRegression(family="binomial", regParam=0.02, maxIter=8, tol=0.01)
     return regression.fit(training)
 
 
 def with_probability(rows: DataFrame, model: Model, name: str) -> DataFrame:
     """Replace ``signals`` by the probability of the positive class."""
     scored = model.transform(rows.withColumn("features", array_to_vector("signals")))
-    probability = F.round("prediction", _DECIMALS)
+    probability = F.round("prediction", DECIMALS)
     return scored.select(*rows.drop("signals").columns, probability.alias(name))

@@ -4,18 +4,30 @@ A model scores the title against every canonical title of its club, on several k
 It sees no words, only likeness, so it carries over to unseen clubs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import exclude, first_per_key, join_lookup, restrict_to, spread
-from turnout.functions.text import jaccard, share, trigram_set, words
-from turnout.learning import logistic
+from turnout.cluster.skew import (
+    exclude,
+    first_per_key,
+    join_lookup,
+    number_rows,
+    restrict_to,
+    spread,
+)
+from turnout.functions.text import trigram_set, words
+from turnout.learning import likeness, logistic
 from turnout.operators.lookups import Lookups
 from turnout.operators.spelling import initials
 from turnout.schemas import TITLE_KEY
 
-_BLOCK_TITLES = 128
+cloudpickle.register_pickle_by_value(likeness)
+
+_BLOCK_TITLES = 3072
+_PAIRS = "club_id long, session_name string, candidate string, signals array<double>"
+_EXAMPLES = "signals array<double>, label boolean, count long"
 _TILE = ["club_id", "raw_block", "canonical_block"]
 
 
@@ -42,67 +54,62 @@ def _parts(title: str) -> Column:
     )
 
 
-def _signals() -> list[Column]:
-    raw, canonical = F.col("raw"), F.col("canonical")
-
-    def coverage(part: str, of: Column) -> Column:
-        return share(F.size(F.array_intersect(raw[part], canonical[part])), F.size(of[part]))
+def _in_blocks(titles: DataFrame, side: str) -> DataFrame:
+    """Number the blocks of each club. Titles of like length share one, as do their signals."""
+    order = [F.length("session_name"), "session_name"]
+    numbered = number_rows(titles.dropna(subset=list(TITLE_KEY)), ["club_id"], order, "place", 0)
+    block = F.floor(F.col("place") / _BLOCK_TITLES)
+    return materialise(numbered.withColumn(f"{side}_block", block).drop("place"))
 
-    def is_abbreviation(word: Column) -> Column:
-        return (F.length(word) > 1) & canonical["initials"].endswith(word)
 
-    return [
-        jaccard(raw["spelling"], canonical["spelling"]),
-        coverage("trigrams", of=raw),
-        coverage("trigrams", of=canonical),
-        coverage("words", of=raw),
-        coverage("words", of=canonical),
-        raw["letters"] == canonical["letters"],
-        raw["letters"].contains(canonical["letters"]),
-        F.exists(raw["words"], is_abbreviation),
-        F.equal_null(F.get(raw["words"], 0), F.get(canonical["words"], 0)),
-    ]
+def _deal(titles: DataFrame, others: DataFrame, block: str) -> DataFrame:
+    """A copy of each title for every ``block`` that its club has on the other side."""
+    last = others.groupBy("club_id").agg(F.max(block).alias("last"))
+    placed = join_lookup(titles, last, ["club_id"], "inner")
+    return placed.withColumn(block, F.explode(F.sequence(F.lit(0), "last"))).drop("last")
 
 
-def _deal(titles: DataFrame, blocks: DataFrame, side: str, other: str) -> DataFrame:
-    """Put each title in one block of its side, with a copy for every block of the other side."""
-    places = {
-        f"{side}_block": F.pmod(F.xxhash64("session_name"), F.col(f"{side}_blocks")),
-        f"{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)),
-    }
-    described = titles.withColumn(side, _parts("session_name"))
-    placed = join_lookup(described, blocks, ["club_id"], "inner").withColumns(places)
-    return spread(placed.select(*_TILE, "session_name", side), _TILE)
+def _tiles(titles: DataFrame, types: DataFrame) -> GroupedData:
+    """Groups of bounded size, in exactly one of which any two titles of a club meet."""
+    raw = _in_blocks(titles, "raw")
+    canonical = _in_blocks(types.select(*TITLE_KEY).distinct(), "canonical")
+    asked = _deal(raw, canonical, "canonical_block")
+    offered = _deal(canonical, raw, "raw_block").withColumn("is_canonical", F.lit(True))
+    dealt = spread(asked.unionByName(offered, allowMissingColumns=True), _TILE)
+    described = dealt.withColumn("parts", _parts("session_name"))
+    return described.select(*dealt.columns, "parts.*").groupBy(*_TILE)
 
 
-def candidate_pairs(titles: DataFrame, types: DataFrame) -> DataFrame:
+def candidate_pairs(
+    titles: DataFrame, types: DataFrame, model: logistic.Model | None = None
+) -> DataFrame:
     """Each title with every canonical title of its club, and their ``signals``.
 
     No single kind of likeness bounds the learned score, so no pair is left out. The pairs of a
-    large club are made in tiles of bounded size, by many tasks.
+    large club are made in tiles of bounded size, by many tasks. With a ``model``, a tile scores
+    its pairs on the spot and hands on only each title's likeliest.
     """
-    raw, canonical = (materialise(rows.select(*TITLE_KEY).distinct()) for rows in (titles, types))
-    needed = F.ceil(F.count("*") / _BLOCK_TITLES)
-    raw_blocks = raw.groupBy("club_id").agg(needed.alias("raw_blocks"))
-    canonical_blocks = canonical.groupBy("club_id").agg(needed.alias("canonical_blocks"))
-    blocks = raw_blocks.join(canonical_blocks, "club_id")
-    offered = _deal(canonical, blocks, "canonical", "raw")
-    offered = offered.withColumnRenamed("session_name", "candidate")
-    compared = _deal(raw, blocks, "raw", "canonical").join(offered.hint("merge"), _TILE)
-    signals = F.array(*[signal.cast("double") for signal in _signals()])
-    return materialise(compared.select(*TITLE_KEY, "candidate", signals.alias("signals")))
-
-
-def train(pairs: DataFrame, matches: DataFrame, model_path: str) -> None:
+    scoring = model and (model.coefficients.toArray(), model.intercept, logistic.DECIMALS)
+    tiles = _tiles(titles.select(*TITLE_KEY).distinct(), types)
+    return tiles.applyInArrow(lambda tile: likeness.pairs(tile, scoring), _PAIRS)
+
+
+def training_examples(matches: DataFrame, types: DataFrame) -> DataFrame:
+    """All candidate pairs of the matches, labelled; a row stands for ``count`` equal ones."""
+    tiles = _tiles(matches.select(*TITLE_KEY, "true_name"), types)
+    return tiles.applyInArrow(likeness.examples, _EXAMPLES)
+
+
+def train(matches: DataFrame, types: DataFrame, model_path: str) -> None:
     """Fit the model to the candidate pairs of the given approved matches, and save it."""
-    known = pairs.join(matches, list(TITLE_KEY))
-    examples = known.withColumn("label", F.col("candidate") == F.col("true_name"))
-    logistic.fit(examples, len(_signals())).write().overwrite().save(model_path)
+    model = logistic.fit(training_examples(matches, types), likeness.SIGNALS)
+    model.write().overwrite().save(model_path)
 
 
-def predict(pairs: DataFrame, model_path: str) -> DataFrame:
-    """The ``predicted_name`` and its ``score`` for each title of the pairs, by the saved model."""
-    scored = logistic.with_probability(pairs, logistic.Model.load(model_path), "score")
+def predict(titles: DataFrame, types: DataFrame, model_path: str) -> DataFrame:
+    """The ``predicted_name`` and its ``score`` for each title, by the saved model."""
+    model = logistic.Model.load(model_path)
+    scored = logistic.with_probability(candidate_pairs(titles, types, model), model, "score")
     ranked = scored.withColumn("doubt", -F.col("score"))
     best = first_per_key(ranked, TITLE_KEY, ["doubt", "candidate"])
     return best.select(*TITLE_KEY, F.col("candidate").alias("predicted_name"), "score")

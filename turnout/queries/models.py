@@ -38,9 +38,9 @@ def learn_name_matches(
     model_path = f"{output_folder(spark, output_dir)}/models/name_matches"
     lookups = Inputs(spark, sf_dir).lookups()
     examples = materialise(_with_held_out(name_matches.approved_matches(lookups)))
-    pairs = name_matches.candidate_pairs(examples, lookups.types)
-    name_matches.train(pairs, examples.where("not held_out"), model_path)
-    predicted = examples.join(name_matches.predict(pairs, model_path), list(TITLE_KEY))
+    name_matches.train(examples.where("not held_out"), lookups.types, model_path)
+    picks = name_matches.predict(examples, lookups.types, model_path)
+    predicted = examples.join(picks, list(TITLE_KEY))
     return predicted.withColumnRenamed("session_name", "raw_session_name")
 
 
