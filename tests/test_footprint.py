@@ -140,3 +140,14 @@ def test_a_large_clubs_pairs_all_count_without_leaving_their_tiles(spark, tmp_pa
     scored = logistic.with_probability(pairs, model, "score").groupBy(*schemas.TITLE_KEY)
     best = scored.agg(F.expr("min_by(candidate, struct(-score, candidate))"), F.max("score"))
     assert_same_rows(name_matches.predict(matches, types, path), best)
+
+
+def test_adopted_rows_do_not_gather_in_one_task_to_learn_their_origin(spark, lookups):
+    file_id = F.when(F.col("club_id") == 0, 7).cast("long")
+    history = attendance(spark, 800).repartition(TASKS)
+    history = history.withColumns({"file_id": file_id, "raw_session_name": F.lit("Pool")})
+    files = spark.range(7, 8).toDF("file_id")
+    rows = IngestRun(files, files.limit(0), history, lookups).rows()
+    tasks, origins = zip(*tuples(rows.select(F.spark_partition_id(), "origin")))
+    assert Counter(origins) == {"new": 100, "stored": 700}
+    assert max(Counter(tasks).values()) < 300
