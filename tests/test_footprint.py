@@ -151,3 +151,10 @@ def test_adopted_rows_do_not_gather_in_one_task_to_learn_their_origin(spark, loo
     tasks, origins = zip(*tuples(rows.select(F.spark_partition_id(), "origin")))
     assert Counter(origins) == {"new": 100, "stored": 700}
     assert max(Counter(tasks).values()) < 300
+
+
+def test_streamed_workbooks_reach_the_history_in_ranges(spark, tmp_path, uploads, lookups):
+    job = WorkbookStream(spark, str(tmp_path), lookups.mappings, TODAY)
+    job.apply_batch(uploads, 0)
+    assert_few_files(job.history.read())
+    assert [row[-2:] for row in tuples(job.result())] == [(20, 20)] * len(CLUBS)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from turnout.cluster import filesystem
 from turnout.cluster.parallel import run_together
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import exclude, join_lookup, restrict_to
+from turnout.cluster.skew import exclude, in_ranges, join_lookup, restrict_to
 from turnout.functions.dates import weekday_name
 from turnout.functions.file_names import EXPORT_PREFIX, name_status
 from turnout.operators import reshape
@@ -117,10 +117,11 @@ class WorkbookStream(StreamJob):
             lambda: materialise(self._changed_marks(files, rows, displacing, batch_id)),
             lambda: self.quarantine(Screening(checked, rows).faults.distinct(), batch_id),
         )
-        winners = changes.select(*ATTENDANCE_KEY, "new.*")
+        winners = changes.select(*ATTENDANCE_KEY, "new.*").select(WINNING_MARKS.names)
+        winners, is_withdrawn = in_ranges(winners, ATTENDANCE_KEY), F.col("file_id").isNull()
         run_together(
             self.spark,
-            lambda: self.history.upsert(winners, batch_id, deleted=F.col("file_id").isNull()),
+            lambda: self.history.upsert(winners, batch_id, deleted=is_withdrawn, ranged=True),
             lambda: self._adjust_summary(changes, batch_id),
         )
 
@@ -174,6 +175,7 @@ class WorkbookStream(StreamJob):
         stored = join_lookup(stored, withdrawn, ["file_id"]).withColumn("stored", F.lit(True))
         candidates = stored.unionByName(arrived, allowMissingColumns=True)
         mark = F.struct(*ARRIVAL_ORDER, *CELL_ORDER, "attended")
+        candidates = in_ranges(candidates, ATTENDANCE_KEY)
         winners = candidates.groupBy(*ATTENDANCE_KEY).agg(
             F.min(F.when(F.col("stored"), mark)).alias("old"),
             F.min(F.when(F.col("withdrawn").isNull(), mark)).alias("new"),
@@ -187,10 +189,11 @@ class WorkbookStream(StreamJob):
             (F.count("new.file_id") - F.count("old.file_id")).alias("row_count"),
         )
         dated = differences.withColumn("session_day_of_week", weekday_name("session_date"))
+        sessions = materialise(map_titles(dated, self.mappings))
         self.summary.accumulate(
-            map_titles(dated, self.mappings),
+            sessions,
             [F.sum(name).alias(name) for name in ("attended", "row_count")],
-            changes.select("club_id", "session_date"),
+            sessions.select("club_id", "session_date"),
             batch_id,
             deleted=F.col("row_count") == 0,
         )
