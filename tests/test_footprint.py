@@ -158,3 +158,23 @@ def test_streamed_workbooks_reach_the_history_in_ranges(spark, tmp_path, uploads
     job.apply_batch(uploads, 0)
     assert_few_files(job.history.read())
     assert [row[-2:] for row in tuples(job.result())] == [(20, 20)] * len(CLUBS)
+
+
+def test_a_run_maps_stored_and_new_titles_without_moving_the_merged_rows(
+    spark, tmp_path, uploads, lookups
+):
+    workspace = Workspace(spark, str(tmp_path), attendance(spark, 80), lookups=lookups)
+    mappings = [(club, "Pool", "Lanes") for club in CLUBS[1:]]
+    workspace.mappings.save(frame(spark, schemas.MAPPINGS, mappings))
+    sessions = [(str(DAY), f"Spin {number}") for number in range(12)]
+    later = uploads.withColumns(
+        {
+            "file_id": F.col("file_id") + 1,
+            "file_name": F.lit("club_attendance_feb_25.xlsx"),
+            "file_bytes": F.lit(export(sessions, Ana=[1] * 12)),
+        }
+    )
+    run = ingest(workspace, uploads.union(later), TODAY)
+    assert_few_files(workspace.history.read())
+    pool = run.rows().where("raw_session_name = 'Pool'").groupBy(*schemas.TITLE_KEY).count()
+    assert_same_rows(pool, [(club, "Lanes" if club else "Pool", 30) for club in CLUBS])
