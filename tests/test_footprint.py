@@ -178,3 +178,12 @@ def test_a_run_maps_stored_and_new_titles_without_moving_the_merged_rows(
     assert_few_files(workspace.history.read())
     pool = run.rows().where("raw_session_name = 'Pool'").groupBy(*schemas.TITLE_KEY).count()
     assert_same_rows(pool, [(club, "Lanes" if club else "Pool", 30) for club in CLUBS])
+
+
+def test_a_longer_history_is_sorted_for_publishing_by_more_tasks(spark, tmp_path):
+    DETAIL_TEXT.replace_groups(
+        materialise(attendance(spark, 150_000).withColumn("club_id", F.lit(1))), str(tmp_path)
+    )
+    parts = sorted(tmp_path.rglob("*.csv"))
+    lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
+    assert len(parts) > TASKS and len(lines) == 150_000 and lines == sorted(lines)
