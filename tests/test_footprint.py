@@ -187,3 +187,21 @@ def test_a_longer_history_is_sorted_for_publishing_by_more_tasks(spark, tmp_path
     parts = sorted(tmp_path.rglob("*.csv"))
     lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
     assert len(parts) > TASKS and len(lines) == 150_000 and lines == sorted(lines)
+
+
+def test_only_close_pairs_outlive_the_search_for_a_nearest_spelling(spark):
+    rng = random.Random(7)
+    asked, offered = (
+        frame(spark, "session_name string", [("".join(rng.choices("abc", k=14)),) for _ in many])
+        for many in (range(60), range(300))
+    )
+
+    def found(**options):
+        search = spelling._Search(asked, offered, (), 0.6, **options)
+        pairs = search.titles.join(search.pairs, "profile").select("session_name", "similarity")
+        return sorted(tuples(pairs))
+
+    kept, compared = found(nearest_only=True), found()
+    assert 0 < len(kept) < len(compared) / 5
+    best = [{title: s for title, s in pairs if s >= 0.6} for pairs in (kept, compared)]
+    assert best[0] == best[1]

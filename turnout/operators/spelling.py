@@ -6,7 +6,8 @@ clearly better candidate has to hold one of the title's few rarest trigrams, so
 searched too. The rule is the same for any number of titles, and a bucket is always searched whole.
 
 Titles that no candidate can tell apart are searched once, buckets with the same members count as
-one, and a crowded bucket is dealt into blocks for many tasks.
+one, and a crowded bucket is dealt into blocks for many tasks. A pair is judged in the task where it
+meets, so titles are shuffled, and of the pairs only those that matter.
 """
 
 from collections.abc import Sequence
@@ -15,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import first_per_key, join_lookup, spread
+from turnout.cluster.skew import first_per_key, join_lookup, restrict_to, spread
 from turnout.functions.text import share, trigram_set, words
 
 # A candidate that is never compared is less than this much more similar than the best one found.
 TOLERANCE = 0.04
 _BLOCK_TITLES = 512
+_SKETCH_WORDS = 2
 _LONGEST_ABBREVIATION = 12
 _TRIGRAM, _WORD, _NAME = range(3)
 
@@ -54,11 +56,36 @@ def _trigrams_in(features: Column | str) -> Column:
     return F.filter(features, lambda feature: feature["kind"] == _TRIGRAM)
 
 
+def _sketch(features: str) -> Column:
+    """A bit for each trigram. Two titles differ in at least as many trigrams as bits."""
+
+    def word(number: int) -> Column:
+        keys = F.filter(
+            _trigrams_in(features)["key"],
+            lambda key: F.pmod(F.shiftright(key, 6), F.lit(_SKETCH_WORDS)) == number,
+        )
+        one = F.lit(1).cast("long")
+        bits = F.transform(
+            keys, lambda key: F.call_function("shiftleft", one, key.bitwiseAND(63).cast("int"))
+        )
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda found, bit: found.bitwiseOR(bit))
+
+    return F.array(*map(word, range(_SKETCH_WORDS)))
+
+
 class _Search:
-    """The titles' ``profile`` ids, and the ``pairs`` of a profile and a compared candidate."""
+    """The titles' ``profile`` ids, and the ``pairs`` of a profile and a compared candidate.
+
+    With ``nearest_only``, pairs that cannot be the best one above the threshold are left out.
+    """
 
     def __init__(
-        self, titles: DataFrame, candidates: DataFrame, scope: Sequence[str], threshold: float
+        self,
+        titles: DataFrame,
+        candidates: DataFrame,
+        scope: Sequence[str],
+        threshold: float,
+        nearest_only: bool = False,
     ):
         asked, offered = (
             rows.select(*scope, "session_name", F.lit(is_offered).alias("offered"))
@@ -69,10 +96,15 @@ class _Search:
         texts = texts.withColumn("initials", initials(F.col("words"))).withColumns(
             {"id": F.monotonically_increasing_id(), "features": _features(F.col("offered"))}
         )
+        texts = texts.withColumn("other_sketch", F.when(F.col("offered"), _sketch("features")))
         texts = materialise(texts.drop("words", "initials"))
         texts = texts.withColumn("length", F.size(_trigrams_in("features")))
-        self._others = texts.where("offered").selectExpr(
-            "id", "session_name as candidate", "features as other", "length as other_length"
+        self._others = texts.where("offered").select(
+            "id",
+            F.col("session_name").alias("candidate"),
+            F.col("features.key").alias("other"),
+            F.col("length").alias("other_length"),
+            "other_sketch",
         )
 
         key = (*scope, "key")
@@ -90,48 +122,61 @@ class _Search:
         rarest_first = F.sort_array(F.collect_list(F.struct("size", "bucket", "kind", "key")))
         known = filled.where("not offered").groupBy("id").agg(rarest_first.alias("known"))
         described = texts.join(known, "id").withColumn("profile", F.xxhash64("known", "length"))
-        described = materialise(described.drop("features"))
+        described = materialise(described.drop("features", "other_sketch"))
         self.titles = described.select(*scope, "session_name", "profile")
-        self._profiles = described.select("profile", "known", "length").distinct()
+        profiles = described.select("profile", "known", "length").distinct()
+        bounds = {"sketch": _sketch("known"), "known_length": F.size(_trigrams_in("known"))}
+        self._profiles = materialise(profiles.withColumns(bounds))
 
         rarest = F.col("known")[0]["size"]
         telling = F.filter("known", lambda at: (at["size"] <= 2 * rarest) | (at["kind"] == _NAME))
-        first = materialise(self._compare(self._profiles, telling, self._index))
+        floor = F.lit(threshold - TOLERANCE if nearest_only else 0.0)
+        first = materialise(self._compare(self._profiles, telling, self._index, floor))
         best = first.groupBy("profile").agg(F.max("similarity").alias("best"))
         needed = F.greatest(F.col("best") + TOLERANCE, F.lit(threshold)) * F.col("length")
         dispensable = F.size(_trigrams_in("known")) - F.ceil(needed - 1e-9).cast("int")
         decisive = F.slice(_trigrams_in("known"), 1, F.greatest(dispensable + 1, F.lit(0)))
-        second = self._compare(self._profiles.join(best, "profile"), decisive, self._index)
-        self.pairs = first.union(second)
+        floor = F.greatest("best", F.lit(threshold)) if nearest_only else F.lit(0.0)
+        searched = self._profiles.join(best, "profile", "left")
+        self.pairs = first.union(self._compare(searched, decisive, self._index, floor))
 
     def contained(self) -> DataFrame:
         """Pairs with the candidates whose own rarest word the title has."""
         rarest = first_per_key(self._words, ["id"], ["size", "key"]).select("bucket", "block", "id")
         own_words = F.filter("known", lambda at: at["kind"] == _WORD)
-        return self._compare(self._profiles, own_words, rarest)
+        return self._compare(self._profiles, own_words, rarest, F.lit(0.0))
 
-    def _compare(self, profiles: DataFrame, chosen: Column, index: DataFrame) -> DataFrame:
-        """Compare with every member of the chosen buckets.
+    def _compare(
+        self, profiles: DataFrame, chosen: Column, index: DataFrame, floor: Column
+    ) -> DataFrame:
+        """Compare with every member of the chosen buckets, and keep what reaches the ``floor``.
 
         Of the candidates that share the same features with a title and have as many of their own,
         nothing but the name sets one apart, and the first stands for them.
         """
-        wanted = profiles.select("profile", F.inline(chosen)).select("profile", "bucket", "size")
+        buckets = F.transform(chosen, lambda at: at.dropFields("kind", "key"))
+        own = ("profile", "length", "known_length", "sketch", F.col("known.key").alias("own"))
+        wanted = profiles.select(*own, floor.alias("floor"), F.inline(F.array_distinct(buckets)))
         blocks = F.sequence(F.lit(0), F.ceil(F.col("size") / _BLOCK_TITLES) - 1)
-        wanted = spread(
-            wanted.distinct().withColumn("block", F.explode(blocks)), ["bucket", "block"]
+        members = restrict_to(index, wanted, ["bucket"])
+        members = join_lookup(members, self._others, ["id"])
+        wanted = spread(wanted.withColumn("block", F.explode(blocks)), ["bucket", "block"])
+        met = wanted.join(members.hint("merge"), ["bucket", "block"])
+        # A title's trigrams come first among its features.
+        shared = F.size(F.array_intersect("own", F.slice("other", 1, F.col("other_length"))))
+        lengths = F.col("length") + F.col("other_length")
+        differing = sum(
+            F.bit_count(F.col("sketch")[word].bitwiseXOR(F.col("other_sketch")[word]))
+            for word in range(_SKETCH_WORDS)
         )
-        met = wanted.join(index.hint("merge"), ["bucket", "block"]).select("profile", "id")
-        pairs = join_lookup(met.distinct(), self._others, ["id"])
-        pairs = join_lookup(pairs, self._profiles, ["profile"])
-        shared = F.size(F.array_intersect("known.key", _trigrams_in("other")["key"]))
+        at_most = (F.col("known_length") + F.col("other_length") - differing) / 2
+        needed = F.col("floor") * lengths / (1 + F.col("floor")) - 1e-9
+        pairs = met.where((at_most >= needed) & (shared >= needed))
         scored = pairs.select(
             "profile",
             "candidate",
-            share(shared, F.col("length") + F.col("other_length") - shared).alias("similarity"),
-            F.xxhash64(
-                F.array_intersect("known.key", "other.key"), F.size("other")
-            ).alias("likeness"),
+            share(shared, lengths - shared).alias("similarity"),
+            F.xxhash64(F.array_intersect("own", "other"), F.size("other")).alias("likeness"),
         )
         alike = scored.groupBy("profile", "similarity", "likeness")
         return alike.agg(F.min("candidate").alias("candidate")).drop("likeness")
@@ -155,7 +200,7 @@ def similar_spellings(
 def nearest_spelling(titles: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """Add ``nearest_title`` and ``similarity``: a close candidate of any club, or nulls."""
     titles = materialise(titles)
-    search = _Search(titles, candidates, (), threshold)
+    search = _Search(titles, candidates, (), threshold, nearest_only=True)
     close = search.pairs.where(F.col("similarity") >= threshold)
     ranked = close.withColumn("distance", -F.col("similarity"))
     best = first_per_key(ranked, ["profile"], ["distance", "candidate"])
