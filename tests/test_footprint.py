@@ -205,3 +205,17 @@ def test_only_close_pairs_outlive_the_search_for_a_nearest_spelling(spark):
     assert 0 < len(kept) < len(compared) / 5
     best = [{title: s for title, s in pairs if s >= 0.6} for pairs in (kept, compared)]
     assert best[0] == best[1]
+
+
+def test_namesakes_are_dropped_without_moving_the_member_rows(spark):
+    wide = spark.range(202).selectExpr(
+        "1L as sheet_id",
+        "int(id) as row_idx",
+        "if(id = 0, 'Name', concat('Member ', id % 100)) as a",
+        "elt(least(int(id), 2) + 1, '2025-01-04', 'Pool', '1') as b",
+    )
+    rows = materialise(reshape.rows_from_wide(wide, ["a", "b"]))
+    members = reshape.member_rows(spark.range(1, 2).toDF("sheet_id"), rows)
+    kept = tuples(reshape.without_repeats(members).select("row_idx", F.spark_partition_id()))
+    assert sorted(row for row, _ in kept) == list(range(2, 102))
+    assert set(kept) <= set(tuples(members.select("row_idx", F.spark_partition_id())))
