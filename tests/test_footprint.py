@@ -219,3 +219,11 @@ def test_namesakes_are_dropped_without_moving_the_member_rows(spark):
     kept = tuples(reshape.without_repeats(members).select("row_idx", F.spark_partition_id()))
     assert sorted(row for row, _ in kept) == list(range(2, 102))
     assert set(kept) <= set(tuples(members.select("row_idx", F.spark_partition_id())))
+
+
+def test_a_merged_history_is_written_from_its_ranges(spark, tmp_path, grids):
+    sheets, cells, stored = map(tuples, (*grids, attendance(spark, 80)))
+    folder = write_tables(tmp_path, sheets=sheets, sheet_cells=cells, attendance=stored)
+    history = merge_existing(spark, folder, str(tmp_path / "out"))
+    assert_few_files(history)
+    assert_same_rows(history.groupBy("origin").sum("attended"), [("new", 160), ("stored", 80)])

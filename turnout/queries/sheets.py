@@ -43,7 +43,8 @@ def merge_existing(spark: SparkSession, sf_dir: str, output_dir: str | None = No
         inputs["attendance"].withColumn("origin", F.lit("stored")),
     )
     stored, new = history.read(), inputs.ranked_marks()
-    history.overwrite(reconcile.merge_history(stored, new, inputs.run_date, "source_order"))
+    merged = reconcile.merge_history(stored, new, inputs.run_date, "source_order")
+    history.overwrite(merged, ranged=True)
     return history.read()
 
 
