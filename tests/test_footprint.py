@@ -227,3 +227,13 @@ def test_a_merged_history_is_written_from_its_ranges(spark, tmp_path, grids):
     history = merge_existing(spark, folder, str(tmp_path / "out"))
     assert_few_files(history)
     assert_same_rows(history.groupBy("origin").sum("attended"), [("new", 160), ("stored", 80)])
+
+
+def test_streamed_sheets_are_reconciled_in_ranges(spark, tmp_path, grids):
+    sheets, cells = grids
+    job = ReconcileStream(spark, str(tmp_path), cells, TODAY)
+    job.apply_batch(sheets.where("month(export_month) = 2"), 0)
+    assert_few_files(job.result())
+    job.apply_batch(sheets.where("month(export_month) = 1"), 1)
+    assert_in_ranges_of_clubs(job.result())
+    assert tuples(job.result().groupBy("attended", "sheet_count").count()) == [(1, 2, 160)]

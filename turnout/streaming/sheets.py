@@ -69,7 +69,7 @@ class ReconcileStream(StreamJob):
         rows = _rows_of(batch, self.cells)
         marks = marks_per_sheet(reshape.member_rows(batch, rows), self.run_date)
         arrived = materialise(marks.withColumn("sheet_count", F.lit(1)).select(RECONCILED.names))
-        sessions = arrived.select(*SESSION_KEY)
+        sessions = materialise(arrived.select(*SESSION_KEY).distinct())
         oldest = _first_and_count("export_month", "sheet_id", "attended")
         run_together(
             self.spark,
