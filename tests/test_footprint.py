@@ -237,3 +237,10 @@ def test_streamed_sheets_are_reconciled_in_ranges(spark, tmp_path, grids):
     job.apply_batch(sheets.where("month(export_month) = 1"), 1)
     assert_in_ranges_of_clubs(job.result())
     assert tuples(job.result().groupBy("attended", "sheet_count").count()) == [(1, 2, 160)]
+
+
+def test_a_longer_history_is_merged_by_more_tasks(spark, lookups):
+    published = materialise(attendance(spark, 150_000))
+    merged = reconcile.merge_mapped_history(published, published.limit(0), lookups.mappings, TODAY)
+    sizes = Counter(tuples(merged.select(F.spark_partition_id())))
+    assert sizes.total() == 150_000 and max(sizes.values()) < 30_000
