@@ -244,3 +244,11 @@ def test_a_longer_history_is_merged_by_more_tasks(spark, lookups):
     merged = reconcile.merge_mapped_history(published, published.limit(0), lookups.mappings, TODAY)
     sizes = Counter(tuples(merged.select(F.spark_partition_id())))
     assert sizes.total() == 150_000 and max(sizes.values()) < 30_000
+
+
+def test_a_backfill_delivers_files_of_bounded_length(spark, tmp_path, lookups):
+    job = HeadCountStream(spark, str(tmp_path), lookups, TODAY)
+    summary = job.backfill(attendance(spark, 250_000), deliveries=1)
+    assert tuples(summary.agg(F.sum("row_count"))) == [(250_000,)]
+    delivered = (tmp_path / "inbox").rglob("*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in delivered) <= 200_000

@@ -16,6 +16,9 @@ from turnout.cluster import filesystem
 from turnout.cluster.scratch import scratch_scope
 from turnout.sources.tables import write_table
 
+# Spark gives a task a limited number of files, so this bounds its rows however well they compress.
+_ROWS_PER_FILE = 200_000
+
 
 class StreamJob(ABC):
     """A stream that maintains stored tables. Its checkpoint lives beside them in ``folder``."""
@@ -56,13 +59,21 @@ class StreamJob(ABC):
             stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
             self.start(stream).awaitTermination()
 
+        def staged(delivery: str) -> DataFrame:
+            return spark.read.schema(rows.schema).parquet(f"{staging}/{delivery}")
+
         if filesystem.list_names(spark, f"{inbox}/{name}"):
             catch_up()
         else:
-            dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
-            dealt.write.mode("overwrite").partitionBy("delivery").parquet(staging)
+            rows.limit(0).write.mode("overwrite").parquet(staging)
+            # A partitioned write would sort each task's whole input by its delivery.
+            dealt_to = F.pmod(F.xxhash64(*rows.columns), deliveries)
+            for number in range(deliveries):
+                writer = rows.where(dealt_to == number).write.mode("overwrite")
+                writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
+                writer.parquet(f"{staging}/delivery={number}")
         for delivery in filesystem.list_names(spark, staging):
-            if delivery.startswith("delivery="):
+            if delivery.startswith("delivery=") and not staged(delivery).isEmpty():
                 filesystem.move(spark, f"{staging}/{delivery}", f"{inbox}/{name}/{delivery}")
                 catch_up()
         return self.result()

@@ -58,7 +58,9 @@ class HeadCountStream(StreamJob):
             F.sum("row_count").alias("row_count"),
             F.sum("attended").alias("attended"),
         ]
-        self.summary.accumulate(sessions, totals, rows.select("club_id", "session_date"), batch_id)
+        sessions = materialise(sessions.select(HEAD_COUNTS.names))
+        days = sessions.select("club_id", "session_date")
+        self.summary.accumulate(sessions, totals, days, batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read()
