@@ -252,3 +252,12 @@ def test_a_backfill_delivers_files_of_bounded_length(spark, tmp_path, lookups):
     assert tuples(summary.agg(F.sum("row_count"))) == [(250_000,)]
     delivered = (tmp_path / "inbox").rglob("*.parquet")
     assert max(pq.read_metadata(path).num_rows for path in delivered) <= 200_000
+
+
+def test_the_trend_is_not_written_by_every_task_for_every_group(spark, tmp_path, lookups):
+    days = [date(2024, month, 6) for month in range(1, 13)]
+    sessions = [(club, "Pool", day, f"{day:%A}", 3) for club in CLUBS for day in days]
+    job = MonthlyTrendStream(spark, str(tmp_path), F.broadcast(lookups.types))
+    trend = job.backfill(frame(spark, schemas.SESSIONS, sessions), deliveries=1)
+    assert_few_files(trend)
+    assert trend.count() == len(sessions)

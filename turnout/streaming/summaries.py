@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
+from turnout.cluster.skew import in_ranges
 from turnout.operators import trends
 from turnout.operators.lookups import Lookups, categorise, map_titles
 from turnout.operators.reconcile import past_sessions
@@ -87,7 +88,11 @@ class MonthlyTrendStream(StreamJob):
         # The state advances only if the batch is read in full, which a replayed upsert, or a
         # join that turns out to be empty, would not do.
         changed = trends.default_filter(categorise(materialise(batch), self.types))
-        self.trend.upsert(changed.withColumn("avg_attended", trends.mean_attended()), batch_id)
+        changed = changed.withColumn("avg_attended", trends.mean_attended())
+        # A stateful stream has no adaptive execution to gather the groups of clubs, so every task
+        # would write a file for every group.
+        months = in_ranges(changed.select(MONTHLY_TREND.names), self.trend.key)
+        self.trend.upsert(months, batch_id, ranged=True)
 
     def result(self) -> DataFrame:
         return self.trend.read()
