@@ -261,3 +261,14 @@ def test_the_trend_is_not_written_by_every_task_for_every_group(spark, tmp_path,
     trend = job.backfill(frame(spark, schemas.SESSIONS, sessions), deliveries=1)
     assert_few_files(trend)
     assert trend.count() == len(sessions)
+
+
+def test_members_meet_only_the_start_times_whose_titles_differ(spark):
+    columns = frame(
+        spark,
+        "sheet_id long, club_id long, starts_at int, session_name string",
+        [(sheet, 1, 8, title) for sheet in (1, 2) for title in ("Pool", "Spin")]
+        + [(1, 1, 9, "Run"), (2, 1, 9, "Track"), (3, 2, 9, "Run")],
+    )
+    disputed = retitling._disputed_slots(columns)
+    assert_same_rows(disputed, [(1, 9, ["Run"]), (2, 9, ["Track"])])

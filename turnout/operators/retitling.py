@@ -9,24 +9,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import join_lookup, restrict_to
+from turnout.cluster.skew import in_ranges, join_lookup, restrict_to
 from turnout.operators import reshape
 from turnout.operators.lookups import map_titles
 from turnout.operators.reconcile import marks_per_sheet, past_sessions
-from turnout.schemas import ATTENDANCE_KEY, MEMBER_KEY
+from turnout.schemas import ATTENDANCE_KEY, MEMBER_KEY, TITLE_KEY
 
 _CHANGE = ("club_id", "starts_at", "old_title", "new_title")
 _SHEET_ORDER = ("export_month", "sheet_id")
 
 
+def _disputed_slots(columns: DataFrame) -> DataFrame:
+    """Each sheet's ``titles`` for the start times on which its club's sheets do not all agree."""
+    slot = ("club_id", "starts_at")
+    titles = F.sort_array(F.collect_set("session_name")).alias("titles")
+    slots = materialise(columns.groupBy("sheet_id", *slot).agg(titles))
+    versions = slots.select(*slot, "titles").distinct().groupBy(*slot).count()
+    return restrict_to(slots, versions.where("count > 1"), slot).drop("club_id")
+
+
 def _retitlings(members: DataFrame, columns: DataFrame) -> DataFrame:
     """Where a member's next sheet swaps exactly one title of a start time for another."""
-    slots = columns.groupBy("sheet_id", "starts_at")
-    slots = slots.agg(F.collect_set("session_name").alias("titles"))
     roster = members.select(*MEMBER_KEY, *_SHEET_ORDER)
     # Namesakes in one sheet follow each other with equal titles, and so show no change.
     in_order = Window.partitionBy(*MEMBER_KEY, "starts_at").orderBy(*_SHEET_ORDER)
-    listed = join_lookup(roster, slots, ["sheet_id"], "inner")
+    listed = join_lookup(roster, _disputed_slots(columns), ["sheet_id"], "inner")
+    listed = in_ranges(listed, [*MEMBER_KEY, "starts_at"])
     compared = listed.withColumn("earlier", F.lag("titles").over(in_order))
     gone, new = F.array_except("earlier", "titles"), F.array_except("titles", "earlier")
     swapped = compared.where((F.size(gone) == 1) & (F.size(new) == 1))
@@ -45,11 +53,12 @@ def retitled_sessions(
     """
     members = reshape.member_rows(sheets, rows)
     columns = past_sessions(reshape.session_columns(rows), run_date)
+    columns = columns.join(sheets.select("sheet_id", "club_id"), "sheet_id")
     changes = materialise(_retitlings(members, columns))
     sides = changes.withColumn("session_date", F.to_date("starts_at"))
     sides = sides.withColumn("session_name", F.explode(F.array("old_title", "new_title")))
 
-    marks = marks_per_sheet(restrict_to(members, changes, MEMBER_KEY), run_date)
+    marks = restrict_to(marks_per_sheet(members, run_date), sides, TITLE_KEY)
     oldest = F.min_by("attended", F.struct(*_SHEET_ORDER)).alias("attended")
     kept = restrict_to(marks, sides, ATTENDANCE_KEY).groupBy(*ATTENDANCE_KEY).agg(oldest)
     per_member = (
