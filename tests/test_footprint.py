@@ -272,3 +272,18 @@ def test_members_meet_only_the_start_times_whose_titles_differ(spark):
     )
     disputed = retitling._disputed_slots(columns)
     assert_same_rows(disputed, [(1, 9, ["Run"]), (2, 9, ["Track"])])
+
+
+def test_a_small_club_inside_a_task_is_written_without_a_scratch_part(tmp_path, monkeypatch):
+    task = type("Task", (), {"partitionId": lambda _: 0})()
+    monkeypatch.setattr(club_files.TaskContext, "get", lambda: task)
+    monkeypatch.setattr(club_files, "_BLOCK_BYTES", 8)
+    records = [[(1, "a"), (2, "b")], [(2, "c"), (3, "a long one")], [(3, "d"), (4, "e"), (5, "f")]]
+    batches = [pa.record_batch(list(zip(*some)), ["club_id", "record_text"]) for some in records]
+    found = club_files._write_parts(batches, tmp_path.as_uri(), tmp_path.as_uri(), "detail")
+    parts = [part for batch in found for part in batch.to_pylist()]
+    scratch = (tmp_path / parts[0]["name"]).read_text()
+    texts = {part["club_id"]: scratch[part["start"] : part["stop"]] for part in parts}
+    assert texts == {1: "a\n", 3: "a long one\nd\n", 5: "f\n"}
+    written = {path.parent.name: path.read_text() for path in tmp_path.glob("*/detail.csv")}
+    assert written == {"2": "b\nc\n", "4": "e\n"}
