@@ -287,3 +287,11 @@ def test_a_small_club_inside_a_task_is_written_without_a_scratch_part(tmp_path,
     assert texts == {1: "a\n", 3: "a long one\nd\n", 5: "f\n"}
     written = {path.parent.name: path.read_text() for path in tmp_path.glob("*/detail.csv")}
     assert written == {"2": "b\nc\n", "4": "e\n"}
+
+
+def test_conflicts_are_found_where_the_marks_were_first_gathered(grids):
+    sheets, cells = grids
+    members = reshape.member_rows(sheets, reshape.rows_from_cells(cells))
+    conflicts = export_audits.export_conflicts(members, TODAY)
+    assert_in_ranges_of_clubs(conflicts)
+    assert tuples(conflicts.groupBy("kept_attended", "latest_attended").count()) == [(1, 0, 160)]

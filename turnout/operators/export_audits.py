@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import join_lookup
+from turnout.cluster.skew import in_ranges, join_lookup
 from turnout.functions.dates import day_bit, day_block
 from turnout.operators import reshape
 from turnout.operators.reconcile import (
@@ -41,7 +41,7 @@ def export_conflicts(members: DataFrame, run_date: date) -> DataFrame:
     """The past keys on which a newer sheet contradicts the oldest one."""
     sheet = F.struct("export_month", "sheet_id")
     per_mark = (
-        marks_per_sheet(members, run_date)
+        in_ranges(marks_per_sheet(members, run_date), ATTENDANCE_KEY)
         .groupBy(*ATTENDANCE_KEY, "attended")
         .agg(F.min(sheet).alias("oldest"), F.max(sheet).alias("newest"), F.count("*").alias("n"))
     )
