@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import date, datetime
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,6 +23,7 @@ from turnout.cluster.scratch import materialise
 from turnout.learning import logistic, name_matches
 from turnout.operators import export_audits, reconcile, reshape, retitling, spelling
 from turnout.operators.lookups import Lookups
+from turnout.plans import club_publishing
 from turnout.plans.ingest import IngestRun, ingest
 from turnout.plans.workspace import Workspace
 from turnout.queries.sheets import merge_existing
@@ -295,3 +297,16 @@ def test_conflicts_are_found_where_the_marks_were_first_gathered(grids):
     conflicts = export_audits.export_conflicts(members, TODAY)
     assert_in_ranges_of_clubs(conflicts)
     assert tuples(conflicts.groupBy("kept_attended", "latest_attended").count()) == [(1, 0, 160)]
+
+
+def test_new_marks_are_mapped_for_a_published_file_without_moving(
+    spark, tmp_path, uploads, lookups, monkeypatch
+):
+    monkeypatch.setattr(reconcile, "merge_history", merge := Mock(wraps=reconcile.merge_history))
+    ledger = StoredTable(spark, str(tmp_path / "ledger"), schemas.LEDGER)
+    merged = club_publishing.ingest_from_published(
+        str(tmp_path), uploads, lookups.mappings, ledger, TODAY
+    )
+    assert_in_ranges_of_clubs(merge.call_args.args[1].where("session_name is not null"))
+    titles = merged.groupBy(*schemas.TITLE_KEY).count()
+    assert_same_rows(titles, [(club, "Pool" if club else "Lido", 20) for club in CLUBS])
