@@ -310,3 +310,17 @@ def test_new_marks_are_mapped_for_a_published_file_without_moving(
     assert_in_ranges_of_clubs(merge.call_args.args[1].where("session_name is not null"))
     titles = merged.groupBy(*schemas.TITLE_KEY).count()
     assert_same_rows(titles, [(club, "Pool" if club else "Lido", 20) for club in CLUBS])
+
+
+def test_a_long_history_replaces_its_published_text_share_by_share(
+    spark, tmp_path, uploads, lookups, monkeypatch
+):
+    monkeypatch.setattr("turnout.sources.stored._SHARE_BYTES_PER_CORE", 1024, raising=False)
+    monkeypatch.setattr("turnout.plans.ingest.DETAIL_TEXT", text := Mock(wraps=DETAIL_TEXT))
+    workspace = Workspace(spark, str(tmp_path), lookups=lookups)
+    ingest(workspace, uploads, TODAY)
+    sizes = [call.args[0].count() for call in text.replace_groups.call_args_list]
+    assert len(sizes) > 1 and sum(sizes) == len(CLUBS) * len(NAMES)
+    titles = {club: "Pool" if club else "Lido" for club in CLUBS}
+    expected = [(club, name, titles[club], DAY, "Saturday", 1) for club in CLUBS for name in NAMES]
+    assert_same_rows(workspace.read_detail(), expected)
