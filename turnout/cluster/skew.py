@@ -57,12 +57,13 @@ def exclude(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFra
     return _join(rows, unwanted.select(*key).distinct(), key, "left_anti")
 
 
-def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, key: Sequence[str], at_least: int = 1) -> DataFrame:
     """Shuffle to the session's full width, ahead of a step that makes much work of few bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    session_width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(session_width, at_least), *key)
 
 
-def width_for(rows: DataFrame) -> int:
+def width_for(rows: DataFrame, bytes_per_task: int = _FILE_BYTES_PER_TASK) -> int:
     """How many tasks it takes to hold member rows in memory, going by the files behind them.
 
     Adaptive execution goes by shuffled bytes, of which such rows have too few for their number.
@@ -71,7 +72,7 @@ def width_for(rows: DataFrame) -> int:
     session_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not files:
         return session_width
-    needed = min(filesystem.total_bytes(spark, files) // _FILE_BYTES_PER_TASK, _MOST_TASKS)
+    needed = min(filesystem.total_bytes(spark, files) // bytes_per_task, _MOST_TASKS)
     return max(needed, min(session_width, spark.sparkContext.defaultParallelism))
 
 

@@ -126,7 +126,8 @@ def merge_mapped_history(
 
     The new rows are mapped first; otherwise a renamed session would be kept under both titles.
     """
-    return merge_history(published, map_titles(new, mappings), run_date)
+    marks = bundles.bundle(new.select(*ATTENDANCE_KEY, "attended"), BUNDLE_KEY)
+    return merge_history(published, map_titles(marks, mappings), run_date)
 
 
 def session_summary(history: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.cluster.skew import spread
+from turnout.cluster.skew import spread, width_for
 from turnout.functions.cells import NAME_HEADING, clean_title, is_footer, mark_value, session_start
 from turnout.functions.dates import weekday_name
 
@@ -19,6 +19,9 @@ HEADER_ROWS = 2
 NO_SESSIONS = "no_sessions"
 _ROWS_PER_BAND = 32
 _BANDS = 4096
+# A cell takes two or three bytes in Parquet, about a hundred as a row and forty in a sheet row.
+_CELL_BYTES_PER_TASK = 1 << 20
+_ROW_BYTES_PER_TASK = 4 << 20
 
 
 def rows_from_cells(cells: DataFrame) -> DataFrame:
@@ -27,7 +30,10 @@ def rows_from_cells(cells: DataFrame) -> DataFrame:
     def by_column(field: str) -> Column:
         return F.map_from_entries(F.collect_list(F.struct("col_idx", field)))
 
-    return cells.groupBy("sheet_id", "row_idx").agg(
+    # Grouping ahead of the shuffle would sort, and spill, all the cells of an input split.
+    key = ("sheet_id", "row_idx")
+    dealt = cells.repartition(width_for(cells, _CELL_BYTES_PER_TASK), *key)
+    return dealt.groupBy(*key).agg(
         by_column("cell_value").alias("values"), by_column("cell_type").alias("types")
     )
 
@@ -116,7 +122,8 @@ def member_rows(sheets: DataFrame, rows: DataFrame, **per_sheet: Column) -> Data
     band = F.pmod(F.floor(F.col("row_idx") / _ROWS_PER_BAND), F.lit(_BANDS))
     # With nulls ruled out here, both uses of the rows get the same plan and share one shuffle.
     placed = rows.where(F.col("sheet_id").isNotNull() & F.col("row_idx").isNotNull())
-    banded = spread(placed.withColumn("band", F.zeroifnull(band)), ["sheet_id", "band"])
+    width = width_for(rows, _ROW_BYTES_PER_TASK)
+    banded = spread(placed.withColumn("band", F.zeroifnull(band)), ["sheet_id", "band"], width)
     layouts = _layouts(banded, F.collect_set("band").alias("bands")).join(sheets, "sheet_id")
     leftmost = F.filter("sessions", lambda column, at: ~_has_twin(column, at - 1))
     for label, column in (("leftmost", leftmost), *per_sheet.items()):
