@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.cluster.bundles import unbundle_in_ranges
 from turnout.cluster.scratch import materialise
-from turnout.cluster.skew import in_ranges, join_lookup
+from turnout.cluster.skew import join_lookup
 from turnout.functions.dates import day_bit, day_block
 from turnout.operators import reshape
 from turnout.operators.reconcile import (
     CELL_ORDER,
     FIRST_ARRIVAL,
     OLDEST_SHEET,
-    marks_per_sheet,
+    bundled_marks,
     past_sessions,
 )
 from turnout.schemas import ATTENDANCE_KEY, MEMBER_KEY, SESSION_KEY
@@ -40,8 +41,9 @@ def overlap_audit(sheets: DataFrame, tidy: DataFrame, run_date: date) -> DataFra
 def export_conflicts(members: DataFrame, run_date: date) -> DataFrame:
     """The past keys on which a newer sheet contradicts the oldest one."""
     sheet = F.struct("export_month", "sheet_id")
+    marks = bundled_marks(members).select(*ATTENDANCE_KEY, "attended", "export_month", "sheet_id")
     per_mark = (
-        in_ranges(marks_per_sheet(members, run_date), ATTENDANCE_KEY)
+        past_sessions(unbundle_in_ranges([marks], ATTENDANCE_KEY), run_date)
         .groupBy(*ATTENDANCE_KEY, "attended")
         .agg(F.min(sheet).alias("oldest"), F.max(sheet).alias("newest"), F.count("*").alias("n"))
     )
